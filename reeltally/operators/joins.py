@@ -38,8 +38,9 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = hot_keys(rows if key_source is None else key_source, keys)
-    sharded = split_hot(rows, hot, keys).join(repeat_hot(lookup, hot, keys), [*keys, "shard"], how)
-    return sharded.drop("shard")
+    shard = "lookup_shard"
+    rows, lookup = split_hot(rows, hot, keys, shard), repeat_hot(lookup, hot, keys, shard)
+    return rows.join(lookup, [*keys, shard], how).drop(shard)
 
 
 def join_users_and_movies(
@@ -67,16 +68,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hot.orderBy(F.desc("n_shards"), "key_hash").limit(MAX_HOT_KEYS)
 
 
-def split_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`rows` with a ``shard`` that spreads the `hot` keys and is 0 for all others."""
+def split_hot(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str = "shard"
+) -> DataFrame:
+    """`rows` with a shard column that spreads the `hot` keys and is 0 for all others."""
     shard = shard_of(F.col("n_shards"), *rows.columns)
-    return _with_shard_count(rows, hot, keys).select(*rows.columns, shard.alias("shard"))
+    return _with_shard_count(rows, hot, keys).select(*rows.columns, shard.alias(name))
 
 
-def repeat_hot(lookup: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row of `lookup` once for each ``shard`` of its key."""
+def repeat_hot(
+    lookup: DataFrame, hot: DataFrame, keys: Sequence[str], name: str = "shard"
+) -> DataFrame:
+    """Every row of `lookup` once for each shard of its key."""
     shards = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    return _with_shard_count(lookup, hot, keys).select(*lookup.columns, shards.alias("shard"))
+    return _with_shard_count(lookup, hot, keys).select(*lookup.columns, shards.alias(name))
 
 
 def shard_of(n_shards: Column, *columns: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.jobs.reports import activity_distribution, anomaly_report
 from reeltally.operators import activity, alerts, bursts, lateness, suspects
-from reeltally.operators.events import decode_events
+from reeltally.plans.inputs import stored_events
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import read_table, read_tables
 
@@ -91,18 +91,14 @@ def abuse_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each rule would raise under other window lengths and thresholds."""
-    return alerts.threshold_sweep(_stored_events(spark, data_dir))
+    return alerts.threshold_sweep(stored_events(spark, data_dir))
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the monitor's bound on lateness loses."""
-    return lateness.late_events(_stored_events(spark, data_dir))
+    return lateness.late_events(stored_events(spark, data_dir))
 
 
 def alert_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the monitor reported in each trigger, repeats included."""
-    return lateness.alert_history(_stored_events(spark, data_dir))
-
-
-def _stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_events(read_table(spark, data_dir, "rating_messages"))
+    return lateness.alert_history(stored_events(spark, data_dir))

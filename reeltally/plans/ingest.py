@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.jobs import ingest
 from reeltally.operators import catalog, cleaning
 from reeltally.operators.events import EVENT_COLUMNS, decode_events
+from reeltally.plans.inputs import raw_catalog_files, raw_rating_files
 from reeltally.session import concurrently
 from reeltally.sources import csv_files
 from reeltally.sources.filesystem import child
@@ -16,13 +17,6 @@ from reeltally.sources.topics import FolderTopic
 from reeltally.sources.warehouse import scratch_database
 
 
-def raw_rating_files(spark: SparkSession, data_dir: str) -> str:
-    """A scratch folder with the CSV files that ``rating_lines`` archives."""
-    folder = child(scratch_folder(spark, "raw"), "ratings")
-    restore_files(read_table(spark, data_dir, "rating_lines"), folder, csv_files.RATINGS_CSV.header)
-    return folder
-
-
 def clean_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, on-scale rows of the raw files, as stored for training."""
     target = child(scratch_folder(spark, "cleaned"), "ratings")
@@ -89,9 +83,7 @@ def publish_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the catalog export, read from its CSV files."""
-    folder = child(scratch_folder(spark, "raw"), "movies")
-    restore_files(read_table(spark, data_dir, "movie_lines"), folder, csv_files.MOVIES_CSV.header)
-    return csv_files.read_movies_csv(spark, folder)
+    return csv_files.read_movies_csv(spark, raw_catalog_files(spark, data_dir))
 
 
 def movie_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

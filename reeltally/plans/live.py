@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.alerts import LOW_RATING
-from reeltally.plans.recommending import saved_model, valid_history
+from reeltally.plans.inputs import saved_model, valid_history
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import read_table, read_tables, table_path
 from reeltally.sources.topics import FolderTopic

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.jobs import recommending
 from reeltally.jobs.batch import run_batch
 from reeltally.operators.cleaning import clean_ratings
-from reeltally.operators.events import decode_events
-from reeltally.plans.ingest import raw_rating_files
+from reeltally.plans.inputs import raw_rating_files, saved_model, stored_events, valid_history
 from reeltally.recommender import baselines, serving, splits, tuning
 from reeltally.recommender.model import predict_ratings
 from reeltally.recommender.training import train_als
@@ -17,18 +16,6 @@ from reeltally.sources.tables import read_table
 from reeltally.sources.warehouse import scratch_database
 
 
-def valid_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned rating history."""
-    return clean_ratings(read_table(spark, data_dir, "ratings"))
-
-
-def saved_model(ratings: DataFrame) -> str:
-    """The scratch folder of a model fitted on `ratings`."""
-    path = scratch_folder(ratings.sparkSession, "model")
-    train_als(ratings, path=path)
-    return path
-
-
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid rating with its side of the 80/20 split."""
     return splits.with_split_name(valid_history(spark, data_dir))
@@ -142,4 +129,4 @@ def _train_and_test(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _valid_live_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_ratings(decode_events(read_table(spark, data_dir, "rating_messages")))
+    return clean_ratings(stored_events(spark, data_dir))

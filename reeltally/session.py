@@ -13,6 +13,7 @@ T = TypeVar("T")
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, let ``spark-submit`` configure the session."""
     defaults = {
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
