@@ -15,12 +15,12 @@ def object_fields(text: Column, fields: str) -> Column:
     This is a generator, which keeps later filters from being pushed below it, where each of them
     would parse the text again.
     """
-    return F.inline(_sole_object(text, fields))
+    return F.inline(sole_object(text, fields))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object. Never null."""
-    return _sole_object(text, "id: bigint")[0].isNotNull()
+    return sole_object(text, "id: bigint")[0].isNotNull()
 
 
 def json_string(value: Column, path: str = "$") -> Column:
@@ -40,7 +40,7 @@ def with_integer_field(document: Column, name: str, value: Column) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(members, F.lit("")), added), F.lit("}"))
 
 
-def _sole_object(text: Column, fields: str) -> Column:
+def sole_object(text: Column, fields: str) -> Column:
     """An array of one element: the parsed object, or null.
 
     ``from_json`` ignores whatever follows the first value. Parsing the text as the first of two

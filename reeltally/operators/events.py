@@ -1,27 +1,43 @@
 """The wire format of the live topic: one JSON object per rating, with no message key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.json_fields import object_fields
+from reeltally.functions.json_fields import sole_object
 from reeltally.functions.stars import finite
 
 # A payload's fields, which are case-sensitive, and the columns that they stand for.
 PAYLOAD_FIELDS = "userId: bigint, movieId: bigint, rating: float, timestamp: bigint"
 EVENT_COLUMNS = ("user_id", "movie_id", "rating", "ts")
 
+# The layout of nearly every payload: just these fields, in this order, with plain numbers.
+_INTEGER = " ?-?(?:0|[1-9][0-9]{0,18})"
+_USUAL_LAYOUT = (
+    rf'\A\{{"userId":{_INTEGER}, ?"movieId":{_INTEGER}, ?'
+    rf'"rating": ?[0-9]\.[0-9], ?"timestamp":{_INTEGER}\}}\z'
+)
+
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """`messages`, a table or a stream, with the event in each ``payload`` and its ``event_time``.
 
-    Nothing is validated or dropped: whatever can't be read is null.
+    Nothing is validated or dropped: whatever can't be read is null. Payloads in the usual layout
+    are cut at their commas, which gives the same values as the JSON parser in half the time.
     """
-    fields = object_fields(F.col("payload"), PAYLOAD_FIELDS).alias(*EVENT_COLUMNS)
-    event_time = F.col("ts").try_cast("timestamp")
-    return messages.select("*", fields).withColumn("event_time", event_time)
+    payload = F.col("payload")
+    usual = F.when(payload.rlike(_USUAL_LAYOUT), F.array(_cut_fields()))
+    fields = F.inline(usual.otherwise(sole_object(payload, PAYLOAD_FIELDS))).alias(*EVENT_COLUMNS)
+    return messages.select("*", fields).withColumn("event_time", F.col("ts").try_cast("timestamp"))
 
 
 def encode_events(ratings: DataFrame) -> DataFrame:
     """One ``payload`` per row. Nulls are left out, and so are ratings that JSON can't spell."""
     event = F.struct("user_id", "movie_id", finite(F.col("rating")), "ts")
     return ratings.select(F.to_json(event.cast(f"struct<{PAYLOAD_FIELDS}>")).alias("payload"))
+
+
+def _cut_fields() -> Column:
+    """The values of a ``payload`` in the usual layout, each between a colon and what ends it."""
+    ends = [(",", 1), (",", 2), (",", 3), ("}", 1)]
+    values = [F.substring_index(F.substring_index("payload", *end), ":", -1) for end in ends]
+    return F.struct(*values).try_cast(f"struct<{PAYLOAD_FIELDS}>")

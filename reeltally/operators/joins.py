@@ -5,6 +5,7 @@ other side is an aggregate on the join key, which is what most lookups here are.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,64 @@ from pyspark.sql import functions as F
 from reeltally.settings import max_rows_per_key
 
 # Bounds the broadcast list of hot keys, at two integers each. A key that misses the list is joined
-# unsplit, and can't hold more than this fraction of the rows.
+# unsplit, and holds at most one in this many rows.
 MAX_HOT_KEYS = 500_000
 
+# Key sizes are estimated from this many rows per full shard, which is good to about 5%.
+_PROBES_PER_SHARD = 400
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that have too many rows for one task, and into how many shards each is cut.
+
+    Shards only decide where a row goes. Whatever the estimate behind them, every row is kept.
+    """
+
+    keys: tuple[str, ...]
+    shard_counts: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Find the hot keys now, in one pass over the key columns that shuffles next to nothing."""
+        spark = rows.sparkSession
+        shard_rows = max_rows_per_key(spark)
+        probes = min(shard_rows, _PROBES_PER_SHARD)
+        hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+        counts = hashes.sample(probes / shard_rows, seed=0).groupBy("key_hash").count()
+        hottest = counts.where(F.col("count") > probes).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        hot = hottest.select("key_hash", F.ceil(F.col("count") / probes).alias("n_shards"))
+        found = hot.toArrow()
+        return cls(tuple(keys), spark.createDataFrame(found) if found.num_rows else None)
+
+    @property
+    def columns(self) -> list[str]:
+        """What to join, group or partition by, after `split` or `repeat`."""
+        return [*self.keys] if self.shard_counts is None else [*self.keys, self._shard]
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """`rows`, with those of each hot key dealt to its shards."""
+        return self._with_shard(rows, shard_of(F.col("n_shards"), *rows.columns))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Every row of `lookup` once for each shard of its key."""
+        return self._with_shard(lookup, F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+
+    def join(self, split_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the result of `split` to a `lookup` that has one row per key."""
+        return split_rows.join(self.repeat(lookup), self.columns, how).drop(self._shard)
+
+    @property
+    def _shard(self) -> str:
+        return "_".join([*self.keys, "shard"])
+
+    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
+        if self.shard_counts is None:
+            return rows
+        hashed = rows.withColumn("key_hash", F.xxhash64(*self.keys))
+        marked = hashed.join(F.broadcast(self.shard_counts), "key_hash", "left")
+        return marked.fillna({"n_shards": 1}).select(*rows.columns, shard.alias(self._shard))
+
 
 def join_lookup(
     rows: DataFrame,
@@ -37,10 +93,8 @@ def join_lookup(
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_keys(rows if key_source is None else key_source, keys)
-    shard = "lookup_shard"
-    rows, lookup = split_hot(rows, hot, keys, shard), repeat_hot(lookup, hot, keys, shard)
-    return rows.join(lookup, [*keys, shard], how).drop(shard)
+    hot = HotKeys.of(rows if key_source is None else key_source, keys)
+    return hot.join(hot.split(rows), lookup, how)
 
 
 def join_users_and_movies(
@@ -60,30 +114,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``key_hash`` and ``n_shards`` of the keys that have too many rows for one task."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    n_shards = F.ceil(F.col("count") / max_rows_per_key(rows.sparkSession))
-    hot = counts.select("key_hash", n_shards.alias("n_shards")).where(F.col("n_shards") > 1)
-    return hot.orderBy(F.desc("n_shards"), "key_hash").limit(MAX_HOT_KEYS)
-
-
-def split_hot(
-    rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str = "shard"
-) -> DataFrame:
-    """`rows` with a shard column that spreads the `hot` keys and is 0 for all others."""
-    shard = shard_of(F.col("n_shards"), *rows.columns)
-    return _with_shard_count(rows, hot, keys).select(*rows.columns, shard.alias(name))
-
-
-def repeat_hot(
-    lookup: DataFrame, hot: DataFrame, keys: Sequence[str], name: str = "shard"
-) -> DataFrame:
-    """Every row of `lookup` once for each shard of its key."""
-    shards = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    return _with_shard_count(lookup, hot, keys).select(*lookup.columns, shards.alias(name))
-
-
 def shard_of(n_shards: Column, *columns: str) -> Column:
     """A shard from 0 for each row.
 
@@ -92,9 +122,3 @@ def shard_of(n_shards: Column, *columns: str) -> Column:
     """
     spread = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), n_shards)
     return F.when(n_shards > 1, spread).otherwise(0)
-
-
-def _with_shard_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
-    marked = hashed.join(F.broadcast(hot), "key_hash", "left")
-    return marked.withColumn("n_shards", F.coalesce("n_shards", F.lit(1)))

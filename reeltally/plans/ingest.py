@@ -9,7 +9,7 @@ from reeltally.plans.inputs import raw_catalog_files, raw_rating_files
 from reeltally.session import concurrently
 from reeltally.sources import csv_files
 from reeltally.sources.filesystem import child
-from reeltally.sources.line_archive import data_lines, restore_files
+from reeltally.sources.line_archive import data_lines, unpack_lines
 from reeltally.sources.parquet_files import replace_parquet
 from reeltally.sources.scratch import materialize, scratch_folder
 from reeltally.sources.tables import read_table, read_tables
@@ -43,7 +43,7 @@ def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_folder, parquet_folder = child(copies, "csv"), child(copies, "parquet")
     concurrently(
         spark,
-        lambda: restore_files(lines, csv_folder),
+        lambda: unpack_lines(lines, csv_folder),
         lambda: replace_parquet(typed, parquet_folder),
     )
     return ingest.measure_storage(spark, csv_folder, parquet_folder)

@@ -6,20 +6,19 @@ from reeltally.operators.cleaning import clean_ratings
 from reeltally.operators.events import decode_events
 from reeltally.recommender.training import train_als
 from reeltally.sources.csv_files import MOVIES_CSV, RATINGS_CSV
-from reeltally.sources.filesystem import child
-from reeltally.sources.line_archive import restore_files
+from reeltally.sources.line_archive import unpack_csv
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import read_table
 
 
 def raw_rating_files(spark: SparkSession, data_dir: str) -> str:
     """A scratch folder with the CSV files that ``rating_lines`` archives."""
-    return _restored(read_table(spark, data_dir, "rating_lines"), RATINGS_CSV.header)
+    return _unpacked(read_table(spark, data_dir, "rating_lines"), RATINGS_CSV.header)
 
 
 def raw_catalog_files(spark: SparkSession, data_dir: str) -> str:
     """A scratch folder with the CSV files that ``movie_lines`` archives."""
-    return _restored(read_table(spark, data_dir, "movie_lines"), MOVIES_CSV.header)
+    return _unpacked(read_table(spark, data_dir, "movie_lines"), MOVIES_CSV.header)
 
 
 def valid_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def saved_model(ratings: DataFrame) -> str:
     return path
 
 
-def _restored(lines: DataFrame, header: str) -> str:
-    folder = child(scratch_folder(lines.sparkSession, "raw"), "files")
-    restore_files(lines, folder, header)
+def _unpacked(lines: DataFrame, header: str) -> str:
+    folder = scratch_folder(lines.sparkSession, "raw")
+    unpack_csv(lines, folder, header)
     return folder

@@ -5,15 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import hot_keys, join_users_and_movies, repeat_hot, split_hot
+from reeltally.operators.joins import HotKeys, join_users_and_movies
 from reeltally.recommender.evaluation import root_mean_square
 from reeltally.session import concurrently
 from reeltally.sources.scratch import materialize
 
 COVERAGES = ("scored", "new_user", "new_movie", "both_new")
 
-_SWEEPS_PER_CHECKPOINT = 3
-
 
 def baseline_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
     """The RMSE of the global, movie and user mean, on the test rows that a model could score."""
@@ -78,11 +76,9 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> D
 
     try:
         movies = biases(rows.withColumn("bias", F.lit(0.0)), "movie_id")
-        for sweep in range(1, sweeps):
+        for _ in range(sweeps - 1):
             users = biases(by_movie.with_bias(movies), "user_id")
-            movies = biases(by_user.with_bias(users), "movie_id")
-            if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps - 1:
-                movies = materialize(movies)
+            movies = materialize(biases(by_user.with_bias(users), "movie_id"))
         users = materialize(biases(by_movie.with_bias(movies), "user_id"))
     finally:
         by_user.rows.unpersist()
@@ -105,16 +101,16 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> D
 class _Layout:
     """The ratings, partitioned once by one id with hot ids split. Sweeps then move only biases."""
 
-    id_column: str
-    hot: DataFrame
+    hot: HotKeys
     rows: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str) -> "_Layout":
-        hot = materialize(hot_keys(rows, [id_column]))
-        sharded = split_hot(rows, hot, [id_column]).repartition(id_column, "shard")
-        return cls(id_column, hot, sharded.persist())
+        hot = HotKeys.of(rows, [id_column])
+        partitioned = hot.split(rows).repartition(*hot.columns).persist()
+        # The planner sees a cached table's partitioning only once the cache is filled.
+        partitioned.count()
+        return cls(hot, partitioned)
 
     def with_bias(self, biases: DataFrame) -> DataFrame:
-        repeated = repeat_hot(biases.select(self.id_column, "bias"), self.hot, [self.id_column])
-        return self.rows.join(repeated.hint("shuffle_hash"), [self.id_column, "shard"])
+        return self.hot.join(self.rows, biases.select(*self.hot.keys, "bias").hint("shuffle_hash"))

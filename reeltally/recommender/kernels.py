@@ -11,8 +11,11 @@ from pyspark import cloudpickle
 # Tasks receive this module with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Scores are computed in square tiles of this side.
+# Scores are computed for this many rows and about this many items at a time.
 TILE = 1_024
+_ITEMS_PER_STEP = 512
+
+_LANES_PER_MATCH = 3
 
 # Bounds are widened by this share, so that floating-point error never rules out a match.
 _SLACK = 1e-6
@@ -82,37 +85,64 @@ def solve_ridge(sums: pa.RecordBatch, reg: float) -> pa.Array:
 
 
 def _scan(queries: pa.RecordBatch, ids: np.ndarray, items: np.ndarray, k: int, score_dtype: str):
-    """Walk `items` from longest to shortest, retiring each query once none can reach its bar."""
+    """Walk `items` from longest to shortest, retiring each query once none can reach its bar.
+
+    Items are dealt to lanes, and a query remembers its best score in each. The k-th best lane is a
+    bar that k items have already met, so only the few scores at or above it are kept and sorted.
+    """
     vectors = matrix(queries["features"])
     reach = np.linalg.norm(vectors, axis=1) * (1 + _SLACK)
-    bar = np.fmax(np.asarray(queries["floor"]), np.finfo(score_dtype).min).astype(score_dtype)
-    n_barred = np.asarray(pc.list_value_length(queries["barred"]).fill_null(0))
-    barred_rows = np.repeat(np.arange(len(vectors)), n_barred)
-    barred_at = np.asarray(pc.index_in(pc.list_flatten(queries["barred"]), pa.array(ids)))
-    rows = ranks = found = np.empty(0, np.int64)
-    scores = np.empty(0, score_dtype)
-
-    for start in range(0, len(items), TILE):
+    bar = np.fmax(_just_below(np.asarray(queries["floor"])), np.finfo(np.float64).min)
+    barred_rows, barred_at = _barred_places(queries["barred"], ids)
+    n_lanes = _LANES_PER_MATCH * k
+    lanes = np.full((len(vectors), n_lanes), -np.inf)
+    stride = n_lanes * max(1, _ITEMS_PER_STEP // n_lanes)
+    rows, found, scores = np.empty(0, np.int64), ids[:0], np.empty(0, score_dtype)
+
+    for start in range(0, len(items), stride):
         is_open = reach * np.linalg.norm(items[start]) >= bar
         open_rows = np.flatnonzero(is_open)
         if open_rows.size == 0:
             break
-        tile = (vectors[open_rows] @ items[start : start + TILE].T).astype(score_dtype)
-        here = is_open[barred_rows] & (barred_at >= start) & (barred_at < start + TILE)
-        tile[np.searchsorted(open_rows, barred_rows[here]), barred_at[here] - start] = -np.inf
-        cut = bar[open_rows]
-        if start == 0 and tile.shape[1] > k:
-            cut = np.maximum(cut, np.partition(tile, -k)[:, -k])
-        hit_rows, hit_items = np.nonzero(tile >= cut[:, None])
-        if hit_rows.size:
-            rows, ranks, found, scores = _keep_best(
-                np.append(rows, open_rows[hit_rows]),
-                np.append(found, ids[start + hit_items]),
-                np.append(scores, tile[hit_rows, hit_items]),
-                k,
-            )
-            bar[rows[ranks == k]] = scores[ranks == k]
-    return rows, ranks, found, scores
+        tile = _padded_scores(items[start : start + stride], vectors[open_rows], n_lanes)
+        here = np.arange(*np.searchsorted(barred_at, [start, start + stride]))
+        here = here[is_open[barred_rows[here]]]
+        tile[barred_at[here] - start, np.searchsorted(open_rows, barred_rows[here])] = -np.inf
+
+        dealt = tile.reshape(-1, n_lanes, len(open_rows))
+        peaks = dealt.max(axis=0)
+        lanes[open_rows] = best = np.maximum(lanes[open_rows], peaks.T)
+        bar[open_rows] = cut = np.maximum(bar[open_rows], _just_below(np.sort(best)[:, -k]))
+
+        lane, column = np.nonzero(peaks >= cut)
+        depth, which = np.nonzero(dealt[:, lane, column] >= cut[column])
+        hit_items, hit_rows = depth * n_lanes + lane[which], column[which]
+        alive = scores >= bar[rows]
+        rows = np.append(rows[alive], open_rows[hit_rows])
+        found = np.append(found[alive], ids[start + hit_items])
+        scores = np.append(scores[alive], tile[hit_items, hit_rows].astype(score_dtype))
+        if len(rows) > lanes.size:
+            rows, _, found, scores = _keep_best(rows, found, scores, k)
+    return _keep_best(rows, found, scores, k)
+
+
+def _padded_scores(items: np.ndarray, vectors: np.ndarray, n_lanes: int) -> np.ndarray:
+    """One row of scores per item, and rows of -inf to give every lane equally many."""
+    tile = np.empty((len(items) + -len(items) % n_lanes, len(vectors)))
+    np.matmul(items, vectors.T, out=tile[: len(items)])
+    tile[len(items) :] = -np.inf
+    return tile
+
+
+def _just_below(scores: np.ndarray) -> np.ndarray:
+    return scores - _SLACK * np.abs(scores)
+
+
+def _barred_places(barred: pa.ListArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the place in `ids` of every barred item, ordered by place."""
+    places = np.asarray(pc.index_in(pc.list_flatten(barred), pa.array(ids)).fill_null(-1))
+    order = np.argsort(places)
+    return np.asarray(pc.list_parent_indices(barred))[order], places[order]
 
 
 def _keep_best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int):

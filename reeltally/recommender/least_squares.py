@@ -1,14 +1,15 @@
-"""Solving one side's vectors exactly while the other side's stay fixed."""
+"""Solving one side's vectors exactly while the other side's stay fixed, by a join and a sum."""
 
 from collections.abc import Iterator
 from dataclasses import replace
 from itertools import combinations_with_replacement
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import hot_keys, join_lookup, split_hot
+from reeltally.functions.vectors import direction
+from reeltally.operators.joins import HotKeys, join_lookup
 from reeltally.recommender import kernels
 from reeltally.recommender.model import VECTOR_COLUMNS, AlsSettings, FactorModel
 from reeltally.sources.scratch import materialize
@@ -24,22 +25,26 @@ def solve_vectors(
     """
     other_id = "movie_id" if id_column == "user_id" else "user_id"
     rows = ratings.select("user_id", "movie_id", "rating")
-    sharded = split_hot(rows, hot_keys(rows, [id_column]), [id_column])
-    known = join_lookup(sharded, fixed.select(other_id, "features"), [other_id])
+    hot = HotKeys.of(rows, [id_column])
+    others = fixed.select(other_id, "features")
+    known = join_lookup(hot.split(rows), others, [other_id], key_source=rows)
 
     x = [f"double(features[{i}])" for i in range(settings.rank)]
     gram = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(x, 2))
     moment = ", ".join(f"sum({a} * rating)" for a in x)
-    per_shard = known.repartition(id_column, "shard").groupBy(id_column, "shard").agg(
+    # A vector is far smaller than its sums, so rows are shuffled before they are summed.
+    shards = known.repartition(*hot.columns).groupBy(*hot.columns)
+    sums = shards.agg(
         F.count("*").alias("n_ratings"),
         F.expr(f"array({gram}) AS gram"),
         F.expr(f"array({moment}) AS moment"),
     )
-    sums = per_shard.groupBy(id_column).agg(
-        F.sum("n_ratings").alias("n_ratings"),
-        _add_arrays("gram", settings.rank * (settings.rank + 1) // 2),
-        _add_arrays("moment", settings.rank),
-    )
+    if hot.shard_counts is not None:
+        sums = sums.groupBy(id_column).agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            _add_arrays("gram", settings.rank * (settings.rank + 1) // 2),
+            _add_arrays("moment", settings.rank),
+        )
     reg = settings.reg
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,6 +55,25 @@ def solve_vectors(
     return sums.mapInArrow(solve, f"{id_column} bigint, {VECTOR_COLUMNS}")
 
 
+def alternate(model: FactorModel, ratings: DataFrame, iterations: int) -> FactorModel:
+    """`model` after more iterations, each solving the movies and then the users.
+
+    Every step's result is stored, so a lost executor costs no more than its tasks of one step.
+    """
+    users, movies = materialize(model.users), model.movies
+    for _ in range(iterations):
+        movies = materialize(solve_vectors(ratings, "movie_id", users, model.settings))
+        users = materialize(solve_vectors(ratings, "user_id", movies, model.settings))
+    return replace(model, users=users, movies=movies)
+
+
+def random_vectors(ids: DataFrame, id_column: str, settings: AlsSettings) -> DataFrame:
+    """`ids` with ``features`` to start a fit from: unit vectors that depend only on id and seed."""
+    draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), id_column) for i in range(settings.rank)]
+    drawn = ids.withColumn("features", F.array(*draws).cast("array<double>"))
+    return drawn.withColumn("features", direction("features").cast("array<float>"))
+
+
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> FactorModel:
     """A model with the same movies, for the users of `ratings` that `model` doesn't know."""
     strangers = join_lookup(ratings, model.users.select("user_id"), ["user_id"], "left_anti")
@@ -57,5 +81,5 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> FactorModel:
     return replace(model, users=solve_vectors(rows, "user_id", model.movies, model.settings))
 
 
-def _add_arrays(column: str, width: int):
+def _add_arrays(column: str, width: int) -> Column:
     return F.expr(f"array({', '.join(f'sum({column}[{i}])' for i in range(width))}) AS {column}")

@@ -1,94 +1,89 @@
-"""Fitting the recommender with Spark ML's ALS.
+"""Fitting the recommender by alternating least squares.
 
-Two of that solver's limits are lifted here. It only takes 32-bit ids, so every id gets a code. And
-it keeps all ratings of an id in one task, so an id with too many gets several codes, each with a
-share of its ratings. In that case the last iteration is solved on the whole ids, from all rows.
+Spark ML's solver does the iterations wherever it can. `reeltally.recommender.least_squares`, which
+is slower but has no limit on ids or ratings, does the rest:
+
+* the last iteration, if the solver saw a hot user or movie as several codes;
+* all of them, if there are more ratings or ids than the solver can hold.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reeltally.operators.joins import join_users_and_movies, shard_of
-from reeltally.recommender.least_squares import solve_vectors
+from reeltally.recommender.codes import MAX_CODES, IdCodes, IdCounts
+from reeltally.recommender.least_squares import alternate, random_vectors
 from reeltally.recommender.model import DEFAULT_SETTINGS, AlsSettings, FactorModel, save_model
 from reeltally.session import concurrently
-from reeltally.settings import max_rows_per_key
-from reeltally.sources.scratch import checkpoint_root, materialize, scratch_folder
-
-# The 32-bit codes are cut into ranges that are handed out independently. The solver deals codes to
-# its blocks by remainder, and a prime range length keeps the ranges from all starting in one block.
-_LOWEST_CODE = -(2**31)
-_N_RANGES = 1_024
-_RANGE_LENGTH = 4_194_301
+from reeltally.settings import max_solver_rows
+from reeltally.sources.scratch import checkpoint_root, scratch_folder
 
 # Ratings per solver block: below the first, another task costs more than it saves.
 _MIN_BLOCK_ROWS = 80_000
-_MAX_BLOCK_ROWS = 8_000_000
+_TARGET_BLOCK_ROWS = 8_000_000
+
+# Each task of the solver's first stage holds a buffer for every pair of blocks.
+_MAX_BLOCKS = 1_024
 
 _CHECKPOINT_INTERVAL = 5
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cleaned ratings made ready for the solver. Several fits can share one."""
+    """Cleaned ratings made ready for fitting. Several fits can share one.
+
+    `codes` are those of the users and the movies, or None if Spark ML's solver can't be used.
+    """
 
     ratings: DataFrame
-    user_codes: DataFrame
-    movie_codes: DataFrame
-    n_rows: int
-    has_split_ids: bool
+    users: IdCounts
+    movies: IdCounts
+    codes: list[IdCodes] | None
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Count each id's ratings and store its codes."""
+        """Count each id's ratings and hand out codes."""
+        spark = ratings.sparkSession
         ratings = ratings.select("user_id", "movie_id", "rating")
-
-        def code_side(id_column: str) -> tuple[DataFrame, int, int]:
-            codes = materialize(_assign_codes(ratings, id_column))
-            n_rows, most_codes = codes.agg(F.sum("n_ratings"), F.max("n_codes")).first()
-            return codes, n_rows or 0, most_codes or 0
-
-        (users, n_rows, user_shards), (movies, _, movie_shards) = concurrently(
-            ratings.sparkSession, lambda: code_side("user_id"), lambda: code_side("movie_id")
+        users, movies = sides = concurrently(
+            spark, *(partial(IdCounts.of, ratings, name) for name in ("user_id", "movie_id"))
         )
-        return cls(ratings, users, movies, n_rows, max(user_shards, movie_shards) > 1)
+        has_room = max(users.n_codes, movies.n_codes) <= MAX_CODES
+        if not (has_room and 0 < users.n_rows <= max_solver_rows(spark)):
+            return cls(ratings, users, movies, codes=None)
+        codes = concurrently(spark, *(partial(IdCodes.of, side) for side in sides))
+        return cls(ratings, users, movies, codes)
 
-    def coded(self) -> DataFrame:
-        """The ratings under the codes ``user`` and ``item``."""
-        users, movies = (
-            codes.select(f"{side}_id", F.struct("first_code", "n_codes").alias(side))
-            for side, codes in (("user", self.user_codes), ("movie", self.movie_codes))
-        )
-        user, movie = (
-            side["first_code"] + shard_of(side["n_codes"], "user_id", "movie_id")
-            for side in (F.col("user"), F.col("movie"))
-        )
-        return join_users_and_movies(self.ratings, users, movies).select(
-            user.cast("int").alias("user"), movie.cast("int").alias("item"), "rating"
-        )
+    @property
+    def n_rows(self) -> int:
+        """The number of ratings."""
+        return self.users.n_rows
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS, path: str | None = None) -> FactorModel:
         """Fit a model, save it at `path` or in scratch space, and return the reloaded copy."""
-        if self.n_rows == 0:
-            users, movies = _no_vectors(self.user_codes), _no_vectors(self.movie_codes)
-        elif self.has_split_ids:
-            users, _ = self._run_solver(settings, settings.iterations - 1)
-            users = materialize(_one_shard_each(users))
-            movies = materialize(solve_vectors(self.ratings, "movie_id", users, settings))
-            users = solve_vectors(self.ratings, "user_id", movies, settings)
+        if self.codes is None:
+            model, n_left = self._start(settings), settings.iterations if self.n_rows else 0
         else:
-            users, movies = self._run_solver(settings, settings.iterations)
-        model = FactorModel(users.drop("id"), movies.drop("id"), settings)
+            n_left = int(self.users.has_split_ids or self.movies.has_split_ids)
+            model = self._run_solver(settings, settings.iterations - n_left)
+        if n_left:
+            model = alternate(model, self.ratings, n_left)
         return save_model(model, path or scratch_folder(self.ratings.sparkSession, "model"))
 
-    def _run_solver(self, settings: AlsSettings, iterations: int) -> tuple[DataFrame, DataFrame]:
+    def _start(self, settings: AlsSettings) -> FactorModel:
+        users, movies = (
+            random_vectors(side.table.drop("n_codes"), side.id_column, settings)
+            for side in (self.users, self.movies)
+        )
+        return FactorModel(users, movies, settings)
+
+    def _run_solver(self, settings: AlsSettings, iterations: int) -> FactorModel:
         spark = self.ratings.sparkSession
         checkpoint_root(spark)
         busy_tasks = min(spark.sparkContext.defaultParallelism, 1 + self.n_rows // _MIN_BLOCK_ROWS)
-        n_blocks = max(busy_tasks, 1 + self.n_rows // _MAX_BLOCK_ROWS)
+        n_blocks = min(max(busy_tasks, 1 + self.n_rows // _TARGET_BLOCK_ROWS), _MAX_BLOCKS)
         solver = ALS(
             rank=settings.rank,
             maxIter=iterations,
@@ -98,10 +93,10 @@ class TrainingSet:
             numItemBlocks=n_blocks,
             checkpointInterval=_CHECKPOINT_INTERVAL,
         )
-        fitted = solver.fit(self.coded())
-        return (
-            _decode(fitted.userFactors, self.user_codes),
-            _decode(fitted.itemFactors, self.movie_codes),
+        users, movies = self.codes
+        fitted = solver.fit(users.encode(movies.encode(self.ratings, "item"), "user"))
+        return FactorModel(
+            users.decode(fitted.userFactors), movies.decode(fitted.itemFactors), settings
         )
 
 
@@ -110,37 +105,3 @@ def train_als(
 ) -> FactorModel:
     """Fit a model on cleaned ratings, save it at `path` or in scratch space, and reload it."""
     return TrainingSet.of(ratings).fit(settings, path)
-
-
-def _assign_codes(ratings: DataFrame, id_column: str) -> DataFrame:
-    """Each id's ``n_ratings``, and its ``n_codes`` consecutive codes from ``first_code``."""
-    counts = ratings.groupBy(id_column).agg(F.count("*").alias("n_ratings"))
-    counts = counts.withColumns(
-        {
-            "n_codes": F.ceil(F.col("n_ratings") / max_rows_per_key(ratings.sparkSession)),
-            "range_no": F.pmod(F.xxhash64(id_column), _N_RANGES),
-        }
-    )
-    used = F.sum("n_codes").over(Window.partitionBy("range_no").orderBy(id_column))
-    range_start = _LOWEST_CODE + F.col("range_no") * _RANGE_LENGTH
-    first_code = F.when(
-        F.col("used") <= _RANGE_LENGTH, range_start + F.col("used") - F.col("n_codes")
-    ).otherwise(F.raise_error(f"Too many values of {id_column} for the solver's 32-bit ids"))
-    return counts.withColumn("used", used).select(
-        id_column, "n_ratings", "n_codes", first_code.alias("first_code")
-    )
-
-
-def _decode(factors: DataFrame, codes: DataFrame) -> DataFrame:
-    last_code = F.col("first_code") + F.col("n_codes") - 1
-    each_code = codes.withColumn("id", F.explode(F.sequence("first_code", last_code)))
-    return each_code.join(factors, "id").drop("first_code", "n_codes")
-
-
-def _one_shard_each(users: DataFrame) -> DataFrame:
-    return users.groupBy("user_id").agg(F.min_by("features", "id").alias("features"))
-
-
-def _no_vectors(codes: DataFrame) -> DataFrame:
-    features = F.lit(None).cast("array<float>")
-    return codes.drop("first_code", "n_codes").withColumn("features", features)

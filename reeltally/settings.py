@@ -6,6 +6,7 @@ They decide how work is laid out over the cluster. No row is ever dropped to sta
 from pyspark.sql import SparkSession
 
 MAX_ROWS_PER_KEY = "spark.reeltally.maxRowsPerKey"
+MAX_SOLVER_ROWS = "spark.reeltally.maxSolverRows"
 SEARCH_BLOCK_SIZE = "spark.reeltally.searchBlockSize"
 
 
@@ -14,6 +15,11 @@ def max_rows_per_key(spark: SparkSession) -> int:
     return _positive_setting(spark, MAX_ROWS_PER_KEY, default=4_000_000)
 
 
+def max_solver_rows(spark: SparkSession) -> int:
+    """Ratings that Spark ML's solver may hold in its blocks. More are fitted by joins and sums."""
+    return _positive_setting(spark, MAX_SOLVER_ROWS, default=50_000_000_000)
+
+
 def search_block_size(spark: SparkSession) -> int:
     """Vectors that a similarity search broadcasts, or hands to one task, at a time."""
     return _positive_setting(spark, SEARCH_BLOCK_SIZE, default=65_536)

@@ -1,13 +1,19 @@
 """Raw exports that were archived as a table with one row per line.
 
-The table has ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
+The table has ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``. Unpacking turns it
+back into text files for the jobs that read folders. Every task writes the lines that it has read,
+so nothing is shuffled or sorted, however large one of the original files was.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.csv_fields import is_blank
-from reeltally.settings import max_rows_per_key
+from reeltally.session import concurrently
+from reeltally.sources.filesystem import child
+
+# `monotonically_increasing_id` counts the rows of each partition from a multiple of this.
+_IDS_PER_PARTITION = 2**33
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -15,24 +21,23 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
 
 
-def restore_files(lines: DataFrame, folder: str, header: str | None = None) -> None:
-    """Write the archived files out again, below the new `folder`, with their lines in order.
+def unpack_lines(lines: DataFrame, folder: str) -> None:
+    """Write every line as it is to the new `folder`, which gets as many bytes as the export had."""
+    lines.select("line_text").write.text(folder)
+
+
+def unpack_csv(lines: DataFrame, folder: str, header: str) -> None:
+    """Write the export to the new `folder` as CSV files that each open with `header`.
 
-    A long file is cut into pieces, so that no task writes a large share of the archive. Given a
-    `header`, every piece that doesn't open with its file's own gets this one, and can be read as a
-    CSV file of its own. Without it, a file's pieces add up to its original bytes.
+    A first line that isn't the header gets a file of its own. So it is still a first line: readers
+    that skip headers skip it, and the others see it.
     """
-    piece_size = max_rows_per_key(lines.sparkSession)
-    pieces = lines.withColumn("piece", F.floor((F.col("line_no") - 1) / piece_size))
-    pieces = pieces.repartition("file_name", "piece")
-    if header is not None:
-        text = F.col("line_text")
-        in_piece = Window.partitionBy("file_name", "piece").orderBy("line_no")
-        own_header = (F.col("line_no") == 1) & ~is_blank(text)
-        needs_header = (F.row_number().over(in_piece) == 1) & ~own_header
-        pieces = pieces.withColumn(
-            "line_text", F.when(needs_header, F.concat(F.lit(header + "\n"), text)).otherwise(text)
-        )
-    in_order = pieces.sortWithinPartitions("file_name", "piece", "line_no")
-    files = in_order.select("file_name", "piece", "line_text")
-    files.write.partitionBy("file_name", "piece").text(folder)
+    text, is_first = F.col("line_text"), F.col("line_no") == 1
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    body = lines.where(~is_first).select(F.concat_ws("\n", F.when(opens_file, header), text))
+    strays = lines.where(is_first & (text != header)).select(text)
+    concurrently(
+        lines.sparkSession,
+        lambda: body.write.option("maxRecordsPerFile", 0).text(child(folder, "body")),
+        lambda: strays.write.option("maxRecordsPerFile", 1).text(child(folder, "first_lines")),
+    )
