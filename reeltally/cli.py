@@ -21,11 +21,11 @@ from reeltally.operators.cleaning import clean_ratings
 from reeltally.operators.metadata import DOCUMENT_LIMIT
 from reeltally.plans.directory import named_queries
 from reeltally.recommender.model import ModelUnavailableError, load_model
-from reeltally.recommender.serving import recommend_for
+from reeltally.recommender.serving import recommend_for, similar_movies
 from reeltally.sources import csv_files
 from reeltally.sources.parquet_files import replace_parquet
 from reeltally.sources.tables import SCHEMAS
-from reeltally.sources.topics import topic_at
+from reeltally.sources.topics import LANE_LIMIT, topic_at
 from reeltally.streaming import detectors, landing, serving
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.monitor import AbuseMonitor
@@ -72,6 +72,13 @@ def clean(spark: SparkSession, source: str, target: str, replace: bool = False)
     return ingest.clean_files(spark, source, target, replace)
 
 
+@command
+def quarantine(spark: SparkSession, lines: str, target: str) -> DataFrame:
+    """Store the archived rating lines that cleaning drops, and count them by reason."""
+    rejected = ingest.quarantine_lines(_read(spark, "rating_lines", lines), target)
+    return rejected.groupBy("reason").count().orderBy("reason")
+
+
 @command
 def convert(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Convert rating CSV files to Parquet, and show the space saved."""
@@ -86,6 +93,12 @@ def warehouse(spark: SparkSession, database: str, folder: str, timed: bool = Fal
     return ingest.time_formats(spark, database) if timed else answers
 
 
+@command
+def store_catalog(spark: SparkSession, movies: str, table: str) -> None:
+    """Make a list of movies the current version of the catalog table."""
+    ingest.store_catalog(_read(spark, "movies", movies), table)
+
+
 @command
 def upsert_catalog(spark: SparkSession, lines: str, table: str) -> DataFrame:
     """Merge the archived lines of a catalog export into the catalog table."""
@@ -124,15 +137,49 @@ def enrich(
     unlimited: bool = False,
 ) -> DataFrame:
     """Store linked movies' metadata documents as JSON Lines."""
-    inputs = _read(spark, "movie_links", links), _read(spark, "metadata_responses", responses)
+    inputs = _lookups(spark, links, responses)
     return enrichment.enrich_movies(*inputs, output, None if unlimited else limit)
 
 
+@command
+def enrich_most_rated(
+    spark: SparkSession,
+    ratings: str,
+    links: str,
+    responses: str,
+    output: str,
+    limit: int = DOCUMENT_LIMIT,
+) -> DataFrame:
+    """Store the metadata documents of the most rated movies as JSON Lines."""
+    inputs = _read(spark, "ratings", ratings), *_lookups(spark, links, responses)
+    return enrichment.enrich_most_rated(*inputs, output, limit).orderBy("rank_no")
+
+
 @command
 def resume_enrichment(spark: SparkSession, links: str, responses: str, store: str) -> DataFrame:
     """Add the documents that a store still lacks, and show how many each run added."""
-    inputs = _read(spark, "movie_links", links), _read(spark, "metadata_responses", responses)
-    return enrichment.resume_enrichment(*inputs, store).groupBy("run_no").count().orderBy("run_no")
+    stored = enrichment.resume_enrichment(*_lookups(spark, links, responses), store)
+    return stored.groupBy("run_no").count().orderBy("run_no")
+
+
+@command
+def metadata_table(spark: SparkSession, links: str, responses: str, output: str) -> DataFrame:
+    """Store the metadata documents as a typed table with one row per movie."""
+    return enrichment.build_metadata_table(*_lookups(spark, links, responses), output)
+
+
+@command
+def master_table(
+    spark: SparkSession,
+    movies: str,
+    ratings: str,
+    links: str,
+    responses: str,
+    database: str = DATABASE,
+) -> DataFrame:
+    """Rebuild the warehouse's table of movies with their rating totals and metadata."""
+    inputs = _read(spark, "movies", movies), _read(spark, "ratings", ratings)
+    return enrichment.build_master_table(*inputs, *_lookups(spark, links, responses), database)
 
 
 @command
@@ -164,11 +211,32 @@ def recommend(spark: SparkSession, model: str, requests: str, output: str, k: in
     return replace_parquet(recommend_for(load_model(spark, model), users, k), output)
 
 
+@command
+def recommend_unseen(
+    spark: SparkSession, cleaned: str, movies: str, model: str, output: str, k: int = 10
+) -> DataFrame:
+    """Store each user's best catalog movies among those that they haven't rated."""
+    inputs = csv_files.read_cleaned(spark, cleaned), _read(spark, "movies", movies)
+    return recommending.serve_unseen(*inputs, model, output, k)
+
+
+@command
+def similar(spark: SparkSession, model: str, output: str, k: int = 10) -> DataFrame:
+    """Store each movie's nearest neighbours in a saved model."""
+    return replace_parquet(similar_movies(load_model(spark, model), k), output)
+
+
+@command
+def fold_in(spark: SparkSession, archive: str, model: str, output: str) -> DataFrame:
+    """Store vectors for the new users that the 'archive' stream has landed, without retraining."""
+    return recommending.serve_new_users(_landed(spark, archive), model, output).users
+
+
 @command
 def refresh(spark: SparkSession, cleaned: str, archive: str, model: str) -> DataFrame:
     """Retrain a saved model with the live ratings that the 'archive' stream has landed."""
-    live = clean_ratings(landing.EventArchive(spark, archive).read())
-    return recommending.refresh_model(csv_files.read_cleaned(spark, cleaned), live, model)
+    history = csv_files.read_cleaned(spark, cleaned)
+    return recommending.refresh_model(history, _landed(spark, archive), model)
 
 
 @command
@@ -193,6 +261,8 @@ def stream(
     from_oldest: bool = False,
     trigger_seconds: int = TRIGGER_SECONDS,
     file_format: str = "text",
+    lane_limit: int = LANE_LIMIT,
+    lanes: int = 1,
     ratings: str = "",
     movies: str = "",
     model: str = "",
@@ -200,10 +270,11 @@ def stream(
     """Run a streaming job, such as 'monitor', on kafka://<servers>/<name> or on a folder.
 
     It runs live from the topic's newest position. With --drain it works off all that is waiting,
-    stops, and shows its result. Some jobs also need --ratings, --movies or --model.
+    stops, and shows its result. Some jobs also need --ratings, --movies or --model. A trigger takes
+    at most --lane-limit times --lanes messages from Kafka, or any number with --lane-limit 0.
     """
     runner = _stream_job(spark, job, folder, ratings, movies, model)
-    source = topic_at(topic, file_format)
+    source = topic_at(topic, file_format, lane_limit or None, lanes)
     if drain:
         runner.drain(source.stream(spark))
     elif from_oldest:
@@ -213,6 +284,13 @@ def stream(
     return runner.read()
 
 
+@command
+def list_queries(spark: SparkSession) -> None:
+    """List the named queries and their purposes."""
+    for name, function in sorted(named_queries().items()):
+        print(f"{name:34}{inspect.getdoc(function)}")
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
     """Run a named query on a dataset folder, and store its result as Parquet if asked to."""
@@ -226,8 +304,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     run, n_shown = COMMANDS[arguments.pop("command")], arguments.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reeltally").setLevel(logging.INFO)
+    session = SparkSession.builder.config("spark.ui.enabled", arguments.pop("web_ui"))
     try:
-        result = run(SparkSession.builder.getOrCreate(), **arguments)
+        result = run(session.getOrCreate(), **arguments)
     except (AnalysisException, ModelUnavailableError, UsageError) as error:
         log.error("%s", error)
         return 1
@@ -252,6 +331,7 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 options.add_argument(flag, type=parameter.annotation, default=parameter.default)
         options.add_argument("--show", type=int, default=50, help="rows to print (default: 50)")
+        options.add_argument("--web-ui", action="store_true", help="serve Spark's web UI")
     return parser
 
 
@@ -263,6 +343,14 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def _lookups(spark: SparkSession, links: str, responses: str) -> tuple[DataFrame, DataFrame]:
+    return _read(spark, "movie_links", links), _read(spark, "metadata_responses", responses)
+
+
+def _landed(spark: SparkSession, archive: str) -> DataFrame:
+    return clean_ratings(landing.EventArchive(spark, archive).read())
+
+
 def _choose(kind: str, name: str, choices: dict):
     if name not in choices:
         raise UsageError(f"Unknown {kind} {name!r}. Choose from: {', '.join(sorted(choices))}")

@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# The first second of the year 1 and the last second of the year 9999.
+FIRST_SECOND = -62_135_596_800
+LAST_SECOND = 253_402_300_799
+
+
+def calendar_time(ts: Column) -> Column:
+    """The Unix time itself, or null if no date or window could hold it."""
+    return F.when(ts.between(FIRST_SECOND, LAST_SECOND), ts)
+
 
 def utc_date(ts: Column) -> Column:
     """The UTC date of a Unix time; -1 falls on 1969-12-31."""

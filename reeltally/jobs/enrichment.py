@@ -58,9 +58,9 @@ def resume_enrichment(links: DataFrame, responses: DataFrame, store: str) -> Dat
     once complete, so a stopped run leaves nothing to undo. Stored documents are never replaced.
     """
     runs = _document_store(links.sparkSession, store)
-    pending = links.join(runs.read(runs.numbers()), "movie_id", "left_anti")
+    pending = links.join(runs.read_all(), "movie_id", "left_anti")
     runs.add(metadata.movie_documents(pending, responses).withColumn("body", tagged_body()))
-    return runs.read(runs.numbers())
+    return runs.read_all()
 
 
 def build_metadata_table(links: DataFrame, responses: DataFrame, output: str) -> DataFrame:

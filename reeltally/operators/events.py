@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.json_fields import sole_object
 from reeltally.functions.stars import finite
+from reeltally.functions.times import calendar_time
 
 # A payload's fields, which are case-sensitive, and the columns that they stand for.
 PAYLOAD_FIELDS = "userId: bigint, movieId: bigint, rating: float, timestamp: bigint"
@@ -21,13 +22,15 @@ _USUAL_LAYOUT = (
 def decode_events(messages: DataFrame) -> DataFrame:
     """`messages`, a table or a stream, with the event in each ``payload`` and its ``event_time``.
 
-    Nothing is validated or dropped: whatever can't be read is null. Payloads in the usual layout
-    are cut at their commas, which gives the same values as the JSON parser in half the time.
+    Nothing is validated or dropped. Whatever can't be read is null, as is a time outside the
+    years 1 to 9999, on which any stream would fail. Payloads in the usual layout are cut at their
+    commas, which gives the same values as the JSON parser and is faster.
     """
     payload = F.col("payload")
     usual = F.when(payload.rlike(_USUAL_LAYOUT), F.array(_cut_fields()))
     fields = F.inline(usual.otherwise(sole_object(payload, PAYLOAD_FIELDS))).alias(*EVENT_COLUMNS)
-    return messages.select("*", fields).withColumn("event_time", F.col("ts").try_cast("timestamp"))
+    events = messages.select("*", fields).withColumn("ts", calendar_time(F.col("ts")))
+    return events.withColumn("event_time", F.timestamp_seconds("ts"))
 
 
 def encode_events(ratings: DataFrame) -> DataFrame:

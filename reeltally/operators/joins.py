@@ -49,12 +49,23 @@ class HotKeys:
         return [*self.keys] if self.shard_counts is None else [*self.keys, self._shard]
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """`rows`, with those of each hot key dealt to its shards."""
-        return self._with_shard(rows, shard_of(F.col("n_shards"), *rows.columns))
+        """`rows`, with those of each hot key dealt to its shards, and all others in shard 0.
+
+        The input partition goes into the hash so that even exact copies of a row are spread. Unlike
+        a random salt, the shard is the same when a lost task runs again on its rows reordered.
+        """
+        spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "n_shards")
+        return self._with_shard(rows, F.coalesce(spread + 1, F.lit(0)))
+
+    def is_split(self) -> Column:
+        """Whether a row that went through `split` belongs to a hot key."""
+        shard = F.lit(0) if self.shard_counts is None else F.col(self._shard)
+        return (shard > 0).alias("is_split")
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
         """Every row of `lookup` once for each shard of its key."""
-        return self._with_shard(lookup, F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+        shards = F.coalesce(F.sequence(F.lit(1), "n_shards"), F.lit([0]))
+        return self._with_shard(lookup, F.explode(shards))
 
     def join(self, split_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of `split` to a `lookup` that has one row per key."""
@@ -69,7 +80,7 @@ class HotKeys:
             return rows
         hashed = rows.withColumn("key_hash", F.xxhash64(*self.keys))
         marked = hashed.join(F.broadcast(self.shard_counts), "key_hash", "left")
-        return marked.fillna({"n_shards": 1}).select(*rows.columns, shard.alias(self._shard))
+        return marked.select(*rows.columns, shard.alias(self._shard))
 
 
 def join_lookup(
@@ -105,6 +116,17 @@ def join_users_and_movies(
     return join_lookup(with_movies, users, ["user_id"], how, key_source=rows)
 
 
+def narrow_lookup(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A large `lookup` cut down to the keys of a few `rows`, so that a join needn't shuffle it.
+
+    If the lookup is small anyway, or the keys are too many to broadcast, it stays as it is.
+    """
+    wanted = rows.select(key).distinct()
+    if fits_broadcast(lookup) or not fits_broadcast(wanted):
+        return lookup
+    return lookup.join(F.broadcast(wanted), key, "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -112,13 +134,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def shard_of(n_shards: Column, *columns: str) -> Column:
-    """A shard from 0 for each row.
-
-    The input partition goes into the hash so that even exact copies of a row are spread. Unlike a
-    random salt, the shard is the same when a lost task runs again and sees its rows reordered.
-    """
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), n_shards)
-    return F.when(n_shards > 1, spread).otherwise(0)

@@ -6,7 +6,7 @@ earlier triggers. An event is late if its window ended the allowed lateness or m
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.times import SECONDS_PER_DAY, span_start
@@ -31,7 +31,7 @@ def late_events(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> DataFrame:
     """One row per rule and message that it lost, with how far it was behind the rule's clock."""
-    late = _judge(events, rules, trigger_seconds, lateness_seconds).where("is_late")
+    late = _with_clock(events, rules, trigger_seconds).where(_is_late(lateness_seconds))
     behind = (F.col("clock") - F.col("ts")).alias("behind_seconds")
     return late.select("alert_rule", "message_id", "subject_id", "window_start", behind)
 
@@ -43,17 +43,35 @@ def alert_history(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> DataFrame:
     """Every alert as reported: once per trigger that raised its count to or past the threshold."""
-    on_time = _judge(events, rules, trigger_seconds, lateness_seconds).where(~F.col("is_late"))
+    on_time = _with_clock(events, rules, trigger_seconds).where(~_is_late(lateness_seconds))
     steps = on_time.groupBy(*_WINDOW, "trigger_start", "min_count").count()
     so_far = F.sum("count").over(Window.partitionBy(*_WINDOW).orderBy("trigger_start"))
     reported = steps.withColumn("n_events", so_far).where(F.col("n_events") >= F.col("min_count"))
     return reported.select(*_WINDOW, "trigger_start", "n_events")
 
 
-def _judge(
-    events: DataFrame, rules: Sequence[AlertRule], trigger_seconds: int, lateness_seconds: int
+def lateness_sweep(
+    events: DataFrame,
+    bounds: Sequence[int] = (0, LATENESS_SECONDS, 60, 300, 3_600, SECONDS_PER_DAY),
+    rules: Sequence[AlertRule] = RULES,
+    trigger_seconds: int = TRIGGER_SECONDS,
 ) -> DataFrame:
-    """Each rule's events with their window, trigger, ``clock`` and ``is_late``."""
+    """How many of its events each rule would lose under each of several `bounds` on lateness."""
+    losses = F.array(*[F.struct(F.lit(bound), F.count_if(_is_late(bound))) for bound in bounds])
+    per_rule = _with_clock(events, rules, trigger_seconds).groupBy("alert_rule")
+    counts = per_rule.agg(F.count("*").alias("n_events"), losses.alias("losses"))
+    per_bound = F.inline("losses").alias("lateness_seconds", "n_late")
+    swept = counts.select("alert_rule", per_bound, "n_events")
+    return swept.withColumn("late_share", F.col("n_late") / F.col("n_events"))
+
+
+def _is_late(lateness_seconds: int) -> Column:
+    closes_at = F.col("window_start") + F.col("window_seconds") + lateness_seconds
+    return F.col("clock").isNotNull() & (closes_at <= F.col("clock"))
+
+
+def _with_clock(events: DataFrame, rules: Sequence[AlertRule], trigger_seconds: int) -> DataFrame:
+    """Each rule's events with their window, their trigger and the rule's ``clock`` at that time."""
     placed = materialize(
         rule_events(events, rules).select(
             "alert_rule",
@@ -66,10 +84,7 @@ def _judge(
             span_start(F.unix_seconds("arrived_at"), trigger_seconds).alias("trigger_start"),
         )
     )
-    closes_at = F.col("window_start") + F.col("window_seconds") + lateness_seconds
-    is_late = F.col("clock").isNotNull() & (closes_at <= F.col("clock"))
-    clocks = materialize(_trigger_clocks(placed))
-    return join_lookup(placed, clocks, _TRIGGER).withColumn("is_late", is_late)
+    return join_lookup(placed, materialize(_trigger_clocks(placed)), _TRIGGER)
 
 
 def _trigger_clocks(placed: DataFrame) -> DataFrame:

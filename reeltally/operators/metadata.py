@@ -4,10 +4,13 @@ An attempt succeeded if it has status 200 and a well-formed JSON object as its b
 document is the body of the latest successful attempt for the outside id that it is linked to.
 """
 
+from http import HTTPStatus
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.json_fields import is_json_object, json_string, object_fields
+from reeltally.functions.times import span_start, utc_date
 from reeltally.operators.catalog import with_release_year
 from reeltally.operators.joins import join_lookup
 from reeltally.operators.ranking import top_k
@@ -105,6 +108,34 @@ def enrichment_gaps(movies: DataFrame, links: DataFrame, responses: DataFrame) -
     )
 
 
+def crawl_health(responses: DataFrame) -> DataFrame:
+    """Each UTC day's attempts by outcome, and the most that were made in one minute.
+
+    Refusals that rise with ``peak_per_minute`` mean that the crawl outruns the service's limit.
+    """
+    status, second = F.col("http_status"), F.unix_seconds("fetched_at")
+    causes = {
+        "n_succeeded": _succeeded(),
+        "n_unreadable": status == HTTPStatus.OK.value,
+        "n_not_found": status == HTTPStatus.NOT_FOUND.value,
+        "n_rate_limited": status == HTTPStatus.TOO_MANY_REQUESTS.value,
+        "n_timed_out": status.isNull(),
+        "n_other_errors": F.lit(True),
+    }
+    first_cause = F.coalesce(*[F.when(cause, name) for name, cause in causes.items()])
+    attempts = responses.select(span_start(second, 60).alias("minute"), first_cause.alias("cause"))
+    tallies = attempts.groupBy("minute", "cause").count()
+    minutes = tallies.groupBy("minute").agg(
+        F.sum("count").alias("n_attempts"),
+        *[F.sum(F.when(F.col("cause") == name, F.col("count"))).alias(name) for name in causes],
+    )
+    days = minutes.groupBy(utc_date(F.col("minute")).alias("fetch_date")).agg(
+        *[F.sum(name).alias(name) for name in ["n_attempts", *causes]],
+        F.max("n_attempts").alias("peak_per_minute"),
+    )
+    return days.fillna(0)
+
+
 def movie_master(movies: DataFrame, ratings: DataFrame, documents: DataFrame) -> DataFrame:
     """Every catalog movie with its release year, rating totals and outside metadata."""
     outside = ["original_language", "popularity", "vote_average"]
@@ -133,7 +164,7 @@ def ratings_by_metadata_genre(ratings: DataFrame, documents: DataFrame) -> DataF
 
 
 def _succeeded() -> Column:
-    return F.col("http_status").eqNullSafe(200) & is_json_object(F.col("body"))
+    return F.col("http_status").eqNullSafe(HTTPStatus.OK.value) & is_json_object(F.col("body"))
 
 
 def _recency() -> Column:

@@ -1,11 +1,12 @@
-"""Ratings by the year and decade in which a movie came out, not by when it was rated."""
+"""Ratings by the year and decade in which a movie came out."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.stars import on_scale
+from reeltally.functions.times import utc_date
 from reeltally.operators.catalog import FIRST_YEAR, LAST_YEAR, released_between
-from reeltally.operators.totals import rated_movies, roll_up
+from reeltally.operators.totals import rated_movies, roll_up, totals_by
 
 
 def year_ratings(
@@ -41,3 +42,33 @@ def star_distribution(
     cells = dated.groupBy("release_year", "half_stars").agg(F.sum("count").alias("n_ratings"))
     year_total = F.sum("n_ratings").over(Window.partitionBy("release_year"))
     return cells.withColumn("share", F.col("n_ratings") / year_total)
+
+
+def ratings_by_age(
+    ratings: DataFrame, movies: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """Dated ratings by ``movie_age``, the years from a movie's release to the rating.
+
+    ``avg_shift`` is how far they lie above their own movies' means. If the mean rises with age but
+    the shift doesn't, old movies score well because only the good ones are still watched.
+    """
+    year = F.year(utc_date(F.col("ts"))).alias("rating_year")
+    yearly = totals_by(ratings.where(F.col("ts").isNotNull()), "movie_id", year)
+    dated = yearly.where(F.col("n_ratings") > 0).join(
+        released_between(movies, first_year, last_year), "movie_id"
+    )
+    movie = Window.partitionBy("movie_id")
+    aged = dated.withColumns(
+        {
+            "movie_age": F.col("rating_year") - F.col("release_year"),
+            "movie_avg": F.sum("rating_sum").over(movie) / F.sum("n_ratings").over(movie),
+        }
+    )
+    n_ratings = F.sum("n_ratings")
+    surplus = F.col("rating_sum") - F.col("n_ratings") * F.col("movie_avg")
+    return aged.groupBy("movie_age").agg(
+        F.count("*").alias("n_movies"),
+        n_ratings.alias("n_ratings"),
+        (F.sum("rating_sum") / n_ratings).alias("avg_rating"),
+        (F.sum(surplus) / n_ratings).alias("avg_shift"),
+    )

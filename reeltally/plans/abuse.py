@@ -99,6 +99,11 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_events(stored_events(spark, data_dir))
 
 
+def lateness_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each rule would lose under a tighter or a looser bound on lateness."""
+    return lateness.lateness_sweep(stored_events(spark, data_dir))
+
+
 def alert_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the monitor reported in each trigger, repeats included."""
     return lateness.alert_history(stored_events(spark, data_dir))

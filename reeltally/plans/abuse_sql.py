@@ -167,3 +167,11 @@ SELECT DISTINCT alert_rule, subject_id, window_start, trigger_start,
            AS n_events
 FROM judged WHERE NOT is_late QUALIFY n_events >= threshold
 """
+
+LATENESS_SWEEP = f"""{with_(EVENTS, rule_alerts("decoded"), _JUDGED_EVENTS)}
+SELECT alert_rule, lateness_seconds,
+       count(*) FILTER (window_start + 12 + lateness_seconds <= clock) AS n_late,
+       count(*) AS n_events, n_late / n_events AS late_share
+FROM (SELECT *, unnest([0, 12, 60, 300, 3600, 86400]) AS lateness_seconds FROM judged)
+GROUP BY alert_rule, lateness_seconds
+"""

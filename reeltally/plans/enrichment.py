@@ -55,6 +55,11 @@ def enrichment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.enrichment_gaps(*read_tables(spark, data_dir, "movies", *_LOOKUPS))
 
 
+def metadata_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's lookups by outcome and their peak rate, to see whether the crawl is too fast."""
+    return metadata.crawl_health(read_table(spark, data_dir, "metadata_responses"))
+
+
 def movie_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's master table: catalog entry, year, rating totals and outside metadata."""
     inputs = read_tables(spark, data_dir, "movies", "ratings", *_LOOKUPS)

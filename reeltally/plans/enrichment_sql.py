@@ -1,11 +1,14 @@
 """The expected results of `reeltally.plans.enrichment`, in DuckDB SQL."""
 
-from reeltally.plans.shared_sql import CATALOG, HISTORY, json_field, with_
+from reeltally.plans.shared_sql import CATALOG, HISTORY, json_field, utc_date, with_
+
+_WORKED = """
+coalesce(http_status = 200 AND json_type(if(json_valid(body), body, NULL)) = 'OBJECT', false)
+"""
 
 _DOCUMENTS = f"""
 attempts AS (
-    SELECT *, coalesce(http_status = 200
-                       AND json_type(if(json_valid(body), body, NULL)) = 'OBJECT', false) AS worked
+    SELECT *, {_WORKED} AS worked
     FROM metadata_responses JOIN movie_links USING (external_id) WHERE external_id <> ''
 ),
 documents AS MATERIALIZED (
@@ -94,3 +97,18 @@ FROM (SELECT *, unnest(list_distinct(names)) AS genre,
       FROM typed JOIN totals USING (movie_id))
 GROUP BY genre
 """
+
+CRAWL_HEALTH = f"""
+SELECT {utc_date("epoch(fetched_at)")} AS fetch_date, count(*) AS n_attempts,
+       count(*) FILTER (worked) AS n_succeeded,
+       count(*) FILTER (http_status = 200 AND NOT worked) AS n_unreadable,
+       count(*) FILTER (http_status = 404) AS n_not_found,
+       count(*) FILTER (http_status = 429) AS n_rate_limited,
+       count(*) FILTER (http_status IS NULL) AS n_timed_out,
+       count(*) FILTER (http_status NOT IN (200, 404, 429)) AS n_other_errors,
+       max(in_minute) AS peak_per_minute
+FROM (SELECT *, {_WORKED} AS worked,
+             count(*) OVER (PARTITION BY floor(epoch(fetched_at) / 60)) AS in_minute
+      FROM metadata_responses)
+GROUP BY fetch_date
+"""

@@ -6,7 +6,7 @@ from reeltally.jobs import recommending
 from reeltally.jobs.batch import run_batch
 from reeltally.operators.cleaning import clean_ratings
 from reeltally.plans.inputs import raw_rating_files, saved_model, stored_events, valid_history
-from reeltally.recommender import baselines, serving, splits, tuning
+from reeltally.recommender import baselines, evaluation, serving, splits, tuning
 from reeltally.recommender.model import predict_ratings
 from reeltally.recommender.training import train_als
 from reeltally.sources.csv_files import write_cleaned
@@ -69,6 +69,12 @@ def als_predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_ratings(train_als(train), test)
 
 
+def als_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out RMSE by how many training ratings a user has, beside that of the plain mean."""
+    train, test = _train_and_test(spark, data_dir)
+    return evaluation.errors_by_activity(train_als(train), train, test)
+
+
 def als_recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 7 of each known user who asked for recommendations."""
     train, _ = _train_and_test(spark, data_dir)
@@ -76,6 +82,19 @@ def als_recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.recommend_for(train_als(train), requests)
 
 
+def als_serve_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """7 movies for everyone who asked: by the model, by their live ratings, or the most rated."""
+    model = train_als(valid_history(spark, data_dir))
+    requests = read_table(spark, data_dir, "recommendation_requests")
+    return serving.recommend_for_anyone(model, requests, _valid_live_ratings(spark, data_dir))
+
+
+def als_movie_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users' top 10 lists each movie is on, beside how often it was rated."""
+    model = train_als(valid_history(spark, data_dir))
+    return evaluation.movie_exposure(model, serving.recommend_all(model))
+
+
 def als_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out error after 2, 5, 10 and 15 iterations."""
     return tuning.training_curve(*_train_and_test(spark, data_dir))

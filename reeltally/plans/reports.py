@@ -54,6 +54,11 @@ def decade_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_years.decade_ratings(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+def year_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ratings the movies of each release year have drawn."""
+    return release_years.year_volume(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
 def genre_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's mean over the years in which the ratings were given."""
     return genres.genre_yearly_trend(*read_tables(spark, data_dir, "ratings", "movies"))
@@ -77,3 +82,8 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_year_star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each release year's ratings spread over the star scale."""
     return release_years.star_distribution(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
+def ratings_by_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether movies are rated better as they age, or only the good ones keep being rated."""
+    return release_years.ratings_by_age(*read_tables(spark, data_dir, "ratings", "movies"))

@@ -35,6 +35,8 @@ SELECT release_year, count(*) AS n_ratings, avg(stars) AS avg_rating
 FROM counted JOIN covered_years USING (movie_id) GROUP BY release_year
 """
 
+YEAR_VOLUME = f"SELECT release_year, n_ratings FROM ({YEAR_RATINGS})"
+
 DECADE_RATINGS = f"""{_BASE}
 SELECT release_decade, count(*) AS n_ratings, avg(stars) AS avg_rating
 FROM counted JOIN covered_years USING (movie_id) GROUP BY release_decade
@@ -99,3 +101,14 @@ cells AS (
 )
 SELECT *, n_ratings / sum(n_ratings) OVER (PARTITION BY release_year) AS share FROM cells
 """
+
+RATINGS_BY_AGE = f"""{_BASE},
+aged AS (
+    SELECT movie_id, stars, (year(rating_date) - release_year)::INT AS movie_age,
+           stars - avg(stars) OVER (PARTITION BY movie_id) AS shift
+    FROM counted JOIN covered_years USING (movie_id) WHERE ts IS NOT NULL
+)
+SELECT movie_age, count(DISTINCT movie_id) AS n_movies, count(*) AS n_ratings,
+       avg(stars) AS avg_rating, avg(shift) AS avg_shift
+FROM aged GROUP BY movie_age
+"""

@@ -1,13 +1,11 @@
 """Plain predictors that put the recommender's figures into perspective."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import HotKeys, join_users_and_movies
+from reeltally.operators.joins import join_users_and_movies
 from reeltally.recommender.evaluation import root_mean_square
-from reeltally.session import concurrently
+from reeltally.recommender.layout import block_count, laid_out
 from reeltally.sources.scratch import materialize
 
 COVERAGES = ("scored", "new_user", "new_movie", "both_new")
@@ -60,12 +58,9 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> D
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
-    mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
+    n_ratings, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(0.0))).first()
     residual = (F.col("rating").cast("double") - mean).alias("residual")
     rows = ratings.select("user_id", "movie_id", residual)
-    by_user, by_movie = concurrently(
-        rows.sparkSession, lambda: _Layout.of(rows, "user_id"), lambda: _Layout.of(rows, "movie_id")
-    )
 
     def biases(known: DataFrame, id_column: str) -> DataFrame:
         return known.groupBy(id_column).agg(
@@ -74,15 +69,12 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> D
             (F.sum(F.col("residual") - F.col("bias")) / (F.count("*") + damping)).alias("bias"),
         )
 
-    try:
-        movies = biases(rows.withColumn("bias", F.lit(0.0)), "movie_id")
+    movies = biases(rows.withColumn("bias", F.lit(0.0)), "movie_id")
+    with laid_out(rows, block_count(rows.sparkSession, n_ratings)) as (by_user, by_movie):
         for _ in range(sweeps - 1):
-            users = biases(by_movie.with_bias(movies), "user_id")
-            movies = materialize(biases(by_user.with_bias(users), "movie_id"))
-        users = materialize(biases(by_movie.with_bias(movies), "user_id"))
-    finally:
-        by_user.rows.unpersist()
-        by_movie.rows.unpersist()
+            users = biases(by_movie.join(movies.select("movie_id", "bias")), "user_id")
+            movies = materialize(biases(by_user.join(users.select("user_id", "bias")), "movie_id"))
+        users = materialize(biases(by_movie.join(movies.select("movie_id", "bias")), "user_id"))
 
     users, movies = (
         fitted.select(
@@ -95,22 +87,3 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> D
         for side, fitted in (("user", users), ("movie", movies))
     )
     return users.union(movies)
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """The ratings, partitioned once by one id with hot ids split. Sweeps then move only biases."""
-
-    hot: HotKeys
-    rows: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, id_column: str) -> "_Layout":
-        hot = HotKeys.of(rows, [id_column])
-        partitioned = hot.split(rows).repartition(*hot.columns).persist()
-        # The planner sees a cached table's partitioning only once the cache is filled.
-        partitioned.count()
-        return cls(hot, partitioned)
-
-    def with_bias(self, biases: DataFrame) -> DataFrame:
-        return self.hot.join(self.rows, biases.select(*self.hot.keys, "bias").hint("shuffle_hash"))

@@ -1,16 +1,11 @@
-"""The 32-bit codes under which Spark ML's solver sees 64-bit user and movie ids.
-
-The solver keeps all ratings of a code in one task, so an id with too many ratings gets several
-consecutive codes, each with a share of them.
-"""
+"""The 32-bit codes under which Spark ML's solver sees 64-bit user and movie ids."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import join_lookup, shard_of
-from reeltally.settings import max_rows_per_key
+from reeltally.operators.joins import join_lookup
 from reeltally.sources.scratch import materialize
 
 _LOWEST_CODE = -(2**31)
@@ -25,43 +20,35 @@ _MULTIPLIER = 1_640_531_527
 _N_RANGES = 1_024
 _RANGE_LENGTH = 4_194_301
 
-# The ranges fill by hash, so a little unevenly. Up to this many codes, all of them have room.
+# The ranges fill by hash, so a little unevenly. Up to this many ids, all of them have room.
 MAX_CODES = 4_000_000_000
 
 
 @dataclass(frozen=True)
 class IdCounts:
-    """Each user's or each movie's ``n_ratings`` and the ``n_codes`` that it needs, with totals."""
+    """A `table` of each user's or each movie's ``n_ratings``, and a summary of it."""
 
     id_column: str
     table: DataFrame
-    n_rows: int
     n_ids: int
-    n_codes: int
+    n_ratings: int
+    most_ratings: int
     id_span: int
 
     @classmethod
     def of(cls, ratings: DataFrame, id_column: str) -> "IdCounts":
         """Count now, and store the counts in scratch space."""
-        n_codes = F.ceil(F.count("*") / max_rows_per_key(ratings.sparkSession))
-        table = materialize(
-            ratings.groupBy(id_column).agg(F.count("*").alias("n_ratings"), n_codes.alias("n_codes"))
-        )
-        totals = table.agg(
-            F.sum("n_ratings"), F.count("*"), F.sum("n_codes"), F.min(id_column), F.max(id_column)
+        table = materialize(ratings.groupBy(id_column).agg(F.count("*").alias("n_ratings")))
+        summary = table.agg(
+            F.count("*"), F.sum("n_ratings"), F.max("n_ratings"), F.min(id_column), F.max(id_column)
         )
-        *sizes, lowest, highest = (total or 0 for total in totals.first())
+        *sizes, lowest, highest = (value or 0 for value in summary.first())
         return cls(id_column, table, *sizes, id_span=highest - lowest)
 
-    @property
-    def has_split_ids(self) -> bool:
-        """Whether some id needs more than one code."""
-        return self.n_codes > self.n_ids
-
 
 @dataclass(frozen=True)
 class IdCodes:
-    """`IdCounts` with each id's ``first_code``.
+    """The table of `IdCounts` with each id's ``code``.
 
     Where it can be, the code is computed from the id, which spares the ratings a join.
     """
@@ -72,38 +59,35 @@ class IdCodes:
 
     @classmethod
     def of(cls, counts: IdCounts) -> "IdCodes":
-        """Hand out codes, of which `counts` must need at most `MAX_CODES`."""
-        if counts.has_split_ids or counts.id_span >= _PRIME:
+        """Hand out codes to at most `MAX_CODES` ids."""
+        if counts.id_span >= _PRIME:
             return cls(counts.id_column, materialize(_numbered(counts)), is_computed=False)
-        table = counts.table.withColumn("first_code", _computed_code(counts.id_column))
+        table = counts.table.withColumn("code", _computed_code(counts.id_column))
         return cls(counts.id_column, table, is_computed=True)
 
     def encode(self, ratings: DataFrame, name: str) -> DataFrame:
-        """`ratings` with one of their id's codes in the column `name`."""
+        """`ratings` with their id's code in the column `name`."""
         if self.is_computed:
-            return ratings.withColumn(name, _computed_code(self.id_column).cast("int"))
-        code = F.col("first_code") + shard_of(F.col("n_codes"), "user_id", "movie_id")
-        found = join_lookup(ratings, self.table.drop("n_ratings"), [self.id_column])
-        return found.select(*ratings.columns, code.cast("int").alias(name))
+            return ratings.withColumn(name, _computed_code(self.id_column))
+        codes = self.table.select(self.id_column, F.col("code").alias(name))
+        return join_lookup(ratings, codes, [self.id_column])
 
     def decode(self, factors: DataFrame) -> DataFrame:
-        """Each id with ``n_ratings``, and the ``features`` that the solver gave its first code."""
-        by_code = factors.withColumnRenamed("id", "first_code")
-        return self.table.join(by_code, "first_code").select(self.id_column, "n_ratings", "features")
+        """Each id with its ``n_ratings``, and the ``features`` that the solver gave its code."""
+        return self.table.join(factors.withColumnRenamed("id", "code"), "code").drop("code")
 
 
 def _computed_code(id_column: str) -> Column:
-    return F.pmod(id_column, _PRIME) * _MULTIPLIER % _PRIME + _LOWEST_CODE
+    return (F.pmod(id_column, _PRIME) * _MULTIPLIER % _PRIME + _LOWEST_CODE).cast("int")
 
 
 def _numbered(counts: IdCounts) -> DataFrame:
     id_column = counts.id_column
     ranged = counts.table.withColumn("range_no", F.pmod(F.xxhash64(id_column), _N_RANGES))
-    used = F.sum("n_codes").over(Window.partitionBy("range_no").orderBy(id_column))
-    range_start = _LOWEST_CODE + F.col("range_no") * _RANGE_LENGTH
-    first_code = F.when(
-        F.col("used") <= _RANGE_LENGTH, range_start + F.col("used") - F.col("n_codes")
+    place = F.row_number().over(Window.partitionBy("range_no").orderBy(id_column)) - 1
+    code = F.when(
+        F.col("place") < _RANGE_LENGTH,
+        _LOWEST_CODE + F.col("range_no") * _RANGE_LENGTH + F.col("place"),
     ).otherwise(F.raise_error(f"Too many values of {id_column} for the solver's 32-bit ids"))
-    return ranged.withColumn("used", used).select(
-        *counts.table.columns, first_code.alias("first_code")
-    )
+    numbered = ranged.withColumn("place", place)
+    return numbered.select(*counts.table.columns, code.cast("int").alias("code"))

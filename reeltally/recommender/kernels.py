@@ -1,4 +1,4 @@
-"""The NumPy steps that run inside tasks, each on a batch of bounded size."""
+"""The steps of `reeltally.recommender.search` that run inside tasks, on batches of bounded size."""
 
 import sys
 from collections.abc import Iterator
@@ -69,21 +69,6 @@ def cone_ceilings(vectors: np.ndarray, cones: pa.Table) -> np.ndarray:
     return np.linalg.norm(vectors, axis=1, keepdims=True) * per_length
 
 
-def solve_ridge(sums: pa.RecordBatch, reg: float) -> pa.Array:
-    """For each row, the x with ``(gram + reg * n_ratings * I) x = moment``.
-
-    ``gram`` holds the upper triangle of a symmetric matrix, row by row.
-    """
-    moments = matrix(sums["moment"])
-    count, width = moments.shape
-    row, column = np.triu_indices(width)
-    systems = np.zeros((count, width, width))
-    systems[:, row, column] = systems[:, column, row] = matrix(sums["gram"])
-    systems += reg * np.asarray(sums["n_ratings"])[:, None, None] * np.eye(width)
-    solved = np.linalg.solve(systems, moments[..., None]).astype(np.float32)
-    return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, solved.ravel())
-
-
 def _scan(queries: pa.RecordBatch, ids: np.ndarray, items: np.ndarray, k: int, score_dtype: str):
     """Walk `items` from longest to shortest, retiring each query once none can reach its bar.
 

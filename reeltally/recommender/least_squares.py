@@ -1,85 +1,70 @@
-"""Solving one side's vectors exactly while the other side's stay fixed, by a join and a sum."""
+"""Solving one side's vectors exactly while the other side's stay fixed, by a join and a sum.
+
+A vector's normal equations are sums over its ratings. So they are added up as the ratings stream
+by, a hot id's shards apart, and no task ever holds the ratings of an id.
+"""
 
-from collections.abc import Iterator
 from dataclasses import replace
-from itertools import combinations_with_replacement
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.vectors import direction
 from reeltally.operators.joins import HotKeys, join_lookup
-from reeltally.recommender import kernels
+from reeltally.recommender import ridge
+from reeltally.recommender.layout import block_count, laid_out
 from reeltally.recommender.model import VECTOR_COLUMNS, AlsSettings, FactorModel
 from reeltally.sources.scratch import materialize
 
 
-def solve_vectors(
-    ratings: DataFrame, id_column: str, fixed: DataFrame, settings: AlsSettings
-) -> DataFrame:
-    """The best vector for each value of `id_column`, given the `fixed` vectors of the other side.
+def solve_vectors(ratings: DataFrame, hot: HotKeys, reg: float, n_blocks: int) -> DataFrame:
+    """The best vector for each value of `hot`'s key, stored in scratch space.
 
-    It minimises the squared errors plus ``reg * n_ratings`` times its squared length. The normal
-    equations are sums over ratings, so a hot id's shards are summed apart and then added up.
+    `ratings` are split by `hot` and carry the other side's ``features``. The best vector minimises
+    the squared errors plus ``reg * n_ratings`` times its squared length.
     """
-    other_id = "movie_id" if id_column == "user_id" else "user_id"
-    rows = ratings.select("user_id", "movie_id", "rating")
-    hot = HotKeys.of(rows, [id_column])
-    others = fixed.select(other_id, "features")
-    known = join_lookup(hot.split(rows), others, [other_id], key_source=rows)
-
-    x = [f"double(features[{i}])" for i in range(settings.rank)]
-    gram = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(x, 2))
-    moment = ", ".join(f"sum({a} * rating)" for a in x)
-    # A vector is far smaller than its sums, so rows are shuffled before they are summed.
-    shards = known.repartition(*hot.columns).groupBy(*hot.columns)
-    sums = shards.agg(
-        F.count("*").alias("n_ratings"),
-        F.expr(f"array({gram}) AS gram"),
-        F.expr(f"array({moment}) AS moment"),
-    )
+    (id_column,) = hot.keys
+    schema = f"id bigint, {VECTOR_COLUMNS}, sums array<double>"
+    runs = ratings.repartition(n_blocks, *hot.columns).sortWithinPartitions(id_column)
+    runs = runs.select(F.col(id_column).alias("id"), hot.is_split(), "rating", "features")
+    solved = materialize(runs.mapInArrow(partial(ridge.solve_ratings, reg=reg), schema))
     if hot.shard_counts is not None:
-        sums = sums.groupBy(id_column).agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            _add_arrays("gram", settings.rank * (settings.rank + 1) // 2),
-            _add_arrays("moment", settings.rank),
-        )
-    reg = settings.reg
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in kernels.tiles(batches):
-            solved = kernels.solve_ridge(batch, reg)
-            yield batch.select([id_column, "n_ratings"]).append_column("features", solved)
+        is_shard = F.size("sums") > 0
+        shards = solved.where(is_shard).repartition("id").sortWithinPartitions("id")
+        united = shards.mapInArrow(partial(ridge.solve_shards, reg=reg), schema)
+        solved = solved.where(~is_shard).union(united)
+    return solved.select(F.col("id").alias(id_column), "n_ratings", "features")
 
-    return sums.mapInArrow(solve, f"{id_column} bigint, {VECTOR_COLUMNS}")
 
+def alternate(
+    ratings: DataFrame, user_ids: DataFrame, settings: AlsSettings, n_blocks: int
+) -> FactorModel:
+    """Fit a model from a random start, solving the movies and then the users in each iteration.
 
-def alternate(model: FactorModel, ratings: DataFrame, iterations: int) -> FactorModel:
-    """`model` after more iterations, each solving the movies and then the users.
-
-    Every step's result is stored, so a lost executor costs no more than its tasks of one step.
+    Every step's result is stored, so a lost executor costs no more than its share of one step.
     """
-    users, movies = materialize(model.users), model.movies
-    for _ in range(iterations):
-        movies = materialize(solve_vectors(ratings, "movie_id", users, model.settings))
-        users = materialize(solve_vectors(ratings, "user_id", movies, model.settings))
-    return replace(model, users=users, movies=movies)
-
-
-def random_vectors(ids: DataFrame, id_column: str, settings: AlsSettings) -> DataFrame:
-    """`ids` with ``features`` to start a fit from: unit vectors that depend only on id and seed."""
-    draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), id_column) for i in range(settings.rank)]
-    drawn = ids.withColumn("features", F.array(*draws).cast("array<double>"))
-    return drawn.withColumn("features", direction("features").cast("array<float>"))
+    users = _random_vectors(user_ids, settings)
+    solve = partial(solve_vectors, reg=settings.reg, n_blocks=n_blocks)
+    with laid_out(ratings, n_blocks) as (by_user, by_movie):
+        for _ in range(settings.iterations):
+            movies = solve(by_user.join(users), by_movie.hot)
+            users = solve(by_movie.join(movies), by_user.hot)
+    return FactorModel(users, movies, settings)
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> FactorModel:
     """A model with the same movies, for the users of `ratings` that `model` doesn't know."""
     strangers = join_lookup(ratings, model.users.select("user_id"), ["user_id"], "left_anti")
     rows = materialize(strangers.select("user_id", "movie_id", "rating"))
-    return replace(model, users=solve_vectors(rows, "user_id", model.movies, model.settings))
+    hot = HotKeys.of(rows, ["user_id"])
+    known = join_lookup(hot.split(rows), model.movies, ["movie_id"], key_source=rows)
+    n_blocks = block_count(rows.sparkSession, rows.count())
+    return replace(model, users=solve_vectors(known, hot, model.settings.reg, n_blocks))
 
 
-def _add_arrays(column: str, width: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum({column}[{i}])' for i in range(width))}) AS {column}")
+def _random_vectors(user_ids: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Unit vectors that depend only on the id and the seed."""
+    draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), "user_id") for i in range(settings.rank)]
+    drawn = user_ids.withColumn("features", F.array(*draws).cast("array<double>"))
+    return drawn.select("user_id", direction("features").cast("array<float>").alias("features"))

@@ -3,11 +3,13 @@
 import json
 from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.vectors import dot
-from reeltally.operators.joins import join_users_and_movies
+from reeltally.operators.joins import join_users_and_movies, narrow_lookup
 from reeltally.session import concurrently
 from reeltally.sources.filesystem import child, exists, numbered_folders, read_marker, write_marker
 from reeltally.sources.parquet_files import SUCCESS_MARKER, replace_parquet
@@ -30,6 +32,10 @@ class AlsSettings:
     reg: float = 0.1
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations, self.reg) <= 0:
+            raise ValueError(f"Rank, iterations and regularisation must be positive: {self}")
+
 
 DEFAULT_SETTINGS = AlsSettings()
 
@@ -52,6 +58,11 @@ class FactorModel:
         )
         return users.union(movies)
 
+    def narrowed_to(self, pairs: DataFrame) -> "FactorModel":
+        """A model that scores a few `pairs` just as this one does, without shuffling all of it."""
+        users = narrow_lookup(self.users, pairs, "user_id")
+        return FactorModel(users, narrow_lookup(self.movies, pairs, "movie_id"), self.settings)
+
     def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """`pairs` with ``user_features``, ``movie_features`` and their product, ``prediction``."""
         users = self.users.select("user_id", F.col("features").alias("user_features"))
@@ -73,13 +84,13 @@ def save_model(model: FactorModel, path: str) -> FactorModel:
     """
     spark = model.users.sparkSession
     folder = _version_folder(path, max(_versions(spark, path), default=0) + 1)
-    concurrently(
+    users, movies = concurrently(
         spark,
         lambda: replace_parquet(model.users, child(folder, "users")),
         lambda: replace_parquet(model.movies, child(folder, "movies")),
     )
     write_marker(spark, child(folder, _SETTINGS_FILE), json.dumps(asdict(model.settings)))
-    return load_model(spark, path)
+    return FactorModel(users, movies, model.settings)
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
@@ -88,18 +99,18 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     if not versions:
         raise ModelUnavailableError(f"No saved model at {path}")
     folder = _version_folder(path, versions[-1])
-    try:
-        settings = AlsSettings(**json.loads(read_marker(spark, child(folder, _SETTINGS_FILE))))
-    except (TypeError, ValueError) as error:
-        raise ModelUnavailableError(f"The model at {folder} has unreadable settings") from error
 
     def vectors(side: str) -> DataFrame:
         table = child(folder, f"{side}s")
         if not exists(spark, child(table, SUCCESS_MARKER)):
             raise ModelUnavailableError(f"The model at {folder} has lost its {side} vectors")
-        return spark.read.schema(f"{side}_id bigint, {VECTOR_COLUMNS}").parquet(table)
+        return spark.read.parquet(table).select(f"{side}_id", "n_ratings", "features")
 
-    return FactorModel(vectors("user"), vectors("movie"), settings)
+    try:
+        settings = AlsSettings(**json.loads(read_marker(spark, child(folder, _SETTINGS_FILE))))
+        return FactorModel(vectors("user"), vectors("movie"), settings)
+    except (Py4JJavaError, PySparkException, TypeError, ValueError) as error:
+        raise ModelUnavailableError(f"The model at {folder} is unreadable") from error
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.vectors import direction
 from reeltally.operators.joins import join_lookup
+from reeltally.operators.ranking import top_k
+from reeltally.recommender.least_squares import fold_in_users
 from reeltally.recommender.model import FactorModel
 from reeltally.recommender.search import top_matches
 from reeltally.sources.scratch import materialize
@@ -30,6 +32,31 @@ def recommend_for(
     return recommend_all(replace(model, users=asked), k, seen)
 
 
+def recommend_for_anyone(
+    model: FactorModel, users: DataFrame, live_ratings: DataFrame, k: int = 7
+) -> DataFrame:
+    """A list for every ``user_id`` in `users`, from the best ``source`` that there is for them.
+
+    That is 'model' for those it knows, 'fold_in' for newcomers with cleaned `live_ratings` of its
+    movies, and 'most_rated' for all others, whose lists have no score.
+    """
+    asked = materialize(users.select("user_id").dropna().distinct())
+    newcomers = fold_in_users(model, join_lookup(live_ratings, asked, ["user_id"], "left_semi"))
+    vectors = materialize(
+        model.users.join(asked, "user_id", "left_semi")
+        .withColumn("source", F.lit("model"))
+        .unionByName(newcomers.users.withColumn("source", F.lit("fold_in")))
+    )
+    personal = recommend_all(replace(model, users=vectors), k).join(
+        vectors.select("user_id", "source"), "user_id"
+    )
+    most_rated = top_k(model.movies, k, [F.desc("n_ratings"), "movie_id"])
+    common_list = most_rated.agg(F.collect_list(F.struct("rank_no", "movie_id"))).scalar()
+    strangers = asked.join(vectors, "user_id", "left_anti").withColumn("entries", common_list)
+    common = strangers.select("user_id", F.inline("entries"), F.lit("most_rated").alias("source"))
+    return personal.unionByName(common, allowMissingColumns=True)
+
+
 def recommend_unseen(
     model: FactorModel, ratings: DataFrame, movies: DataFrame, k: int = 10
 ) -> DataFrame:

@@ -1,34 +1,33 @@
 """Fitting the recommender by alternating least squares.
 
-Spark ML's solver does the iterations wherever it can. `reeltally.recommender.least_squares`, which
-is slower but has no limit on ids or ratings, does the rest:
-
-* the last iteration, if the solver saw a hot user or movie as several codes;
-* all of them, if there are more ratings or ids than the solver can hold.
+Spark ML's solver is used wherever it can be. It keeps all ratings of a user or movie in one task,
+takes only 32-bit ids, and has room for a limited number of blocks. Ratings beyond any of that go
+to `reeltally.recommender.least_squares`, which takes longer over the same arithmetic.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltally.recommender.codes import MAX_CODES, IdCodes, IdCounts
-from reeltally.recommender.least_squares import alternate, random_vectors
+from reeltally.recommender.layout import ID_COLUMNS, block_count
+from reeltally.recommender.least_squares import alternate
 from reeltally.recommender.model import DEFAULT_SETTINGS, AlsSettings, FactorModel, save_model
 from reeltally.session import concurrently
-from reeltally.settings import max_solver_rows
+from reeltally.settings import max_rows_per_key
 from reeltally.sources.scratch import checkpoint_root, scratch_folder
 
-# Ratings per solver block: below the first, another task costs more than it saves.
-_MIN_BLOCK_ROWS = 80_000
-_TARGET_BLOCK_ROWS = 8_000_000
-
 # Each task of the solver's first stage holds a buffer for every pair of blocks.
-_MAX_BLOCKS = 1_024
+_MAX_SOLVER_BLOCKS = 1_024
 
 _CHECKPOINT_INTERVAL = 5
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -40,57 +39,48 @@ class TrainingSet:
     ratings: DataFrame
     users: IdCounts
     movies: IdCounts
+    n_blocks: int
     codes: list[IdCodes] | None
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Count each id's ratings and hand out codes."""
+        """Count each id's ratings, and choose the solver by the counts."""
         spark = ratings.sparkSession
-        ratings = ratings.select("user_id", "movie_id", "rating")
-        users, movies = sides = concurrently(
-            spark, *(partial(IdCounts.of, ratings, name) for name in ("user_id", "movie_id"))
-        )
-        has_room = max(users.n_codes, movies.n_codes) <= MAX_CODES
-        if not (has_room and 0 < users.n_rows <= max_solver_rows(spark)):
-            return cls(ratings, users, movies, codes=None)
+        ratings = ratings.select(*ID_COLUMNS, "rating")
+        sides = concurrently(spark, *(partial(IdCounts.of, ratings, name) for name in ID_COLUMNS))
+        n_blocks = block_count(spark, sides[0].n_ratings)
+        if n_blocks > _MAX_SOLVER_BLOCKS or any(
+            side.n_ids > MAX_CODES or side.most_ratings > max_rows_per_key(spark) for side in sides
+        ):
+            log.info("The ratings are too many or too uneven for Spark ML; fitting by joins")
+            return cls(ratings, *sides, n_blocks, codes=None)
         codes = concurrently(spark, *(partial(IdCodes.of, side) for side in sides))
-        return cls(ratings, users, movies, codes)
+        return cls(ratings, *sides, n_blocks, codes)
 
     @property
     def n_rows(self) -> int:
         """The number of ratings."""
-        return self.users.n_rows
+        return self.users.n_ratings
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS, path: str | None = None) -> FactorModel:
         """Fit a model, save it at `path` or in scratch space, and return the reloaded copy."""
-        if self.codes is None:
-            model, n_left = self._start(settings), settings.iterations if self.n_rows else 0
+        if self.n_rows == 0:
+            model = FactorModel(_no_vectors(self.users), _no_vectors(self.movies), settings)
+        elif self.codes is None:
+            model = alternate(self.ratings, self.users.table, settings, self.n_blocks)
         else:
-            n_left = int(self.users.has_split_ids or self.movies.has_split_ids)
-            model = self._run_solver(settings, settings.iterations - n_left)
-        if n_left:
-            model = alternate(model, self.ratings, n_left)
+            model = self._run_solver(settings)
         return save_model(model, path or scratch_folder(self.ratings.sparkSession, "model"))
 
-    def _start(self, settings: AlsSettings) -> FactorModel:
-        users, movies = (
-            random_vectors(side.table.drop("n_codes"), side.id_column, settings)
-            for side in (self.users, self.movies)
-        )
-        return FactorModel(users, movies, settings)
-
-    def _run_solver(self, settings: AlsSettings, iterations: int) -> FactorModel:
-        spark = self.ratings.sparkSession
-        checkpoint_root(spark)
-        busy_tasks = min(spark.sparkContext.defaultParallelism, 1 + self.n_rows // _MIN_BLOCK_ROWS)
-        n_blocks = min(max(busy_tasks, 1 + self.n_rows // _TARGET_BLOCK_ROWS), _MAX_BLOCKS)
+    def _run_solver(self, settings: AlsSettings) -> FactorModel:
+        checkpoint_root(self.ratings.sparkSession)
         solver = ALS(
             rank=settings.rank,
-            maxIter=iterations,
+            maxIter=settings.iterations,
             regParam=settings.reg,
             seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=self.n_blocks,
+            numItemBlocks=self.n_blocks,
             checkpointInterval=_CHECKPOINT_INTERVAL,
         )
         users, movies = self.codes
@@ -105,3 +95,7 @@ def train_als(
 ) -> FactorModel:
     """Fit a model on cleaned ratings, save it at `path` or in scratch space, and reload it."""
     return TrainingSet.of(ratings).fit(settings, path)
+
+
+def _no_vectors(counts: IdCounts) -> DataFrame:
+    return counts.table.withColumn("features", F.lit(None).cast("array<float>"))

@@ -6,18 +6,12 @@ They decide how work is laid out over the cluster. No row is ever dropped to sta
 from pyspark.sql import SparkSession
 
 MAX_ROWS_PER_KEY = "spark.reeltally.maxRowsPerKey"
-MAX_SOLVER_ROWS = "spark.reeltally.maxSolverRows"
 SEARCH_BLOCK_SIZE = "spark.reeltally.searchBlockSize"
 
 
 def max_rows_per_key(spark: SparkSession) -> int:
-    """Rows that one user, movie or file may send to one task before it is split into shards."""
-    return _positive_setting(spark, MAX_ROWS_PER_KEY, default=4_000_000)
-
-
-def max_solver_rows(spark: SparkSession) -> int:
-    """Ratings that Spark ML's solver may hold in its blocks. More are fitted by joins and sums."""
-    return _positive_setting(spark, MAX_SOLVER_ROWS, default=50_000_000_000)
+    """Rows that one user, movie or other key may send to one task before it is split into shards."""
+    return _positive_setting(spark, MAX_ROWS_PER_KEY, default=8_000_000)
 
 
 def search_block_size(spark: SparkSession) -> int:

@@ -48,7 +48,7 @@ class MergeTable:
 
     def changes(self) -> DataFrame:
         """What each trigger wrote, with its ``batch_id``."""
-        return self._changes.read(self._changes.numbers())
+        return self._changes.read_all()
 
     def compact(self) -> None:
         """Fold the changes so far into a new snapshot."""

@@ -24,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="reeltally-")
+        root = _new_folder(spark, f"file://{tempfile.gettempdir()}", "local")
     if not in_use:
         context.setCheckpointDir(root)
     return root
@@ -32,9 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts until the application ends."""
-    folder = child(checkpoint_root(spark), f"reeltally-{purpose}-{uuid.uuid4().hex}")
-    make_transient_folder(spark, folder)
-    return folder
+    return _new_folder(spark, checkpoint_root(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,3 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = child(scratch_folder(spark, "rows"), "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = child(parent, f"reeltally-{purpose}-{uuid.uuid4().hex}")
+    make_transient_folder(spark, folder)
+    return folder

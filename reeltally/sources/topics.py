@@ -7,8 +7,9 @@ import time
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reeltally.sources.filesystem import child, exists, read_marker, write_marker
 from reeltally.sources.tables import SCHEMAS
@@ -21,6 +22,8 @@ LANE_LIMIT = 1_200
 _KAFKA_PREFIX = "kafka://"
 _MAX_LANES = 2**16
 
+_Reader = DataFrameReader | DataStreamReader
+
 
 class Topic(Protocol):
     """A source of messages."""
@@ -37,7 +40,8 @@ class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka`` package on the class path.
 
     Kafka's reader limits a trigger's total, `lane_limit` times `n_lanes`, and shares it out by each
-    lane's backlog. Leaving `n_lanes` at 1 keeps every single lane within the limit.
+    lane's backlog. Leaving `n_lanes` at 1 keeps every single lane within the limit. A crowded lane
+    is read by several tasks.
     """
 
     servers: str
@@ -55,7 +59,7 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
         reader = spark.read.format("kafka").options(**self._connection(), subscribe=self.name)
-        return kafka_messages(reader.load())
+        return self._load(spark, reader)
 
     def publish(self, messages: DataFrame) -> None:
         """Send each ``payload`` as a message without a key."""
@@ -71,7 +75,11 @@ class KafkaTopic:
 
     def _subscribe(self, spark: SparkSession, starting_offsets: str) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.stream_options(starting_offsets))
-        return kafka_messages(reader.load())
+        return self._load(spark, reader)
+
+    def _load(self, spark: SparkSession, reader: _Reader) -> DataFrame:
+        n_tasks = self.options.get("minPartitions", spark.sparkContext.defaultParallelism)
+        return kafka_messages(reader.load(minPartitions=n_tasks))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers} | self.options
@@ -119,7 +127,7 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
         return self._load(reader)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: _Reader) -> DataFrame:
         schema = "payload string" if self.file_format == "text" else MESSAGE_SCHEMA
         return reader.load(self.path, self.file_format, schema, recursiveFileLookup=True)
 
@@ -144,11 +152,13 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def topic_at(address: str, file_format: str = "text") -> KafkaTopic | FolderTopic:
-    """The topic at ``kafka://<servers>/<name>``, or else the folder at that path."""
+def topic_at(
+    address: str, file_format: str = "text", lane_limit: int | None = LANE_LIMIT, n_lanes: int = 1
+) -> KafkaTopic | FolderTopic:
+    """The `KafkaTopic` at ``kafka://<servers>/<name>``, or else the `FolderTopic` at that path."""
     if not address.startswith(_KAFKA_PREFIX):
         return FolderTopic(address, file_format)
     servers, _, name = address.removeprefix(_KAFKA_PREFIX).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_PREFIX}<servers>/<topic>, not {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, lane_limit, n_lanes)

@@ -42,6 +42,10 @@ class Versions:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, numbers))
 
+    def read_all(self) -> DataFrame:
+        """The rows of all complete folders."""
+        return self.read(self.numbers())
+
     def latest(self) -> DataFrame:
         """The rows of the highest number; none if nothing was stored yet."""
         return self.read(self.numbers()[-1:]).drop(self.key)

@@ -5,12 +5,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources.csv_files import RATINGS_CSV
+from reeltally.sources.filesystem import child, is_empty
 from reeltally.sources.scratch import scratch_folder
-from reeltally.sources.tables import SCHEMAS
 
 TEXT_TABLE = "ratings_text"
 CSV_VIEW = "ratings_csv"
@@ -54,13 +55,21 @@ class Warehouse:
 
     def load_parquet(self) -> None:
         """Create the managed `PARQUET_TABLE` if it is missing, and fill it from `CSV_VIEW`."""
-        table = self._qualified(PARQUET_TABLE)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS['ratings']}) USING parquet")
-        self.table(CSV_VIEW).write.insertInto(table, overwrite=True)
+        self.replace_table(PARQUET_TABLE, self.table(CSV_VIEW))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the content of a managed Parquet table, and return that table."""
-        rows.write.saveAsTable(self._qualified(name), format="parquet", mode="overwrite")
+        """Make `rows` the content of a managed Parquet table, created if missing, and return it.
+
+        A session without a metastore forgets its tables but leaves their files, and Spark refuses
+        to create a managed table on top of those. They are declared as the table again instead.
+        """
+        table = self._qualified(name)
+        folder = child(unquote(self.spark.catalog.getDatabase(self.database).locationUri), name)
+        left_behind = "" if is_empty(self.spark, folder) else f" LOCATION {_literal(folder)}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toDDL()}) USING parquet{left_behind}"
+        )
+        rows.write.insertInto(table, overwrite=True)
         return self.table(name)
 
     def _qualified(self, name: str) -> str:

@@ -16,13 +16,17 @@ from reeltally.sources.filesystem import child, is_empty
 from reeltally.sources.merge_table import MergeTable
 from reeltally.sources.parquet_files import replace_parquet
 from reeltally.streaming.clock import bound_lateness, clock_window, window_start
-from reeltally.streaming.job import StreamJob
+from reeltally.streaming.job import StreamJob, cached
 from reeltally.streaming.monitor import AbuseMonitor
 
 
 @dataclass(frozen=True)
 class FloodSessions(StreamJob):
-    """Each user flood once: a run of `min_events` or more, at most `gap_seconds` apart."""
+    """Each user flood once: a run of `min_events` or more, at most `gap_seconds` apart.
+
+    Events are added up per user and second before the shuffle, so even the worst flood sends its
+    task only a row for each second from each input partition.
+    """
 
     gap_seconds: int = USER_FLOOD.window_seconds
     min_events: int = USER_FLOOD.min_count
@@ -115,8 +119,9 @@ class DailyDrops(StreamJob):
         )
 
         def judge(grown: DataFrame, batch_id: int) -> None:
-            verdicts = grown.join(baselines, "movie_id").withColumn("is_burst", self.rule.holds())
-            self.table.write_batch(verdicts.drop("window", "movie_count"), batch_id)
+            with cached(grown):
+                compared = grown.join(baselines, "movie_id").drop("window", "movie_count")
+                self.table.write_batch(compared.withColumn("is_burst", self.rule.holds()), batch_id)
 
         return {"days": days.writeStream.outputMode("update").foreachBatch(judge)}
 

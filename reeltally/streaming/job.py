@@ -74,6 +74,16 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(child(self.folder, table))
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """A trigger's rows, computed once. The planner then knows their true size."""
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def wait_until(queries: list[StreamingQuery], is_done: Callable[[], bool]) -> None:
     """Block until `is_done`, raising the error of any query as soon as it fails."""
     while True:

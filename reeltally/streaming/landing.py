@@ -12,8 +12,10 @@ from reeltally.operators.events import EVENT_COLUMNS
 from reeltally.sources.filesystem import child
 from reeltally.sources.merge_table import MergeTable
 from reeltally.sources.tables import SCHEMAS
+from reeltally.sources.versions import Versions
 from reeltally.streaming.clock import bound_lateness
 from reeltally.streaming.job import StreamJob
+from reeltally.streaming.repeats import first_sightings
 
 _EVENT_SCHEMA = f"message_id bigint, {SCHEMAS['ratings']}"
 
@@ -76,10 +78,15 @@ class DistinctEvents(StreamJob):
         placed = events.select(*EVENT_COLUMNS).dropna(subset=["user_id", "movie_id", "ts"])
         if self.memory_seconds is not None:
             placed = bound_lateness(placed, self.memory_seconds)
-        return {"events": self._append_to("events", placed.distinct().select(*EVENT_COLUMNS))}
+        new = first_sightings(placed).select(*EVENT_COLUMNS)
+        return {"events": new.writeStream.outputMode("update").foreachBatch(self._events.write)}
 
     def read(self) -> DataFrame:
-        return self._appended("events", SCHEMAS["ratings"])
+        return self._events.read_all().drop("batch_id")
+
+    @property
+    def _events(self) -> Versions:
+        return Versions(self.spark, child(self.folder, "events"), SCHEMAS["ratings"], "batch_id")
 
 
 @dataclass(frozen=True)

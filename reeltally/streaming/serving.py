@@ -15,7 +15,7 @@ from reeltally.sources.filesystem import child
 from reeltally.sources.merge_table import MergeTable
 from reeltally.sources.tables import SCHEMAS
 from reeltally.sources.versions import Versions
-from reeltally.streaming.job import StreamJob
+from reeltally.streaming.job import StreamJob, cached
 
 _TOTALS = ("n_history", "history_sum", "n_live", "live_sum")
 
@@ -93,14 +93,15 @@ class EventScores(StreamJob):
         surprise = F.col("rating").cast("double") - F.col("prediction")
 
         def score(batch: DataFrame, batch_id: int) -> None:
-            scored = predict_ratings(model, batch).withColumn("surprise", surprise)
-            self._scores.write(scored, batch_id)
+            with cached(batch):
+                scored = predict_ratings(model.narrowed_to(batch), batch)
+                self._scores.write(scored.withColumn("surprise", surprise), batch_id)
 
         ratings = valid.select("message_id", "user_id", "movie_id", "rating")
         return {"scores": ratings.writeStream.foreachBatch(score)}
 
     def read(self) -> DataFrame:
-        return self._scores.read(self._scores.numbers()).drop("batch_id")
+        return self._scores.read_all().drop("batch_id")
 
     @property
     def _scores(self) -> Versions:

@@ -19,6 +19,7 @@ NOON = 1_577_966_400
 
 USERS = [24, -(2**63), 2**63 - 1, -1, 0, *(2**40 + 1_024 * n for n in range(75))]
 MOVIES = [2**63 - 1, -(2**63), -7, 0, *(2**33 * n + 5 for n in range(1, 47))]
+NEWCOMERS = [5_000 + n for n in range(15)]
 HOT_USER, HOT_MOVIE = USERS[1], MOVIES[0]
 
 
@@ -33,9 +34,7 @@ def write_dataset(folder: Path, empty: bool = False) -> str:
         "movie_lines": _movie_lines(),
         "movie_links": _movie_links(),
         "metadata_responses": _metadata_responses(chance),
-        "recommendation_requests": [
-            (n, user, at(NOON + n)) for n, user in enumerate([*USERS[:9], 24, 24, None, 404])
-        ],
+        "recommendation_requests": _recommendation_requests(),
     }
     for name in SCHEMAS:
         rows = [] if empty else tables[name]
@@ -95,12 +94,11 @@ def _rating_lines(chance: random.Random) -> list[tuple]:
 
 
 def _rating_messages(chance: random.Random) -> list[tuple]:
-    newcomers = USERS + [5_000 + n for n in range(15)]
     sent = []
     for _ in range(900):
         arrival = NOON + chance.uniform(-300, 300)
         lag = chance.choice([0, 0, 0, 1, -2, 11, 12, 23, 24, 25, 60, DAY])
-        sent.append((arrival, _everyday_rating(chance, int(arrival) - lag, newcomers)))
+        sent.append((arrival, _everyday_rating(chance, int(arrival) - lag, USERS + NEWCOMERS)))
     for n in range(240):
         arrival = NOON - 60 + n / 2
         event = (chance.choice(USERS[:5]), chance.choice(MOVIES[1:4]), 1.0)
@@ -120,6 +118,11 @@ def _rating_messages(chance: random.Random) -> list[tuple]:
     return [(n - 9, chance.choice(lanes), at(when), text) for n, (when, text) in enumerate(texts)]
 
 
+def _recommendation_requests() -> list[tuple]:
+    askers = [*USERS[:9], *NEWCOMERS[:3], 24, 24, None, 404]
+    return [(n, user, at(NOON + n)) for n, user in enumerate(askers)]
+
+
 def _movies() -> list[tuple]:
     titles = [
         *("A (1999)", "B (1984) (2004)", "2046 Harbor (1968)", "C (2007-)", "D （2001）", None),

@@ -7,10 +7,15 @@ from tests.support import AS_IF_LARGE, given_dataset, session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any result that depends on the time zone is caught."""
+    """A session far from UTC, so that any result that depends on the time zone is caught.
+
+    Its JVM compiles code quickly rather than well, which suits many small jobs.
+    """
     session = local_session(
         settings={
-            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }

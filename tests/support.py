@@ -3,9 +3,11 @@
 import json
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -80,6 +82,30 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Create a text file, and return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path.parent)
+
+
+def stored_lines(folder: Path | str) -> list[str]:
+    """The lines of the data files that Spark wrote below a folder, sorted."""
+    files = Path(folder).rglob("part-*")
+    return sorted(line for file in files for line in file.read_text("utf-8").split("\n")[:-1])
+
+
+def run_side_by_side(
+    spark: SparkSession, queries: Iterable[Callable], data_dir: str, settings: dict[str, str]
+) -> dict[Callable, Future]:
+    """Run queries to their end, several at a time. Each outcome gives a table or raises."""
+    with session_settings(spark, settings), ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query)
+            for query in queries
+        }
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:
