@@ -22,12 +22,12 @@ from reeltally.operators.metadata import DOCUMENT_LIMIT
 from reeltally.plans.directory import named_queries
 from reeltally.recommender.model import ModelUnavailableError, load_model
 from reeltally.recommender.serving import recommend_for, similar_movies
+from reeltally.session import SHUFFLE_PARTITIONS, is_local
 from reeltally.sources import csv_files
 from reeltally.sources.parquet_files import replace_parquet
 from reeltally.sources.tables import SCHEMAS
 from reeltally.sources.topics import LANE_LIMIT, topic_at
 from reeltally.streaming import detectors, landing, serving
-from reeltally.streaming.job import StreamJob
 from reeltally.streaming.monitor import AbuseMonitor
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
@@ -263,6 +263,7 @@ def stream(
     file_format: str = "text",
     lane_limit: int = LANE_LIMIT,
     lanes: int = 1,
+    max_early_seconds: int = 60,
     ratings: str = "",
     movies: str = "",
     model: str = "",
@@ -272,8 +273,16 @@ def stream(
     It runs live from the topic's newest position. With --drain it works off all that is waiting,
     stops, and shows its result. Some jobs also need --ratings, --movies or --model. A trigger takes
     at most --lane-limit times --lanes messages from Kafka, or any number with --lane-limit 0.
+    An event dated more than --max-early-seconds after its arrival counts as undated.
     """
-    runner = _stream_job(spark, job, folder, ratings, movies, model)
+    kind = _choose("job", job, STREAM_JOBS)
+    needs = {"model_path": _required("model", model)} if kind is serving.EventScores else {}
+    runner = kind(spark, folder, max_early_seconds=max_early_seconds, **needs)
+    if kind is detectors.DailyDrops:
+        runner.seed(_read(spark, "ratings", ratings), _read(spark, "movies", movies))
+    elif kind in (serving.LatestRatings, serving.MovieTotals):
+        runner.seed(_read(spark, "ratings", ratings))
+
     source = topic_at(topic, file_format, lane_limit or None, lanes)
     if drain:
         runner.drain(source.stream(spark))
@@ -284,6 +293,12 @@ def stream(
     return runner.read()
 
 
+@command
+def stream_result(spark: SparkSession, job: str, folder: str) -> DataFrame:
+    """Show what a streaming job has stored so far, whether or not it is running."""
+    return _choose("job", job, STREAM_JOBS)(spark, folder).read()
+
+
 @command
 def list_queries(spark: SparkSession) -> None:
     """List the named queries and their purposes."""
@@ -304,10 +319,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     run, n_shown = COMMANDS[arguments.pop("command")], arguments.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reeltally").setLevel(logging.INFO)
-    session = SparkSession.builder.config("spark.ui.enabled", arguments.pop("web_ui"))
+    spark = _session(arguments.pop("web_ui"))
     try:
-        result = run(session.getOrCreate(), **arguments)
-    except (AnalysisException, ModelUnavailableError, UsageError) as error:
+        result = run(spark, **arguments)
+    except (AnalysisException, ModelUnavailableError, OSError, UsageError) as error:
         log.error("%s", error)
         return 1
     if result is not None and n_shown:
@@ -315,6 +330,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _session(web_ui: bool) -> SparkSession:
+    spark = SparkSession.builder.config("spark.ui.enabled", web_ui).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reeltally", epilog=__doc__.splitlines()[-1])
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -335,10 +357,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _required(option: str, value: str) -> str:
+    if not value:
+        raise UsageError(f"This job needs --{option}")
+    return value
+
+
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    if not path:
-        raise UsageError(f"This job needs --{table}")
-    if path.rstrip("/").endswith(".csv") and table in _CSV_FORMATS:
+    if _required(table, path).rstrip("/").endswith(".csv") and table in _CSV_FORMATS:
         return _CSV_FORMATS[table].read(spark, path)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
@@ -355,19 +381,3 @@ def _choose(kind: str, name: str, choices: dict):
     if name not in choices:
         raise UsageError(f"Unknown {kind} {name!r}. Choose from: {', '.join(sorted(choices))}")
     return choices[name]
-
-
-def _stream_job(
-    spark: SparkSession, name: str, folder: str, ratings: str, movies: str, model: str
-) -> StreamJob:
-    kind = _choose("job", name, STREAM_JOBS)
-    if kind is serving.EventScores:
-        if not model:
-            raise UsageError("This job needs --model")
-        return kind(spark, folder, model)
-    job = kind(spark, folder)
-    if kind is detectors.DailyDrops:
-        job.seed(_read(spark, "ratings", ratings), _read(spark, "movies", movies))
-    elif kind in (serving.LatestRatings, serving.MovieTotals):
-        job.seed(_read(spark, "ratings", ratings))
-    return job

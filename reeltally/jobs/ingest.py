@@ -14,7 +14,7 @@ from reeltally.operators.totals import row_count
 from reeltally.sources import csv_files
 from reeltally.sources.parquet_files import read_ratings_parquet, replace_parquet, stored_bytes
 from reeltally.sources.tables import SCHEMAS
-from reeltally.sources.topics import FolderTopic, KafkaTopic
+from reeltally.sources.topics import Topic
 from reeltally.sources.versions import Versions
 from reeltally.sources.warehouse import CSV_VIEW, PARQUET_TABLE, Warehouse
 
@@ -72,7 +72,7 @@ def load_warehouse(
 
 
 def time_formats(spark: SparkSession, database: str, repeats: int = 2) -> DataFrame:
-    """Time the row count and the top 10 on both tables of a loaded warehouse.
+    """Time the row count and the top 10 on both tables of a loaded warehouse, of ``n_rows`` each.
 
     Each time is the best of `repeats` runs, so that neither format pays for warming up.
     """
@@ -93,10 +93,12 @@ def time_formats(spark: SparkSession, database: str, repeats: int = 2) -> DataFr
         timings.append((name, csv_answer == parquet_answer, csv_seconds, parquet_seconds))
     schema = "query_name string, same_answer boolean, csv_seconds double, parquet_seconds double"
     speedup = F.col("csv_seconds") / F.col("parquet_seconds")
-    return spark.createDataFrame(timings, schema).withColumn("speedup", speedup)
+    n_rows = F.lit(warehouse.table(PARQUET_TABLE).count()).cast("bigint")
+    measured = spark.createDataFrame(timings, schema)
+    return measured.withColumns({"speedup": speedup, "n_rows": n_rows})
 
 
-def publish_ratings(ratings: DataFrame, topic: KafkaTopic | FolderTopic) -> None:
+def publish_ratings(ratings: DataFrame, topic: Topic) -> None:
     """Send every row, dirty ones too, to a topic in the wire format. Times are not restamped."""
     topic.publish(encode_events(ratings))
 

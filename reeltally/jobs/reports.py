@@ -23,12 +23,19 @@ def genre_year_report(ratings: DataFrame, movies: DataFrame, output: str) -> Dat
     they share a single pass over the ratings.
     """
     sections = [
-        _section("genre", genre_ratings(ratings, movies), "genre", F.desc("avg_rating")),
+        _section("genre", genre_ratings(ratings, movies), "genre", -F.col("avg_rating")),
         _section("year", year_ratings(ratings, movies), "release_year"),
         _section("decade", decade_ratings(ratings, movies), "release_decade"),
     ]
-    report = reduce(DataFrame.unionByName, sections)
-    report = report.withColumn("display_avg", for_display(F.col("avg_rating")))
+    in_section = Window.partitionBy("section").orderBy("position", "label")
+    report = reduce(DataFrame.unionByName, sections).select(
+        "section",
+        "label",
+        F.row_number().over(in_section).alias("rank_no"),
+        "n_ratings",
+        "avg_rating",
+        for_display(F.col("avg_rating")).alias("display_avg"),
+    )
     return replace_parquet(report, output, partition_by=["section"])
 
 
@@ -69,12 +76,12 @@ def anomaly_report(
     return worst
 
 
-def _section(name: str, totals: DataFrame, label: str, *order_first: Column) -> DataFrame:
-    """Number a section's rows, of which there is one per genre or year."""
+def _section(name: str, totals: DataFrame, label: str, order: Column | None = None) -> DataFrame:
+    """A section's rows, one per genre or year, with the ``position`` that they are ranked by."""
     return totals.select(
         F.lit(name).alias("section"),
         F.col(label).cast("string").alias("label"),
-        F.row_number().over(Window.orderBy(*order_first, label)).alias("rank_no"),
+        (F.col(label) if order is None else order).cast("double").alias("position"),
         "n_ratings",
         "avg_rating",
     )

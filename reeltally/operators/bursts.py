@@ -73,9 +73,11 @@ def top_bursts(bursts: DataFrame, k: int = 12) -> DataFrame:
 
 
 def burst_timeline(ratings: DataFrame, bursts: DataFrame) -> DataFrame:
-    """The whole daily history of the movie with the worst burst; empty if there is no burst."""
-    worst = F.broadcast(top_bursts(bursts, k=1).select("movie_id", "title"))
-    days = movie_days(ratings.join(worst, "movie_id", "left_semi"))
-    return days.join(worst, "movie_id").select(
-        "movie_id", "title", "rating_date", "n_ratings", "day_avg"
-    )
+    """The whole daily history of the movie with the worst burst; empty if there is no burst.
+
+    The one movie is looked up first, so that its id can be pushed into the scan.
+    """
+    movie_id, title = top_bursts(bursts, k=1).select("movie_id", "title").first() or (None, None)
+    days = movie_days(ratings.where(F.col("movie_id") == F.lit(movie_id)))
+    titled = days.withColumn("title", F.lit(title).cast("string"))
+    return titled.select("movie_id", "title", "rating_date", "n_ratings", "day_avg")

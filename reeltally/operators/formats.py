@@ -9,7 +9,7 @@ from reeltally.operators.totals import best_means, row_count, totals_by
 
 
 def top_movie_groups(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` highest means of uncleaned rows, in which a null movie id is a group like any other."""
+    """The `k` highest means of uncleaned rows, in which a null movie id is a group too."""
     return best_means(totals_by(ratings, "movie_id"), k).drop("n_ratings")
 
 

@@ -12,9 +12,8 @@ from reeltally.operators.totals import rated_movies, roll_up, totals_by
 
 
 def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each genre's rating count and mean, best first."""
-    genres = roll_up(explode_genres(rated_movies(ratings, movies)), "genre")
-    return genres.drop("rating_sum").orderBy(F.desc("avg_rating"), "genre")
+    """Each genre's rating count and mean."""
+    return roll_up(explode_genres(rated_movies(ratings, movies)), "genre").drop("rating_sum")
 
 
 def genre_yearly_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def top_k(rows: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
     """The first `k` rows in `order`, with ``rank_no`` from 1. Each task passes on only k rows."""
-    best = rows.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
+    best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("rank_no"), "*")
 
 
 def top_k_per(

@@ -27,7 +27,8 @@ def burst_participants(ratings: DataFrame, bursts: DataFrame, max_stars: float =
     users = ratings.groupBy("user_id").agg(
         F.count("*").alias("n_user_rows"), utc_date(F.min("ts")).alias("first_date")
     )
-    participants = join_lookup(low_votes(ratings, bursts, max_stars), users, ["user_id"])
+    votes = materialize(low_votes(ratings, bursts, max_stars))
+    participants = join_lookup(votes, users, ["user_id"])
     is_first_day = (F.col("first_date") == F.col("rating_date")).alias("is_first_day")
     return participants.select(*_BURST, "user_id", "n_low", "n_user_rows", is_first_day)
 

@@ -9,12 +9,14 @@ coalesce(http_status = 200 AND json_type(if(json_valid(body), body, NULL)) = 'OB
 _DOCUMENTS = f"""
 attempts AS (
     SELECT *, {_WORKED} AS worked
-    FROM metadata_responses JOIN movie_links USING (external_id) WHERE external_id <> ''
+    FROM metadata_responses WHERE external_id <> ''
 ),
-documents AS MATERIALIZED (
+latest AS (
     SELECT * FROM attempts WHERE worked
-    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, response_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY external_id
+                               ORDER BY fetched_at DESC, response_id DESC) = 1
 ),
+documents AS MATERIALIZED (SELECT * FROM latest JOIN movie_links USING (external_id)),
 typed AS (
     SELECT movie_id, external_id, response_id,
            {json_field("body", "title", "VARCHAR")} AS title,
@@ -49,12 +51,14 @@ SELECT row_number() OVER (ORDER BY coalesce(n, 0) DESC, movie_id)::INT AS rank_n
 FROM typed LEFT JOIN totals USING (movie_id) QUALIFY rank_no <= 200
 """
 
-RESUMED_DOCUMENTS = f"""{with_(_DOCUMENTS)}
-SELECT movie_id, external_id, response_id,
-       if(epoch(fetched_at) < epoch(TIMESTAMP '2019-12-16'), 1, 2) AS run_no
-FROM attempts WHERE worked
-QUALIFY row_number() OVER (PARTITION BY movie_id
-                           ORDER BY run_no, fetched_at DESC, response_id DESC) = 1
+RESUMED_DOCUMENTS = f"""{with_(_DOCUMENTS)},
+stored AS (
+    SELECT *, if(epoch(fetched_at) < epoch(TIMESTAMP '2019-12-16'), 1, 2) AS run_no
+    FROM attempts WHERE worked
+    QUALIFY row_number() OVER (PARTITION BY external_id
+                               ORDER BY run_no, fetched_at DESC, response_id DESC) = 1
+)
+SELECT movie_id, external_id, response_id, run_no FROM stored JOIN movie_links USING (external_id)
 """
 
 MOVIE_METADATA = f"""{with_(_DOCUMENTS)}
@@ -68,9 +72,9 @@ FROM typed
 
 ENRICHMENT_GAPS = f"""{with_(_DOCUMENTS)},
 tried AS (
-    SELECT movie_id, count(*) AS n,
+    SELECT external_id, count(*) AS n,
            last(http_status ORDER BY fetched_at, response_id) AS last_status
-    FROM attempts GROUP BY movie_id
+    FROM attempts GROUP BY external_id
 )
 SELECT movie_id, nullif(external_id, '') AS external_id,
        CASE WHEN movie_links.movie_id IS NULL THEN 'no_link'
@@ -78,7 +82,7 @@ SELECT movie_id, nullif(external_id, '') AS external_id,
             WHEN n IS NULL THEN 'never_fetched'
             ELSE 'failed' END AS reason,
        coalesce(n, 0) AS n_attempts, last_status
-FROM movies LEFT JOIN movie_links USING (movie_id) LEFT JOIN tried USING (movie_id)
+FROM movies LEFT JOIN movie_links USING (movie_id) LEFT JOIN tried USING (external_id)
 WHERE movie_id NOT IN (SELECT movie_id FROM documents)
 """
 

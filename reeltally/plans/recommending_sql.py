@@ -1,4 +1,4 @@
-"""The expected results of those `reeltally.plans.recommending` that fit no factors, in DuckDB SQL."""
+"""The expected results of `reeltally.plans.recommending`, as far as DuckDB SQL can state them."""
 
 from reeltally.plans.shared_sql import IS_VALID, with_
 

@@ -1,6 +1,7 @@
 """Queries on how movies, genres and release years are rated."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.jobs.reports import genre_year_report
 from reeltally.operators import catalog, genres, release_years, totals
@@ -41,7 +42,8 @@ def genre_year_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres from best to worst rated."""
-    return genres.genre_ratings(*read_tables(spark, data_dir, "ratings", "movies"))
+    means = genres.genre_ratings(*read_tables(spark, data_dir, "ratings", "movies"))
+    return means.orderBy(F.desc("avg_rating"), "genre")
 
 
 def year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import join_users_and_movies
+from reeltally.operators.totals import movie_totals, roll_up
 from reeltally.recommender.evaluation import root_mean_square
 from reeltally.recommender.layout import block_count, laid_out
 from reeltally.sources.scratch import materialize
@@ -14,10 +15,10 @@ COVERAGES = ("scored", "new_user", "new_movie", "both_new")
 def baseline_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
     """The RMSE of the global, movie and user mean, on the test rows that a model could score."""
     users = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    movies = train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
-    rows = join_users_and_movies(test, users, movies).withColumn(
-        "global_mean", train.agg(F.avg("rating")).scalar()
-    )
+    totals = materialize(movie_totals(train))
+    movies = totals.select("movie_id", F.col("avg_rating").alias("movie_mean"))
+    global_mean = roll_up(totals).select("avg_rating").scalar()
+    rows = join_users_and_movies(test, users, movies).withColumn("global_mean", global_mean)
     predictors = ["global_mean", "movie_mean", "user_mean"]
     errors = [root_mean_square(F.col(name)).alias(name) for name in predictors]
     wide = rows.agg(F.count("*").alias("n_scored"), *errors)
@@ -29,7 +30,7 @@ def baseline_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
 def cold_start_coverage(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test rows by whether training knows their user and their movie: always four rows."""
     users = train.select("user_id", F.lit(True).alias("knows_user")).distinct()
-    movies = train.select("movie_id", F.lit(True).alias("knows_movie")).distinct()
+    movies = materialize(train.select("movie_id", F.lit(True).alias("knows_movie")).distinct())
     coverage = (
         F.when(F.col("knows_user") & F.col("knows_movie"), "scored")
         .when(F.col("knows_movie"), "new_user")

@@ -48,10 +48,13 @@ def best_matches(
     for batch in tiles(queries):
         rows, ranks, found, scores = _scan(batch, ids, vectors, k, score_dtype)
         query_ids = np.asarray(batch["query_id"])[rows]
-        yield pa.record_batch(
-            [query_ids, ranks.astype(np.int32), found, scores],
-            names=["query_id", "rank_no", "item_id", "score"],
-        )
+        yield pa.record_batch([query_ids, ranks, found, scores], match_schema(score_dtype))
+
+
+def match_schema(score_dtype: str) -> pa.Schema:
+    """The columns of `best_matches`."""
+    types = {"query_id": "int64", "rank_no": "int32", "item_id": "int64", "score": score_dtype}
+    return pa.schema(types)
 
 
 def angles(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:

@@ -37,7 +37,7 @@ def block_count(spark: SparkSession, n_ratings: int) -> int:
 
 @contextmanager
 def laid_out(ratings: DataFrame, n_blocks: int) -> Iterator[list[Layout]]:
-    """The layouts by user and by movie, cached until the block ends.
+    """The layouts by user and by movie, cached while they are in use.
 
     Both carry the shards of both ids. A part that is lost with its executor is simply rebuilt.
     """
@@ -45,7 +45,8 @@ def laid_out(ratings: DataFrame, n_blocks: int) -> Iterator[list[Layout]]:
     users, movies = concurrently(spark, *(partial(HotKeys.of, ratings, [c]) for c in ID_COLUMNS))
     sharded = movies.split(users.split(ratings))
     layouts = [
-        Layout(hot, sharded.repartition(n_blocks, *hot.columns).persist()) for hot in (users, movies)
+        Layout(hot, sharded.repartition(n_blocks, *hot.columns).persist())
+        for hot in (users, movies)
     ]
     try:
         # The planner sees a cached table's partitioning only once the cache is filled.

@@ -36,6 +36,7 @@ class _Search:
     score_type: str
     block_size: int
     barred: DataFrame | None
+    skip_self: bool
 
     @property
     def schema(self) -> str:
@@ -52,18 +53,19 @@ def top_matches(
     k: int,
     barred: DataFrame | None = None,
     score_type: str = "float",
+    skip_self: bool = False,
 ) -> DataFrame:
     """Each query's `k` best items: ``query_id``, ``rank_no`` from 1, ``item_id`` and ``score``.
 
     `queries` and `items` have two columns, a unique id and a vector. `barred` has the pairs of
-    query and item id to leave out. Scores are compared as `score_type`, 'float' or 'double', and
-    ties go to the lower item id.
+    query and item id to leave out, and `skip_self` leaves out a query's own id. Scores are compared
+    as `score_type`, 'float' or 'double', and ties go to the lower item id.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     if barred is not None:
         barred = barred.toDF("query_id", "item_id")
-    search = _Search(k, score_type, search_block_size(items.sparkSession), barred)
+    search = _Search(k, score_type, search_block_size(items.sparkSession), barred, skip_self)
     queries = queries.toDF("query_id", "features")
     items = items.toDF("item_id", "features").withColumn("length", length("features"))
 
@@ -115,8 +117,8 @@ def _search_cones(search: _Search, queries: DataFrame, items: DataFrame) -> Data
     k, score_dtype = search.k, search.score_dtype
 
     def search_block(block_queries: pa.Table, block_items: pa.Table) -> pa.Table:
-        batches = block_queries.to_batches()
-        return pa.Table.from_batches(kernels.best_matches(batches, block_items, k, score_dtype))
+        matches = kernels.best_matches(block_queries.to_batches(), block_items, k, score_dtype)
+        return pa.Table.from_batches(matches, kernels.match_schema(score_dtype))
 
     meetings = guests.groupBy(*meeting).cogroup(hosts.groupBy(*meeting))
     return meetings.applyInArrow(search_block, search.schema)
@@ -170,11 +172,13 @@ def _with_barred(
     search: _Search, queries: DataFrame, items: DataFrame, block: list[str]
 ) -> DataFrame:
     """List each query's ``barred`` items per block, so that no list is longer than a block."""
+    always = F.array("query_id") if search.skip_self else F.array().cast("array<bigint>")
     if search.barred is None:
-        return queries.withColumn("barred", F.lit(None).cast("array<bigint>"))
+        return queries.withColumn("barred", always)
     located = join_lookup(search.barred, items.select("item_id", *block), ["item_id"])
     lists = located.groupBy("query_id", *block).agg(F.collect_set("item_id").alias("barred"))
-    return queries.join(lists, ["query_id", *block], "left")
+    listed = queries.join(lists, ["query_id", *block], "left")
+    return listed.withColumn("barred", F.coalesce(F.concat("barred", always), always))
 
 
 def _blocks_per_cone(rows: DataFrame, search: _Search, name: str) -> DataFrame:

@@ -70,7 +70,7 @@ def recommend_unseen(
 def similar_movies(model: FactorModel, k: int = 10) -> DataFrame:
     """Each movie's `k` nearest others by the cosine of their vectors, which is 0 for a zero one."""
     units = model.movies.select("movie_id", direction("features"))
-    nearest = top_matches(units, units, k, barred=model.movies.select("movie_id", "movie_id"))
+    nearest = top_matches(units, units, k, skip_self=True)
     named = nearest.toDF("movie_id", "rank_no", "similar_movie_id", "similarity")
     return named.withColumn("similarity", F.col("similarity").cast("double"))
 

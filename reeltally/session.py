@@ -1,7 +1,9 @@
 """Starting a Spark session, and sharing one between threads."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,13 +11,20 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_changing_partitions = threading.Lock()
+
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, let ``spark-submit`` configure the session."""
     defaults = {
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        SHUFFLE_PARTITIONS: "8" if cores == "*" else str(cores),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -23,6 +32,23 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session's tasks all run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the streams that start in this block `count` partitions; None keeps the session's."""
+    with _changing_partitions:
+        before = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, count or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster.
 

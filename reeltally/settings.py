@@ -10,7 +10,7 @@ SEARCH_BLOCK_SIZE = "spark.reeltally.searchBlockSize"
 
 
 def max_rows_per_key(spark: SparkSession) -> int:
-    """Rows that one user, movie or other key may send to one task before it is split into shards."""
+    """Rows that a user, movie or other key may send to one task before it is split into shards."""
     return _positive_setting(spark, MAX_ROWS_PER_KEY, default=8_000_000)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.csv_fields import float_sql, integer_sql
+from reeltally.sources.filesystem import check_replaceable
 
 CLEANED_SCHEMA = "user_id bigint, movie_id bigint, rating float"
 
@@ -102,6 +103,8 @@ def read_links_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_cleaned(ratings: DataFrame, path: str, replace: bool = False) -> None:
     """Store cleaned ratings as headerless CSV. An existing folder is refused unless `replace`."""
+    if replace:
+        check_replaceable(ratings.sparkSession, path)
     mode = "overwrite" if replace else "errorifexists"
     ratings.select("user_id", "movie_id", "rating").write.csv(path, mode=mode)
 

@@ -2,12 +2,21 @@
 
 from pyspark.sql import SparkSession
 
+# What Spark's writers put into a folder: markers, staging folders, data files and partitions.
+_SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
+
 
 def child(folder: str, *names: str) -> str:
     """A path or URI below `folder`."""
     return "/".join([folder.rstrip("/"), *names])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, as Spark's readers understand it."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = _resolve(spark, path)
@@ -20,6 +29,25 @@ def is_empty(spark: SparkSession, folder: str) -> bool:
     return not (filesystem.exists(location) and filesystem.listStatusIterator(location).hasNext())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise `FileExistsError` unless all that lies at `folder` is the output of an earlier write.
+
+    Spark's overwrite mode would empty any folder, a mistyped one too.
+    """
+    if is_empty(spark, folder) or exists(spark, child(folder, "_SUCCESS")):
+        return
+    filesystem, location = _resolve(spark, folder)
+    _, written = _resolve(spark, child(folder, _SPARK_OUTPUT))
+    if len(filesystem.globStatus(written) or []) < len(filesystem.listStatus(location)):
+        raise FileExistsError(f"Won't replace {folder}: it holds files that no job wrote")
+
+
 def numbered_folders(spark: SparkSession, root: str, key: str, marker: str) -> list[int]:
     """The numbers of the folders ``root/<key>=<number>`` that hold a `marker` file, ascending."""
     filesystem, pattern = _resolve(spark, child(root, f"{key}=*", marker))

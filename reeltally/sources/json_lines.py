@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.json_fields import object_fields, with_integer_field
+from reeltally.sources.filesystem import check_replaceable
 
 
 def tagged_body() -> Column:
@@ -13,6 +14,7 @@ def tagged_body() -> Column:
 
 def write_documents(documents: DataFrame, path: str) -> None:
     """Store rows with a ``movie_id`` and a JSON object as ``body``, replacing the target."""
+    check_replaceable(documents.sparkSession, path)
     documents.select(tagged_body()).write.mode("overwrite").text(path)
 
 

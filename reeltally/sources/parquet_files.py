@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.sources.filesystem import check_replaceable
 from reeltally.sources.tables import SCHEMAS
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -22,6 +23,7 @@ def replace_parquet(
 
     The folder gets its `SUCCESS_MARKER` only once every row is in it.
     """
+    check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(**_REPLACE_WHOLE_FOLDER)
     writer.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

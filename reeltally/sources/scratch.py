@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.session import is_local
 from reeltally.sources.filesystem import child, make_transient_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         root = _new_folder(spark, f"file://{tempfile.gettempdir()}", "local")
     if not in_use:

@@ -26,7 +26,7 @@ _Reader = DataFrameReader | DataStreamReader
 
 
 class Topic(Protocol):
-    """A source of messages."""
+    """A place to read messages from and to send them to."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the oldest that is kept."""
@@ -34,6 +34,12 @@ class Topic(Protocol):
     def stream_from_newest(self, spark: SparkSession, job_folder: str) -> DataFrame:
         """Only the messages that arrive after the job in `job_folder` was first started."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that are there now."""
+
+    def publish(self, messages: DataFrame) -> None:
+        """Add rows with a ``payload`` as new messages."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -57,7 +63,6 @@ class KafkaTopic:
         return self._subscribe(spark, "latest")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the topic holds now."""
         reader = spark.read.format("kafka").options(**self._connection(), subscribe=self.name)
         return self._load(spark, reader)
 
@@ -113,7 +118,6 @@ class FolderTopic:
         return self._as_messages(self._stream_files(spark).where(is_new))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the folder holds now."""
         return self._as_messages(self._load(spark.read))
 
     def publish(self, messages: DataFrame) -> None:
@@ -154,7 +158,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 def topic_at(
     address: str, file_format: str = "text", lane_limit: int | None = LANE_LIMIT, n_lanes: int = 1
-) -> KafkaTopic | FolderTopic:
+) -> Topic:
     """The `KafkaTopic` at ``kafka://<servers>/<name>``, or else the `FolderTopic` at that path."""
     if not address.startswith(_KAFKA_PREFIX):
         return FolderTopic(address, file_format)

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources.csv_files import RATINGS_CSV
-from reeltally.sources.filesystem import child, is_empty
+from reeltally.sources.filesystem import absolute, child, exists, is_empty
 from reeltally.sources.scratch import scratch_folder
 
 TEXT_TABLE = "ratings_text"
@@ -27,8 +27,8 @@ class Warehouse:
 
     def create(self, location: str | None = None) -> None:
         """Create the database if it is missing, at `location` or in the default warehouse."""
-        clause = f" LOCATION {_literal(location)}" if location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}{clause}")
+        clause = self._location(location) if location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} {clause}")
 
     def table(self, name: str) -> DataFrame:
         """A table or view of this database."""
@@ -39,14 +39,16 @@ class Warehouse:
 
         The table is external: its files are neither copied nor ever removed with it.
         """
+        if not exists(self.spark, folder):
+            raise FileNotFoundError(f"No rating files at {folder}")
         table = self._qualified(TEXT_TABLE)
         options = RATINGS_CSV.options | {"header": "true", "recursiveFileLookup": "true"}
         option_list = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({RATINGS_CSV.text_schema}) "
-            f"USING csv OPTIONS ({option_list}) LOCATION {_literal(folder)}"
+            f"USING csv OPTIONS ({option_list}) {self._location(folder)}"
         )
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+        self.spark.sql(f"ALTER TABLE {table} SET {self._location(folder)}")
         self.spark.catalog.refreshTable(table)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self._qualified(CSV_VIEW)} "
@@ -65,13 +67,17 @@ class Warehouse:
         """
         table = self._qualified(name)
         folder = child(unquote(self.spark.catalog.getDatabase(self.database).locationUri), name)
-        left_behind = "" if is_empty(self.spark, folder) else f" LOCATION {_literal(folder)}"
+        clause = "" if is_empty(self.spark, folder) else self._location(folder)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toDDL()}) USING parquet{left_behind}"
+            f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toDDL()}) USING parquet {clause}"
         )
         rows.write.insertInto(table, overwrite=True)
         return self.table(name)
 
+    def _location(self, folder: str) -> str:
+        """SQL would take a relative path as lying below the warehouse."""
+        return f"LOCATION {_literal(absolute(self.spark, folder))}"
+
     def _qualified(self, name: str) -> str:
         return f"{_identifier(self.database)}.{_identifier(name)}"
 

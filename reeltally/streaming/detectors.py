@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,38 +24,62 @@ from reeltally.streaming.monitor import AbuseMonitor
 class FloodSessions(StreamJob):
     """Each user flood once: a run of `min_events` or more, at most `gap_seconds` apart.
 
-    Events are added up per user and second before the shuffle, so even the worst flood sends its
-    task only a row for each second from each input partition.
+    So that no task gets all of a bot's events, they are added up per second before the shuffle,
+    and runs are formed within slices of `slice_seconds`. Reading joins them across the edges.
     """
 
     gap_seconds: int = USER_FLOOD.window_seconds
     min_events: int = USER_FLOOD.min_count
     lateness_seconds: int = LATENESS_SECONDS
+    slice_seconds: int = 3_600
 
     def sinks(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         timed = bound_lateness(events.where(USER_FLOOD.applies()), self.lateness_seconds)
+        sliced = timed.withColumn("slice_start", span_start(F.col("ts"), self.slice_seconds))
         session = F.session_window("clock", f"{self.gap_seconds} seconds")
-        sessions = timed.groupBy("user_id", session).agg(
+        runs = sliced.groupBy("user_id", "slice_start", session).agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("n_events"),
         )
-        floods = self._long_enough(sessions.drop("session_window"))
-        return {"sessions": self._append_to("floods", floods)}
+        kept = runs.drop("slice_start", "session_window").where(self._may_be_part_of_flood())
+        return {"sessions": self._append_to("runs", kept)}
 
     def read(self) -> DataFrame:
-        """The floods that have ended, from their table, and those still going, from the state."""
+        """The floods that have ended and those that are still going."""
+        in_order = Window.partitionBy("user_id").orderBy("first_ts")
+        pause = F.col("first_ts") - F.lag("last_ts").over(in_order)
+        runs = self._runs().where(self._may_be_part_of_flood()).withColumn("pause", pause)
+        flood_no = F.count_if(F.col("pause") > self.gap_seconds).over(in_order)
+        floods = (
+            runs.withColumn("flood_no", flood_no)
+            .groupBy("user_id", "flood_no")
+            .agg(
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+                F.sum("n_events").alias("n_events"),
+            )
+        )
+        return floods.drop("flood_no").where(F.col("n_events") >= self.min_events)
+
+    def _runs(self) -> DataFrame:
+        """The open runs, from the state, and those that have ended, from their table.
+
+        A trigger that is under way may have written a run that the committed state still holds.
+        """
         schema = "user_id bigint, first_ts bigint, last_ts bigint, n_events bigint"
-        ended = self._appended("floods", schema)
         checkpoint = self.checkpoint("sessions")
         if is_empty(self.spark, child(checkpoint, "commits")):
-            return ended
+            return self._appended("runs", schema)
         state = self.spark.read.format("statestore").load(checkpoint)
         going = state.select("key.user_id", "value.min", "value.max", "value.count")
-        return self._long_enough(ended.union(going))
+        return self._appended("runs", schema).union(going).distinct()
 
-    def _long_enough(self, sessions: DataFrame) -> DataFrame:
-        return sessions.where(F.col("n_events") >= self.min_events)
+    def _may_be_part_of_flood(self) -> Column:
+        """Whether a run is long enough already, or near enough to an edge to go on beyond it."""
+        first, last = (F.pmod(end, self.slice_seconds) for end in ("first_ts", "last_ts"))
+        near_edge = (first < self.gap_seconds) | (last + self.gap_seconds >= self.slice_seconds)
+        return (F.col("n_events") >= self.min_events) | near_edge
 
 
 @dataclass(frozen=True)

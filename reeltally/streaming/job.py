@@ -4,14 +4,16 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reeltally.operators.alerts import TRIGGER_SECONDS
 from reeltally.operators.events import decode_events
+from reeltally.session import shuffle_partitions
 from reeltally.sources.filesystem import child
+from reeltally.streaming.clock import distrust_future
 
 _POLL_SECONDS = 0.02
 
@@ -22,10 +24,15 @@ class StreamJob(ABC):
 
     Tables and checkpoints lie together below `folder`, which must be on shared storage. A job
     that is started on the same folder again carries on where it stopped.
+
+    `n_partitions`, by default the session's number for shuffles, is fixed by the first start. Give
+    `max_early_seconds` wherever the producers' clocks can't be trusted; see `distrust_future`.
     """
 
     spark: SparkSession
     folder: str
+    n_partitions: int | None = field(default=None, kw_only=True)
+    max_early_seconds: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def sinks(self, events: DataFrame) -> dict[str, DataStreamWriter]:
@@ -54,11 +61,15 @@ class StreamJob(ABC):
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{trigger_seconds} seconds"}
+        events = decode_events(messages)
+        if self.max_early_seconds is not None:
+            events = distrust_future(events, self.max_early_seconds)
         with ExitStack() as on_exit:
             queries = []
-            for name, sink in self.sinks(decode_events(messages)).items():
+            for name, sink in self.sinks(events).items():
                 checkpointed = sink.option("checkpointLocation", self.checkpoint(name))
-                queries.append(checkpointed.trigger(**trigger).start())
+                with shuffle_partitions(self.spark, self.n_partitions):
+                    queries.append(checkpointed.trigger(**trigger).start())
                 on_exit.callback(queries[-1].stop)
             yield queries
 

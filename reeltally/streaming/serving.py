@@ -82,10 +82,11 @@ class MovieTotals(StreamJob):
 class EventScores(StreamJob):
     """Each valid rating beside the saved model's prediction, and the ``surprise`` between them.
 
-    The model is loaded when the job starts. Events of users or movies that it lacks are left out.
+    The model is loaded when the job starts, and isn't needed to read the scores. Events of users
+    or movies that it lacks are left out.
     """
 
-    model_path: str
+    model_path: str = ""
 
     def sinks(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         model = load_model(self.spark, self.model_path)

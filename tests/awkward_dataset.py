@@ -167,14 +167,14 @@ def _metadata_responses(chance: random.Random) -> list[tuple]:
         "genres": [{"id": 1, "name": "Drama"}, {"name": "War"}, {"name": "Drama"}],
         "collection": {"id": 4, "name": "Set"},
     }
-    variations = [
+    changes = [
         *({}, {"title": 5, "runtime": "98", "budget": 1.5, "popularity": "1", "genres": "Drama"}),
         *({"title": None, "collection": None, "genres": []}, {"collection": {"name": 1}}),
         *({"genres": [{"name": 1}, 2, None, {"name": ""}, {"name": "Noir"}], "vote_count": 0},),
         *({"release_date": day} for day in ("2013-02-29", "2012-1-2", "", "0001-01-01", 20120102)),
         *({"vote_average": None, "original_language": {"a": "b"}}, {"vote_count": 2**62}),
     ]
-    bodies = [json.dumps(plain | change, indent=n % 2 or None) for n, change in enumerate(variations)]
+    bodies = [json.dumps(plain | change, indent=n % 2 or None) for n, change in enumerate(changes)]
     failures = [(404, bodies[0]), (None, None), (200, None), (200, "[]"), (200, "<html>")]
     failures += [(200, bodies[0][:-1]), (200, bodies[0] + "}"), (503, "")]
     replies = [(str(n), 200, body) for n, body in enumerate([*bodies, "{}"])]

@@ -89,8 +89,8 @@ def without_pairs(scores: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
     """`scores` with the given users' given movies ruled out."""
     pairs = pairs[pairs.user_id.isin(scores.index) & pairs.movie_id.isin(scores.columns)]
     values = scores.values.copy()
-    rows, columns = scores.index.get_indexer(pairs.user_id), scores.columns.get_indexer(pairs.movie_id)
-    values[rows, columns] = -np.inf
+    rows = scores.index.get_indexer(pairs.user_id)
+    values[rows, scores.columns.get_indexer(pairs.movie_id)] = -np.inf
     return pd.DataFrame(values, scores.index, scores.columns)
 
 

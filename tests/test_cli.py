@@ -52,6 +52,7 @@ def test_csv_files_are_reported_on_published_and_monitored(run, tmp_path):
     assert "|user_day|1|1|" in run("anomaly-report {out}/r.csv {out}/m.csv {out}/anomalies")
     run("publish {out}/r.csv {out}/topic")
     assert "|low_rating|7|0|12|3|" in run("stream monitor {out}/topic {out}/monitor --drain")
+    assert "|low_rating|7|0|12|3|" in run("stream-result monitor {out}/monitor")
 
 
 def test_enrichment_takes_a_limit(run, tmp_path):

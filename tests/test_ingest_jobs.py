@@ -1,5 +1,6 @@
 """What the ingestion jobs leave in storage, and what happens when they run again."""
 
+import os
 import uuid
 
 import pyarrow.parquet as pq
@@ -64,6 +65,13 @@ def test_conversion_replaces_its_target_with_snappy_parquet(spark, raw, tmp_path
     assert bag(from_csv) == bag(read_ratings_parquet(spark, str(target), columns))
 
 
+@pytest.mark.parametrize("target", [".", "it's raw", "it's raw/a.csv"])
+def test_a_mistyped_target_is_not_emptied(spark, raw, tmp_path, target):
+    with pytest.raises(FileExistsError, match="no job wrote"):
+        ingest.csv_to_parquet(spark, raw, str(tmp_path / target))
+    assert len(list(tmp_path.rglob("*.csv"))) == 2
+
+
 def test_sizes_are_those_of_the_data_files(spark, raw, tmp_path):
     ingest.csv_to_parquet(spark, raw, f"{tmp_path}/parquet")
     sizes = ingest.measure_storage(spark, raw, f"{tmp_path}/parquet").first()
@@ -84,11 +92,20 @@ def test_warehouse_load_can_be_repeated_and_sees_new_files(spark, raw, database,
 
 
 def test_warehouse_load_replaces_the_files_of_a_forgotten_table(spark, raw, database, tmp_path):
-    location = f"{tmp_path}/ware house"
+    location = f"{tmp_path}/ware house%20"
     earlier_session = bag(ingest.load_warehouse(spark, f"{database}_before", raw, location))
     assert bag(ingest.load_warehouse(spark, database, raw, location)) == earlier_session
 
 
+def test_warehouse_takes_relative_paths_as_readers_do(spark, raw, database, tmp_path):
+    location = os.path.relpath(tmp_path / "warehouse")
+    answers = ingest.load_warehouse(spark, database, os.path.relpath(raw), location)
+    assert answers.first().n_rows == len(KEPT) + len(DROPPED)
+    assert (tmp_path / "warehouse" / PARQUET_TABLE).is_dir()
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        ingest.load_warehouse(spark, database, "nowhere")
+
+
 def test_warehouse_refuses_names_that_are_not_identifiers(spark):
     with pytest.raises(ValueError, match="valid database"):
         Warehouse(spark, "a` CASCADE").create()

@@ -60,4 +60,5 @@ def test_components_follow_long_chains_and_large_stars(spark, as_if_large):
     chain = [n * 37 % 101 for n in range(1, 101)]
     edges = [*zip(chain, chain[1:]), *((2**63 - 1, -n) for n in range(1, 90)), (500, 500)]
     roots = dict(component_roots(frame(spark, "a bigint, b bigint", edges * 2)).collect())
-    assert roots == dict.fromkeys(range(2, 101), 1) | dict.fromkeys([2**63 - 1, *range(-88, 0)], -89)
+    star = dict.fromkeys([2**63 - 1, *range(-88, 0)], -89)
+    assert roots == dict.fromkeys(range(2, 101), 1) | star

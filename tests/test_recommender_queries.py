@@ -99,7 +99,8 @@ class Case:
 
 @pytest.fixture(scope="module", params=["given", "awkward_as_if_large"])
 def case(request, spark, medium_dir, awkward_dir):
-    data_dir, settings = (medium_dir, {}) if request.param == "given" else (awkward_dir, AS_IF_LARGE)
+    is_given = request.param == "given"
+    data_dir, settings = (medium_dir, {}) if is_given else (awkward_dir, AS_IF_LARGE)
     return Case(data_dir, run_side_by_side(spark, QUERIES, data_dir, settings))
 
 

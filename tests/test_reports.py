@@ -6,7 +6,8 @@ from reeltally.jobs import reports
 from reeltally.operators import activity, bursts, suspects
 from reeltally.operators.alerts import all_alerts
 from reeltally.operators.lateness import late_events
-from tests.support import DAY, at, bag, frame
+from reeltally.operators.ranking import top_k
+from tests.support import DAY, at, bag, frame, session_settings
 
 
 def day_of(movie: int, day: int | None, *stars: float) -> list[tuple]:
@@ -35,6 +36,14 @@ def test_genre_report_weights_by_ratings_and_replaces_its_output(spark, tmp_path
     )
 
 
+@pytest.mark.parametrize("k", [3, 1_000])
+def test_a_top_list_is_numbered_in_order_even_if_it_takes_all_rows(spark, k):
+    values = spark.range(500, numPartitions=7).selectExpr("id * 37 % 50 AS value").distinct()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        best = top_k(values, k, ["value"])
+        assert bag(best.union(best)) == bag([*enumerate(range(50)[:k], start=1)] * 2)
+
+
 def test_a_burst_must_reach_all_three_thresholds(spark):
     histories = {
         "burst": ([4] * 70, [2] * 30),
@@ -54,7 +63,8 @@ def test_a_burst_must_reach_all_three_thresholds(spark):
 
 def test_anomaly_report_stores_summary_and_timeline(spark, tmp_path):
     rows = day_of(1, 0, *[4] * 70) + day_of(1, 1, *[2] * 30) + day_of(1, 2, None)
-    rows += [(user, None, None, 0) for user, n in enumerate([1, 1, 2, 4, 10, 100]) for _ in range(n)]
+    for user, size in enumerate([1, 1, 2, 4, 10, 100]):
+        rows += [(user, None, None, 0)] * size
     movies = frame(spark, "movies", [(1, "A", None)])
     reports.anomaly_report(frame(spark, "ratings", rows), movies, str(tmp_path))
     summary = spark.read.parquet(f"{tmp_path}/summary").first()

@@ -10,7 +10,8 @@ from reeltally.recommender.kernels import best_matches
 from reeltally.recommender.model import DEFAULT_SETTINGS, FactorModel
 from reeltally.recommender.search import top_matches
 from reeltally.recommender.serving import shortlist
-from tests.support import executed_plan, frame
+from reeltally.settings import SEARCH_BLOCK_SIZE
+from tests.support import executed_plan, frame, session_settings
 
 VECTORS = "id bigint, features array<float>"
 
@@ -77,6 +78,14 @@ def test_distributed_search_equals_brute_force(spark, either_scale, k):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_neighbours_are_found_across_blocks_so_small_that_some_are_empty(spark):
+    vectors = whole_vectors(np.random.default_rng(0), range(20), 1)
+    table = frame(spark, VECTORS, vectors.items())
+    with session_settings(spark, {SEARCH_BLOCK_SIZE: "1"}):
+        found = top_matches(table, table, k=2, skip_self=True).collect()
+    assert sorted(map(tuple, found)) == every_pair(vectors, vectors, 2, set(zip(vectors, vectors)))
+
+
 def test_shortlist_grows_until_it_covers_the_users_outside_its_panel(spark):
     chance = np.random.default_rng(0)
     users, movies = chance.normal(1, 0.5, (6_000, 6)), chance.normal(0, 1, (2_000, 6))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltally.operators.alerts import LOW_RATING, AlertRule
+from reeltally.session import SHUFFLE_PARTITIONS
 from reeltally.sources.topics import FolderTopic
 from reeltally.streaming import detectors, landing, serving
 from reeltally.streaming.job import StreamJob, wait_until
@@ -130,6 +131,22 @@ def test_impossible_times_neither_stop_a_job_nor_move_its_clock(rehearse, kind):
     assert job.read().count() == 1
 
 
+def test_an_event_from_the_future_need_not_blind_the_monitor(rehearse):
+    monitor, topic = rehearse(AbuseMonitor, rules=[LOW_RATING], max_early_seconds=60)
+    topic.deliver(*one_star(7, 365 * DAY))
+    topic.deliver(*one_star(8, 1, 2, 3))
+    assert [alert.subject_id for alert in monitor.read().collect()] == [8]
+
+
+def test_a_jobs_partitions_leave_the_session_as_it_was(spark, rehearse):
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    monitor, topic = rehearse(AbuseMonitor, rules=[LOW_RATING], n_partitions=3)
+    topic.deliver(*[(None, movie, 1.0, 0) for movie in range(50)])
+    state = spark.read.format("statestore").load(monitor.checkpoint(LOW_RATING.name))
+    assert bag(state.select("partition_id").distinct()) == bag(zip(range(3)))
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == before
+
+
 def test_a_rater_counts_once_across_triggers(rehearse):
     monitor, topic = rehearse(AbuseMonitor, rules=[LOW_RATING], distinct="user_id")
     topic.deliver((1, 7, 1.0, 0), (1, 7, 1.0, 1), (2, 7, 1.0, 2), (None, 7, 1.0, 2))
@@ -138,8 +155,9 @@ def test_a_rater_counts_once_across_triggers(rehearse):
     assert [alert.n_events for alert in monitor.feed().collect()] == [3]
 
 
-def test_a_flood_is_reported_once_whether_it_is_going_or_over(rehearse):
-    floods, topic = rehearse(detectors.FloodSessions)
+@pytest.mark.parametrize("slice_seconds", [3_600, 27, 5])
+def test_a_flood_is_reported_once_whether_it_is_going_or_over(rehearse, slice_seconds):
+    floods, topic = rehearse(detectors.FloodSessions, slice_seconds=slice_seconds)
     topic.deliver(*[(1, None, None, ts) for ts in (0, 1, 2, 3, 15, 28)])
     assert bag(floods.read()) == bag([(1, 0, 15, 5)])
     topic.deliver((1, None, None, 27), (2, None, None, 500))
