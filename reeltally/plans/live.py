@@ -1,6 +1,7 @@
 """Queries that run a streaming job over the stored topic and return its tables."""
 
 from datetime import UTC, datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,77 +15,80 @@ from reeltally.streaming import detectors, landing, replay, serving
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.monitor import AbuseMonitor
 
+Job = TypeVar("Job", bound=StreamJob)
+
 # The restart rehearsal stops the monitor at this moment, in the middle of a window.
 MONITOR_STOP = datetime(2020, 1, 2, 12, 0, 6, tzinfo=UTC)
 
 
 def abuse_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's final alerts on one-star attacks and user floods."""
-    return _drained(_job(AbuseMonitor, spark), data_dir).drop("raised_at")
+    return _drained(_job(AbuseMonitor, spark, data_dir), data_dir).drop("raised_at")
 
 
 def abuse_monitor_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = MONITOR_STOP
 ) -> DataFrame:
     """The monitor's alerts after a restart: open windows carry over, closed ones stay closed."""
-    alerts = _restarted(_job(AbuseMonitor, spark), data_dir, stop_at)
+    alerts = _restarted(_job(AbuseMonitor, spark, data_dir), data_dir, stop_at)
     return alerts.select("alert_rule", "subject_id", "window_start", "n_events")
 
 
 def abuse_monitor_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the monitor raises every 12 seconds of wall-clock time while messages keep arriving."""
-    monitor = _job(AbuseMonitor, spark)
+    monitor = _job(AbuseMonitor, spark, data_dir)
     replay.replay_live(monitor, read_table(spark, data_dir, "rating_messages"))
     return monitor.feed()
 
 
 def stream_sliding_low_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-star attacks in 12-second windows that start every 4 seconds."""
-    monitor = _job(AbuseMonitor, spark, rules=[LOW_RATING], slide_seconds=4)
+    monitor = _job(AbuseMonitor, spark, data_dir, rules=[LOW_RATING], slide_seconds=4)
     return _movie_alerts(_drained(monitor, data_dir), "n_events")
 
 
 def stream_distinct_rater_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-star attacks by at least three different users."""
-    monitor = _job(AbuseMonitor, spark, rules=[LOW_RATING], distinct="user_id")
+    monitor = _job(AbuseMonitor, spark, data_dir, rules=[LOW_RATING], distinct="user_id")
     return _movie_alerts(_drained(monitor, data_dir), "n_users")
 
 
 def stream_flood_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user flood once, from its first event to its last."""
-    return _drained(_job(detectors.FloodSessions, spark), data_dir)
+    return _drained(_job(detectors.FloodSessions, spark, data_dir), data_dir)
 
 
 def stream_coordinated_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flooding users who take part in a one-star attack in the same window."""
-    return _drained(_job(detectors.CoordinatedAttacks, spark), data_dir)
+    return _drained(_job(detectors.CoordinatedAttacks, spark, data_dir), data_dir)
 
 
 def stream_daily_drop_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live days on which a movie's mean fell far below its historical one."""
-    drops = _job(detectors.DailyDrops, spark)
+    drops = _job(detectors.DailyDrops, spark, data_dir)
     drops.seed(*read_tables(spark, data_dir, "ratings", "movies"))
     return _drained(drops, data_dir)
 
 
 def stream_approx_hot_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies with an outsized share of each day's events, from bounded summaries."""
-    return _drained(_job(detectors.HotMovies, spark), data_dir)
+    return _drained(_job(detectors.HotMovies, spark, data_dir), data_dir)
 
 
 def decode_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed event with its event time."""
-    return _drained(_job(landing.EventLog, spark), data_dir)
+    return _drained(_job(landing.EventLog, spark, data_dir), data_dir)
 
 
 def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of valid live ratings, landed exactly once across a restart."""
-    return _restarted(_job(landing.EventArchive, spark), data_dir)
+    return _restarted(_job(landing.EventArchive, spark, data_dir), data_dir)
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event once, across a restart. The replay is finite, so none is forgotten."""
-    return _restarted(_job(landing.DistinctEvents, spark, memory_seconds=None), data_dir)
+    distinct = _job(landing.DistinctEvents, spark, data_dir, memory_seconds=None)
+    return _restarted(distinct, data_dir)
 
 
 def stream_throttled_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,21 +96,21 @@ def stream_throttled_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "rating_messages")
     busiest = messages.groupBy("topic_partition").count().agg(F.max("count")).first()[0] or 0
     topic = replay.throttled_topic(messages, lane_limit=max(1, busiest * 2 // 5))
-    ledger = _job(landing.IntakeLedger, spark)
+    ledger = _job(landing.IntakeLedger, spark, data_dir)
     ledger.drain(topic.stream(spark))
     return ledger.read()
 
 
 def stream_upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie, from the history and the stream."""
-    latest = _job(serving.LatestRatings, spark)
+    latest = _job(serving.LatestRatings, spark, data_dir)
     latest.seed(read_table(spark, data_dir, "ratings"))
     return _restarted(latest, data_dir)
 
 
 def stream_movie_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's counts and means, from the history and the stream."""
-    totals = _job(serving.MovieTotals, spark)
+    totals = _job(serving.MovieTotals, spark, data_dir)
     totals.seed(read_table(spark, data_dir, "ratings"))
     return _restarted(totals, data_dir)
 
@@ -114,11 +118,13 @@ def stream_movie_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each live rating lies from what the history's model expects."""
     model_path = saved_model(valid_history(spark, data_dir))
-    return _restarted(_job(serving.EventScores, spark, model_path=model_path), data_dir)
+    scores = _job(serving.EventScores, spark, data_dir, model_path=model_path)
+    return _restarted(scores, data_dir)
 
 
-def _job(kind, spark: SparkSession, **settings):
-    return kind(spark, scratch_folder(spark, "stream"), **settings)
+def _job(kind: type[Job], spark: SparkSession, data_dir: str, **settings) -> Job:
+    n_partitions = replay.partitions_for(spark, table_path(data_dir, "rating_messages"))
+    return kind(spark, scratch_folder(spark, "stream"), n_partitions=n_partitions, **settings)
 
 
 def _drained(job: StreamJob, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The ratings laid out for fits that go back and forth between users and movies."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,9 +30,13 @@ class Layout:
         return self.hot.join(self.rows, values.hint("shuffle_hash"))
 
 
-def block_count(spark: SparkSession, n_ratings: int) -> int:
-    """Into how many parts to cut the ratings: enough for the cores, and none too large."""
-    busy_tasks = min(spark.sparkContext.defaultParallelism, 1 + n_ratings // _MIN_BLOCK_ROWS)
+def block_count(spark: SparkSession, n_ratings: int, n_fits: int = 1) -> int:
+    """Into how many parts to cut the ratings: none too large, and enough to fill the cores.
+
+    Vectors are sent to every part that needs them, so `n_fits` that run together share the cores.
+    """
+    cores = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
+    busy_tasks = min(cores, 1 + n_ratings // _MIN_BLOCK_ROWS)
     return max(busy_tasks, 1 + n_ratings // max(max_rows_per_key(spark), _MIN_BLOCK_ROWS))
 
 

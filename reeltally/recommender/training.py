@@ -43,12 +43,12 @@ class TrainingSet:
     codes: list[IdCodes] | None
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Count each id's ratings, and choose the solver by the counts."""
+    def of(cls, ratings: DataFrame, n_fits: int = 1) -> "TrainingSet":
+        """Count each id's ratings, and choose the solver for `n_fits` fits side by side."""
         spark = ratings.sparkSession
         ratings = ratings.select(*ID_COLUMNS, "rating")
         sides = concurrently(spark, *(partial(IdCounts.of, ratings, name) for name in ID_COLUMNS))
-        n_blocks = block_count(spark, sides[0].n_ratings)
+        n_blocks = block_count(spark, sides[0].n_ratings, n_fits)
         if n_blocks > _MAX_SOLVER_BLOCKS or any(
             side.n_ids > MAX_CODES or side.most_ratings > max_rows_per_key(spark) for side in sides
         ):

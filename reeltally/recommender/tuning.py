@@ -1,6 +1,6 @@
 """Comparing fits of one training set under different settings."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -21,7 +21,7 @@ def choose_settings(
     train: DataFrame, validation: DataFrame, grid: Sequence[AlsSettings] = SETTINGS_GRID
 ) -> tuple[FactorModel, DataFrame]:
     """The model with the lowest validation RMSE, and one row on each setting, numbered from 1."""
-    training = TrainingSet.of(train)
+    training = TrainingSet.of(train, n_fits=len(grid))
     models = _fit_all(training, grid)
     trials = materialize(
         _stack(
@@ -52,7 +52,8 @@ def training_curve(
     """
     grid = [replace(settings, iterations=count) for count in iteration_counts]
     rows = train.withColumn("trains", F.lit(True)).union(test.withColumn("trains", F.lit(False)))
-    return _stack(_curve_point(model, rows) for model in _fit_all(TrainingSet.of(train), grid))
+    models = _fit_all(TrainingSet.of(train, n_fits=len(grid)), grid)
+    return _stack(_curve_point(model, rows) for model in models)
 
 
 def _curve_point(model: FactorModel, rows: DataFrame) -> DataFrame:
@@ -74,5 +75,5 @@ def _fit_all(training: TrainingSet, grid: Sequence[AlsSettings]) -> list[FactorM
     return concurrently(training.ratings.sparkSession, *fits)
 
 
-def _stack(rows) -> DataFrame:
+def _stack(rows: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)

@@ -21,6 +21,7 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     defaults = {
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
         "spark.sql.codegen.cache.maxEntries": "2000",
         SHUFFLE_PARTITIONS: "8" if cores == "*" else str(cores),
         "spark.sql.session.timeZone": "UTC",

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 # What Spark's writers put into a folder: markers, staging folders, data files and partitions.
-_SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
+_SPARK_OUTPUT = "{_*,.spark-staging-*,part-*,*=*}"
 
 
 def child(folder: str, *names: str) -> str:

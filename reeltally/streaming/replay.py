@@ -3,19 +3,36 @@
 Messages are delivered unchanged, each exactly once, through a topic folder in scratch space.
 """
 
+import time
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.operators.alerts import TRIGGER_SECONDS
+from reeltally.session import SHUFFLE_PARTITIONS
+from reeltally.sources.filesystem import size_of
 from reeltally.sources.parquet_files import replace_parquet
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.topics import LANE_LIMIT, FolderTopic
 from reeltally.streaming.job import StreamJob, wait_until
 
+# Stored bytes of messages per partition: the least that are worth one, and the most to aim for.
+_MIN_PARTITION_BYTES = 2**19
+_MAX_PARTITION_BYTES = 2**24
+
+
+def partitions_for(spark: SparkSession, stored_topic: str) -> int:
+    """How many partitions a replay needs, up to the session's number for shuffles.
+
+    Each one stores its state in every trigger, and adaptive execution can't merge them.
+    """
+    size = size_of(spark, stored_topic)
+    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + size // _MIN_PARTITION_BYTES)
+    needed = max(busy_cores, size // _MAX_PARTITION_BYTES)
+    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
 
 def replay_with_restart(
     job: StreamJob, messages: DataFrame, stop_at: datetime | None = None
@@ -36,9 +53,9 @@ def replay_live(
     earlier, later = _backlogs(messages, stop_at=None)
     topic.publish(earlier)
     with job.running(stream, trigger_seconds) as queries:
-        wait_until(queries, partial(_have_taken, queries, earlier.count()))
+        _await_intake(queries, earlier.count(), trigger_seconds)
         topic.publish(later)
-        wait_until(queries, partial(_have_taken, queries, messages.count()))
+        _await_intake(queries, messages.count(), trigger_seconds)
 
 
 def throttled_topic(messages: DataFrame, lane_limit: int = LANE_LIMIT) -> FolderTopic:
@@ -49,11 +66,11 @@ def throttled_topic(messages: DataFrame, lane_limit: int = LANE_LIMIT) -> Folder
     """
     spark = messages.sparkSession
     n_slices = min(spark.sparkContext.defaultParallelism, lane_limit)
-    sliced = messages.withColumn("slice", F.pmod(F.xxhash64("message_id"), n_slices))
+    sliced = messages.withColumn("slice", F.pmod(F.hash("message_id"), n_slices))
     in_lane = Window.partitionBy("slice", "topic_partition").orderBy("message_id")
     segment = F.floor((F.row_number().over(in_lane) - 1) / (lane_limit // n_slices))
     folder = scratch_folder(spark, "topic")
-    segments = sliced.repartition(n_slices, "slice").withColumn("segment", segment)
+    segments = sliced.repartitionById(n_slices, "slice").withColumn("segment", segment)
     replace_parquet(segments, folder, partition_by=["segment", "slice"])
     return FolderTopic(folder, files_per_trigger=n_slices)
 
@@ -70,6 +87,17 @@ def _backlogs(messages: DataFrame, stop_at: datetime | None) -> list[DataFrame]:
     return [messages.where(before), messages.where(~before)]
 
 
-def _have_taken(queries: list[StreamingQuery], n_messages: int) -> bool:
-    taken = (sum(batch.numInputRows for batch in query.recentProgress) for query in queries)
-    return min(taken) >= n_messages or not all(query.isActive for query in queries)
+def _await_intake(queries: list[StreamingQuery], n_messages: int, trigger_seconds: int) -> None:
+    """Wait until every query has processed the `n_messages` published so far.
+
+    Progress reports usually tell at once. ``processAllAvailable`` always does, but only after
+    sitting out an idle trigger.
+    """
+    patience_ends = time.monotonic() + 3 * trigger_seconds
+
+    def lagging() -> list[StreamingQuery]:
+        return [q for q in queries if sum(p.numInputRows for p in q.recentProgress) < n_messages]
+
+    wait_until(queries, lambda: not lagging() or time.monotonic() > patience_ends)
+    for query in lagging():
+        query.processAllAvailable()

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from reeltally.jobs import recommending
@@ -123,6 +124,7 @@ def test_predictions_are_unclipped_and_skip_strangers(spark, model):
 def test_rmse_leaves_out_rows_without_a_usable_prediction(spark):
     rows = frame(spark, "rating float, prediction float", [(4, 3), (3, 3), (5, np.nan), (1, None)])
     assert rmse(rows).first() == (2, pytest.approx(0.5**0.5))
+    assert RegressionEvaluator(labelCol="rating").evaluate(rows.dropna()) == pytest.approx(0.5**0.5)
 
 
 def test_a_saved_model_is_replaced_only_by_a_complete_one(spark, model, tmp_path):
