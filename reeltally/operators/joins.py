@@ -67,9 +67,9 @@ class HotKeys:
         shards = F.coalesce(F.sequence(F.lit(1), "n_shards"), F.lit([0]))
         return self._with_shard(lookup, F.explode(shards))
 
-    def join(self, split_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the result of `split` to a `lookup` that has one row per key."""
-        return split_rows.join(self.repeat(lookup), self.columns, how).drop(self._shard)
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join `rows` shard by shard to a `lookup` that has one row per key."""
+        return self.split(rows).join(self.repeat(lookup), self.columns, how).drop(self._shard)
 
     @property
     def _shard(self) -> str:
@@ -104,8 +104,7 @@ def join_lookup(
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = HotKeys.of(rows if key_source is None else key_source, keys)
-    return hot.join(hot.split(rows), lookup, how)
+    return HotKeys.of(rows if key_source is None else key_source, keys).join(rows, lookup, how)
 
 
 def join_users_and_movies(

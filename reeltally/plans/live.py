@@ -122,9 +122,9 @@ def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _restarted(scores, data_dir)
 
 
-def _job(kind: type[Job], spark: SparkSession, data_dir: str, **settings) -> Job:
-    n_partitions = replay.partitions_for(spark, table_path(data_dir, "rating_messages"))
-    return kind(spark, scratch_folder(spark, "stream"), n_partitions=n_partitions, **settings)
+def _job(kind: type[Job], spark: SparkSession, data_dir: str, **options) -> Job:
+    settings = replay.settings_for(spark, table_path(data_dir, "rating_messages"))
+    return kind(spark, scratch_folder(spark, "stream"), settings=settings, **options)
 
 
 def _drained(job: StreamJob, data_dir: str) -> DataFrame:

@@ -46,7 +46,9 @@ def best_matches(
     longest_first = np.argsort(-np.linalg.norm(vectors, axis=1))
     ids, vectors = np.asarray(items["item_id"])[longest_first], vectors[longest_first]
     for batch in tiles(queries):
-        rows, ranks, found, scores = _scan(batch, ids, vectors, k, score_dtype)
+        leaders = _Leaders(np.asarray(batch["floor"], np.float64), k, score_dtype)
+        _scan(batch, ids, vectors, leaders)
+        rows, ranks, found, scores = leaders.settle()
         query_ids = np.asarray(batch["query_id"])[rows]
         yield pa.record_batch([query_ids, ranks, found, scores], match_schema(score_dtype))
 
@@ -72,46 +74,66 @@ def cone_ceilings(vectors: np.ndarray, cones: pa.Table) -> np.ndarray:
     return np.linalg.norm(vectors, axis=1, keepdims=True) * per_length
 
 
-def _scan(queries: pa.RecordBatch, ids: np.ndarray, items: np.ndarray, k: int, score_dtype: str):
-    """Walk `items` from longest to shortest, retiring each query once none can reach its bar.
-
-    Items are dealt to lanes, and a query remembers its best score in each. The k-th best lane is a
-    bar that k items have already met, so only the few scores at or above it are kept and sorted.
-    """
+def _scan(queries: pa.RecordBatch, ids: np.ndarray, items: np.ndarray, leaders: "_Leaders") -> None:
+    """Walk `items` from longest to shortest, retiring each query once none can reach its bar."""
     vectors = matrix(queries["features"])
     reach = np.linalg.norm(vectors, axis=1) * (1 + _SLACK)
-    bar = np.fmax(_just_below(np.asarray(queries["floor"])), np.finfo(np.float64).min)
     barred_rows, barred_at = _barred_places(queries["barred"], ids)
-    n_lanes = _LANES_PER_MATCH * k
-    lanes = np.full((len(vectors), n_lanes), -np.inf)
-    stride = n_lanes * max(1, _ITEMS_PER_STEP // n_lanes)
-    rows, found, scores = np.empty(0, np.int64), ids[:0], np.empty(0, score_dtype)
-
+    stride = leaders.n_lanes * max(1, _ITEMS_PER_STEP // leaders.n_lanes)
     for start in range(0, len(items), stride):
-        is_open = reach * np.linalg.norm(items[start]) >= bar
+        is_open = reach * np.linalg.norm(items[start]) >= leaders.bar
         open_rows = np.flatnonzero(is_open)
         if open_rows.size == 0:
             break
-        tile = _padded_scores(items[start : start + stride], vectors[open_rows], n_lanes)
+        tile = _padded_scores(items[start : start + stride], vectors[open_rows], leaders.n_lanes)
         here = np.arange(*np.searchsorted(barred_at, [start, start + stride]))
         here = here[is_open[barred_rows[here]]]
         tile[barred_at[here] - start, np.searchsorted(open_rows, barred_rows[here])] = -np.inf
+        leaders.offer(tile, ids[start:], open_rows)
 
-        dealt = tile.reshape(-1, n_lanes, len(open_rows))
-        peaks = dealt.max(axis=0)
-        lanes[open_rows] = best = np.maximum(lanes[open_rows], peaks.T)
-        bar[open_rows] = cut = np.maximum(bar[open_rows], _just_below(np.sort(best)[:, -k]))
 
-        lane, column = np.nonzero(peaks >= cut)
-        depth, which = np.nonzero(dealt[:, lane, column] >= cut[column])
-        hit_items, hit_rows = depth * n_lanes + lane[which], column[which]
-        alive = scores >= bar[rows]
-        rows = np.append(rows[alive], open_rows[hit_rows])
-        found = np.append(found[alive], ids[start + hit_items])
-        scores = np.append(scores[alive], tile[hit_items, hit_rows].astype(score_dtype))
-        if len(rows) > lanes.size:
-            rows, _, found, scores = _keep_best(rows, found, scores, k)
-    return _keep_best(rows, found, scores, k)
+class _Leaders:
+    """The best matches so far of a batch of queries, and the `bar` that others must reach.
+
+    Items are dealt to lanes, and a query remembers its best score in each. Its k-th best lane is a
+    score that k items have already met, so only the few at or above it are kept and sorted.
+    """
+
+    def __init__(self, floors: np.ndarray, k: int, score_dtype: str):
+        self.k, self.n_lanes = k, _LANES_PER_MATCH * k
+        self.bar = np.fmax(_just_below(floors), np.finfo(np.float64).min)
+        self._lanes = np.full((len(floors), self.n_lanes), -np.inf)
+        self._rows = self._ids = np.empty(0, np.int64)
+        self._scores = np.empty(0, score_dtype)
+
+    def offer(self, tile: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+        """Take in the `_padded_scores` of the items `ids` for the queries in `rows`."""
+        dealt = tile.reshape(-1, self.n_lanes, len(rows))
+        peaks = dealt.max(axis=0)
+        self._lanes[rows] = lanes = np.maximum(self._lanes[rows], peaks.T)
+        self.bar[rows] = bar = np.maximum(self.bar[rows], _just_below(np.sort(lanes)[:, -self.k]))
+        self._keep(self._scores >= self.bar[self._rows])
+
+        lane, column = np.nonzero(peaks >= bar)
+        depth, which = np.nonzero(dealt[:, lane, column] >= bar[column])
+        item, column = depth * self.n_lanes + lane[which], column[which]
+        self._rows = np.append(self._rows, rows[column])
+        self._ids = np.append(self._ids, ids[item])
+        self._scores = np.append(self._scores, tile[item, column].astype(self._scores.dtype))
+        # Only ties can pile up above the bar.
+        if len(self._rows) > self._lanes.size:
+            self.settle()
+
+    def settle(self) -> tuple[np.ndarray, ...]:
+        """Cut every query's matches to its k best, and return their rows, ranks, ids and scores."""
+        self._keep(np.lexsort((self._ids, -self._scores, self._rows)))
+        ranks = np.arange(1, len(self._rows) + 1) - np.searchsorted(self._rows, self._rows)
+        self._keep(ranks <= self.k)
+        return self._rows, ranks[ranks <= self.k], self._ids, self._scores
+
+    def _keep(self, chosen: np.ndarray) -> None:
+        self._rows, self._ids = self._rows[chosen], self._ids[chosen]
+        self._scores = self._scores[chosen]
 
 
 def _padded_scores(items: np.ndarray, vectors: np.ndarray, n_lanes: int) -> np.ndarray:
@@ -131,10 +153,3 @@ def _barred_places(barred: pa.ListArray, ids: np.ndarray) -> tuple[np.ndarray, n
     places = np.asarray(pc.index_in(pc.list_flatten(barred), pa.array(ids)).fill_null(-1))
     order = np.argsort(places)
     return np.asarray(pc.list_parent_indices(barred))[order], places[order]
-
-
-def _keep_best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int):
-    order = np.lexsort((ids, -scores, rows))
-    ranks = np.arange(1, len(order) + 1) - np.searchsorted(rows[order], rows[order])
-    kept = order[ranks <= k]
-    return rows[kept], ranks[ranks <= k], ids[kept], scores[kept]

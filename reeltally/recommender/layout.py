@@ -23,11 +23,13 @@ class Layout:
     """The ratings, partitioned by one id with its `hot` values split."""
 
     hot: HotKeys
+    n_blocks: int
     rows: DataFrame
 
     def join(self, values: DataFrame) -> DataFrame:
         """The ratings with `values`, which has one row per id. Only the values are shuffled."""
-        return self.hot.join(self.rows, values.hint("shuffle_hash"))
+        placed = self.hot.repeat(values).repartition(self.n_blocks, *self.hot.columns)
+        return self.rows.join(placed.hint("shuffle_hash"), self.hot.columns)
 
 
 def block_count(spark: SparkSession, n_ratings: int, n_fits: int = 1) -> int:
@@ -50,7 +52,7 @@ def laid_out(ratings: DataFrame, n_blocks: int) -> Iterator[list[Layout]]:
     users, movies = concurrently(spark, *(partial(HotKeys.of, ratings, [c]) for c in ID_COLUMNS))
     sharded = movies.split(users.split(ratings))
     layouts = [
-        Layout(hot, sharded.repartition(n_blocks, *hot.columns).persist())
+        Layout(hot, n_blocks, sharded.repartition(n_blocks, *hot.columns).persist())
         for hot in (users, movies)
     ]
     try:

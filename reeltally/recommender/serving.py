@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.vectors import direction
-from reeltally.operators.joins import join_lookup
+from reeltally.functions.vectors import direction, dot
+from reeltally.operators.joins import fits_broadcast, join_lookup
 from reeltally.operators.ranking import top_k
 from reeltally.recommender.least_squares import fold_in_users
 from reeltally.recommender.model import FactorModel
@@ -32,6 +32,16 @@ def recommend_for(
     return recommend_all(replace(model, users=asked), k, seen)
 
 
+def recommend_one(model: FactorModel, user_id: int, k: int = 7) -> DataFrame:
+    """One user's rows of `recommend_all`, from a single scan of the movies; none if unknown."""
+    user = model.users.where(F.col("user_id") == user_id).first()
+    taste = F.lit(user.features if user else None).cast("array<float>")
+    score = dot("taste", "features", model.settings.rank).cast("float").alias("score")
+    scored = model.movies.withColumn("taste", taste).select("movie_id", score).dropna()
+    best = top_k(scored, k, [F.desc("score"), "movie_id"])
+    return best.select(F.lit(user_id).cast("bigint").alias("user_id"), "*")
+
+
 def recommend_for_anyone(
     model: FactorModel, users: DataFrame, live_ratings: DataFrame, k: int = 7
 ) -> DataFrame:
@@ -62,8 +72,11 @@ def recommend_unseen(
 ) -> DataFrame:
     """Every user's top `k` among the catalog's `movies` that they haven't rated, with titles."""
     listed = replace(model, movies=model.movies.join(movies, "movie_id", "left_semi"))
-    lists = materialize(recommend_all(listed, k, seen=ratings))
-    titled = join_lookup(lists, movies.select("movie_id", "title"), ["movie_id"])
+    lists, titles = recommend_all(listed, k, seen=ratings), movies.select("movie_id", "title")
+    if not fits_broadcast(titles):
+        # The join will then read the lists twice, the first time to find the hot movies.
+        lists = materialize(lists)
+    titled = join_lookup(lists, titles, ["movie_id"])
     return titled.select("user_id", "rank_no", "movie_id", "title", "score")
 
 

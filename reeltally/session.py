@@ -1,6 +1,5 @@
-"""Starting a Spark session, and sharing one between threads."""
+"""Starting a Spark session, adjusting it, and sharing it between threads."""
 
-import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,7 +12,12 @@ T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_changing_partitions = threading.Lock()
+# Keeps a stream's state on the executors' disks instead of in their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
@@ -39,15 +43,19 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Give the streams that start in this block `count` partitions; None keeps the session's."""
-    with _changing_partitions:
-        before = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, count or before)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, before)
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

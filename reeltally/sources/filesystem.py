@@ -36,7 +36,7 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 
 def check_replaceable(spark: SparkSession, folder: str) -> None:
-    """Raise `FileExistsError` unless all that lies at `folder` is the output of an earlier write.
+    """Raise `FileExistsError` unless `folder` is missing, empty or the output of a write.
 
     Spark's overwrite mode would empty any folder, a mistyped one too.
     """

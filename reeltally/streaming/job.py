@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder for tables and checkpoints, and the ways to run."""
 
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -11,11 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reeltally.operators.alerts import TRIGGER_SECONDS
 from reeltally.operators.events import decode_events
-from reeltally.session import shuffle_partitions
+from reeltally.session import session_settings
 from reeltally.sources.filesystem import child
 from reeltally.streaming.clock import distrust_future
 
-_POLL_SECONDS = 0.02
+# A wait is checked often at first, and less often the longer it lasts.
+_FIRST_POLL_SECONDS = 0.02
+_LONGEST_POLL_SECONDS = 1.0
+
+# A query copies the session's settings as it starts, so jobs take turns at changing them.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -25,13 +31,14 @@ class StreamJob(ABC):
     Tables and checkpoints lie together below `folder`, which must be on shared storage. A job
     that is started on the same folder again carries on where it stopped.
 
-    `n_partitions`, by default the session's number for shuffles, is fixed by the first start. Give
-    `max_early_seconds` wherever the producers' clocks can't be trusted; see `distrust_future`.
+    `settings` override the session's for this job alone. The first start fixes the number of
+    partitions and the kind of state store. Give `max_early_seconds` wherever the producers' clocks
+    can't be trusted; see `distrust_future`.
     """
 
     spark: SparkSession
     folder: str
-    n_partitions: int | None = field(default=None, kw_only=True)
+    settings: dict[str, str] = field(default_factory=dict, kw_only=True)
     max_early_seconds: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
@@ -68,7 +75,7 @@ class StreamJob(ABC):
             queries = []
             for name, sink in self.sinks(events).items():
                 checkpointed = sink.option("checkpointLocation", self.checkpoint(name))
-                with shuffle_partitions(self.spark, self.n_partitions):
+                with _starting, session_settings(self.spark, self.settings):
                     queries.append(checkpointed.trigger(**trigger).start())
                 on_exit.callback(queries[-1].stop)
             yield queries
@@ -97,6 +104,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 def wait_until(queries: list[StreamingQuery], is_done: Callable[[], bool]) -> None:
     """Block until `is_done`, raising the error of any query as soon as it fails."""
+    pause = _FIRST_POLL_SECONDS
     while True:
         done = is_done()
         for query in queries:
@@ -104,4 +112,5 @@ def wait_until(queries: list[StreamingQuery], is_done: Callable[[], bool]) -> No
                 query.awaitTermination()
         if done:
             return
-        time.sleep(_POLL_SECONDS)
+        time.sleep(pause)
+        pause = min(pause * 1.01, _LONGEST_POLL_SECONDS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.operators.alerts import TRIGGER_SECONDS
-from reeltally.session import SHUFFLE_PARTITIONS
+from reeltally.session import SHUFFLE_PARTITIONS, STATE_ON_DISK
 from reeltally.sources.filesystem import size_of
 from reeltally.sources.parquet_files import replace_parquet
 from reeltally.sources.scratch import scratch_folder
@@ -22,16 +22,22 @@ from reeltally.streaming.job import StreamJob, wait_until
 _MIN_PARTITION_BYTES = 2**19
 _MAX_PARTITION_BYTES = 2**24
 
+# Stored bytes of messages per core beyond which their state, many times as large, moves to disk.
+_MAX_BYTES_FOR_HEAP_STATE = 2**25
 
-def partitions_for(spark: SparkSession, stored_topic: str) -> int:
-    """How many partitions a replay needs, up to the session's number for shuffles.
 
-    Each one stores its state in every trigger, and adaptive execution can't merge them.
+def settings_for(spark: SparkSession, stored_topic: str) -> dict[str, str]:
+    """A job's `settings` for replaying a topic of this size.
+
+    A small one gets few partitions, since each stores its state in every trigger and adaptive
+    execution can't merge them. A large one keeps its state on disk, since all the windows of a
+    backlog are open at once.
     """
-    size = size_of(spark, stored_topic)
-    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + size // _MIN_PARTITION_BYTES)
-    needed = max(busy_cores, size // _MAX_PARTITION_BYTES)
-    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    size, cores = size_of(spark, stored_topic), spark.sparkContext.defaultParallelism
+    needed = max(min(cores, 1 + size // _MIN_PARTITION_BYTES), size // _MAX_PARTITION_BYTES)
+    n_partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    fits_heap = size <= min(cores, n_partitions) * _MAX_BYTES_FOR_HEAP_STATE
+    return {SHUFFLE_PARTITIONS: str(n_partitions)} | ({} if fits_heap else STATE_ON_DISK)
 
 
 def replay_with_restart(

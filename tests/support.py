@@ -3,9 +3,8 @@
 import json
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.session import STATE_ON_DISK, session_settings
 from reeltally.settings import MAX_ROWS_PER_KEY, SEARCH_BLOCK_SIZE
 from reeltally.sources.tables import SCHEMAS, table_path
 
@@ -21,7 +21,7 @@ DAY = 86_400
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Limits so low that a few thousand rows take the paths meant for a large cluster.
-AS_IF_LARGE = {
+AS_IF_LARGE = STATE_ON_DISK | {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     MAX_ROWS_PER_KEY: "40",
     SEARCH_BLOCK_SIZE: "16",
@@ -133,22 +133,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert got.equals(wanted), (name, _first_difference(got, wanted))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings of the session for a while."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that Spark ended up running for `rows`."""
     rows.collect()

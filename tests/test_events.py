@@ -1,9 +1,11 @@
 """The wire format, and the topics that carry it."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from reeltally.operators.events import EVENT_COLUMNS, decode_events
-from reeltally.sources.topics import FolderTopic, KafkaTopic, kafka_messages, topic_at
+from reeltally.sources.topics import FolderTopic, KafkaTopic, topic_at
 from tests.support import at, frame, payload
 
 NOTHING = (None, None, None, None)
@@ -71,7 +73,12 @@ def test_kafka_intake_is_limited_per_lane():
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     schema = "value binary, partition int, offset bigint, timestamp timestamp"
     text = payload(1, 2, 3.5, 4).encode()
+    # A good record, and a corrupted and an empty one made up for the test.
     records = [(text, 0, 1, at(5)), (b"\xff\xfe", 1, 0, at(5)), (None, 1, 1, at(5))]
-    events = decode_events(kafka_messages(frame(spark, schema, records))).collect()
+    session = Mock(sparkContext=Mock(defaultParallelism=64))
+    reader = session.readStream.format("kafka").options()
+    reader.load.return_value = frame(spark, schema, records)
+    events = decode_events(KafkaTopic("a:1", "ratings").stream(session)).collect()
+    reader.load.assert_called_once_with(minPartitions=64)
     assert len({event.message_id for event in events}) == 3
     assert [event.user_id for event in events] == [1, None, None]

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.components import component_roots
 from reeltally.operators.joins import HotKeys, join_lookup, narrow_lookup
+from reeltally.session import session_settings
 from reeltally.settings import MAX_ROWS_PER_KEY
-from tests.support import bag, executed_plan, frame, session_settings
+from tests.support import bag, executed_plan, frame
 
 
 @pytest.fixture

@@ -7,7 +7,8 @@ from reeltally.operators import activity, bursts, suspects
 from reeltally.operators.alerts import all_alerts
 from reeltally.operators.lateness import late_events
 from reeltally.operators.ranking import top_k
-from tests.support import DAY, at, bag, frame, session_settings
+from reeltally.session import session_settings
+from tests.support import DAY, at, bag, frame
 
 
 def day_of(movie: int, day: int | None, *stars: float) -> list[tuple]:

@@ -10,8 +10,9 @@ from reeltally.recommender.kernels import best_matches
 from reeltally.recommender.model import DEFAULT_SETTINGS, FactorModel
 from reeltally.recommender.search import top_matches
 from reeltally.recommender.serving import shortlist
+from reeltally.session import session_settings
 from reeltally.settings import SEARCH_BLOCK_SIZE
-from tests.support import executed_plan, frame, session_settings
+from tests.support import executed_plan, frame
 
 VECTORS = "id bigint, features array<float>"
 

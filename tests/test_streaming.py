@@ -10,12 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltally.operators.alerts import LOW_RATING, AlertRule
-from reeltally.session import SHUFFLE_PARTITIONS
+from reeltally.session import SHUFFLE_PARTITIONS, STATE_ON_DISK
 from reeltally.sources.topics import FolderTopic
 from reeltally.streaming import detectors, landing, serving
 from reeltally.streaming.job import StreamJob, wait_until
 from reeltally.streaming.monitor import AbuseMonitor
-from reeltally.streaming.replay import throttled_topic
+from reeltally.streaming.replay import settings_for, throttled_topic
 from tests.support import DAY, arrow_table, at, bag, frame, payload, write_lines
 
 
@@ -140,13 +140,21 @@ def test_an_event_from_the_future_need_not_blind_the_monitor(rehearse):
 
 def test_a_jobs_partitions_leave_the_session_as_it_was(spark, rehearse):
     before = spark.conf.get(SHUFFLE_PARTITIONS)
-    monitor, topic = rehearse(AbuseMonitor, rules=[LOW_RATING], n_partitions=3)
+    monitor, topic = rehearse(AbuseMonitor, rules=[LOW_RATING], settings={SHUFFLE_PARTITIONS: "3"})
     topic.deliver(*[(None, movie, 1.0, 0) for movie in range(50)])
     state = spark.read.format("statestore").load(monitor.checkpoint(LOW_RATING.name))
     assert bag(state.select("partition_id").distinct()) == bag(zip(range(3)))
     assert spark.conf.get(SHUFFLE_PARTITIONS) == before
 
 
+def test_a_replay_is_sized_to_its_backlog(spark, tmp_path):
+    with open(tmp_path / "messages", "wb") as backlog:
+        assert settings_for(spark, str(tmp_path)) == {SHUFFLE_PARTITIONS: "1"}
+        backlog.truncate(2**28)
+    all_partitions = {SHUFFLE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS)}
+    assert settings_for(spark, str(tmp_path)) == all_partitions | STATE_ON_DISK
+
+
 def test_a_rater_counts_once_across_triggers(rehearse):
     monitor, topic = rehearse(AbuseMonitor, rules=[LOW_RATING], distinct="user_id")
     topic.deliver((1, 7, 1.0, 0), (1, 7, 1.0, 1), (2, 7, 1.0, 2), (None, 7, 1.0, 2))

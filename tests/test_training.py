@@ -26,12 +26,14 @@ from reeltally.recommender.model import (
     predict_ratings,
     save_model,
 )
+from reeltally.recommender.serving import recommend_one
 from reeltally.recommender.splits import split_bucket, split_ratings
 from reeltally.recommender.training import TrainingSet
+from reeltally.session import session_settings
 from reeltally.settings import MAX_ROWS_PER_KEY
 from tests import brute_force
 from tests.brute_force import Vectors
-from tests.support import bag, frame, session_settings, write_lines
+from tests.support import bag, frame, write_lines
 
 CLEANED = "user_id bigint, movie_id bigint, rating float"
 EXTREME_IDS = [-(2**63), -(2**31), -1, 0, 24, 2**31 - 1, 2**31, 2**63 - 1]
@@ -121,6 +123,11 @@ def test_predictions_are_unclipped_and_skip_strangers(spark, model):
     assert bag(predict_ratings(model, pairs)) == bag([(24, 5, 4.0, 6.0)] * 2)
 
 
+def test_one_user_gets_all_movies_if_there_are_few_and_a_stranger_none(model):
+    assert bag(recommend_one(model, 24)) == bag([(24, 1, 5, 6.0), (24, 2, -1, 4.0)])
+    assert recommend_one(model, 25).isEmpty()
+
+
 def test_rmse_leaves_out_rows_without_a_usable_prediction(spark):
     rows = frame(spark, "rating float, prediction float", [(4, 3), (3, 3), (5, np.nan), (1, None)])
     assert rmse(rows).first() == (2, pytest.approx(0.5**0.5))
