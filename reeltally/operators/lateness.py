@@ -2,6 +2,9 @@
 
 Arrival times are cut into triggers. Each rule has a clock: the greatest event time that it met in
 earlier triggers. An event is late if its window ended the allowed lateness or more before that.
+
+These are the most that the monitor can lose. While triggers follow each other without a pause,
+Spark enforces the clock one trigger later, and so still counts some of them.
 """
 
 from collections.abc import Sequence

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.sources.filesystem import child
 from reeltally.sources.versions import Versions
 
+# A day's worth of 12-second triggers.
+COMPACT_EVERY = 7_200
+
 _SEED = -1
 
 
@@ -17,15 +20,16 @@ class MergeTable:
 
     A trigger writes only its own changes, into a folder named for its batch id. Its cost doesn't
     grow with the table, and repeating it after a crash changes nothing. Every `compact_every`
-    triggers, by default a day's worth, the changes are folded into a new snapshot. Folders older
-    than the newest snapshot are no longer read and may be given to a retention policy.
+    triggers the changes are folded into a new snapshot. With None that is left to whoever calls
+    `compact`, which another application may do while the stream runs. Folders older than the newest
+    snapshot are no longer read and may be given to a retention policy.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    compact_every: int = 7_200
+    compact_every: int | None = COMPACT_EVERY
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from, unless it was seeded before."""
@@ -39,7 +43,7 @@ class MergeTable:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """A ``foreachBatch`` sink for rows that are already one per key."""
         self._changes.write(rows, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
     def read(self) -> DataFrame:

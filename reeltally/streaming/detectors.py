@@ -156,7 +156,7 @@ class DailyDrops(StreamJob):
             "movie_id bigint, rating_date date, title string, n_ratings bigint, day_avg double, "
             "movie_avg double, is_burst boolean"
         )
-        return MergeTable(self.spark, child(self.folder, "days"), schema, _latest_verdicts)
+        return self._merge_table("days", schema, _latest_verdicts)
 
     def read(self) -> DataFrame:
         """The days that are bursts now."""
@@ -188,7 +188,7 @@ class HotMovies(StreamJob):
     def table(self) -> MergeTable:
         """Each day's counters. The row without a movie holds the day's exact total."""
         schema = "rating_date date, movie_id bigint, n bigint"
-        return MergeTable(self.spark, child(self.folder, "counters"), schema, self._shrink)
+        return self._merge_table("counters", schema, self._shrink)
 
     def read(self) -> DataFrame:
         day_total = F.max("n").over(Window.partitionBy("rating_date"))

@@ -14,6 +14,7 @@ from reeltally.operators.alerts import TRIGGER_SECONDS
 from reeltally.operators.events import decode_events
 from reeltally.session import session_settings
 from reeltally.sources.filesystem import child
+from reeltally.sources.merge_table import COMPACT_EVERY, MergeTable
 from reeltally.streaming.clock import distrust_future
 
 # A wait is checked often at first, and less often the longer it lasts.
@@ -33,13 +34,14 @@ class StreamJob(ABC):
 
     `settings` override the session's for this job alone. The first start fixes the number of
     partitions and the kind of state store. Give `max_early_seconds` wherever the producers' clocks
-    can't be trusted; see `distrust_future`.
+    can't be trusted; see `distrust_future`. For `compact_every`, see `MergeTable`.
     """
 
     spark: SparkSession
     folder: str
     settings: dict[str, str] = field(default_factory=dict, kw_only=True)
     max_early_seconds: int | None = field(default=None, kw_only=True)
+    compact_every: int | None = field(default=COMPACT_EVERY, kw_only=True)
 
     @abstractmethod
     def sinks(self, events: DataFrame) -> dict[str, DataStreamWriter]:
@@ -84,6 +86,11 @@ class StreamJob(ABC):
         """Where one of the queries keeps its position and state."""
         return child(self.folder, "checkpoints", name)
 
+    def _merge_table(
+        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> MergeTable:
+        return MergeTable(self.spark, child(self.folder, name), schema, merge, self.compact_every)
+
     def _append_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
         """A Parquet sink. Its commit log shows each row exactly once, whatever is retried."""
         return rows.writeStream.format("parquet").option("path", child(self.folder, table))

@@ -111,7 +111,7 @@ class IntakeLedger(StreamJob):
             "topic_partition int, n_messages bigint, n_complete bigint, "
             "min_message_id bigint, max_message_id bigint"
         )
-        return MergeTable(self.spark, child(self.folder, "ledger"), schema, _lane_totals)
+        return self._merge_table("ledger", schema, _lane_totals)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -40,7 +40,7 @@ class LatestRatings(StreamJob):
     def table(self) -> MergeTable:
         """The stored table."""
         schema = f"{SCHEMAS['ratings']}, origin string"
-        return MergeTable(self.spark, child(self.folder, "ratings"), schema, _winners)
+        return self._merge_table("ratings", schema, _winners)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -64,7 +64,7 @@ class MovieTotals(StreamJob):
         schema = (
             "movie_id bigint, n_history bigint, history_sum double, n_live bigint, live_sum double"
         )
-        return MergeTable(self.spark, child(self.folder, "totals"), schema, _added_up)
+        return self._merge_table("totals", schema, _added_up)
 
     def read(self) -> DataFrame:
         n_history, history_sum, n_live, live_sum = map(F.col, _TOTALS)

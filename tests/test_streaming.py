@@ -1,5 +1,6 @@
 """The streaming jobs trigger by trigger: restarts, crashes, late events and bad messages."""
 
+import random
 import shutil
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reeltally.operators.alerts import LOW_RATING, AlertRule
+from reeltally.operators.alerts import LOW_RATING, TRIGGER_SECONDS, AlertRule
+from reeltally.operators.events import decode_events
+from reeltally.operators.lateness import alert_history, late_events
 from reeltally.session import SHUFFLE_PARTITIONS, STATE_ON_DISK
 from reeltally.sources.topics import FolderTopic
 from reeltally.streaming import detectors, landing, serving
@@ -26,9 +29,9 @@ class Rehearsal:
         self.job, self.topic_folder, self.n_sent = job, topic_folder, 0
         topic_folder.mkdir()
 
-    def deliver(self, *events: tuple | str | None) -> None:
+    def deliver(self, *events: tuple | str | None, arrival: int = 0) -> None:
         texts = [payload(*event) if isinstance(event, tuple) else event for event in events]
-        messages = [(n, 0, at(0), text) for n, text in enumerate(texts, start=self.n_sent)]
+        messages = [(n, 0, at(arrival), text) for n, text in enumerate(texts, start=self.n_sent)]
         self.n_sent += len(messages)
         file = self.topic_folder / f"{self.n_sent}.parquet"
         pq.write_table(arrow_table("rating_messages", messages), file)
@@ -85,6 +88,20 @@ def test_alerts_are_raised_again_as_they_grow_until_their_window_closes(rehearse
     assert alert.alert_text == "Rule low_rating: id 7 has 4 events in one window"
 
 
+def test_the_rebuilt_history_is_what_the_monitor_raised(spark, rehearse):
+    monitor, topic = rehearse(AbuseMonitor)
+    pick = random.Random(1).choice
+    for now in range(0, 4 * TRIGGER_SECONDS, TRIGGER_SECONDS):
+        times = [now - pick([0, 1, 12, 13, 24, 25, 37]) for _ in range(80)]
+        events = [(pick([1, 2]), pick([7, 8]), pick([1.0, 4.0]), ts) for ts in times]
+        topic.deliver(*events, arrival=now)
+    stored = decode_events(FolderTopic(str(topic.topic_folder)).read(spark))
+    assert not late_events(stored).isEmpty()
+    rebuilt = alert_history(stored).drop("trigger_start")
+    raised = bag(monitor.feed().select(*rebuilt.columns))
+    assert raised and bag(rebuilt) == raised
+
+
 def test_a_live_monitor_skips_the_backlog_and_ends_with_either_rule(spark, tmp_path):
     def send(movie: int) -> None:
         write_lines(tmp_path / "draft", [payload(*event) for event in one_star(movie, 1, 2, 3)])
@@ -234,6 +251,19 @@ def test_totals_count_nothing_twice(spark, rehearse):
     assert bag(totals.read()) == bag([(9, 1, 2, 5.0, 2.0, 3.0)])
 
 
+@pytest.mark.parametrize("compact_every", [1, None])
+def test_a_table_is_compacted_by_its_stream_or_from_outside(spark, rehearse, compact_every):
+    def is_compact() -> bool:
+        return all("/snapshots/" in file for file in totals.read().inputFiles())
+
+    totals, topic = rehearse(serving.MovieTotals, compact_every=compact_every)
+    for stars in (2.0, 4.0):
+        topic.deliver((1, 9, stars, 0))
+        assert is_compact() == bool(compact_every)
+        serving.MovieTotals(spark, totals.folder).table.compact()
+    assert is_compact() and bag(totals.read()) == bag([(9, 0, 2, None, 3.0, 3.0)])
+
+
 def test_no_trigger_takes_more_than_the_limit_from_a_lane(spark, tmp_path):
     lanes = [0] * 70 + [5] * 9
     messages = frame(spark, "rating_messages", [(n, x, at(0), None) for n, x in enumerate(lanes)])
