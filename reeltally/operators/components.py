@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import join_lookup
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import Workspace
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     `edges` has two columns, the ends of each undirected edge.
     """
     ends = [F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")]
-    links = materialize(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links.toDF("node", "root")
+    with Workspace() as space:
+        links = space.store(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
+        while not _all_stars(links):
+            links = space.supersede(links, _large_star(links))
+            links = space.supersede(links, _small_star(links))
+        return space.keep(links).toDF("node", "root")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Adaptive execution can't be left to do this alone: it doesn't split a skewed par
 other side is an aggregate on the join key, which is what most lookups here are.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,10 +32,13 @@ class HotKeys:
     shard_counts: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the hot keys now, in one pass over the key columns that shuffles next to nothing."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> "HotKeys":
+        """Find the hot keys now, in one pass over the key columns that shuffles next to nothing.
+
+        A row that carries a text or a long array counts as `row_weight` plain rows.
+        """
         spark = rows.sparkSession
-        shard_rows = max_rows_per_key(spark)
+        shard_rows = math.ceil(max_rows_per_key(spark) / row_weight)
         probes = min(shard_rows, _PROBES_PER_SHARD)
         hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
         counts = hashes.sample(probes / shard_rows, seed=0).groupBy("key_hash").count()
@@ -89,6 +93,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    row_weight: int = 1,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has one row per key.
 
@@ -96,7 +101,7 @@ def join_lookup(
     shuffled, with each hot key's rows split into shards and its lookup row repeated for each.
 
     `how` is an inner or left-sided join. `key_source` is a cheaper frame than `rows` in which to
-    count keys, such as the input of an earlier join.
+    count keys, such as the input of an earlier join. `row_weight` is as in `HotKeys.of`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be joined as {how!r}")
@@ -104,7 +109,8 @@ def join_lookup(
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return HotKeys.of(rows if key_source is None else key_source, keys).join(rows, lookup, how)
+    hot = HotKeys.of(rows if key_source is None else key_source, keys, row_weight)
+    return hot.join(rows, lookup, how)
 
 
 def join_users_and_movies(

@@ -1,5 +1,7 @@
 """Folder listings and marker files, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 # What Spark's writers put into a folder: markers, staging folders, data files and partitions.
@@ -79,14 +81,20 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when this application ends."""
+def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that lasts until this application ends, or the result is called."""
     filesystem, location = _resolve(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
 
+    def remove() -> None:
+        filesystem.cancelDeleteOnExit(location)
+        filesystem.delete(location, True)
+
+    return remove
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

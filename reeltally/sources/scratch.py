@@ -5,6 +5,7 @@ Intermediate results are written there, so they survive the loss of any executor
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +43,53 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several readers share the work, and shows the planner how large
     the rows really are.
     """
-    spark = rows.sparkSession
-    path = child(scratch_folder(spark, "rows"), "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Workspace().store(rows)
+
+
+class Workspace:
+    """The scratch tables of one job. Leaving its ``with`` block frees those it still holds."""
+
+    def __init__(self) -> None:
+        self._removers: dict[DataFrame, Callable[[], None]] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free(*self._removers)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but the table lasts only until it is freed."""
+        spark = rows.sparkSession
+        folder = _unused_path(checkpoint_root(spark), "rows")
+        remove = make_transient_folder(spark, folder)
+        rows.write.parquet(child(folder, "table"))
+        table = spark.read.schema(rows.schema).parquet(child(folder, "table"))
+        self._removers[table] = remove
+        return table
+
+    def supersede(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store `rows`, which may be computed from `table`, and then free `table`."""
+        successor = self.store(rows)
+        self.free(table)
+        return successor
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlast the workspace."""
+        del self._removers[table]
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that this workspace stored."""
+        for table in tables:
+            self._removers.pop(table)()
 
 
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    folder = child(parent, f"reeltally-{purpose}-{uuid.uuid4().hex}")
+    folder = _unused_path(parent, purpose)
     make_transient_folder(spark, folder)
     return folder
+
+
+def _unused_path(parent: str, purpose: str) -> str:
+    return child(parent, f"reeltally-{purpose}-{uuid.uuid4().hex}")
