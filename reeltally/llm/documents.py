@@ -17,6 +17,8 @@ TILE_BYTES = 1 << 20
 # A row with a document's text or shingles weighs on a task like this many rows of numbers.
 DOCUMENT_WEIGHT = 100
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextKernel = Callable[[Ragged], pa.Array]
 
 
@@ -43,7 +45,13 @@ def valid_text() -> Column:
 def kernel_column(
     spark: SparkSession, kernel: TextKernel, returns: str, tile_bytes: int = TILE_BYTES
 ) -> Column:
-    """What `kernel` gives for each row's ``text``, as a column of the SQL type `returns`."""
+    """What `kernel` gives for each row's ``text``, as a column of the SQL type `returns`.
+
+    Spark's default batches would hold tens of megabytes of text, in several copies per task. So a
+    session that hasn't chosen a batch size is given a smaller one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * TILE_BYTES)
     shared = share(spark, kernel)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -8,8 +8,8 @@ import pyarrow as pa
 
 from reeltally.llm.kernels.arrays import Ragged
 
-# Together these bound a worker's memo at about 100 MB.
-_GENERATION_SIZE = 400_000
+# Together these bound a worker's memo at about 80 MB.
+_GENERATION_SIZE = 200_000
 _LONGEST_REMEMBERED = 48
 
 
