@@ -16,8 +16,8 @@ TOKENIZER_DIR = os.environ["TOKENIZER_DIR"]
 LIBRARY = Tokenizer.from_file(os.path.join(TOKENIZER_DIR, "byte_bpe_50k.json"))
 BPE = load_byte_bpe()
 
-TRICKY_PARTS = [*" \n\t\r\x1c\x85\xa0 　'stA1.|<>é漢🙂", "  ", "'ll", "the", "<|endoftext|>"]
-TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=2), max_size=60).map("".join)
+PARTS = [*" \n\t\r\x1c\x85\xa0 　'stA1.|<>é漢🙂", "  ", "'ll", "the", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=2), max_size=60).map("".join)
 
 
 def library_ids(text, library=LIBRARY):
@@ -37,6 +37,11 @@ def test_texts_of_one_tile_are_encoded_apart(texts):
     assert [ids.tolist() for ids in BPE.encode(tile(texts))] == list(map(library_ids, texts))
 
 
+def test_words_with_any_european_character():
+    texts = [f"x{chr(point)} {chr(point)}s" for point in range(0x500)]
+    assert [ids.tolist() for ids in BPE.encode(tile(texts))] == list(map(library_ids, texts))
+
+
 def test_overlaps_widen_only_where_no_boundary_is_stable(spark):
     rows = [(1, prose(400, 1)), (2, f"{prose(100, 2)} {'xy' * 900} {prose(100, 3)}")]
     plain, stubborn = count_tokens(documents(spark, rows), None, 256, 32).collect()
