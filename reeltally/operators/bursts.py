@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.times import utc_date
 from reeltally.operators.ranking import top_k
-from reeltally.operators.totals import movie_days, rated_movies
+from reeltally.operators.totals import movie_days, rated_movies, totals_by
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,22 @@ def movie_baselines(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def rating_drop_bursts(
     ratings: DataFrame, movies: DataFrame, rule: BurstRule = DEFAULT_BURST
 ) -> DataFrame:
-    """Every burst on a movie of the catalog. The baseline includes the suspect day itself."""
-    days = movie_days(ratings).join(movie_baselines(ratings, movies), "movie_id")
-    return days.where(rule.holds()).select(
+    """Every burst on a movie of the catalog. The baseline includes the suspect day itself.
+
+    It is summed from the daily totals, where undated ratings make a day of their own.
+    """
+    rating_date, movie = utc_date(F.col("ts")).alias("rating_date"), Window.partitionBy("movie_id")
+    days = totals_by(ratings.where(F.col("movie_id").isNotNull()), "movie_id", rating_date)
+    movie_count = F.sum("n_ratings").over(movie)
+    judged = days.withColumns(
+        {
+            "day_avg": F.col("avg_rating"),
+            "movie_count": movie_count,
+            "movie_avg": F.try_divide(F.sum("rating_sum").over(movie), movie_count),
+        }
+    )
+    bursts = judged.where(F.col("rating_date").isNotNull() & rule.holds())
+    return bursts.join(movies.select("movie_id", "title"), "movie_id").select(
         "movie_id",
         "rating_date",
         "title",

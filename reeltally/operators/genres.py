@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.stars import counted_stars
 from reeltally.functions.times import utc_date
+from reeltally.functions.titles import genre_pieces
 from reeltally.operators.catalog import FIRST_YEAR, LAST_YEAR, explode_genres, released_between
 from reeltally.operators.joins import join_lookup
 from reeltally.operators.ranking import top_k_per
@@ -59,16 +60,26 @@ def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     counted = ratings.select("user_id", "movie_id", counted_stars().alias("stars")).dropna()
     catalog = movies.select("movie_id", "genres")
     views = join_lookup(counted.select("user_id", "movie_id"), catalog, ["movie_id"])
-    audiences = explode_genres(views).groupBy("genre").agg(
-        F.count_distinct("user_id").alias("n_users")
-    )
-    reach = F.col("n_users") / views.agg(F.count_distinct("user_id")).scalar()
-    genres = _genre_moments(counted, catalog).join(audiences, "genre").withColumn("reach", reach)
+    genres = _genre_moments(counted, catalog).join(_audiences(views), "genre")
     return genres.select(
         "genre", "n_ratings", "n_users", "n_movies", "reach", "avg_rating", "rating_stddev"
     )
 
 
+def _audiences(views: DataFrame) -> DataFrame:
+    """Each genre's ``n_users`` and ``reach``, from one set of genres per user.
+
+    A set is bounded by the catalog's genre lists. Every set also gets the null genre, whose
+    audience is thus all users.
+    """
+    pieces = F.flatten(F.transform(F.collect_set("genres"), lambda names: genre_pieces(names)))
+    users = views.groupBy("user_id").agg(F.array_distinct(pieces).alias("genres"))
+    genre = F.explode(F.array_append("genres", F.lit(None).cast("string"))).alias("genre")
+    audiences = users.select(genre).groupBy("genre").agg(F.count("*").alias("n_users"))
+    all_users = F.max("n_users").over(Window.partitionBy())
+    return audiences.withColumn("reach", F.col("n_users") / all_users)
+
+
 def _genre_moments(counted: DataFrame, catalog: DataFrame) -> DataFrame:
     per_movie = counted.groupBy("movie_id").agg(
         F.count("*").alias("n"),

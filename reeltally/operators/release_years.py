@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.stars import on_scale
 from reeltally.functions.times import utc_date
-from reeltally.operators.catalog import FIRST_YEAR, LAST_YEAR, released_between
+from reeltally.operators.catalog import FIRST_YEAR, LAST_YEAR, released_between, with_release_year
 from reeltally.operators.totals import rated_movies, roll_up, totals_by
 
 
@@ -44,30 +44,30 @@ def star_distribution(
     return cells.withColumn("share", F.col("n_ratings") / year_total)
 
 
-def ratings_by_age(
-    ratings: DataFrame, movies: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
-) -> DataFrame:
+def ratings_by_age(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Dated ratings by ``movie_age``, the years from a movie's release to the rating.
 
     ``avg_shift`` is how far they lie above their own movies' means. If the mean rises with age but
     the shift doesn't, old movies score well because only the good ones are still watched.
+
+    Every movie with a year counts. Ratings dated ``before_release`` share one row without an age.
     """
     year = F.year(utc_date(F.col("ts"))).alias("rating_year")
     yearly = totals_by(ratings.where(F.col("ts").isNotNull()), "movie_id", year)
-    dated = yearly.where(F.col("n_ratings") > 0).join(
-        released_between(movies, first_year, last_year), "movie_id"
-    )
-    movie = Window.partitionBy("movie_id")
+    released = with_release_year(movies).where(F.col("release_year").isNotNull())
+    dated = yearly.where(F.col("n_ratings") > 0).join(released, "movie_id")
+    movie, age = Window.partitionBy("movie_id"), F.col("rating_year") - F.col("release_year")
     aged = dated.withColumns(
         {
-            "movie_age": F.col("rating_year") - F.col("release_year"),
+            "movie_age": F.when(age >= 0, age),
+            "before_release": age < 0,
             "movie_avg": F.sum("rating_sum").over(movie) / F.sum("n_ratings").over(movie),
         }
     )
     n_ratings = F.sum("n_ratings")
     surplus = F.col("rating_sum") - F.col("n_ratings") * F.col("movie_avg")
-    return aged.groupBy("movie_age").agg(
-        F.count("*").alias("n_movies"),
+    return aged.groupBy("movie_age", "before_release").agg(
+        F.count_distinct("movie_id").alias("n_movies"),
         n_ratings.alias("n_ratings"),
         (F.sum("rating_sum") / n_ratings).alias("avg_rating"),
         (F.sum(surplus) / n_ratings).alias("avg_shift"),

@@ -104,11 +104,12 @@ SELECT *, n_ratings / sum(n_ratings) OVER (PARTITION BY release_year) AS share F
 
 RATINGS_BY_AGE = f"""{_BASE},
 aged AS (
-    SELECT movie_id, stars, (year(rating_date) - release_year)::INT AS movie_age,
+    SELECT movie_id, stars, (year(rating_date) - release_year)::INT AS age,
            stars - avg(stars) OVER (PARTITION BY movie_id) AS shift
-    FROM counted JOIN covered_years USING (movie_id) WHERE ts IS NOT NULL
+    FROM counted JOIN movie_years USING (movie_id) WHERE ts IS NOT NULL AND release_year IS NOT NULL
 )
-SELECT movie_age, count(DISTINCT movie_id) AS n_movies, count(*) AS n_ratings,
+SELECT if(age >= 0, age, NULL) AS movie_age, age < 0 AS before_release,
+       count(DISTINCT movie_id) AS n_movies, count(*) AS n_ratings,
        avg(stars) AS avg_rating, avg(shift) AS avg_shift
-FROM aged GROUP BY movie_age
+FROM aged GROUP BY movie_age, before_release
 """

@@ -3,7 +3,7 @@
 import pytest
 
 from reeltally.jobs import reports
-from reeltally.operators import activity, bursts, suspects
+from reeltally.operators import activity, bursts, release_years, suspects
 from reeltally.operators.alerts import all_alerts
 from reeltally.operators.lateness import late_events
 from reeltally.operators.ranking import top_k
@@ -112,3 +112,13 @@ def test_rings_join_through_a_chain_of_bursts(spark):
     assert {row.user_id: (row.ring_id, row.ring_size) for row in rings} == (
         dict.fromkeys([2, 7, 8, 9, 30], (2, 5)) | {50: (50, 1), 60: (60, 2), 61: (60, 2)}
     )
+
+
+def test_ages_cover_every_year_and_gather_ratings_before_the_release(spark):
+    movies = [(1, "Old (1900)", None), (2, "New (2019)", None), (3, "No year", None)]
+    ratings = day_of(1, 0, 4.0, 5.0) + day_of(1, 365, 3.0) + day_of(1, None, 1.0)
+    ratings += day_of(2, 0, 1.0) + day_of(2, 365, 2.0) + day_of(3, 0, 5.0)
+    inputs = frame(spark, "ratings", ratings), frame(spark, "movies", movies)
+    assert bag(release_years.ratings_by_age(*inputs)) == bag(
+        [(70, False, 1, 2, 4.5, 0.5), (71, False, 1, 1, 3.0, -1.0), (None, True, 1, 2, 1.5, 0.0)]
+    )
