@@ -1,9 +1,12 @@
 """Strict reading of JSON text that comes from outside."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = uuid.uuid4().hex
 
 
 def object_fields(text: Column, fields: str) -> Column:
@@ -44,8 +47,14 @@ def sole_object(text: Column, fields: str) -> Column:
     """An array of one element: the parsed object, or null.
 
     ``from_json`` ignores whatever follows the first value. Parsing the text as the first of two
-    list elements makes it read to the end.
+    list elements makes it read to the end. The second holds a mark that no text can know, so a
+    text that closes the list itself is found out.
     """
-    listed = F.concat(F.lit("["), text, F.lit(",{}]"))
-    parsed = F.from_json(listed, f"array<struct<{fields}>>", _STANDARD_JSON)
-    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, values[0]))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"end_mark":"{_END_MARK}"}}]'))
+    parsed = F.from_json(listed, f"array<struct<{fields}, end_mark: string>>", _STANDARD_JSON)
+
+    def first_of_two(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & (F.get(values, 1)["end_mark"] == _END_MARK)
+        return F.when(is_whole, values[0].dropFields("end_mark"))
+
+    return F.transform(F.array(parsed), first_of_two)
