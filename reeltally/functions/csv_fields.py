@@ -1,8 +1,8 @@
-"""Strict typing of CSV fields.
+"""Splitting CSV lines, and strict typing of their fields.
 
-Spark's CSV reader takes ``NaN``, ``4f`` and ``0x1p2`` for numbers and refuses padded integers, so
-fields are read as text and typed here. The expressions are SQL text so that DataFrames and catalog
-views share one definition.
+Spark's CSV reader fails on very wide lines, drops a line that is only a tab, takes ``NaN`` and
+``4f`` for numbers and refuses padded integers. So lines are read as text and taken apart here. The
+expressions are SQL text so that DataFrames and catalog views share one definition.
 """
 
 from pyspark.sql import Column
@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
+
+
+def split_sql(line: str, n_fields: int, quoted: bool) -> str:
+    """SQL for an array that starts with a line's first `n_fields` fields, as far as it has them.
+
+    If `quoted`, a field in quotes may hold commas, and a doubled quote in it is one quote.
+    """
+    if not quoted:
+        return f"split({line}, ',', {n_fields + 1})"
+    fields = f"slice(regexp_extract_all(',' || {line}, r'{_FIELD}', 1), 1, {n_fields})"
+    bare = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    return f"""transform({fields}, field -> if(field LIKE '"%"', {bare}, field))"""
 
 
 def integer_sql(field: str) -> str:

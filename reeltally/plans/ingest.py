@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.jobs import ingest
 from reeltally.operators import catalog, cleaning
 from reeltally.operators.events import EVENT_COLUMNS, decode_events
-from reeltally.plans.inputs import raw_catalog_files, raw_rating_files
+from reeltally.plans.inputs import raw_catalog_files, raw_link_files, raw_rating_files
 from reeltally.session import concurrently
 from reeltally.sources import csv_files
 from reeltally.sources.filesystem import child
-from reeltally.sources.line_archive import data_lines, unpack_lines
-from reeltally.sources.parquet_files import replace_parquet
+from reeltally.sources.line_archive import unpack_lines
 from reeltally.sources.scratch import materialize, scratch_folder
 from reeltally.sources.tables import read_table, read_tables
 from reeltally.sources.topics import FolderTopic
@@ -38,13 +37,12 @@ def csv_to_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the raw files, byte for byte, against that of their Parquet copy."""
     lines = read_table(spark, data_dir, "rating_lines")
-    typed = csv_files.RATINGS_CSV.parse(data_lines(lines)).drop(*lines.columns)
     copies = scratch_folder(spark, "footprint")
     csv_folder, parquet_folder = child(copies, "csv"), child(copies, "parquet")
     concurrently(
         spark,
         lambda: unpack_lines(lines, csv_folder),
-        lambda: replace_parquet(typed, parquet_folder),
+        lambda: ingest.csv_to_parquet(spark, raw_rating_files(spark, data_dir), parquet_folder),
     )
     return ingest.measure_storage(spark, csv_folder, parquet_folder)
 
@@ -86,6 +84,11 @@ def read_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_movies_csv(spark, raw_catalog_files(spark, data_dir))
 
 
+def read_movie_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the link export, read from its CSV files with leading zeros intact."""
+    return csv_files.read_links_csv(spark, raw_link_files(spark, data_dir))
+
+
 def movie_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after the later export was merged into it."""
     movies, lines = read_tables(spark, data_dir, "movies", "movie_lines")

@@ -88,3 +88,10 @@ FROM latest LEFT JOIN movies USING (movie_id)
 UNION ALL
 SELECT movie_id, title, genres, 'unchanged' FROM movies ANTI JOIN latest USING (movie_id)
 """
+
+LINK_EXPORT = f"""
+SELECT {csv_integer("fields[1]")} AS movie_id,
+       nullif(fields[2], '') AS registry_id, nullif(fields[3], '') AS external_id
+FROM (SELECT line_no, string_split(trim(line_text, ' ' || chr(9)), ',') AS fields FROM link_lines)
+WHERE line_no <> 1 AND fields <> ['']
+"""

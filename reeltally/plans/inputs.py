@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.operators.cleaning import clean_ratings
 from reeltally.operators.events import decode_events
 from reeltally.recommender.training import train_als
-from reeltally.sources.csv_files import MOVIES_CSV, RATINGS_CSV
+from reeltally.sources.csv_files import LINKS_CSV, MOVIES_CSV, RATINGS_CSV
 from reeltally.sources.line_archive import unpack_csv
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import read_table
@@ -21,6 +21,11 @@ def raw_catalog_files(spark: SparkSession, data_dir: str) -> str:
     return _unpacked(read_table(spark, data_dir, "movie_lines"), MOVIES_CSV.header)
 
 
+def raw_link_files(spark: SparkSession, data_dir: str) -> str:
+    """A scratch folder with the CSV files that ``link_lines`` archives."""
+    return _unpacked(read_table(spark, data_dir, "link_lines"), LINKS_CSV.header)
+
+
 def valid_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rating history."""
     return clean_ratings(read_table(spark, data_dir, "ratings"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.csv_fields import float_sql, integer_sql
+from reeltally.functions.csv_fields import float_sql, integer_sql, split_sql
 from reeltally.sources.filesystem import check_replaceable
 
 CLEANED_SCHEMA = "user_id bigint, movie_id bigint, rating float"
@@ -17,39 +17,58 @@ CLEANED_SCHEMA = "user_id bigint, movie_id bigint, rating float"
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """A header line, a quoting style, and the SQL that makes each typed column from the fields."""
+    """A header line, a quoting style, and the SQL that makes each typed column from the fields.
+
+    `line` is SQL for the part of a ``line_text`` that counts.
+    """
 
     header: str
     quoted: bool
     columns: dict[str, str]
-
-    @property
-    def text_schema(self) -> str:
-        """The declared schema of the files: the header's fields, as text."""
-        return ", ".join(f"`{field}` string" for field in self.header.split(","))
-
-    @property
-    def options(self) -> dict[str, str]:
-        """Parser options. Inside quotes a doubled quote is one quote, and backslashes are text."""
-        quoting = {"quote": '"', "escape": '"'} if self.quoted else {"quote": ""}
-        return quoting | {"mode": "PERMISSIVE"}
-
-    @property
-    def typed_columns(self) -> list[str]:
-        """The select list that turns the text fields into typed columns."""
-        return [f"{sql} AS {name}" for name, sql in self.columns.items()]
+    line: str = "line_text"
 
     def read(self, spark: SparkSession, path: str, skip_header: bool = True) -> DataFrame:
         """Typed rows from a file or from all files below a folder. Blank lines give no row."""
-        reader = spark.read.schema(self.text_schema).options(**self.options)
-        fields = reader.csv(path, header=skip_header, recursiveFileLookup=True)
-        return fields.selectExpr(*self.typed_columns)
+        files = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+        return spark.sql(self.rows_sql("{files}", skip_header), files=files)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """`lines` with the typed columns of its ``line_text`` added."""
-        fields = F.from_csv("line_text", self.text_schema, self.options)
-        split = lines.select("*", F.inline(F.array(fields)))
-        return split.selectExpr(*lines.columns, *self.typed_columns)
+        split, named, typed = self._select_lists()
+        return lines.selectExpr(*split).selectExpr(*named).selectExpr(*lines.columns, *typed)
+
+    def rows_sql(self, files: str, skip_header: bool = True) -> str:
+        """A query for the typed rows of `files`, a table of ``line_text`` over text files."""
+        lines = _without_first_lines(files) if skip_header else files
+        query = f"SELECT line_text FROM {lines} WHERE trim({self.line}) != ''"
+        for select_list in self._select_lists():
+            query = f"SELECT {', '.join(select_list)} FROM ({query})"
+        return query
+
+    def _select_lists(self) -> list[list[str]]:
+        """The split is a generator, so that later filters can't each repeat it."""
+        names = self.header.split(",")
+        return [
+            ["*", f"explode(array({split_sql(self.line, len(names), self.quoted)})) AS fields"],
+            ["*", *(f"nullif(get(fields, {i}), '') AS `{name}`" for i, name in enumerate(names))],
+            [f"{sql} AS {name}" for name, sql in self.columns.items()],
+        ]
+
+
+def _without_first_lines(files: str) -> str:
+    """Text files have no line numbers, so one more pass, which parses nothing, finds the first.
+
+    The broadcast has one number per file.
+    """
+    numbered = (
+        "(SELECT line_text, monotonically_increasing_id() AS number, input_file_name() AS file, "
+        f"input_file_block_start() AS block_start FROM {files})"
+    )
+    firsts = f"(SELECT min(number) AS number FROM {numbered} WHERE block_start = 0 GROUP BY file)"
+    return (
+        f"(SELECT /*+ BROADCAST(firsts) */ line_text FROM {numbered} AS all_lines "
+        f"LEFT ANTI JOIN {firsts} AS firsts USING (number))"
+    )
 
 
 # The three exports, with their header lines as the files spell them.
@@ -76,6 +95,7 @@ LINKS_CSV = CsvFormat(
         "registry_id": "registryId",
         "external_id": "externalId",
     },
+    line=r"btrim(line_text, ' \t')",
 )
 
 

@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.sources.filesystem import child
 
 _LINES = "line_id bigint, file_name string, line_no bigint, line_text string"
+_MESSAGES = "message_id bigint, topic_partition int, arrived_at timestamp, payload string"
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating float, ts bigint",
     "rating_lines": _LINES,
-    "rating_messages": (
-        "message_id bigint, topic_partition int, arrived_at timestamp, payload string"
-    ),
+    "rating_messages": _MESSAGES,
+    "misdated_messages": _MESSAGES,
     "movies": "movie_id bigint, title string, genres string",
     "movie_lines": _LINES,
     "movie_links": "movie_id bigint, registry_id string, external_id string",
+    "link_lines": _LINES,
     "metadata_responses": (
         "response_id bigint, external_id string, fetched_at timestamp, http_status int, body string"
     ),

@@ -35,24 +35,21 @@ class Warehouse:
         return self.spark.table(self._qualified(name))
 
     def register_csv(self, folder: str) -> None:
-        """Declare `TEXT_TABLE` over rating files with headers, and `CSV_VIEW` to type its fields.
+        """Declare `TEXT_TABLE` over rating files with headers, and `CSV_VIEW` for their typed rows.
 
         The table is external: its files are neither copied nor ever removed with it.
         """
         if not exists(self.spark, folder):
             raise FileNotFoundError(f"No rating files at {folder}")
         table = self._qualified(TEXT_TABLE)
-        options = RATINGS_CSV.options | {"header": "true", "recursiveFileLookup": "true"}
-        option_list = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({RATINGS_CSV.text_schema}) "
-            f"USING csv OPTIONS ({option_list}) {self._location(folder)}"
+            f"CREATE TABLE IF NOT EXISTS {table} (line_text string) "
+            f"USING text OPTIONS (recursiveFileLookup 'true') {self._location(folder)}"
         )
         self.spark.sql(f"ALTER TABLE {table} SET {self._location(folder)}")
         self.spark.catalog.refreshTable(table)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._qualified(CSV_VIEW)} "
-            f"AS SELECT {', '.join(RATINGS_CSV.typed_columns)} FROM {table}"
+            f"CREATE OR REPLACE VIEW {self._qualified(CSV_VIEW)} AS {RATINGS_CSV.rows_sql(table)}"
         )
 
     def load_parquet(self) -> None:

@@ -35,6 +35,8 @@ def write_dataset(folder: Path, empty: bool = False) -> str:
         "movie_links": _movie_links(),
         "metadata_responses": _metadata_responses(chance),
         "recommendation_requests": _recommendation_requests(),
+        "link_lines": _link_lines(),
+        "misdated_messages": _misdated_messages(chance),
     }
     for name in SCHEMAS:
         rows = [] if empty else tables[name]
@@ -83,6 +85,7 @@ def _rating_lines(chance: random.Random) -> list[tuple]:
         *("1,2,NaN,4", "1,2,Infinity,4", "1,2,1e99,4", "1,2,4f,4", "1,2,0x1p2,4", "1,\\N,3.0,4"),
         *("1.0,2,3.0,4", "1,2e0,3.0,4", f"{2**63},2,3.0,4", "1,,9.5,4", "#1,2,3.0,4", "٣,2,3.0,4"),
         *("1,2,0.4,4", "1,2,5.1,4", "1,2,3.7,soon", "1,2,2.0,4," + "long " * 2_000),
+        *("\t", " \t ", "5,6,4.0,7" + ",x" * 25_000),
     ]
     files = {
         "a.csv": [header, *good[:700], *odd],
@@ -111,6 +114,7 @@ def _rating_messages(chance: random.Random) -> list[tuple]:
     texts = [(arrival, payload(*event)) for arrival, event in sent + sent[:1] * 80]
     whole = payload(1, 2, 1.0, NOON)
     unreadable = [None, "", "ping", "{}", "null", "7", f"[{whole}]", whole[:-1], whole + " x"]
+    unreadable += [whole + ",null] junk", whole + ",{}]"]
     mistyped = [payload("1", 2.0, "1.0", NOON + 0.5), payload(2**63, True, [1], {"timestamp": 1})]
     texts += [(NOON, text) for text in [*unreadable, *mistyped, whole.lower(), f" {whole}\n"]]
     chance.shuffle(texts)
@@ -118,6 +122,26 @@ def _rating_messages(chance: random.Random) -> list[tuple]:
     return [(n - 9, chance.choice(lanes), at(when), text) for n, (when, text) in enumerate(texts)]
 
 
+def _misdated_messages(chance: random.Random) -> list[tuple]:
+    midnight, sent = NOON + DAY // 2, []
+    for _ in range(900):
+        arrival = midnight + chance.choice([0, DAY]) + chance.randrange(-40, 40) / 2
+        lead = chance.choice([0, 0, 0, -13, -30, 30, 60, 61, 400 * DAY])
+        event = (*chance.choices([1, 2, 2, None], k=2), 1.0, math.floor(arrival) + lead)
+        sent.append((at(arrival), payload(*event)))
+    sent += [(at(NOON), None), (at(NOON), payload(None, None, None, YEAR_9999))]
+    return [(n, 0, *message) for n, message in enumerate(sent)]
+
+
+def _link_lines() -> list[tuple]:
+    header = "movieId,registryId,externalId"
+    lines = [
+        *("1,0007,042", "007,n/a,N/A", "2", "3,,", " \t4 , 05 , 6 \t", '"5","0,1",2', "6;1;2", "x,1,2"),
+        *("", "\t", " \t ", header, f"{2**63},1,2", "8,01,02" + ",x" * 25_000, *["9,09,é"] * 60),
+    ]
+    return archived({"a.csv": [header, *lines], "b.csv": ["10,first,line", "11,011,"]})
+
+
 def _recommendation_requests() -> list[tuple]:
     askers = [*USERS[:9], *NEWCOMERS[:3], 24, 24, None, 404]
     return [(n, user, at(NOON + n)) for n, user in enumerate(askers)]
@@ -143,6 +167,7 @@ def _movie_lines() -> list[tuple]:
         *(f'"{MOVIES[4]}","D （2001）",""', '1,"Say ""Hi"", Sam (2001)",A|B', "2, padded , x "),
         *('3,"Back\\slash\\",C\\', "4", "5,Short", "6,T,G,extra", ",No id,G", "tbd,Word id,G"),
         *("", "  ", header, f"{2**63},Too large,G", '7,"""",","', "8,null,NULL", "9,#hash,\\N"),
+        *("\t", '13,"Wide, very",G' + ',"x"' * 25_000, '14,"' + 'a""' * 25_000 + '",G'),
     ]
     return archived({"a.csv": [header, *lines, *["10,Copy,G"] * 60], "b.csv": ["11,First,G", "12"]})
 
@@ -176,7 +201,7 @@ def _metadata_responses(chance: random.Random) -> list[tuple]:
     ]
     bodies = [json.dumps(plain | change, indent=n % 2 or None) for n, change in enumerate(changes)]
     failures = [(404, bodies[0]), (None, None), (200, None), (200, "[]"), (200, "<html>")]
-    failures += [(200, bodies[0][:-1]), (200, bodies[0] + "}"), (503, "")]
+    failures += [(200, bodies[0][:-1]), (200, bodies[0] + "}"), (503, ""), (200, "{},{}]<html>")]
     replies = [(str(n), 200, body) for n, body in enumerate([*bodies, "{}"])]
     replies += [(str(chance.randrange(14, 26)), 200, chance.choice(bodies)) for _ in range(40)]
     replies += [(str(chance.randrange(32)), *chance.choice(failures)) for _ in range(90)]
