@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,11 @@ from reeltally.session import SHUFFLE_PARTITIONS, is_local
 from reeltally.sources import csv_files
 from reeltally.sources.parquet_files import replace_parquet
 from reeltally.sources.tables import SCHEMAS
-from reeltally.sources.topics import LANE_LIMIT, topic_at
-from reeltally.streaming import detectors, landing, serving
+from reeltally.sources.topics import LANE_LIMIT, FolderTopic, topic_at
+from reeltally.streaming import detectors, landing, serving, windows
+from reeltally.streaming.clock import MAX_EARLY_SECONDS
+from reeltally.streaming.intake import LaneIntake
+from reeltally.streaming.job import ClockedJob
 from reeltally.streaming.monitor import AbuseMonitor
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
@@ -35,7 +39,8 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 STREAM_JOBS = {
     "monitor": AbuseMonitor,
     "flood-sessions": detectors.FloodSessions,
-    "coordinated-attacks": detectors.CoordinatedAttacks,
+    "coordinated-attacks": windows.CoordinatedAttacks,
+    "dashboard": windows.LiveDashboard,
     "daily-drops": detectors.DailyDrops,
     "hot-movies": detectors.HotMovies,
     "decode": landing.EventLog,
@@ -56,7 +61,7 @@ _CSV_FORMATS = {
 log = logging.getLogger(__name__)
 
 
-class UsageError(Exception):
+class UsageError(ValueError):
     """The arguments don't fit together."""
 
 
@@ -261,9 +266,9 @@ def stream(
     from_oldest: bool = False,
     trigger_seconds: int = TRIGGER_SECONDS,
     file_format: str = "text",
-    lane_limit: int = LANE_LIMIT,
-    lanes: int = 1,
-    max_early_seconds: int = 60,
+    lane_limit: int | None = None,
+    lanes: int | None = None,
+    max_early_seconds: int = MAX_EARLY_SECONDS,
     ratings: str = "",
     movies: str = "",
     model: str = "",
@@ -272,18 +277,20 @@ def stream(
 
     It runs live from the topic's newest position. With --drain it works off all that is waiting,
     stops, and shows its result. Some jobs also need --ratings, --movies or --model. A trigger takes
-    at most --lane-limit times --lanes messages from Kafka, or any number with --lane-limit 0.
-    An event dated more than --max-early-seconds after its arrival counts as undated.
+    at most --lane-limit messages (1,200 by default, any number with 0) from each of Kafka's --lanes.
+    Jobs that close windows set aside events dated over --max-early-seconds after their arrival.
     """
     kind = _choose("job", job, STREAM_JOBS)
     needs = {"model_path": _required("model", model)} if kind is serving.EventScores else {}
-    runner = kind(spark, folder, max_early_seconds=max_early_seconds, **needs)
+    if issubclass(kind, ClockedJob):
+        needs["max_early_seconds"] = max_early_seconds
+    runner = kind(spark, folder, **needs)
     if kind is detectors.DailyDrops:
         runner.seed(_read(spark, "ratings", ratings), _read(spark, "movies", movies))
     elif kind in (serving.LatestRatings, serving.MovieTotals):
         runner.seed(_read(spark, "ratings", ratings))
 
-    source = topic_at(topic, file_format, lane_limit or None, lanes)
+    source = topic_at(topic, file_format, lane_limit, lanes)
     if drain:
         runner.drain(source.stream(spark))
     elif from_oldest:
@@ -293,6 +300,21 @@ def stream(
     return runner.read()
 
 
+@command
+def intake(
+    spark: SparkSession,
+    topic: str,
+    folder: str,
+    outlet: str,
+    lane_limit: int = LANE_LIMIT,
+    trigger_seconds: int = TRIGGER_SECONDS,
+) -> DataFrame:
+    """Relay a topic's backlog to a Parquet folder that streams read, within a limit per lane."""
+    relay = LaneIntake(spark, folder, lane_limit)
+    relay.drain(topic_at(topic, "parquet"), FolderTopic(outlet).publish_batch, trigger_seconds)
+    return relay.read().orderBy("trigger_no", "topic_partition")
+
+
 @command
 def stream_result(spark: SparkSession, job: str, folder: str) -> DataFrame:
     """Show what a streaming job has stored so far, whether or not it is running."""
@@ -322,7 +344,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = _session(arguments.pop("web_ui"))
     try:
         result = run(spark, **arguments)
-    except (AnalysisException, ModelUnavailableError, OSError, UsageError) as error:
+    except (AnalysisException, ModelUnavailableError, OSError, ValueError) as error:
         log.error("%s", error)
         return 1
     if result is not None and n_shown:
@@ -351,7 +373,8 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.annotation is bool:
                 options.add_argument(flag, action="store_true")
             else:
-                options.add_argument(flag, type=parameter.annotation, default=parameter.default)
+                kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+                options.add_argument(flag, type=kind, default=parameter.default)
         options.add_argument("--show", type=int, default=50, help="rows to print (default: 50)")
         options.add_argument("--web-ui", action="store_true", help="serve Spark's web UI")
     return parser

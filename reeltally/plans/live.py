@@ -1,17 +1,22 @@
 """Queries that run a streaming job over the stored topic and return its tables."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.operators.alerts import LOW_RATING
+from reeltally.functions.times import span_start
+from reeltally.operators.alerts import LOW_RATING, WINDOW_SECONDS
+from reeltally.operators.events import decode_events
 from reeltally.plans.inputs import saved_model, valid_history
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import read_table, read_tables, table_path
 from reeltally.sources.topics import FolderTopic
-from reeltally.streaming import detectors, landing, replay, serving
+from reeltally.streaming import detectors, landing, replay, serving, windows
+from reeltally.streaming.clock import MAX_EARLY_SECONDS
+from reeltally.streaming.intake import LaneIntake
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.monitor import AbuseMonitor
 
@@ -37,6 +42,7 @@ def abuse_monitor_restart(
 def abuse_monitor_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the monitor raises every 12 seconds of wall-clock time while messages keep arriving."""
     monitor = _job(AbuseMonitor, spark, data_dir)
+    monitor = replace(monitor, settings=monitor.settings | replay.PROMPT_WATERMARK)
     replay.replay_live(monitor, read_table(spark, data_dir, "rating_messages"))
     return monitor.feed()
 
@@ -60,7 +66,7 @@ def stream_flood_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_coordinated_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flooding users who take part in a one-star attack in the same window."""
-    return _drained(_job(detectors.CoordinatedAttacks, spark, data_dir), data_dir)
+    return _drained(_job(windows.CoordinatedAttacks, spark, data_dir), data_dir)
 
 
 def stream_daily_drop_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,21 +92,46 @@ def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct event once, across a restart. The replay is finite, so none is forgotten."""
-    distinct = _job(landing.DistinctEvents, spark, data_dir, memory_seconds=None)
-    return _restarted(distinct, data_dir)
+    """Each distinct event once, across a restart."""
+    return _restarted(_job(landing.DistinctEvents, spark, data_dir), data_dir)
 
 
 def stream_throttled_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lane's totals, under an intake limit that needs three triggers for the busiest lane."""
-    messages = read_table(spark, data_dir, "rating_messages")
-    busiest = messages.groupBy("topic_partition").count().agg(F.max("count")).first()[0] or 0
-    topic = replay.throttled_topic(messages, lane_limit=max(1, busiest * 2 // 5))
+    topic = FolderTopic(table_path(data_dir, "rating_messages"))
+    lanes = topic.read(spark).groupBy("topic_partition").count()
+    busiest = lanes.agg(F.max("count")).first()[0] or 0
     ledger = _job(landing.IntakeLedger, spark, data_dir)
-    ledger.drain(topic.stream(spark))
+    intake = LaneIntake(spark, ledger.folder, lane_limit=max(1, busiest * 2 // 5))
+    intake.drain(topic, lambda messages, batch_id: ledger.record(decode_events(messages), batch_id))
     return ledger.read()
 
 
+def stream_lane_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each trigger takes from each lane under the live intake limit, and what it leaves."""
+    intake = LaneIntake(spark, scratch_folder(spark, "stream"))
+    outlet = FolderTopic(scratch_folder(spark, "topic"))
+    intake.drain(FolderTopic(table_path(data_dir, "rating_messages")), outlet.publish_batch)
+    return intake.read()
+
+
+def stream_future_dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's alerts where some senders' clocks run ahead, and the events it set aside."""
+    table = "misdated_messages"
+    monitor = _job(AbuseMonitor, spark, data_dir, table, max_early_seconds=MAX_EARLY_SECONDS)
+    replay.replay_by_day(monitor, read_table(spark, data_dir, table))
+    set_aside = decode_events(monitor.set_aside()).select(
+        F.lit("future_dated"), "message_id", span_start(F.col("ts"), WINDOW_SECONDS), F.lit(1)
+    )
+    alerts = monitor.read().select("alert_rule", "subject_id", "window_start", "n_events")
+    return alerts.union(set_aside)
+
+
+def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, audience, mean rating and number of alerts in every 12-second window."""
+    return _drained(_job(windows.LiveDashboard, spark, data_dir), data_dir)
+
+
 def stream_upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie, from the history and the stream."""
     latest = _job(serving.LatestRatings, spark, data_dir)
@@ -122,8 +153,10 @@ def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _restarted(scores, data_dir)
 
 
-def _job(kind: type[Job], spark: SparkSession, data_dir: str, **options) -> Job:
-    settings = replay.settings_for(spark, table_path(data_dir, "rating_messages"))
+def _job(
+    kind: type[Job], spark: SparkSession, data_dir: str, table: str = "rating_messages", **options
+) -> Job:
+    settings = replay.settings_for(spark, table_path(data_dir, table))
     return kind(spark, scratch_folder(spark, "stream"), settings=settings, **options)
 
 

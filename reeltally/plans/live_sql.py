@@ -4,6 +4,7 @@ from reeltally.plans.shared_sql import (
     EVENTS,
     HISTORY,
     IS_VALID,
+    events_of,
     rule_alerts,
     span_start,
     utc_date,
@@ -122,3 +123,63 @@ SELECT movie_id,
        avg(rating::DOUBLE) AS avg_rating
 FROM valid GROUP BY movie_id
 """
+
+_ALERTS_OVER_BACKLOGS = """
+SELECT alert_rule, subject_id, window_start, count(*) AS n_events
+FROM (
+    SELECT *, max(ts) OVER (PARTITION BY alert_rule ORDER BY backlog
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+    FROM rule_events
+)
+WHERE clock IS NULL OR window_start + 24 > clock
+GROUP BY alert_rule, subject_id, window_start, threshold HAVING count(*) >= threshold
+"""
+
+_THIRDS = """
+thirds AS (
+    SELECT *, (arrival - min(arrival) OVER ()) * 3
+              // (max(arrival) OVER () - min(arrival) OVER () + 1) AS backlog
+    FROM (SELECT *, floor(epoch(arrived_at))::BIGINT AS arrival FROM decoded)
+)
+"""
+
+_CREDIBLE = """
+credible AS (
+    SELECT *, floor(epoch(arrived_at) / 86400)::BIGINT AS backlog
+    FROM decoded WHERE ts <= epoch(arrived_at) + 60
+)
+"""
+
+ALERTS_OVER_THREE_TRIGGERS = with_(EVENTS, _THIRDS, rule_alerts("thirds")) + _ALERTS_OVER_BACKLOGS
+
+ALERTS_AND_FUTURE_EVENTS = f"""
+{with_(events_of("misdated_messages"), _CREDIBLE, rule_alerts("credible"))}
+{_ALERTS_OVER_BACKLOGS}
+UNION ALL
+SELECT 'future_dated', message_id, {span_start("ts")}, 1
+FROM decoded WHERE ts > epoch(arrived_at) + 60
+"""
+
+DASHBOARD = f"""{_ALERTS},
+traffic AS (
+    SELECT {span_start("ts")} AS window_start, count(*) AS n_events,
+           count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+           avg(rating::DOUBLE) FILTER (rating BETWEEN 0.5 AND 5.0) AS avg_rating
+    FROM decoded WHERE ts IS NOT NULL GROUP BY window_start
+)
+SELECT traffic.*, count(*) FILTER (alert_rule = 'low_rating') AS n_movie_alerts,
+       count(*) FILTER (alert_rule = 'user_flood') AS n_user_alerts
+FROM traffic LEFT JOIN alerts ON traffic.window_start = alerts.window_start GROUP BY ALL
+"""
+
+LANE_TRIGGERS = """
+SELECT topic_partition, ((place - 1) // 1200 + 1)::INT AS trigger_no, count(*) AS n_taken,
+       arg_min(message_id, place) AS first_message_id,
+       arg_max(message_id, place) AS last_message_id, min(n_in_lane - place) AS n_waiting
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY topic_partition) AS n_in_lane,
+           row_number() OVER (PARTITION BY topic_partition ORDER BY arrived_at, message_id) AS place
+    FROM rating_messages
+)
+GROUP BY topic_partition, trigger_no
+"""

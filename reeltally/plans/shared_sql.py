@@ -73,18 +73,24 @@ parsed_lines AS (
 )
 """
 
-EVENTS = f"""
+
+def events_of(table: str) -> str:
+    """``decoded``: the events in a table of messages."""
+    return f"""
 decoded AS (
     SELECT message_id, topic_partition, arrived_at,
            {json_field("event", "userId", "BIGINT")} AS user_id,
            {json_field("event", "movieId", "BIGINT")} AS movie_id,
            {json_field("event", "rating", "FLOAT")} AS rating,
            {json_field("event", "timestamp", "BIGINT")} AS ts
-    FROM (SELECT *, if(json_valid(payload), payload, NULL) AS event FROM rating_messages)
+    FROM (SELECT *, if(json_valid(payload), payload, NULL) AS event FROM {table})
 )
 """
 
 
+EVENTS = events_of("rating_messages")
+
+
 def rule_alerts(source: str) -> str:
     """``rule_events`` and ``alerts``: what the two abuse rules count in `source`, and raise."""
     return f"""

@@ -71,6 +71,13 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    filesystem, location = _resolve(spark, source)
+    if not filesystem.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a file made by `write_marker`."""
     filesystem, location = _resolve(spark, path)

@@ -22,13 +22,16 @@ class MergeTable:
     grow with the table, and repeating it after a crash changes nothing. Every `compact_every`
     triggers the changes are folded into a new snapshot. With None that is left to whoever calls
     `compact`, which another application may do while the stream runs. Folders older than the newest
-    snapshot are no longer read and may be given to a retention policy.
+    snapshot are no longer listed or read, and may be given to a retention policy.
+
+    Without a `merge` the table only grows. A snapshot then holds just the changes since the one
+    before it, so no row is rewritten twice, and all snapshots stay in use.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] | None
     compact_every: int | None = COMPACT_EVERY
 
     def seed(self, rows: DataFrame) -> None:
@@ -58,7 +61,12 @@ class MergeTable:
         """Fold the changes so far into a new snapshot."""
         snapshot, later = self._current()
         if later:
-            self._snapshots.write(self._merged(snapshot, later), later[-1])
+            self._snapshots.write(self._merged(snapshot if self.merge else [], later), later[-1])
+
+    def next_batch_id(self) -> int:
+        """The id of the first trigger that the table doesn't hold."""
+        snapshot, later = self._current()
+        return max([_SEED, *snapshot, *later]) + 1
 
     @property
     def _snapshots(self) -> Versions:
@@ -69,9 +77,9 @@ class MergeTable:
         return Versions(self.spark, child(self.path, "changes"), self.schema, "batch_id")
 
     def _current(self) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.numbers()[-1:]
-        covered = max(snapshot, default=_SEED)
-        return snapshot, [number for number in self._changes.numbers() if number > covered]
+        snapshots = self._snapshots.numbers()
+        later = self._changes.run_from(max(snapshots, default=_SEED) + 1)
+        return snapshots[-1:] if self.merge else snapshots, later
 
     def _merged(self, snapshot: list[int], later: list[int]) -> DataFrame:
         if not later:
@@ -79,4 +87,5 @@ class MergeTable:
         rows = self._changes.read(later)
         if snapshot:
             rows = rows.union(self._snapshots.read(snapshot))
-        return self.merge(rows.drop("batch_id"))
+        rows = rows.drop("batch_id")
+        return self.merge(rows) if self.merge else rows

@@ -56,7 +56,11 @@ class Workspace:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.free(*self._removers)
+        self.free(*self.tables())
+
+    def tables(self) -> list[DataFrame]:
+        """The tables that it holds now."""
+        return list(self._removers)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`, but the table lasts only until it is freed."""

@@ -3,15 +3,18 @@
 Every topic is read as the columns of the ``rating_messages`` table, so no job knows which it has.
 """
 
+import json
 import time
+import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reeltally.sources.filesystem import child, exists, read_marker, write_marker
+from reeltally.sources.filesystem import child, exists, move, read_marker, write_marker
 from reeltally.sources.tables import SCHEMAS
 
 MESSAGE_SCHEMA = SCHEMAS["rating_messages"]
@@ -28,6 +31,10 @@ _Reader = DataFrameReader | DataStreamReader
 class Topic(Protocol):
     """A place to read messages from and to send them to."""
 
+    @property
+    def has_positions(self) -> bool:
+        """Whether its messages have ids, by which a reader can keep its place in a lane."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the oldest that is kept."""
 
@@ -45,17 +52,18 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka`` package on the class path.
 
-    Kafka's reader limits a trigger's total, `lane_limit` times `n_lanes`, and shares it out by each
-    lane's backlog. Leaving `n_lanes` at 1 keeps every single lane within the limit. A crowded lane
-    is read by several tasks.
+    Kafka's reader shares a limit out by backlog, so under a `lane_limit` each of the `n_lanes` gets
+    a reader of its own. Without a limit, a crowded lane is read by several tasks.
     """
 
     servers: str
     name: str
     lane_limit: int | None = LANE_LIMIT
-    n_lanes: int = 1
+    n_lanes: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
+    has_positions = True
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._subscribe(spark, "earliest")
 
@@ -71,16 +79,22 @@ class KafkaTopic:
         writer = messages.select(F.col("payload").alias("value")).write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
 
-    def stream_options(self, starting_offsets: str) -> dict[str, str]:
-        """The options of a subscription."""
-        options = {"subscribe": self.name, "startingOffsets": starting_offsets}
-        if self.lane_limit is not None:
-            options["maxOffsetsPerTrigger"] = str(self.lane_limit * self.n_lanes)
-        return options | self._connection()
+    def stream_options(self, starting_offsets: str) -> list[dict[str, str]]:
+        """The options of each reader of a subscription."""
+        common = {"startingOffsets": starting_offsets} | self._connection()
+        if self.lane_limit is None:
+            return [common | {"subscribe": self.name}]
+        if not self.n_lanes:
+            raise ValueError(f"A limit per lane needs the number of lanes of {self.name!r}")
+        limited = common | {"maxOffsetsPerTrigger": str(self.lane_limit)}
+        return [limited | {"assign": json.dumps({self.name: [n]})} for n in range(self.n_lanes)]
 
     def _subscribe(self, spark: SparkSession, starting_offsets: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.stream_options(starting_offsets))
-        return self._load(spark, reader)
+        all_options = self.stream_options(starting_offsets)
+        readers = [spark.readStream.format("kafka").options(**options) for options in all_options]
+        if self.lane_limit is None:
+            return self._load(spark, *readers)
+        return kafka_messages(reduce(DataFrame.union, (reader.load() for reader in readers)))
 
     def _load(self, spark: SparkSession, reader: _Reader) -> DataFrame:
         n_tasks = self.options.get("minPartitions", spark.sparkContext.defaultParallelism)
@@ -105,6 +119,10 @@ class FolderTopic:
         if self.file_format not in ("parquet", "text"):
             raise ValueError(f"A message folder holds parquet or text, not {self.file_format!r}")
 
+    @property
+    def has_positions(self) -> bool:
+        return self.file_format == "parquet"
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._as_messages(self._stream_files(spark))
 
@@ -125,6 +143,14 @@ class FolderTopic:
         kept = messages.select("payload") if self.file_format == "text" else messages
         kept.write.save(self.path, format=self.file_format, mode="append")
 
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """A ``foreachBatch`` sink. A batch appears all at once, and only once if it is repeated."""
+        spark, folder = messages.sparkSession, child(self.path, f"batch-{batch_id}")
+        if not exists(spark, folder):
+            draft = child(self.path, f"_draft-{uuid.uuid4().hex}")
+            FolderTopic(draft, self.file_format).publish(messages)
+            move(spark, draft, folder)
+
     def _stream_files(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream
         if self.files_per_trigger is not None:
@@ -157,12 +183,22 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 
 def topic_at(
-    address: str, file_format: str = "text", lane_limit: int | None = LANE_LIMIT, n_lanes: int = 1
+    address: str,
+    file_format: str = "text",
+    lane_limit: int | None = None,
+    n_lanes: int | None = None,
 ) -> Topic:
-    """The `KafkaTopic` at ``kafka://<servers>/<name>``, or else the `FolderTopic` at that path."""
+    """The `KafkaTopic` at ``kafka://<servers>/<name>``, or else the `FolderTopic` at that path.
+
+    Kafka's `lane_limit` is `LANE_LIMIT` by default, and 0 lifts it. A folder is streamed in whole
+    files, so a limit on it is refused; `reeltally.streaming.intake` can keep one.
+    """
     if not address.startswith(_KAFKA_PREFIX):
+        if lane_limit:
+            raise ValueError("A stream of files can't keep a limit per lane; relay it by 'intake'")
         return FolderTopic(address, file_format)
     servers, _, name = address.removeprefix(_KAFKA_PREFIX).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_PREFIX}<servers>/<topic>, not {address!r}")
-    return KafkaTopic(servers, name, lane_limit, n_lanes)
+    limit = LANE_LIMIT if lane_limit is None else lane_limit
+    return KafkaTopic(servers, name, limit or None, n_lanes)

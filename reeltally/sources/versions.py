@@ -1,10 +1,11 @@
 """Parquet tables made of numbered folders, each of which counts only once it is complete."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.sources.filesystem import child, numbered_folders
+from reeltally.sources.filesystem import child, exists, numbered_folders
 from reeltally.sources.parquet_files import SUCCESS_MARKER, replace_parquet
 
 
@@ -24,6 +25,18 @@ class Versions:
         """The numbers of the complete folders, ascending."""
         return numbered_folders(self.spark, self.path, self.key, SUCCESS_MARKER)
 
+    def run_from(self, first: int) -> list[int]:
+        """The `numbers` from `first` on, of a table that skips none. No folder is listed."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, child(self._folder(number), SUCCESS_MARKER))
+
+        reach = 1
+        while not is_missing(first + reach - 1):
+            reach *= 2
+        length = bisect_left(range(first, first + reach - 1), True, reach // 2, key=is_missing)
+        return list(range(first, first + length))
+
     def write(self, rows: DataFrame, number: int) -> None:
         """Store `rows` under `number`."""
         replace_parquet(rows, self._folder(number))

@@ -8,20 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.functions.stars import counted_stars
 from reeltally.functions.times import SECONDS_PER_DAY, span_start, utc_date
-from reeltally.operators.alerts import LATENESS_SECONDS, LOW_RATING, USER_FLOOD, AlertRule
+from reeltally.operators.alerts import LATENESS_SECONDS, USER_FLOOD
 from reeltally.operators.bursts import DEFAULT_BURST, BurstRule, burst_score, movie_baselines
-from reeltally.operators.joins import join_lookup
 from reeltally.operators.ranking import top_k_per
 from reeltally.sources.filesystem import child, is_empty
 from reeltally.sources.merge_table import MergeTable
 from reeltally.sources.parquet_files import replace_parquet
 from reeltally.streaming.clock import bound_lateness, clock_window, window_start
-from reeltally.streaming.job import StreamJob, cached
-from reeltally.streaming.monitor import AbuseMonitor
+from reeltally.streaming.job import ClockedJob, StreamJob, cached
 
 
 @dataclass(frozen=True)
-class FloodSessions(StreamJob):
+class FloodSessions(ClockedJob):
     """Each user flood once: a run of `min_events` or more, at most `gap_seconds` apart.
 
     So that no task gets all of a bot's events, they are added up per second before the shuffle,
@@ -72,7 +70,8 @@ class FloodSessions(StreamJob):
         if is_empty(self.spark, child(checkpoint, "commits")):
             return self._appended("runs", schema)
         state = self.spark.read.format("statestore").load(checkpoint)
-        going = state.select("key.user_id", "value.min", "value.max", "value.count")
+        aggregates = state.select("value.*").columns[-3:]
+        going = state.select("key.user_id", *(F.col("value")[name] for name in aggregates))
         return self._appended("runs", schema).union(going).distinct()
 
     def _may_be_part_of_flood(self) -> Column:
@@ -83,42 +82,7 @@ class FloodSessions(StreamJob):
 
 
 @dataclass(frozen=True)
-class CoordinatedAttacks(StreamJob):
-    """Flooding users who take part in a one-star attack in the same window.
-
-    Runs the monitor and logs the one-star votes beside it. The three tables are matched when read,
-    since a join between the streams would hold each match back until its window has closed.
-    """
-
-    def sinks(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        votes = events.where(LOW_RATING.applies() & USER_FLOOD.applies()).select(
-            span_start(F.col("ts"), LOW_RATING.window_seconds).alias("window_start"),
-            "movie_id",
-            "user_id",
-        )
-        return self._monitor.sinks(events) | {"votes": self._append_to("votes", votes)}
-
-    def read(self) -> DataFrame:
-        schema = "window_start bigint, movie_id bigint, user_id bigint"
-        votes = self._appended("votes", schema)
-        attacks = self._with_count(votes.distinct(), votes, LOW_RATING, "n_movie_events")
-        both = self._with_count(attacks, votes, USER_FLOOD, "n_user_events")
-        return both.select(*votes.columns, "n_movie_events", "n_user_events")
-
-    @property
-    def _monitor(self) -> AbuseMonitor:
-        return AbuseMonitor(self.spark, self.folder)
-
-    def _with_count(
-        self, rows: DataFrame, votes: DataFrame, rule: AlertRule, name: str
-    ) -> DataFrame:
-        keys = [rule.subject, "window_start"]
-        alerts = self._monitor.table(rule).read().select("subject_id", "window_start", "n_events")
-        return join_lookup(rows, alerts.toDF(*keys, name), keys, key_source=votes)
-
-
-@dataclass(frozen=True)
-class DailyDrops(StreamJob):
+class DailyDrops(ClockedJob):
     """Day-long rating drops: each movie's live day against its mean in the history.
 
     A day is judged anew whenever it grows, so a burst is withdrawn if later ratings lift its mean.

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reeltally.operators.alerts import TRIGGER_SECONDS
-from reeltally.operators.events import decode_events
-from reeltally.session import session_settings
+from reeltally.operators.events import EVENT_COLUMNS, decode_events
+from reeltally.session import STATE_ON_DISK, session_settings
 from reeltally.sources.filesystem import child
 from reeltally.sources.merge_table import COMPACT_EVERY, MergeTable
-from reeltally.streaming.clock import distrust_future
+from reeltally.sources.topics import MESSAGE_SCHEMA
+from reeltally.streaming.clock import is_future_dated
 
 # A wait is checked often at first, and less often the longer it lasts.
 _FIRST_POLL_SECONDS = 0.02
@@ -33,14 +34,12 @@ class StreamJob(ABC):
     that is started on the same folder again carries on where it stopped.
 
     `settings` override the session's for this job alone. The first start fixes the number of
-    partitions and the kind of state store. Give `max_early_seconds` wherever the producers' clocks
-    can't be trusted; see `distrust_future`. For `compact_every`, see `MergeTable`.
+    partitions. State is kept in RocksDB. For `compact_every`, see `MergeTable`.
     """
 
     spark: SparkSession
     folder: str
     settings: dict[str, str] = field(default_factory=dict, kw_only=True)
-    max_early_seconds: int | None = field(default=None, kw_only=True)
     compact_every: int | None = field(default=COMPACT_EVERY, kw_only=True)
 
     @abstractmethod
@@ -70,14 +69,11 @@ class StreamJob(ABC):
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{trigger_seconds} seconds"}
-        events = decode_events(messages)
-        if self.max_early_seconds is not None:
-            events = distrust_future(events, self.max_early_seconds)
         with ExitStack() as on_exit:
             queries = []
-            for name, sink in self.sinks(events).items():
+            for name, sink in self._all_sinks(decode_events(messages)).items():
                 checkpointed = sink.option("checkpointLocation", self.checkpoint(name))
-                with _starting, session_settings(self.spark, self.settings):
+                with _starting, session_settings(self.spark, STATE_ON_DISK | self.settings):
                     queries.append(checkpointed.trigger(**trigger).start())
                 on_exit.callback(queries[-1].stop)
             yield queries
@@ -86,8 +82,11 @@ class StreamJob(ABC):
         """Where one of the queries keeps its position and state."""
         return child(self.folder, "checkpoints", name)
 
+    def _all_sinks(self, events: DataFrame) -> dict[str, DataStreamWriter]:
+        return self.sinks(events)
+
     def _merge_table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
     ) -> MergeTable:
         return MergeTable(self.spark, child(self.folder, name), schema, merge, self.compact_every)
 
@@ -99,6 +98,30 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(child(self.folder, table))
 
 
+@dataclass(frozen=True)
+class ClockedJob(StreamJob):
+    """A job that closes windows by its events' times.
+
+    One event from the far future would move that clock so far ahead that all honest events came too
+    late. So give `max_early_seconds` wherever the producers' clocks can't be trusted: events dated
+    more than that after their arrival are then `set_aside` instead of counted.
+    """
+
+    max_early_seconds: int | None = field(default=None, kw_only=True)
+
+    def set_aside(self) -> DataFrame:
+        """The messages that were dated too far ahead, as they arrived."""
+        return self._appended("future_dated", MESSAGE_SCHEMA)
+
+    def _all_sinks(self, events: DataFrame) -> dict[str, DataStreamWriter]:
+        if self.max_early_seconds is None:
+            return self.sinks(events)
+        too_early = is_future_dated(self.max_early_seconds)
+        messages = events.where(too_early).drop(*EVENT_COLUMNS, "event_time")
+        aside = {"future_dated": self._append_to("future_dated", messages)}
+        return self.sinks(events.where(~too_early)) | aside
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """A trigger's rows, computed once. The planner then knows their true size."""

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reeltally.functions.times import SECONDS_PER_DAY, utc_date
+from reeltally.functions.times import utc_date
 from reeltally.operators.cleaning import is_valid_rating
 from reeltally.operators.events import EVENT_COLUMNS
-from reeltally.sources.filesystem import child
 from reeltally.sources.merge_table import MergeTable
 from reeltally.sources.tables import SCHEMAS
-from reeltally.sources.versions import Versions
-from reeltally.streaming.clock import bound_lateness
-from reeltally.streaming.job import StreamJob
-from reeltally.streaming.repeats import first_sightings
+from reeltally.streaming.job import StreamJob, cached
 
 _EVENT_SCHEMA = f"message_id bigint, {SCHEMAS['ratings']}"
 
@@ -68,25 +64,32 @@ class EventArchive(StreamJob):
 class DistinctEvents(StreamJob):
     """Each event once, however often it is delivered. Events need both ids and a time.
 
-    An event is remembered, across restarts too, until it is `memory_seconds` older than the newest
-    one; anything that arrives later than that is dropped. None remembers, and accepts, everything.
+    Each trigger is checked against the stored events of the same dates. So the stream keeps no
+    state, and an event that comes for the first time is written however late it is.
     """
 
-    memory_seconds: int | None = 7 * SECONDS_PER_DAY
-
     def sinks(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         placed = events.select(*EVENT_COLUMNS).dropna(subset=["user_id", "movie_id", "ts"])
-        if self.memory_seconds is not None:
-            placed = bound_lateness(placed, self.memory_seconds)
-        new = first_sightings(placed).select(*EVENT_COLUMNS)
-        return {"events": new.writeStream.outputMode("update").foreachBatch(self._events.write)}
+        dated = placed.withColumn("day_no", F.unix_date(utc_date(F.col("ts"))))
+        return {"events": dated.writeStream.foreachBatch(self._add_new)}
+
+    @property
+    def table(self) -> MergeTable:
+        """The stored events."""
+        return self._merge_table("events", f"{SCHEMAS['ratings']}, day_no int")
 
     def read(self) -> DataFrame:
-        return self._events.read_all().drop("batch_id")
+        return self.table.read().drop("day_no")
 
-    @property
-    def _events(self) -> Versions:
-        return Versions(self.spark, child(self.folder, "events"), SCHEMAS["ratings"], "batch_id")
+    def _add_new(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id < self.table.next_batch_id():
+            return
+        with cached(batch.distinct()) as events:
+            # The calendar bounds this list, and as literals it lets the scan skip other days.
+            (days,) = events.agg(F.collect_set("day_no")).first()
+            stored = self.table.read().where(F.col("day_no").isin(days))
+            is_same = [events[name].eqNullSafe(stored[name]) for name in EVENT_COLUMNS]
+            self.table.write_batch(events.join(stored, is_same, "left_anti"), batch_id)
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,10 @@ class IntakeLedger(StreamJob):
     """An account of what was taken from each lane of the topic, in total and by trigger."""
 
     def sinks(self, events: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"ledger": events.writeStream.foreachBatch(self.record)}
+
+    def record(self, events: DataFrame, batch_id: int) -> None:
+        """Account for the events of one trigger."""
         is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in EVENT_COLUMNS))
         entries = events.select(
             "topic_partition",
@@ -102,7 +109,7 @@ class IntakeLedger(StreamJob):
             F.col("message_id").alias("min_message_id"),
             F.col("message_id").alias("max_message_id"),
         )
-        return {"ledger": entries.writeStream.foreachBatch(self.table.merge_batch)}
+        self.table.merge_batch(entries, batch_id)
 
     @property
     def table(self) -> MergeTable:

@@ -4,93 +4,92 @@ Messages are delivered unchanged, each exactly once, through a topic folder in s
 """
 
 import time
+from contextlib import ExitStack
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.functions.times import utc_date
 from reeltally.operators.alerts import TRIGGER_SECONDS
-from reeltally.session import SHUFFLE_PARTITIONS, STATE_ON_DISK
-from reeltally.sources.filesystem import size_of
+from reeltally.session import SHUFFLE_PARTITIONS
+from reeltally.sources.filesystem import child, move, size_of
 from reeltally.sources.parquet_files import replace_parquet
 from reeltally.sources.scratch import scratch_folder
-from reeltally.sources.topics import LANE_LIMIT, FolderTopic
+from reeltally.sources.topics import FolderTopic
 from reeltally.streaming.job import StreamJob, wait_until
 
 # Stored bytes of messages per partition: the least that are worth one, and the most to aim for.
 _MIN_PARTITION_BYTES = 2**19
 _MAX_PARTITION_BYTES = 2**24
 
-# Stored bytes of messages per core beyond which their state, many times as large, moves to disk.
-_MAX_BYTES_FOR_HEAP_STATE = 2**25
+# Makes Spark judge lateness by the newest watermark, as it does after a restart, and not by the one
+# before. It suits queries with a single stateful step.
+PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 def settings_for(spark: SparkSession, stored_topic: str) -> dict[str, str]:
     """A job's `settings` for replaying a topic of this size.
 
     A small one gets few partitions, since each stores its state in every trigger and adaptive
-    execution can't merge them. A large one keeps its state on disk, since all the windows of a
-    backlog are open at once.
+    execution can't merge them.
     """
     size, cores = size_of(spark, stored_topic), spark.sparkContext.defaultParallelism
     needed = max(min(cores, 1 + size // _MIN_PARTITION_BYTES), size // _MAX_PARTITION_BYTES)
     n_partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    fits_heap = size <= min(cores, n_partitions) * _MAX_BYTES_FOR_HEAP_STATE
-    return {SHUFFLE_PARTITIONS: str(n_partitions)} | ({} if fits_heap else STATE_ON_DISK)
+    return {SHUFFLE_PARTITIONS: str(n_partitions)}
 
 
 def replay_with_restart(
     job: StreamJob, messages: DataFrame, stop_at: datetime | None = None
 ) -> None:
-    """Run `job` on what arrived before `stop_at`, stop it, and start it again for the rest."""
-    topic = FolderTopic(scratch_folder(job.spark, "topic"))
-    for backlog in _backlogs(messages, stop_at):
-        topic.publish(backlog)
-        job.drain(topic.stream(job.spark))
+    """Run `job` on what arrived before `stop_at`, or in the first half, and again for the rest."""
+    if stop_at is None:
+        _replay_runs(job, _equal_spans(messages, 2))
+    else:
+        before = F.col("arrived_at") < F.lit(stop_at)
+        _replay_runs(job, [messages.where(before), messages.where(~before)])
+
+
+def replay_by_day(job: StreamJob, messages: DataFrame) -> None:
+    """Run `job` once for each UTC date of arrival, in order, each time from its checkpoints."""
+    day_no = F.unix_date(utc_date(F.unix_seconds("arrived_at")))
+    (days,) = messages.agg(F.collect_set(day_no)).first()
+    _replay_runs(job, [messages.where(day_no == day) for day in sorted(days)] or [messages])
 
 
 def replay_live(
-    job: StreamJob, messages: DataFrame, trigger_seconds: int = TRIGGER_SECONDS
+    job: StreamJob, messages: DataFrame, n_triggers: int = 3, trigger_seconds: int = TRIGGER_SECONDS
 ) -> None:
-    """Run `job` on the wall clock from a topic's newest position, while `messages` arrive there."""
-    topic = FolderTopic(scratch_folder(job.spark, "topic"))
-    stream = topic.stream_from_newest(job.spark, job.folder)
-    earlier, later = _backlogs(messages, stop_at=None)
-    topic.publish(earlier)
-    with job.running(stream, trigger_seconds) as queries:
-        _await_intake(queries, earlier.count(), trigger_seconds)
-        topic.publish(later)
-        _await_intake(queries, messages.count(), trigger_seconds)
+    """Run `job` on the wall clock from a topic's newest position, while `messages` arrive there.
 
+    They come in their order of arrival, an equal span of it for each of `n_triggers` triggers.
+    """
+    spark = job.spark
+    topic, drafts = FolderTopic(scratch_folder(spark, "topic")), scratch_folder(spark, "drafts")
+    stream, n_sent, queries = topic.stream_from_newest(spark, job.folder), 0, None
+    with ExitStack() as on_exit:
+        for number, span in enumerate(_equal_spans(messages, n_triggers)):
+            n_sent += replace_parquet(span, child(drafts, str(number))).count()
+            move(spark, child(drafts, str(number)), child(topic.path, str(number)))
+            queries = queries or on_exit.enter_context(job.running(stream, trigger_seconds))
+            _await_intake(queries, n_sent, trigger_seconds)
+
+
+def _replay_runs(job: StreamJob, backlogs: list[DataFrame]) -> None:
+    topic = FolderTopic(scratch_folder(job.spark, "topic"))
+    for backlog in backlogs:
+        topic.publish(backlog)
+        job.drain(topic.stream(job.spark))
 
-def throttled_topic(messages: DataFrame, lane_limit: int = LANE_LIMIT) -> FolderTopic:
-    """A topic of `messages` that gives a trigger at most `lane_limit` of them from each lane.
 
-    A file source can only limit files per trigger. So the messages are dealt to one slice per
-    core, and each slice is cut into files that hold its share of the limit from every lane.
-    """
-    spark = messages.sparkSession
-    n_slices = min(spark.sparkContext.defaultParallelism, lane_limit)
-    sliced = messages.withColumn("slice", F.pmod(F.hash("message_id"), n_slices))
-    in_lane = Window.partitionBy("slice", "topic_partition").orderBy("message_id")
-    segment = F.floor((F.row_number().over(in_lane) - 1) / (lane_limit // n_slices))
-    folder = scratch_folder(spark, "topic")
-    segments = sliced.repartitionById(n_slices, "slice").withColumn("segment", segment)
-    replace_parquet(segments, folder, partition_by=["segment", "slice"])
-    return FolderTopic(folder, files_per_trigger=n_slices)
-
-
-def _backlogs(messages: DataFrame, stop_at: datetime | None) -> list[DataFrame]:
-    """The messages before and from `stop_at`, by default the middle of their arrival times."""
-    arrival = F.unix_micros("arrived_at")
-    if stop_at is None:
-        first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
-        cut = F.timestamp_micros(F.lit(0 if first is None else (first + last) // 2))
-    else:
-        cut = F.lit(stop_at)
-    before = F.col("arrived_at") < cut
-    return [messages.where(before), messages.where(~before)]
+def _equal_spans(messages: DataFrame, n_spans: int) -> list[DataFrame]:
+    """The messages, cut into equally long spans of their seconds of arrival."""
+    second = F.unix_seconds("arrived_at")
+    first, last = (value or 0 for value in messages.agg(F.min(second), F.max(second)).first())
+    span_no = F.floor((second - first) * n_spans / (last - first + 1))
+    return [messages.where(span_no == number) for number in range(n_spans)]
 
 
 def _await_intake(queries: list[StreamingQuery], n_messages: int, trigger_seconds: int) -> None:

@@ -11,10 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.operators.cleaning import clean_ratings, is_valid_rating
 from reeltally.recommender.model import load_model, predict_ratings
-from reeltally.sources.filesystem import child
 from reeltally.sources.merge_table import MergeTable
 from reeltally.sources.tables import SCHEMAS
-from reeltally.sources.versions import Versions
 from reeltally.streaming.job import StreamJob, cached
 
 _TOTALS = ("n_history", "history_sum", "n_live", "live_sum")
@@ -96,21 +94,21 @@ class EventScores(StreamJob):
         def score(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
                 scored = predict_ratings(model.narrowed_to(batch), batch)
-                self._scores.write(scored.withColumn("surprise", surprise), batch_id)
+                self._scores.write_batch(scored.withColumn("surprise", surprise), batch_id)
 
         ratings = valid.select("message_id", "user_id", "movie_id", "rating")
         return {"scores": ratings.writeStream.foreachBatch(score)}
 
     def read(self) -> DataFrame:
-        return self._scores.read_all().drop("batch_id")
+        return self._scores.read()
 
     @property
-    def _scores(self) -> Versions:
+    def _scores(self) -> MergeTable:
         schema = (
             "message_id bigint, user_id bigint, movie_id bigint, rating float, prediction float, "
             "surprise double"
         )
-        return Versions(self.spark, child(self.folder, "scores"), schema, "batch_id")
+        return self._merge_table("scores", schema)
 
 
 def _with_origin(ratings: DataFrame, origin: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.session import STATE_ON_DISK, session_settings
+from reeltally.session import session_settings
 from reeltally.settings import MAX_ROWS_PER_KEY, SEARCH_BLOCK_SIZE
 from reeltally.sources.tables import SCHEMAS, table_path
 
@@ -21,7 +21,7 @@ DAY = 86_400
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Limits so low that a few thousand rows take the paths meant for a large cluster.
-AS_IF_LARGE = STATE_ON_DISK | {
+AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     MAX_ROWS_PER_KEY: "40",
     SEARCH_BLOCK_SIZE: "16",

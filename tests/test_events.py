@@ -1,5 +1,6 @@
 """The wire format, and the topics that carry it."""
 
+import json
 from unittest.mock import Mock
 
 import pytest
@@ -41,6 +42,18 @@ def test_a_bad_field_is_null_and_a_bad_payload_is_all_null(spark):
     assert dict(zip(DECODED, decode(spark, DECODED))) == DECODED
 
 
+def test_only_what_python_reads_as_one_object_is_an_event(spark):
+    def user_of(text):
+        try:
+            return json.loads(text)["userId"]
+        except (ValueError, TypeError):
+            return None
+
+    ends = ["", " ", ",{}]", ",null] junk", "]", ",", ',{"end_mark":""}]', ',{"x":[1', ",{}", '"']
+    texts = [start + payload(1, 2, 1.0, 5) + end for start in ("", "[", "{},") for end in ends]
+    assert [event[0] for event in decode(spark, texts)] == list(map(user_of, texts))
+
+
 def test_the_usual_layout_decodes_as_any_other(spark):
     integers = ["0", "-0", "-1", "007", "+1", "", str(2**63 - 1), str(2**63), str(-(2**63) - 1)]
     ratings = [f"{tenths / 10}" for tenths in range(100)] + ["1", "1.", ".5", "-1.0", "1.00"]
@@ -61,13 +74,20 @@ def test_an_address_names_a_kafka_topic_or_a_folder():
 
 
 def test_kafka_intake_is_limited_per_lane():
-    assert KafkaTopic("a:1", "ratings", n_lanes=4).stream_options("latest") == {
-        "kafka.bootstrap.servers": "a:1",
-        "subscribe": "ratings",
-        "startingOffsets": "latest",
-        "maxOffsetsPerTrigger": "4800",
-    }
-    assert "maxOffsetsPerTrigger" not in KafkaTopic("a:1", "ratings", None).stream_options("latest")
+    common = {"kafka.bootstrap.servers": "a:1", "startingOffsets": "latest"}
+    assert topic_at("kafka://a:1/ratings", n_lanes=4).stream_options("latest") == [
+        common | {"assign": f'{{"ratings": [{lane}]}}', "maxOffsetsPerTrigger": "1200"}
+        for lane in range(4)
+    ]
+    unlimited = topic_at("kafka://a:1/ratings", lane_limit=0)
+    assert unlimited.stream_options("latest") == [common | {"subscribe": "ratings"}]
+
+
+def test_a_limit_that_cannot_be_kept_is_refused():
+    with pytest.raises(ValueError, match="number of lanes"):
+        topic_at("kafka://a:1/ratings").stream_options("latest")
+    with pytest.raises(ValueError, match="limit per lane"):
+        topic_at("folder", lane_limit=5)
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
@@ -78,7 +98,7 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     session = Mock(sparkContext=Mock(defaultParallelism=64))
     reader = session.readStream.format("kafka").options()
     reader.load.return_value = frame(spark, schema, records)
-    events = decode_events(KafkaTopic("a:1", "ratings").stream(session)).collect()
+    events = decode_events(KafkaTopic("a:1", "ratings", None).stream(session)).collect()
     reader.load.assert_called_once_with(minPartitions=64)
     assert len({event.message_id for event in events}) == 3
     assert [event.user_id for event in events] == [1, None, None]

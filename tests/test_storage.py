@@ -1,5 +1,6 @@
 """Scratch space, and the keyed table that streams update."""
 
+from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.sources.merge_table import MergeTable
-from reeltally.sources.scratch import CHECKPOINT_DIR, checkpoint_root, materialize
+from reeltally.sources.scratch import CHECKPOINT_DIR, Workspace, checkpoint_root, materialize
+from reeltally.sources.versions import Versions
 from tests.support import bag, frame
 
 TALLIES = "key string, n bigint"
@@ -36,6 +38,26 @@ def test_a_trigger_that_was_cut_short_stays_invisible(spark, table, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_recent_triggers_are_found_without_the_older_ones(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path), TALLIES)
+    for number in range(90_000, 90_020):
+        assert versions.run_from(90_000) == list(range(90_000, number))
+        (tmp_path / f"version={number}").mkdir()
+        (tmp_path / f"version={number}" / "_SUCCESS").touch()
+
+
+def test_a_workspace_frees_all_but_the_tables_that_are_kept(spark):
+    def is_stored(files):
+        return Path(urlparse(files[0]).path).exists()
+
+    with Workspace() as space:
+        first = space.store(spark.range(3))
+        second = space.supersede(first, first.where("id > 0"))
+        kept = space.keep(space.store(second))
+        assert not is_stored(first.inputFiles()) and is_stored(second.inputFiles())
+    assert not is_stored(second.inputFiles()) and kept.count() == 2
+
+
 def session_on(master: str, settings: dict[str, str]) -> Mock:
     """A stand-in, since a running session's master and checkpoint folder can't be changed."""
     return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))

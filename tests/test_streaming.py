@@ -13,12 +13,13 @@ from pyspark.errors import StreamingQueryException
 from reeltally.operators.alerts import LOW_RATING, TRIGGER_SECONDS, AlertRule
 from reeltally.operators.events import decode_events
 from reeltally.operators.lateness import alert_history, late_events
-from reeltally.session import SHUFFLE_PARTITIONS, STATE_ON_DISK
+from reeltally.session import SHUFFLE_PARTITIONS
 from reeltally.sources.topics import FolderTopic
-from reeltally.streaming import detectors, landing, serving
+from reeltally.streaming import detectors, landing, serving, windows
+from reeltally.streaming.intake import LaneIntake
 from reeltally.streaming.job import StreamJob, wait_until
 from reeltally.streaming.monitor import AbuseMonitor
-from reeltally.streaming.replay import settings_for, throttled_topic
+from reeltally.streaming.replay import settings_for
 from tests.support import DAY, arrow_table, at, bag, frame, payload, write_lines
 
 
@@ -153,6 +154,27 @@ def test_an_event_from_the_future_need_not_blind_the_monitor(rehearse):
     topic.deliver(*one_star(7, 365 * DAY))
     topic.deliver(*one_star(8, 1, 2, 3))
     assert [alert.subject_id for alert in monitor.read().collect()] == [8]
+    assert bag(monitor.set_aside().select("payload")) == bag([(payload(None, 7, 1.0, 365 * DAY),)])
+
+
+def test_the_dashboard_updates_open_windows_and_forgets_closed_ones(spark, rehearse):
+    dashboard, topic = rehearse(windows.LiveDashboard)
+    topic.deliver((1, 7, 1.0, 0), (2, 7, 1.0, 11))
+    topic.deliver_across_a_crash((1, 7, 1.0, 5), (None, 8, 9.0, 24))
+    topic.deliver((3, 9, 5.0, 5), (3, 9, 5.0, 12))
+    assert sorted(dashboard.read().collect()) == [
+        (0, 3, 2, 1, 1.0, 1, 0),
+        (12, 1, 1, 1, 5.0, 0, 0),
+        (24, 1, 0, 1, None, 0, 0),
+    ]
+    assert spark.read.parquet(f"{dashboard.folder}/open/slot=0").count() == 2
+
+
+def test_a_coordinated_attack_is_stored_by_the_trigger_that_completes_it(rehearse):
+    attacks, topic = rehearse(windows.CoordinatedAttacks)
+    topic.deliver((1, 7, 1.0, 0), *one_star(7, 1, 2))
+    topic.deliver(*[(1, 8, 4.0, 3)] * 4)
+    assert bag(attacks.table.changes()) == bag([(0, 7, 1, 3, 5, 1)])
 
 
 def test_a_jobs_partitions_leave_the_session_as_it_was(spark, rehearse):
@@ -169,7 +191,7 @@ def test_a_replay_is_sized_to_its_backlog(spark, tmp_path):
         assert settings_for(spark, str(tmp_path)) == {SHUFFLE_PARTITIONS: "1"}
         backlog.truncate(2**28)
     all_partitions = {SHUFFLE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS)}
-    assert settings_for(spark, str(tmp_path)) == all_partitions | STATE_ON_DISK
+    assert settings_for(spark, str(tmp_path)) == all_partitions
 
 
 def test_a_rater_counts_once_across_triggers(rehearse):
@@ -220,14 +242,14 @@ def test_each_message_is_archived_or_quarantined_exactly_once(rehearse):
     assert bag(archive.quarantine()) == bag(enumerate(invalid, start=1))
 
 
-def test_redeliveries_are_dropped_for_as_long_as_they_are_remembered(spark, rehearse):
-    distinct, topic = rehearse(landing.DistinctEvents, memory_seconds=DAY)
-    first, unrated, newer = (1, 2, 3.0, 0), (1, 2, None, 0), (1, 2, 3.0, 2 * DAY)
+def test_every_event_is_written_once_however_late_it_comes(rehearse):
+    distinct, topic = rehearse(landing.DistinctEvents, compact_every=2)
+    first, unrated, newer = (1, 2, 3.0, 0), (1, 2, None, 0), (1, 2, 3.0, 30 * DAY)
+    month_late = (5, 2, 3.0, 1)
     topic.deliver(first, first, unrated)
     topic.deliver_across_a_crash(first, unrated, newer, newer)
-    topic.deliver(first, newer)
-    assert bag(distinct.read()) == bag([first, unrated, newer])
-    assert spark.read.format("statestore").load(distinct.checkpoint("events")).count() == 1
+    topic.deliver(first, newer, month_late, month_late)
+    assert bag(distinct.read()) == bag([first, unrated, newer, month_late])
 
 
 def test_an_older_rating_never_replaces_a_newer_one(spark, rehearse):
@@ -264,11 +286,27 @@ def test_a_table_is_compacted_by_its_stream_or_from_outside(spark, rehearse, com
     assert is_compact() and bag(totals.read()) == bag([(9, 0, 2, None, 3.0, 3.0)])
 
 
-def test_no_trigger_takes_more_than_the_limit_from_a_lane(spark, tmp_path):
+def test_each_lane_keeps_its_limit_and_its_place_across_a_crash(spark, tmp_path):
     lanes = [0] * 70 + [5] * 9
-    messages = frame(spark, "rating_messages", [(n, x, at(0), None) for n, x in enumerate(lanes)])
-    ledger = landing.IntakeLedger(spark, str(tmp_path))
-    ledger.drain(throttled_topic(messages, lane_limit=25).stream(spark))
-    triggers = ledger.table.changes().toPandas()
-    assert triggers.n_messages.max() <= 25 and triggers.batch_id.nunique() >= 3
-    assert bag(ledger.read()) == bag([(0, 70, 0, 0, 69), (5, 9, 0, 70, 78)])
+    messages = [(n, lane, at(-7 * (n // 2)), None) for n, lane in enumerate(lanes)]
+    topic, outlet = FolderTopic(f"{tmp_path}/topic"), FolderTopic(f"{tmp_path}/outlet")
+    topic.publish(frame(spark, "rating_messages", messages))
+
+    def deliver_and_crash(batch, batch_id):
+        outlet.publish_batch(batch, batch_id)
+        if batch_id == 1:
+            raise ConnectionError
+
+    intake = LaneIntake(spark, f"{tmp_path}/job", lane_limit=25)
+    with pytest.raises(ConnectionError):
+        intake.drain(topic, deliver_and_crash)
+    intake.drain(topic, outlet.publish_batch)
+    assert bag(outlet.read(spark)) == bag(topic.read(spark))
+    assert sorted(intake.read().collect()) == [
+        (0, 1, 25, 68, 44, 45),
+        (0, 2, 25, 45, 21, 20),
+        (0, 3, 20, 18, 1, 0),
+        (5, 1, 9, 78, 71, 0),
+    ]
+    with pytest.raises(ValueError, match="can't be kept"):
+        intake.drain(FolderTopic(topic.path, "text"), outlet.publish_batch)
