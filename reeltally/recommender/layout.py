@@ -1,12 +1,14 @@
 """The ratings laid out for fits that go back and forth between users and movies."""
 
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.operators.joins import HotKeys
 from reeltally.session import concurrently
@@ -17,6 +19,9 @@ ID_COLUMNS = ("user_id", "movie_id")
 # With fewer ratings than this, another task costs more than it saves.
 _MIN_BLOCK_ROWS = 80_000
 
+# A block is solved in memory, where a rating and the vector that it needs weigh this many rows.
+_RATING_WEIGHT = 4
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,6 +37,19 @@ class Layout:
         return self.rows.join(placed.hint("shuffle_hash"), self.hot.columns)
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """The ratings, cached by the ``block`` of one side's ``id`` and sorted by that id.
+
+    A hot id ``is_split`` over several blocks. Each rating also has its ``other_id``, and the
+    ``other_block`` in which the other side holds it.
+    """
+
+    rows: DataFrame
+    n_blocks: int
+    has_split_ids: bool
+
+
 def block_count(spark: SparkSession, n_ratings: int, n_fits: int = 1) -> int:
     """Into how many parts to cut the ratings: none too large, and enough to fill the cores.
 
@@ -39,7 +57,8 @@ def block_count(spark: SparkSession, n_ratings: int, n_fits: int = 1) -> int:
     """
     cores = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
     busy_tasks = min(cores, 1 + n_ratings // _MIN_BLOCK_ROWS)
-    return max(busy_tasks, 1 + n_ratings // max(max_rows_per_key(spark), _MIN_BLOCK_ROWS))
+    block_rows = max(max_rows_per_key(spark) // _RATING_WEIGHT, _MIN_BLOCK_ROWS)
+    return max(busy_tasks, 1 + n_ratings // block_rows)
 
 
 @contextmanager
@@ -62,3 +81,32 @@ def laid_out(ratings: DataFrame, n_blocks: int) -> Iterator[list[Layout]]:
     finally:
         for layout in layouts:
             layout.rows.unpersist()
+
+
+@contextmanager
+def in_blocks(ratings: DataFrame, n_blocks: int) -> Iterator[list[Blocks]]:
+    """The `Blocks` by user and by movie. One that is lost with its executor is simply rebuilt."""
+    spark, ratings = ratings.sparkSession, ratings.select(*ID_COLUMNS, "rating")
+    find_hot = (partial(HotKeys.of, ratings, [name], _RATING_WEIGHT) for name in ID_COLUMNS)
+    users, movies = sides = concurrently(spark, *find_hot)
+    sharded = movies.split(users.split(ratings))
+    rows = sharded.select(*_place(users, n_blocks), *_place(movies, n_blocks), "rating")
+    # Spark shares the cache of equal plans, and another fit of these ratings may free it any time.
+    rows = rows.where(F.lit(uuid.uuid4().hex).isNotNull())
+    own, other = ["id", "block", "is_split"], ["other_id", "other_block", "other_is_split"]
+    layouts = []
+    try:
+        for hot, names in zip(sides, ([*own, *other], [*other, *own])):
+            dealt = rows.toDF(*names, "rating").repartitionById(n_blocks, "block")
+            rows = dealt.sortWithinPartitions("block", "id").persist()
+            layouts.append(Blocks(rows, n_blocks, hot.shard_counts is not None))
+        # This fills both caches, and only then does the planner see their partitioning.
+        rows.count()
+        yield layouts
+    finally:
+        for layout in reversed(layouts):
+            layout.rows.unpersist()
+
+
+def _place(hot: HotKeys, n_blocks: int) -> list[Column | str]:
+    return [*hot.keys, F.pmod(F.hash(*hot.columns), n_blocks), hot.is_split()]

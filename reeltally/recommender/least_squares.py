@@ -1,7 +1,7 @@
-"""Solving one side's vectors exactly while the other side's stay fixed, by a join and a sum.
+"""Solving one side's vectors exactly while the other side's stay fixed.
 
-A vector's normal equations are sums over its ratings. So they are added up as the ratings stream
-by, a hot id's shards apart, and no task ever holds the ratings of an id.
+The ratings stay in their blocks, and only vectors travel. A vector's normal equations are sums over
+its ratings, so the shards of a hot id are added up apart and only their sums meet.
 """
 
 from dataclasses import replace
@@ -13,44 +13,42 @@ from pyspark.sql import functions as F
 from reeltally.functions.vectors import direction
 from reeltally.operators.joins import HotKeys, join_lookup
 from reeltally.recommender import ridge
-from reeltally.recommender.layout import block_count, laid_out
+from reeltally.recommender.layout import Blocks, block_count
 from reeltally.recommender.model import VECTOR_COLUMNS, AlsSettings, FactorModel
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import Workspace, materialize
 
+_SOLVED = f"id bigint, {VECTOR_COLUMNS}, sums array<double>"
 
-def solve_vectors(ratings: DataFrame, hot: HotKeys, reg: float, n_blocks: int) -> DataFrame:
-    """The best vector for each value of `hot`'s key, stored in scratch space.
 
-    `ratings` are split by `hot` and carry the other side's ``features``. The best vector minimises
-    the squared errors plus ``reg * n_ratings`` times its squared length.
-    """
-    (id_column,) = hot.keys
-    schema = f"id bigint, {VECTOR_COLUMNS}, sums array<double>"
-    runs = ratings.repartition(n_blocks, *hot.columns).sortWithinPartitions(id_column)
-    runs = runs.select(F.col(id_column).alias("id"), hot.is_split(), "rating", "features")
-    solved = materialize(runs.mapInArrow(partial(ridge.solve_ratings, reg=reg), schema))
-    if hot.shard_counts is not None:
-        is_shard = F.size("sums") > 0
-        shards = solved.where(is_shard).repartition("id").sortWithinPartitions("id")
-        united = shards.mapInArrow(partial(ridge.solve_shards, reg=reg), schema)
-        solved = solved.where(~is_shard).union(united)
-    return solved.select(F.col("id").alias(id_column), "n_ratings", "features")
+def first_vectors(blocks: Blocks, settings: AlsSettings) -> DataFrame:
+    """For each block, the other side's start: unit vectors that depend only on id and seed."""
+    needed = blocks.rows.select("block", "other_id").toDF("block", "id").distinct()
+    draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), "id") for i in range(settings.rank)]
+    drawn = needed.withColumn("features", F.array(*draws).cast("array<double>"))
+    return drawn.withColumn("features", direction("features").cast("array<float>"))
 
 
-def alternate(
-    ratings: DataFrame, user_ids: DataFrame, settings: AlsSettings, n_blocks: int
-) -> FactorModel:
-    """Fit a model from a random start, solving the movies and then the users in each iteration.
+def solve_blocks(blocks: Blocks, fixed: DataFrame, reg: float, space: Workspace) -> DataFrame:
+    """The best vector for each ``id`` of `blocks`, and the other side's ``blocks`` that need it.
 
-    Every step's result is stored, so a lost executor costs no more than its share of one step.
+    `fixed` has the other side's vectors, once for each ``block`` that needs them. Only those are
+    shuffled. The best vector minimises the squared errors plus ``reg * n_ratings`` times its
+    squared length.
     """
-    users = _random_vectors(user_ids, settings)
-    solve = partial(solve_vectors, reg=settings.reg, n_blocks=n_blocks)
-    with laid_out(ratings, n_blocks) as (by_user, by_movie):
-        for _ in range(settings.iterations):
-            movies = solve(by_user.join(users), by_movie.hot)
-            users = solve(by_movie.join(movies), by_user.hot)
-    return FactorModel(users, movies, settings)
+    shipped = fixed.repartitionById(blocks.n_blocks, "block").groupBy("block")
+    meetings = blocks.rows.groupBy("block").cogroup(shipped)
+    solve = partial(ridge.solve_block, reg=reg)
+    solved = meetings.applyInArrow(solve, f"{_SOLVED}, blocks array<int>")
+    if not blocks.has_split_ids:
+        return solved
+    all_blocks = F.sequence(F.lit(0), F.lit(blocks.n_blocks - 1))
+    united = _with_shards_united(space.store(solved), reg)
+    return united.withColumn("blocks", F.coalesce("blocks", all_blocks))
+
+
+def to_blocks(solved: DataFrame) -> DataFrame:
+    """The result of `solve_blocks` as the fixed vectors of the other side's step."""
+    return solved.select(F.explode("blocks").alias("block"), "id", "features")
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> FactorModel:
@@ -60,11 +58,18 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> FactorModel:
     hot = HotKeys.of(rows, ["user_id"])
     known = join_lookup(hot.split(rows), model.movies, ["movie_id"], key_source=rows)
     n_blocks = block_count(rows.sparkSession, rows.count())
-    return replace(model, users=solve_vectors(known, hot, model.settings.reg, n_blocks))
+    runs = known.repartition(n_blocks, *hot.columns).sortWithinPartitions("user_id")
+    runs = runs.select(F.col("user_id").alias("id"), hot.is_split(), "rating", "features")
+    reg = model.settings.reg
+    solved = materialize(runs.mapInArrow(partial(ridge.solve_ratings, reg=reg), _SOLVED))
+    if hot.shard_counts is not None:
+        solved = _with_shards_united(solved, reg)
+    return replace(model, users=solved.withColumnRenamed("id", "user_id").drop("sums"))
 
 
-def _random_vectors(user_ids: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Unit vectors that depend only on the id and the seed."""
-    draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), "user_id") for i in range(settings.rank)]
-    drawn = user_ids.withColumn("features", F.array(*draws).cast("array<double>"))
-    return drawn.select("user_id", direction("features").cast("array<float>").alias("features"))
+def _with_shards_united(solved: DataFrame, reg: float) -> DataFrame:
+    """Replace the rows of each split id by one that is solved from all their sums."""
+    is_shard = F.size("sums") > 0
+    shards = solved.where(is_shard).repartition("id").sortWithinPartitions("id")
+    united = shards.mapInArrow(partial(ridge.solve_shards, reg=reg), _SOLVED)
+    return solved.where(~is_shard).unionByName(united, allowMissingColumns=True)

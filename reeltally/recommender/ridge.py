@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from reeltally.recommender.kernels import matrix, tiles
@@ -30,6 +31,21 @@ def solve_ratings(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.
     return (_solve(sums, reg) for sums in _add_runs(map(_rating_terms, tiles(batches))))
 
 
+def solve_block(ratings: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
+    """`solve_ratings` for a block and the `fixed` vectors it needs, with each id's ``blocks``."""
+    places = pc.index_in(ratings["other_id"], fixed["id"])
+    features = fixed["features"].combine_chunks()
+    batches = ratings.append_column("place", places).to_batches(1 << 16)
+    paired = (rows.append_column("features", features.take(rows["place"])) for rows in batches)
+    solved = pa.Table.from_batches(solve_ratings(paired, reg)).combine_chunks()
+
+    owners = np.repeat(np.arange(len(solved)), solved["n_ratings"])
+    routes = np.sort(owners << 32 | np.asarray(ratings["other_block"]))
+    routes = routes[np.append(True, routes[1:] != routes[:-1])]
+    blocks = _lists(np.bincount(routes >> 32), routes.astype(np.int32))
+    return solved.append_column("blocks", blocks)
+
+
 def solve_shards(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.RecordBatch]:
     """A vector for each id, from the ``sums`` of all its shards, sorted by id."""
     shards = (

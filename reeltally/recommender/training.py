@@ -1,101 +1,78 @@
 """Fitting the recommender by alternating least squares.
 
-Spark ML's solver is used wherever it can be. It keeps all ratings of a user or movie in one task,
-takes only 32-bit ids, and has room for a limited number of blocks. Ratings beyond any of that go
-to `reeltally.recommender.least_squares`, which takes longer over the same arithmetic.
+One solver serves every size. It starts from vectors that depend only on id and seed, so the model
+doesn't change with the cluster, the partitions or the splitting of hot ids.
 """
 
-import logging
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reeltally.recommender.codes import MAX_CODES, IdCodes, IdCounts
-from reeltally.recommender.layout import ID_COLUMNS, block_count
-from reeltally.recommender.least_squares import alternate
+from reeltally.recommender.layout import Blocks, block_count, in_blocks
+from reeltally.recommender.least_squares import first_vectors, solve_blocks, to_blocks
 from reeltally.recommender.model import DEFAULT_SETTINGS, AlsSettings, FactorModel, save_model
-from reeltally.session import concurrently
-from reeltally.settings import max_rows_per_key
-from reeltally.sources.scratch import checkpoint_root, scratch_folder
+from reeltally.sources.scratch import Workspace, scratch_folder
 
-# Each task of the solver's first stage holds a buffer for every pair of blocks.
-_MAX_SOLVER_BLOCKS = 1_024
-
-_CHECKPOINT_INTERVAL = 5
-
-log = logging.getLogger(__name__)
+# Iterations between stored vectors, which bounds the work that a lost executor can cost.
+_STORE_EVERY = 3
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cleaned ratings made ready for fitting. Several fits can share one.
-
-    `codes` are those of the users and the movies, or None if Spark ML's solver can't be used.
-    """
-
-    ratings: DataFrame
-    users: IdCounts
-    movies: IdCounts
-    n_blocks: int
-    codes: list[IdCodes] | None
-
-    @classmethod
-    def of(cls, ratings: DataFrame, n_fits: int = 1) -> "TrainingSet":
-        """Count each id's ratings, and choose the solver for `n_fits` fits side by side."""
-        spark = ratings.sparkSession
-        ratings = ratings.select(*ID_COLUMNS, "rating")
-        sides = concurrently(spark, *(partial(IdCounts.of, ratings, name) for name in ID_COLUMNS))
-        n_blocks = block_count(spark, sides[0].n_ratings, n_fits)
-        if n_blocks > _MAX_SOLVER_BLOCKS or any(
-            side.n_ids > MAX_CODES or side.most_ratings > max_rows_per_key(spark) for side in sides
-        ):
-            log.info("The ratings are too many or too uneven for Spark ML; fitting by joins")
-            return cls(ratings, *sides, n_blocks, codes=None)
-        codes = concurrently(spark, *(partial(IdCodes.of, side) for side in sides))
-        return cls(ratings, *sides, n_blocks, codes)
-
-    @property
-    def n_rows(self) -> int:
-        """The number of ratings."""
-        return self.users.n_ratings
+    """Cleaned ratings made ready for fitting. Several fits can share one."""
+
+    by_user: Blocks
+    by_movie: Blocks
+    n_rows: int
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS, path: str | None = None) -> FactorModel:
         """Fit a model, save it at `path` or in scratch space, and return the reloaded copy."""
-        if self.n_rows == 0:
-            model = FactorModel(_no_vectors(self.users), _no_vectors(self.movies), settings)
-        elif self.codes is None:
-            model = alternate(self.ratings, self.users.table, settings, self.n_blocks)
-        else:
-            model = self._run_solver(settings)
-        return save_model(model, path or scratch_folder(self.ratings.sparkSession, "model"))
-
-    def _run_solver(self, settings: AlsSettings) -> FactorModel:
-        checkpoint_root(self.ratings.sparkSession)
-        solver = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.reg,
-            seed=settings.seed,
-            numUserBlocks=self.n_blocks,
-            numItemBlocks=self.n_blocks,
-            checkpointInterval=_CHECKPOINT_INTERVAL,
-        )
-        users, movies = self.codes
-        fitted = solver.fit(users.encode(movies.encode(self.ratings, "item"), "user"))
-        return FactorModel(
-            users.decode(fitted.userFactors), movies.decode(fitted.itemFactors), settings
-        )
+        with Workspace() as space:
+            (model,) = self.snapshots(settings, [settings.iterations], space)
+            return save_model(model, path or scratch_folder(model.users.sparkSession, "model"))
+
+    def snapshots(
+        self, settings: AlsSettings, iteration_counts: Sequence[int], space: Workspace
+    ) -> list[FactorModel]:
+        """One fit's models after each count of iterations, ascending, stored in `space`."""
+        models, users = [], first_vectors(self.by_movie, settings)
+        stops = sorted({*iteration_counts, *range(0, max(iteration_counts), _STORE_EVERY)})
+        with Workspace() as between:
+            for done, stop in zip(stops, stops[1:]):
+                is_wanted, earlier = stop in iteration_counts, between.tables()
+                with Workspace() as steps:
+                    for iteration in range(done + 1, stop + 1):
+                        movies = solve_blocks(self.by_movie, users, settings.reg, steps)
+                        if is_wanted and iteration == stop:
+                            movies = space.store(movies)
+                        solved = solve_blocks(self.by_user, to_blocks(movies), settings.reg, steps)
+                        if iteration == stop:
+                            solved = (space if is_wanted else between).store(solved)
+                        users = to_blocks(solved)
+                between.free(*earlier)
+                if is_wanted:
+                    sides = _named(solved, "user_id"), _named(movies, "movie_id")
+                    models.append(FactorModel(*sides, replace(settings, iterations=stop)))
+        return models
+
+
+@contextmanager
+def training_set(ratings: DataFrame, n_fits: int = 1) -> Iterator[TrainingSet]:
+    """Lay cleaned ratings out for `n_fits` fits side by side, for the time of a ``with`` block."""
+    n_rows = ratings.count()
+    with in_blocks(ratings, block_count(ratings.sparkSession, n_rows, n_fits)) as sides:
+        yield TrainingSet(*sides, n_rows)
 
 
 def train_als(
     ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS, path: str | None = None
 ) -> FactorModel:
     """Fit a model on cleaned ratings, save it at `path` or in scratch space, and reload it."""
-    return TrainingSet.of(ratings).fit(settings, path)
+    with training_set(ratings) as training:
+        return training.fit(settings, path)
 
 
-def _no_vectors(counts: IdCounts) -> DataFrame:
-    return counts.table.withColumn("features", F.lit(None).cast("array<float>"))
+def _named(vectors: DataFrame, id_column: str) -> DataFrame:
+    return vectors.select("id", "n_ratings", "features").withColumnRenamed("id", id_column)

@@ -1,7 +1,6 @@
 """Comparing fits of one training set under different settings."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 from reeltally.functions.vectors import dot
 from reeltally.recommender.evaluation import rmse, root_mean_square
 from reeltally.recommender.model import DEFAULT_SETTINGS, AlsSettings, FactorModel, predict_ratings
-from reeltally.recommender.training import TrainingSet
+from reeltally.recommender.training import training_set
 from reeltally.session import concurrently
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import Workspace, materialize
 
 SETTINGS_GRID = tuple(AlsSettings(rank, reg=reg) for rank in (6, 12) for reg in (0.05, 0.1, 0.2))
 
@@ -21,8 +20,9 @@ def choose_settings(
     train: DataFrame, validation: DataFrame, grid: Sequence[AlsSettings] = SETTINGS_GRID
 ) -> tuple[FactorModel, DataFrame]:
     """The model with the lowest validation RMSE, and one row on each setting, numbered from 1."""
-    training = TrainingSet.of(train, n_fits=len(grid))
-    models = _fit_all(training, grid)
+    with training_set(train, n_fits=len(grid)) as training:
+        fits = [partial(training.fit, settings) for settings in grid]
+        models = concurrently(train.sparkSession, *fits)
     trials = materialize(
         _stack(
             rmse(predict_ratings(model, validation)).select(
@@ -48,12 +48,12 @@ def training_curve(
 ) -> DataFrame:
     """Training error, held-out error and the fit's ``objective`` after each count of iterations.
 
-    The fits share their codes, blocks and seed, so each retraces the shorter ones from one start.
+    They are snapshots of a single fit.
     """
-    grid = [replace(settings, iterations=count) for count in iteration_counts]
     rows = train.withColumn("trains", F.lit(True)).union(test.withColumn("trains", F.lit(False)))
-    models = _fit_all(TrainingSet.of(train, n_fits=len(grid)), grid)
-    return _stack(_curve_point(model, rows) for model in models)
+    with training_set(train) as training, Workspace() as space:
+        models = training.snapshots(settings, iteration_counts, space)
+        return materialize(_stack(_curve_point(model, rows) for model in models))
 
 
 def _curve_point(model: FactorModel, rows: DataFrame) -> DataFrame:
@@ -70,10 +70,5 @@ def _curve_point(model: FactorModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def _fit_all(training: TrainingSet, grid: Sequence[AlsSettings]) -> list[FactorModel]:
-    fits = [partial(training.fit, settings) for settings in grid]
-    return concurrently(training.ratings.sparkSession, *fits)
-
-
 def _stack(rows: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)

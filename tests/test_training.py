@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from reeltally.jobs import recommending
 from reeltally.plans.inputs import valid_history
-from reeltally.recommender import ridge
-from reeltally.recommender.codes import IdCodes, IdCounts
+from reeltally.recommender import ridge, training
 from reeltally.recommender.evaluation import rmse
-from reeltally.recommender.least_squares import alternate
 from reeltally.recommender.model import (
     VECTOR_COLUMNS,
     AlsSettings,
@@ -28,7 +26,7 @@ from reeltally.recommender.model import (
 )
 from reeltally.recommender.serving import recommend_one
 from reeltally.recommender.splits import split_bucket, split_ratings
-from reeltally.recommender.training import TrainingSet
+from reeltally.recommender.training import train_als
 from reeltally.session import session_settings
 from reeltally.settings import MAX_ROWS_PER_KEY
 from tests import brute_force
@@ -64,44 +62,24 @@ def test_split_parts_add_up_and_ignore_the_layout(spark, small_dir):
     assert test == bag(split_ratings(ratings.repartition(5))[1])
 
 
-@pytest.mark.parametrize(
-    ("ids", "is_computed"),
-    [
-        ([1_024 * n for n in range(-200, 200)], True),
-        ([2**63 - 1 - 4_000_000 * n for n in range(400)], True),
-        ([4_294_967_291 * n for n in range(400)], False),
-    ],
-)
-def test_codes_are_distinct_and_fill_the_solvers_blocks_evenly(spark, ids, is_computed):
-    ratings = frame(spark, "user_id bigint", zip(ids * 2))
-    codes = IdCodes.of(IdCounts.of(ratings, "user_id"))
-    coded = codes.encode(ratings, "user").distinct().toPandas()
-    assert codes.is_computed == is_computed
-    assert sorted(coded.user_id) == sorted(ids) and coded.user.is_unique
-    assert (coded.user % 8).value_counts().max() < 1.5 * len(ids) / 8
-
-
-def test_spark_ml_fits_ids_from_the_whole_64_bit_range(spark, awkward_dir):
+def test_ids_from_the_whole_64_bit_range_are_fitted(spark, awkward_dir):
     rows = brute_force.valid_history(awkward_dir)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        training = TrainingSet.of(valid_history(spark, awkward_dir))
-        fitted = vectors_of(training.fit())
-    assert training.codes is not None
+    fitted = vectors_of(train_als(valid_history(spark, awkward_dir)))
     best = brute_force.solve(rows, "user_id", fitted.movies)
     assert fitted.users.index.equals(best.index)
     np.testing.assert_allclose(fitted.users, best, atol=1e-4)
     assert fitted.rmse(rows) < 1.05 * brute_force.fit(rows).rmse(rows)
 
 
-def test_splitting_hot_ids_changes_no_vector(spark, awkward_dir):
+def test_the_model_ignores_hot_ids_blocks_and_partitions(spark, awkward_dir, monkeypatch):
     ratings, settings = valid_history(spark, awkward_dir), AlsSettings(rank=5, iterations=2)
-    whole = alternate(ratings, ratings.select("user_id").distinct(), settings, n_blocks=1)
-    with session_settings(spark, {MAX_ROWS_PER_KEY: "100"}):
-        training = replace(TrainingSet.of(ratings), n_blocks=3)
-        split = vectors_of(training.fit(settings))
-    assert training.codes is None
-    np.testing.assert_allclose(split.users, vectors_of(whole).users, atol=1e-4)
-    np.testing.assert_allclose(split.movies, vectors_of(whole).movies, atol=1e-4)
+    whole = vectors_of(train_als(ratings, settings))
+    for rows_per_key, n_blocks in (("400", 3), ("1000000", 7)):
+        monkeypatch.setattr(training, "block_count", lambda *_, n=n_blocks: n)
+        with session_settings(spark, {MAX_ROWS_PER_KEY: rows_per_key}):
+            split = vectors_of(train_als(ratings.repartition(n_blocks + 1), settings))
+        np.testing.assert_allclose(split.users, whole.users, atol=1e-4)
+        np.testing.assert_allclose(split.movies, whole.movies, atol=1e-4)
 
 
 @pytest.mark.parametrize("rank", [1, 2, 12, 40])
