@@ -2,7 +2,7 @@
 
 They take a DataFrame of documents with ``doc_id`` and ``text`` and ignore its other columns,
 whatever their names. A null text counts as empty, and an empty table gives an empty result. Unless
-an operator says otherwise, it answers every row on its own, so a null or repeated id passes through.
+an operator says otherwise, it answers each row alone, and null or repeated ids pass through.
 
 The modules here lay out the Spark jobs. Those in `kernels` are the steps that run inside tasks.
 """

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.documents import kernel_column, with_row_key
+from reeltally.llm.documents import DOCUMENT_WEIGHT, kernel_column, with_row_key
 from reeltally.llm.kernels.seeds import FILTER_PROBES, SeedScheme, find_seeds
 from reeltally.operators.joins import join_lookup
 from reeltally.sources.scratch import Workspace, materialize
@@ -77,7 +77,7 @@ def drop_contaminated(
         scanned, overlaps = _search(docs, benchmark, scheme, space)
         contaminated = materialize(overlaps.select(F.col("row_key").alias(key)).distinct())
         all_keys = scanned.select(F.col("row_key").alias(key))
-        clean = join_lookup(keyed, contaminated, [key], "left_anti", all_keys)
+        clean = join_lookup(keyed, contaminated, [key], "left_anti", all_keys, DOCUMENT_WEIGHT)
     return clean.drop(key)
 
 

@@ -35,7 +35,7 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Dfa:
-    """``moves[state, byte]`` is the next state; ``accepts[state]`` has a bit per matched pattern."""
+    """``moves[state, byte]`` is the next state; ``accepts[state]`` has a bit per pattern."""
 
     moves: np.ndarray
     accepts: np.ndarray

@@ -69,7 +69,7 @@ def write_warc(
     settings: WarcSettings = DEFAULT_SETTINGS,
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Archive `pages` (``page_id``, ``url``, ``html``) in a new folder, and return its `read_index`.
+    """Archive `pages` (``page_id``, ``url``, ``html``) in a new folder, and return its index.
 
     Every row becomes one record, dated `captured_at` or now. Its payload is the HTML in UTF-8, or
     empty for null. Of equal payloads, the one with the lowest id is a response and the others are

@@ -53,7 +53,8 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path):
         index = write_token_shards(documents(spark, rows), folder, shard_tokens=1000)
     assert index.count() > 2 * len(list(tmp_path.glob("*.tokens"))) > 2
     stored = read_token_shards(spark, folder).orderBy("start").collect()
-    assert bag((row.doc_id, row.token_ids) for row in stored) == bag((n, packed(t)) for n, t in rows)
+    expected = bag((doc_id, packed(text)) for doc_id, text in rows)
+    assert bag((row.doc_id, row.token_ids) for row in stored) == expected
     named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
     assert [row.doc_id for row in stored] == [None, None, *named]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
