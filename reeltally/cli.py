@@ -277,7 +277,7 @@ def stream(
 
     It runs live from the topic's newest position. With --drain it works off all that is waiting,
     stops, and shows its result. Some jobs also need --ratings, --movies or --model. A trigger takes
-    at most --lane-limit messages (1,200 by default, any number with 0) from each of Kafka's --lanes.
+    at most --lane-limit messages (1,200 by default, 0 for no limit) from each of Kafka's --lanes.
     Jobs that close windows set aside events dated over --max-early-seconds after their arrival.
     """
     kind = _choose("job", job, STREAM_JOBS)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reeltally.functions.csv_fields import float_sql, integer_sql, split_sql
 from reeltally.sources.filesystem import check_replaceable

@@ -136,8 +136,9 @@ def _misdated_messages(chance: random.Random) -> list[tuple]:
 def _link_lines() -> list[tuple]:
     header = "movieId,registryId,externalId"
     lines = [
-        *("1,0007,042", "007,n/a,N/A", "2", "3,,", " \t4 , 05 , 6 \t", '"5","0,1",2', "6;1;2", "x,1,2"),
+        *("1,0007,042", "007,n/a,N/A", "2", "3,,", " \t4 , 05 , 6 \t", '"5","0,1",2', "6;1;2"),
         *("", "\t", " \t ", header, f"{2**63},1,2", "8,01,02" + ",x" * 25_000, *["9,09,é"] * 60),
+        "x,1,2",
     ]
     return archived({"a.csv": [header, *lines], "b.csv": ["10,first,line", "11,011,"]})
 

@@ -55,6 +55,13 @@ def test_csv_files_are_reported_on_published_and_monitored(run, tmp_path):
     assert "|low_rating|7|0|12|3|" in run("stream-result monitor {out}/monitor")
 
 
+def test_a_stream_reads_what_the_intake_relays(spark, run, small_dir):
+    run("intake {rating_messages} {out}/intake {out}/outlet --lane-limit 400 --trigger-seconds 0")
+    shown = run("stream ledger {out}/outlet {out}/ledger --drain --file-format parquet")
+    lanes = spark.read.parquet(table_path(small_dir, "rating_messages")).groupBy("topic_partition")
+    assert all(f"|{lane}|{n_messages}|" in shown for lane, n_messages in lanes.count().collect())
+
+
 def test_enrichment_takes_a_limit(run, tmp_path):
     run("enrich {movie_links} {metadata_responses} {out} --limit 4")
     assert len(stored_lines(tmp_path / "documents")) == 4
@@ -73,6 +80,7 @@ def test_named_queries_are_listed_and_run(spark, run, small_dir, tmp_path):
         ("evaluate {out} {out}/model", "No saved model"),
         ("stream score {out} {out}/job", "--model"),
         ("stream movie-totals {out} {out}/job", "--ratings"),
+        ("stream monitor {out} {out}/job --lane-limit 5", "limit per lane"),
         ("query top_films {out}", "top_movies"),
     ],
 )
