@@ -39,10 +39,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class Blocks:
-    """The ratings, cached by the ``block`` of one side's ``id`` and sorted by that id.
+    """The ratings, cached by ``block``, with one row for each ``id`` of one side in a block.
 
-    A hot id ``is_split`` over several blocks. Each rating also has its ``other_id``, and the
-    ``other_block`` in which the other side holds it.
+    A row lists each ``rating``, its ``other_id``, and the ``other_block`` in which the other side
+    holds it. A hot id ``is_split`` over several blocks, so no list is longer than a block.
     """
 
     rows: DataFrame
@@ -94,18 +94,19 @@ def in_blocks(ratings: DataFrame, n_blocks: int) -> Iterator[list[Blocks]]:
     # Spark shares the cache of equal plans, and another fit of these ratings may free it any time.
     rows = rows.where(F.lit(uuid.uuid4().hex).isNotNull())
     own, other = ["id", "block", "is_split"], ["other_id", "other_block", "other_is_split"]
+    lists = [F.collect_list(name).alias(name) for name in ("rating", "other_id", "other_block")]
     layouts = []
     try:
+        rows.persist()
         for hot, names in zip(sides, ([*own, *other], [*other, *own])):
             dealt = rows.toDF(*names, "rating").repartitionById(n_blocks, "block")
-            rows = dealt.sortWithinPartitions("block", "id").persist()
-            layouts.append(Blocks(rows, n_blocks, hot.shard_counts is not None))
-        # This fills both caches, and only then does the planner see their partitioning.
-        rows.count()
+            listed = dealt.groupBy(*own).agg(*lists).sortWithinPartitions("block").persist()
+            layouts.append(Blocks(listed, n_blocks, hot.shard_counts is not None))
+        concurrently(spark, *(layout.rows.count for layout in layouts))
         yield layouts
     finally:
-        for layout in reversed(layouts):
-            layout.rows.unpersist()
+        for cache in [*(layout.rows for layout in layouts), rows]:
+            cache.unpersist()
 
 
 def _place(hot: HotKeys, n_blocks: int) -> list[Column | str]:

@@ -22,7 +22,7 @@ _SOLVED = f"id bigint, {VECTOR_COLUMNS}, sums array<double>"
 
 def first_vectors(blocks: Blocks, settings: AlsSettings) -> DataFrame:
     """For each block, the other side's start: unit vectors that depend only on id and seed."""
-    needed = blocks.rows.select("block", "other_id").toDF("block", "id").distinct()
+    needed = blocks.rows.select("block", F.explode("other_id")).toDF("block", "id").distinct()
     draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), "id") for i in range(settings.rank)]
     drawn = needed.withColumn("features", F.array(*draws).cast("array<double>"))
     return drawn.withColumn("features", direction("features").cast("array<float>"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from reeltally.recommender.kernels import matrix, tiles
+from reeltally.recommender.kernels import TILE, matrix, tiles
 
 # Tasks receive this module with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,16 +31,26 @@ def solve_ratings(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.
     return (_solve(sums, reg) for sums in _add_runs(map(_rating_terms, tiles(batches))))
 
 
-def solve_block(ratings: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
-    """`solve_ratings` for a block and the `fixed` vectors it needs, with each id's ``blocks``."""
-    places = pc.index_in(ratings["other_id"], fixed["id"])
-    features = fixed["features"].combine_chunks()
-    batches = ratings.append_column("place", places).to_batches(1 << 16)
-    paired = (rows.append_column("features", features.take(rows["place"])) for rows in batches)
-    solved = pa.Table.from_batches(solve_ratings(paired, reg)).combine_chunks()
+def solve_block(block: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
+    """The vector of each id of a block, given the `fixed` ones, and the ``blocks`` that need it."""
+    stars, other_ids, other_blocks = (
+        pc.list_flatten(block[name]) for name in ("rating", "other_id", "other_block")
+    )
+    stars, places = np.asarray(stars), np.asarray(pc.index_in(other_ids, fixed["id"]))
+    ids, is_split = np.asarray(block["id"]), np.asarray(block["is_split"])
+    owners = np.repeat(np.arange(len(block)), pc.list_value_length(block["rating"]))
+    columns = matrix(fixed["features"]).T.copy()
+
+    def add_up(part: slice) -> _Sums:
+        starts = np.flatnonzero(np.diff(owners[part], prepend=-1))
+        terms, rows = _terms(columns.take(places[part], axis=1), stars[part]), owners[part][starts]
+        return _Sums(ids[rows], is_split[rows], np.add.reduceat(terms, starts, axis=1).T)
+
+    parts = (slice(start, start + 2 * TILE) for start in range(0, len(stars), 2 * TILE))
+    vectors = (_solve(sums, reg) for sums in _add_runs(map(add_up, parts)))
+    solved = pa.Table.from_batches(vectors).combine_chunks()
 
-    owners = np.repeat(np.arange(len(solved)), solved["n_ratings"])
-    routes = np.sort(owners << 32 | np.asarray(ratings["other_block"]))
+    routes = np.sort(owners << 32 | np.asarray(other_blocks))
     routes = routes[np.append(True, routes[1:] != routes[:-1])]
     blocks = _lists(np.bincount(routes >> 32), routes.astype(np.int32))
     return solved.append_column("blocks", blocks)
@@ -56,12 +66,20 @@ def solve_shards(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.R
 
 
 def _rating_terms(batch: pa.RecordBatch) -> _Sums:
-    x = matrix(batch["features"]).T.copy()
-    products = [x[i] * x[i:] for i in range(len(x))]
-    terms = np.vstack([*products, x * np.asarray(batch["rating"]), np.ones(len(batch))])
+    terms = _terms(matrix(batch["features"]).T.copy(), np.asarray(batch["rating"]))
     return _Sums(np.asarray(batch["id"]), np.asarray(batch["is_split"]), terms.T)
 
 
+def _terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """A column of terms for each column of `x` and its rating."""
+    terms, filled = np.empty((len(x) * (len(x) + 3) // 2 + 1, len(y))), 0
+    for factor, others in [*((x[i], x[i:]) for i in range(len(x))), (y, x)]:
+        np.multiply(factor, others, out=terms[filled : filled + len(others)])
+        filled += len(others)
+    terms[-1] = 1
+    return terms
+
+
 def _add_runs(parts: Iterator[_Sums]) -> Iterator[_Sums]:
     """Add up each run of equal ids. A part's last run is held back, since the next may go on."""
     held = None
