@@ -16,6 +16,7 @@ TILE = 1_024
 _ITEMS_PER_STEP = 512
 
 _LANES_PER_MATCH = 3
+_CLUSTERING_STEPS = 6
 
 # Bounds are widened by this share, so that floating-point error never rules out a match.
 _SLACK = 1e-6
@@ -59,21 +60,48 @@ def match_schema(score_dtype: str) -> pa.Schema:
     return pa.schema(types)
 
 
-def angles(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """The angle between each vector and each unit direction; a right angle for zero vectors."""
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = vectors / np.where(lengths > 0, lengths, 1) @ directions.T
-    return np.arccos(cosines.clip(-1, 1))
+def fit_axes(vectors: np.ndarray, n_axes: int) -> np.ndarray:
+    """Unit axes around which `vectors` gather: spherical k-means, started from the first few."""
+    units = _units(vectors)
+    axes = units[:n_axes]
+    for _ in range(_CLUSTERING_STEPS):
+        sums = np.zeros_like(axes)
+        for start in range(0, len(units), TILE):
+            tile = units[start : start + TILE]
+            np.add.at(sums, nearest_axes(tile, axes)[0], tile)
+        axes = np.where(sums.any(axis=1, keepdims=True), _units(sums), axes)
+    return axes
+
+
+def nearest_axes(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest axis, and its angle to it, which is a right one for a zero vector."""
+    cosines = _units(vectors) @ axes.T
+    return cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1))
 
 
 def cone_ceilings(vectors: np.ndarray, cones: pa.Table) -> np.ndarray:
-    """For each vector and cone, a dot product that no item in the cone can exceed."""
+    """For each vector and cone, a dot product that no item in the cone can exceed.
+
+    An item lies within its cone's spread. It is also nearer to that cone's axis than to the
+    vector's nearest, so it lies behind the wall that halves the angle between the two.
+    """
     spread, shortest, longest = (np.asarray(cones[c]) for c in ("spread", "shortest", "longest"))
-    best_cosine = np.cos((angles(vectors, matrix(cones["axis"])) - spread).clip(min=0))
+    axes = matrix(cones["axis"])
+    cosines = (_units(vectors) @ axes.T).clip(-1, 1)
+    within_spread = np.cos((np.arccos(cosines) - spread).clip(min=0))
+    home, squares = cosines.argmax(axis=1), (axes**2).sum(axis=1)
+    gaps = np.sqrt((squares[home, None] + squares - 2 * axes[home] @ axes.T).clip(min=0))
+    to_wall = (cosines.max(axis=1, keepdims=True) - cosines) / (gaps + _SLACK)
+    best_cosine = np.minimum(within_spread, np.sqrt((1 - to_wall**2).clip(min=0)))
     per_length = np.where(best_cosine > 0, longest, shortest) * best_cosine + _SLACK * longest
     return np.linalg.norm(vectors, axis=1, keepdims=True) * per_length
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
 def _scan(queries: pa.RecordBatch, ids: np.ndarray, items: np.ndarray, leaders: "_Leaders") -> None:
     """Walk `items` from longest to shortest, retiring each query once none can reach its bar."""
     vectors = matrix(queries["features"])

@@ -6,6 +6,9 @@
 2. All other items are grouped into cones by direction. A query travels only to the cones that
    could still beat its k-th score (Ram and Gray, KDD 2012). Both sides of a cone are cut into
    blocks, so that no task holds more than one block of each, however crowded the cone is.
+
+Among unit vectors none is longer than another, so `nearest_neighbours` has no head. A vector's own
+cone takes that place, and gives it a k-th score that rises as the catalog gets denser.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.vectors import direction, length
+from reeltally.functions.vectors import length
 from reeltally.operators.joins import join_lookup
 from reeltally.operators.ranking import top_k_per
 from reeltally.recommender import kernels
@@ -27,6 +30,13 @@ from reeltally.sources.scratch import materialize
 MAX_CONES = 4_096
 
 _CONES_PER_BLOCK = 32
+
+# Axes are fitted on this many items each. They only place rows, and never change a result.
+_SAMPLE_PER_CONE = 16
+
+# A vector's own cone should offer this many candidates for each neighbour that it needs.
+_HOME_ITEMS_PER_MATCH = 8
+
 _BLOCK = ["cone", "item_shard"]
 
 
@@ -38,6 +48,10 @@ class _Search:
     barred: DataFrame | None
     skip_self: bool
 
+    def __post_init__(self) -> None:
+        if self.k < 1:
+            raise ValueError(f"k must be at least 1, not {self.k}")
+
     @property
     def schema(self) -> str:
         return f"query_id bigint, rank_no int, item_id bigint, score {self.score_type}"
@@ -61,8 +75,6 @@ def top_matches(
     query and item id to leave out, and `skip_self` leaves out a query's own id. Scores are compared
     as `score_type`, 'float' or 'double', and ties go to the lower item id.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
     if barred is not None:
         barred = barred.toDF("query_id", "item_id")
     search = _Search(k, score_type, search_block_size(items.sparkSession), barred, skip_self)
@@ -79,9 +91,36 @@ def top_matches(
         (F.col("length") == last_length) & (F.col("item_id") <= last_id)
     )
     leaders = materialize(_search_head(search, queries, items.where(in_head), head))
+    placed, cones = _group_into_cones(items.where(~in_head), search.block_size / _CONES_PER_BLOCK)
+    rivals = _search_cones(search, _route(_with_floors(queries, leaders, k), cones), placed)
+    return _best(leaders.union(rivals), k)
+
+
+def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+    """The `top_matches` of each of `vectors` among the others, for vectors of about one length."""
+    search = _Search(k, "float", search_block_size(vectors.sparkSession), None, skip_self=True)
+    items = vectors.toDF("item_id", "features").withColumn("length", length("features"))
+    if items.count() <= search.block_size:
+        return top_matches(vectors, vectors, k, skip_self=True)
+
+    cone_size = max(search.block_size / _CONES_PER_BLOCK, _HOME_ITEMS_PER_MATCH * k)
+    placed, cones = _group_into_cones(items, cone_size)
+    queries = placed.select("item_id", "features", "cone").toDF("query_id", "features", "home")
+    at_home = queries.withColumns({"cone": F.col("home"), "floor": F.lit(None).cast("double")})
+    leaders = materialize(_best(_search_cones(search, at_home, placed), k))
+    visits = _route(_with_floors(queries, leaders, k), cones)
+    rivals = _search_cones(search, visits.where(F.col("cone") != F.col("home")), placed)
+    return _best(leaders.union(rivals), k)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return top_k_per(matches, ["query_id"], k, [F.desc("score"), "item_id"])
+
+
+def _with_floors(queries: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """`queries` with the ``floor`` that a rival must reach, or null while they lack k matches."""
     floors = leaders.where(F.col("rank_no") == k).select("query_id", F.col("score").alias("floor"))
-    rivals = _search_cones(search, queries.join(floors, "query_id", "left"), items.where(~in_head))
-    return top_k_per(leaders.union(rivals), ["query_id"], k, [F.desc("score"), "item_id"])
+    return queries.join(floors, "query_id", "left")
 
 
 def _search_head(
@@ -95,9 +134,8 @@ def _search_head(
     )
 
 
-def _search_cones(search: _Search, queries: DataFrame, items: DataFrame) -> DataFrame:
-    placed, cones = _group_into_cones(items, search.block_size)
-    visits = materialize(_route(queries, cones)).withColumn("cone", F.explode("cones"))
+def _search_cones(search: _Search, visits: DataFrame, placed: DataFrame) -> DataFrame:
+    """The best matches of each visiting query in each block of the ``cone`` that it visits."""
     grid = materialize(
         _blocks_per_cone(placed, search, "n_item_shards").join(
             _blocks_per_cone(visits, search, "n_query_shards"), "cone"
@@ -124,21 +162,20 @@ def _search_cones(search: _Search, queries: DataFrame, items: DataFrame) -> Data
     return meetings.applyInArrow(search_block, search.schema)
 
 
-def _group_into_cones(items: DataFrame, block_size: int) -> tuple[DataFrame, pa.Table]:
+def _group_into_cones(items: DataFrame, cone_size: float) -> tuple[DataFrame, pa.Table]:
     """Put each item into the ``cone`` of the nearest axis, and summarise every cone.
 
-    The axes are the directions of items picked by hash, so dense regions get narrow cones.
+    The axes are fitted to items picked by hash, so dense regions get narrow cones.
     """
-    n_cones = min(MAX_CONES, 1 + items.count() * _CONES_PER_BLOCK // block_size)
-    picked = items.orderBy(F.xxhash64("item_id")).limit(n_cones)
-    axes = picked.select(direction("features").alias("axis")).toArrow()["axis"]
-    directions = kernels.matrix(axes)
+    n_cones = min(MAX_CONES, 1 + int(items.count() / cone_size))
+    picked = items.orderBy(F.xxhash64("item_id")).limit(n_cones * _SAMPLE_PER_CONE)
+    axes = kernels.fit_axes(kernels.matrix(picked.toArrow()["features"]), n_cones)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in kernels.tiles(batches):
-            angles = kernels.angles(kernels.matrix(batch["features"]), directions)
-            with_cone = batch.append_column("cone", pa.array(angles.argmin(axis=1)))
-            yield with_cone.append_column("angle", pa.array(angles.min(axis=1)))
+            nearest, angles = kernels.nearest_axes(kernels.matrix(batch["features"]), axes)
+            with_cone = batch.append_column("cone", pa.array(nearest))
+            yield with_cone.append_column("angle", pa.array(angles))
 
     placed = materialize(
         items.mapInArrow(place, f"{items.schema.toDDL()}, cone bigint, angle double")
@@ -149,11 +186,11 @@ def _group_into_cones(items: DataFrame, block_size: int) -> tuple[DataFrame, pa.
         F.max("length").alias("longest"),
     )
     summaries = cones.limit(MAX_CONES).toArrow()
-    return placed, summaries.append_column("axis", axes.take(summaries["cone"]))
+    return placed, summaries.append_column("axis", pa.array(list(axes)).take(summaries["cone"]))
 
 
 def _route(queries: DataFrame, cones: pa.Table) -> DataFrame:
-    """The queries that the head didn't settle, each with the ``cones`` that it must visit."""
+    """Each query once for every ``cone`` in which an item could reach its ``floor``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in kernels.tiles(batches):
@@ -165,7 +202,8 @@ def _route(queries: DataFrame, cones: pa.Table) -> DataFrame:
             yield batch.append_column("cones", lists)
 
     routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cones array<bigint>")
-    return routed.where(F.size("cones") > 0)
+    unsettled = materialize(routed.where(F.size("cones") > 0))
+    return unsettled.withColumn("cone", F.explode("cones")).drop("cones")
 
 
 def _with_barred(

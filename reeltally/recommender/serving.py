@@ -10,7 +10,7 @@ from reeltally.operators.joins import fits_broadcast, join_lookup
 from reeltally.operators.ranking import top_k
 from reeltally.recommender.least_squares import fold_in_users
 from reeltally.recommender.model import FactorModel
-from reeltally.recommender.search import top_matches
+from reeltally.recommender.search import nearest_neighbours, top_matches
 from reeltally.sources.scratch import materialize
 
 LIST_COLUMNS = ("user_id", "rank_no", "movie_id", "score")
@@ -83,7 +83,7 @@ def recommend_unseen(
 def similar_movies(model: FactorModel, k: int = 10) -> DataFrame:
     """Each movie's `k` nearest others by the cosine of their vectors, which is 0 for a zero one."""
     units = model.movies.select("movie_id", direction("features"))
-    nearest = top_matches(units, units, k, skip_self=True)
+    nearest = nearest_neighbours(units, k)
     named = nearest.toDF("movie_id", "rank_no", "similar_movie_id", "similarity")
     return named.withColumn("similarity", F.col("similarity").cast("double"))
 

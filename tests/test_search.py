@@ -1,14 +1,17 @@
 """The pruned top-k search finds what scoring every pair finds, ties included."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reeltally.recommender.kernels import best_matches
+from reeltally.recommender import search
+from reeltally.recommender.kernels import best_matches, cone_ceilings, fit_axes, nearest_axes
 from reeltally.recommender.model import DEFAULT_SETTINGS, FactorModel
-from reeltally.recommender.search import top_matches
+from reeltally.recommender.search import nearest_neighbours, top_matches
 from reeltally.recommender.serving import shortlist
 from reeltally.session import session_settings
 from reeltally.settings import SEARCH_BLOCK_SIZE
@@ -87,6 +90,56 @@ def test_neighbours_are_found_across_blocks_so_small_that_some_are_empty(spark):
     assert sorted(map(tuple, found)) == every_pair(vectors, vectors, 2, set(zip(vectors, vectors)))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    seed=st.integers(0, 2**32),
+    n_axes=st.sampled_from([1, 2, 9, 60]),
+    spread=st.sampled_from([0, 1, 50]),
+    noise=st.sampled_from([0, 1e-12, 1e-7, 1]),
+)
+def test_no_item_exceeds_the_ceiling_of_its_cone(seed, n_axes, spread, noise):
+    chance = np.random.default_rng(seed)
+    items = chance.integers(-spread, spread + 1, (60, 3)) + chance.normal(0, noise, (60, 3))
+    axes, lengths = fit_axes(items, n_axes), np.linalg.norm(items, axis=1)
+    homes, angles = nearest_axes(items, axes)
+    used, places = np.unique(homes, return_inverse=True)
+    cones = [
+        {
+            "axis": axes[cone],
+            "spread": angles[homes == cone].max(),
+            "shortest": lengths[homes == cone].min(),
+            "longest": lengths[homes == cone].max(),
+        }
+        for cone in used
+    ]
+    assert (items @ items.T <= cone_ceilings(items, pa.Table.from_pylist(cones))[:, places]).all()
+
+
+def test_nearest_neighbours_equal_brute_force_with_copies_ties_and_a_zero_vector(spark):
+    vectors = whole_vectors(np.random.default_rng(1), range(150), 3)
+    vectors |= dict.fromkeys(range(200, 275), [1.0, 2.0, 0.0]) | {-7: [0.0] * 3}
+    with session_settings(spark, {SEARCH_BLOCK_SIZE: "16"}):
+        found = nearest_neighbours(frame(spark, VECTORS, vectors.items()), k=3).collect()
+    assert sorted(map(tuple, found)) == every_pair(vectors, vectors, 3, set(zip(vectors, vectors)))
+
+
+def test_the_share_of_pairs_scored_falls_as_the_catalog_grows(spark):
+    shares = []
+    for n_items in (600, 4_800):
+        units = np.random.default_rng(0).normal(size=(n_items, 6))
+        units = (units / np.linalg.norm(units, axis=1, keepdims=True)).astype(np.float32)
+        watched = patch.object(search, "_search_cones", wraps=search._search_cones)
+        with session_settings(spark, {SEARCH_BLOCK_SIZE: "512"}), watched as searches:
+            found = nearest_neighbours(frame(spark, VECTORS, enumerate(units.tolist())), k=5)
+            scores = found.orderBy("query_id", "rank_no").toArrow()["score"].to_numpy()
+        cosines = units @ units.T - 3 * np.eye(n_items, dtype=np.float32)
+        np.testing.assert_allclose(scores, np.sort(cosines)[:, :-6:-1].ravel(), atol=1e-6)
+        sides = [call.args[1:] for call in searches.call_args_list]
+        n_scored = sum(visits.join(placed, "cone").count() for visits, placed in sides)
+        shares.append(n_scored / n_items**2)
+    assert shares[1] < shares[0] / 2
+
+
 def test_shortlist_grows_until_it_covers_the_users_outside_its_panel(spark):
     chance = np.random.default_rng(0)
     users, movies = chance.normal(1, 0.5, (6_000, 6)), chance.normal(0, 1, (2_000, 6))
