@@ -9,7 +9,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.json_fields import is_json_object, json_string, object_fields
+from reeltally.functions.json_fields import is_json_object, json_string, object_fields, sole_object
 from reeltally.functions.times import span_start, utc_date
 from reeltally.operators.catalog import with_release_year
 from reeltally.operators.joins import join_lookup
@@ -55,11 +55,12 @@ def most_rated_documents(
 
 
 def movie_metadata(documents: DataFrame) -> DataFrame:
-    """The documents as typed columns. A field that is missing or of another JSON type is null."""
-    fields = documents.select("movie_id", object_fields(F.col("body"), _DOCUMENT_FIELDS))
+    """The documents as typed columns. A field that is missing or of another JSON type is null.
+
+    Where an object repeats a key, the last value counts.
+    """
+    fields = documents.select("movie_id", "body", object_fields(F.col("body"), _DOCUMENT_FIELDS))
     date_text = json_string(F.col("release_date"))
-    genres = F.try_variant_get("genres", "$", "array<variant>")
-    genre_names = F.array_compact(F.transform(genres, lambda genre: json_string(genre, "$.name")))
     return fields.select(
         "movie_id",
         json_string(F.col("title")).alias("title"),
@@ -71,8 +72,8 @@ def movie_metadata(documents: DataFrame) -> DataFrame:
         "popularity",
         "vote_average",
         "vote_count",
-        genre_names.alias("genre_names"),
-        json_string(F.col("collection"), "$.name").alias("collection_name"),
+        _genre_names().alias("genre_names"),
+        _collection_name().alias("collection_name"),
     )
 
 
@@ -163,6 +164,27 @@ def ratings_by_metadata_genre(ratings: DataFrame, documents: DataFrame) -> DataF
     )
 
 
+def _genre_names() -> Column:
+    genres = F.try_variant_get("genres", "$", "array<variant>")
+    names = F.transform(genres, lambda genre: json_string(genre, "$.name"))
+    reread = F.transform(F.from_json(_field_text("genres"), "array<string>"), _name_in)
+    return F.array_compact(F.when(F.col("genres").isNotNull(), names).otherwise(reread))
+
+
+def _collection_name() -> Column:
+    name, reread = json_string(F.col("collection"), "$.name"), _name_in(_field_text("collection"))
+    return F.when(F.col("collection").isNotNull(), name).otherwise(reread)
+
+
+def _field_text(name: str) -> Column:
+    """A field as JSON text, for values that no variant can hold because they repeat a key."""
+    return F.from_json("body", f"{name} string")[name]
+
+
+def _name_in(text: Column) -> Column:
+    return json_string(sole_object(text, "name: variant")[0]["name"])
+
+
 def _succeeded() -> Column:
     return F.col("http_status").eqNullSafe(HTTPStatus.OK.value) & is_json_object(F.col("body"))
 

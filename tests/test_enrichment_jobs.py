@@ -2,11 +2,13 @@
 
 import json
 import uuid
+from datetime import date
 
 import pytest
 
 from reeltally.jobs import enrichment
-from tests.support import at, bag, frame, stored_lines
+from reeltally.operators.metadata import crawl_health, flat_metadata
+from tests.support import DAY, at, bag, frame, stored_lines
 
 # Replies of the metadata service, made up for the test.
 DOCUMENT = {"title": 'Say "Hi"\n안녕', "collection": None, "unknown": [{"deep": [1.5, None]}]}
@@ -68,3 +70,27 @@ def test_master_table_is_replaced_in_the_warehouse(spark, links, responses):
         enrichment.build_master_table(movies, ratings, links, responses, database)
     stored = spark.table(f"{database}.{enrichment.MASTER_TABLE}")
     assert bag(stored) == bag([(1, "Kept (1999)", "War", 1999, 1, 4.0, None, None, None)])
+
+
+def test_a_repeated_key_spoils_no_name(spark):
+    # Documents made up for the test, and their genre and collection names.
+    names = {
+        '{"genres": [{"id": 1, "id": 2, "name": "A"}, 7, {"name": "B"}]}': ("A|B", None),
+        '{"genres": [{"name": "A", "name": "B"}, {"name": 5}, null]}': ("B", None),
+        '{"collection": {"id": 1, "id": 1, "name": "C"}, "genres": [{"name": "A"}]}': ("A", "C"),
+        '{"collection": {"name": "C", "name": 3}, "genres": {"a": 1, "a": 2}}': (None, None),
+        '{"collection": [{"name": "C", "name": "D"}]}': (None, None),
+        json.dumps({"genres": '[{"name": "A"}]', "collection": '{"name": "C"}'}): (None, None),
+    }
+    documents = frame(spark, "movie_id bigint, body string", enumerate(names))
+    found = flat_metadata(documents).select("movie_id", "genre_names", "collection_name")
+    assert bag(found) == bag((number, *pair) for number, pair in enumerate(names.values()))
+
+
+def test_crawl_health_counts_each_attempt_under_one_cause(spark):
+    later = [(7, "e", at(60), 404, None), (8, "e", at(DAY - 1), None, None)]
+    next_day = [(9, "e", at(DAY), 503, "{}")]
+    health = crawl_health(frame(spark, "metadata_responses", REPLIES + later + next_day))
+    assert bag(health) == bag(
+        [(date(1970, 1, 1), 8, 4, 1, 1, 1, 1, 0, 6), (date(1970, 1, 2), 1, 0, 0, 0, 0, 0, 1, 1)]
+    )

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from reeltally.operators.alerts import LOW_RATING, TRIGGER_SECONDS, AlertRule
 from reeltally.operators.events import decode_events
-from reeltally.operators.lateness import alert_history, late_events
+from reeltally.operators.lateness import alert_history, late_events, lateness_sweep
 from reeltally.session import SHUFFLE_PARTITIONS
 from reeltally.sources.topics import FolderTopic
 from reeltally.streaming import detectors, landing, serving, windows
@@ -310,3 +310,17 @@ def test_each_lane_keeps_its_limit_and_its_place_across_a_crash(spark, tmp_path)
     ]
     with pytest.raises(ValueError, match="can't be kept"):
         intake.drain(FolderTopic(topic.path, "text"), outlet.publish_batch)
+
+
+def test_a_looser_bound_on_lateness_loses_fewer_events(spark):
+    # The first trigger sets the clock to 120. The others' windows end at 120, 108, 60 and 12.
+    arrivals_and_times = [(120, 120), (132, 119), (132, 100), (132, 59), (132, 0)]
+    messages = [
+        (number, 0, at(arrival), payload(number, 1, 1.0, ts))
+        for number, (arrival, ts) in enumerate(arrivals_and_times)
+    ]
+    events = decode_events(frame(spark, "rating_messages", messages))
+    swept = lateness_sweep(events, bounds=(0, 12, 13, 60, 61, 109), rules=[LOW_RATING])
+    assert bag(swept.select("lateness_seconds", "n_late", "late_share")) == bag(
+        [(0, 4, 0.8), (12, 3, 0.6), (13, 2, 0.4), (60, 2, 0.4), (61, 1, 0.2), (109, 0, 0.0)]
+    )
