@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import get_args
 
 from pyspark.errors import AnalysisException
@@ -33,6 +34,7 @@ from reeltally.streaming.clock import MAX_EARLY_SECONDS
 from reeltally.streaming.intake import LaneIntake
 from reeltally.streaming.job import ClockedJob
 from reeltally.streaming.monitor import AbuseMonitor
+from reeltally.streaming.rollover import RatingHistory, RollingArchive, daily_balance, roll_over
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 
@@ -45,6 +47,7 @@ STREAM_JOBS = {
     "hot-movies": detectors.HotMovies,
     "decode": landing.EventLog,
     "archive": landing.EventArchive,
+    "rolling-archive": RollingArchive,
     "deduplicate": landing.DistinctEvents,
     "ledger": landing.IntakeLedger,
     "latest-ratings": serving.LatestRatings,
@@ -315,6 +318,23 @@ def intake(
     return relay.read().orderBy("trigger_no", "topic_partition")
 
 
+@command
+def rollover(
+    spark: SparkSession, archive: str, table: str, cutoff: str, ratings: str = ""
+) -> DataFrame:
+    """Move what reached the 'rolling-archive' stream before a date or time into a ratings table.
+
+    A new table starts from --ratings, if they are given.
+    """
+    landed, history = RollingArchive(spark, archive), RatingHistory(spark, table)
+    moment = datetime.fromisoformat(cutoff)
+    if ratings:
+        history.seed(_read(spark, "ratings", ratings))
+    move = roll_over(landed, history, moment)
+    log.info("The archive no longer needs its folders before batch_id=%d", move.first_live_batch)
+    return daily_balance(landed, history).orderBy(F.desc("day_label"), "store_name")
+
+
 @command
 def stream_result(spark: SparkSession, job: str, folder: str) -> DataFrame:
     """Show what a streaming job has stored so far, whether or not it is running."""

@@ -14,7 +14,7 @@ from reeltally.plans.inputs import saved_model, valid_history
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import read_table, read_tables, table_path
 from reeltally.sources.topics import FolderTopic
-from reeltally.streaming import detectors, landing, replay, serving, windows
+from reeltally.streaming import detectors, landing, replay, rollover, serving, windows
 from reeltally.streaming.clock import MAX_EARLY_SECONDS
 from reeltally.streaming.intake import LaneIntake
 from reeltally.streaming.job import StreamJob
@@ -25,6 +25,9 @@ Job = TypeVar("Job", bound=StreamJob)
 # The restart rehearsal stops the monitor at this moment, in the middle of a window.
 MONITOR_STOP = datetime(2020, 1, 2, 12, 0, 6, tzinfo=UTC)
 
+# The days of the stored topic before this moment are finished.
+ROLLOVER_CUTOFF = datetime(2020, 1, 3, tzinfo=UTC)
+
 
 def abuse_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's final alerts on one-star attacks and user floods."""
@@ -91,6 +94,18 @@ def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _restarted(_job(landing.EventArchive, spark, data_dir), data_dir)
 
 
+def archive_rollover_job(
+    spark: SparkSession, data_dir: str, cutoff: datetime = ROLLOVER_CUTOFF
+) -> DataFrame:
+    """What the warehouse and the archive hold per day, once finished days have been moved over."""
+    history = rollover.RatingHistory(spark, scratch_folder(spark, "history"))
+    history.seed(read_table(spark, data_dir, "ratings"))
+    archive = _job(rollover.RollingArchive, spark, data_dir)
+    replay.replay_by_day(archive, read_table(spark, data_dir, "rating_messages"))
+    rollover.roll_over(archive, history, cutoff)
+    return rollover.daily_balance(archive, history)
+
+
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event once, across a restart."""
     return _restarted(_job(landing.DistinctEvents, spark, data_dir), data_dir)

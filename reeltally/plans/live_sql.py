@@ -95,6 +95,19 @@ SELECT message_id, user_id, movie_id, rating, ts, {utc_date("ts")} AS rating_dat
 FROM decoded WHERE {IS_VALID} AND ts IS NOT NULL
 """
 
+STORES_AFTER_ROLLOVER = f"""{with_(EVENTS)}
+SELECT store_name, coalesce({utc_date("ts")}::VARCHAR, 'undated') AS day_label,
+       count(*) AS n_rows, count(*) FILTER (is_live) AS n_live,
+       coalesce(sum(rating::DOUBLE) FILTER (isfinite(rating)), 0) AS rating_sum
+FROM (
+    SELECT 'warehouse' AS store_name, rating, ts, false AS is_live FROM ratings
+    UNION ALL
+    SELECT if(epoch(arrived_at) < epoch(DATE '2020-01-03'), 'warehouse', 'archive'),
+           rating, ts, true
+    FROM decoded WHERE {IS_VALID} AND ts IS NOT NULL
+) GROUP BY store_name, day_label
+"""
+
 DISTINCT_EVENTS = f"""{with_(EVENTS)}
 SELECT DISTINCT user_id, movie_id, rating, ts
 FROM decoded WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL
