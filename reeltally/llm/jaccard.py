@@ -17,7 +17,7 @@ from reeltally.llm.shingle_table import store_shingle_table
 from reeltally.llm.similarity_search import likeliest_pairs, remaining_pairs, store_blocks
 from reeltally.operators.components import component_roots
 from reeltally.operators.joins import HotKeys, join_lookup
-from reeltally.session import session_settings
+from reeltally.session import SHUFFLE_PARTITIONS, session_settings
 from reeltally.sources.scratch import Workspace, materialize
 
 DEFAULT_SETTINGS = JoinSettings()
@@ -75,14 +75,25 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTI
 
 
 def _with_leaders(docs: DataFrame, settings: JoinSettings, space: Workspace) -> DataFrame:
-    """Each row's ``size`` and ``standing``, and the lowest standing in its class as ``leader``."""
+    """Each row's ``size`` and ``standing``, and the lowest standing in its class as ``leader``.
+
+    Every class is dealt to as many shards as there are partitions, so even one with a third of all
+    rows loads the tasks evenly. Only one row per shard is brought together.
+    """
     members, sets = store_shingle_table(docs, settings, space)
     labels = _labelled(sets.select("node", "digest", "size"), _connect(sets, settings, space))
-    rows = space.store(join_lookup(members, labels.drop("node"), ["digest"]))
+    n_shards = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    shard = F.pmod(F.xxhash64(F.spark_partition_id(), "doc_id", "digest"), n_shards)
+    labelled = join_lookup(members, labels.drop("node"), ["digest"])
+    rows = space.store(labelled.withColumn("shard", shard))
     standing = F.struct(F.col("doc_id").isNull().alias("is_nameless"), "doc_id", "digest")
     ranked = rows.withColumn("standing", standing)
-    leaders = ranked.groupBy("label").agg(F.min("standing").alias("leader"))
-    return join_lookup(ranked, leaders, ["label"])
+    firsts = ranked.groupBy("label", "shard").agg(F.min("standing").alias("first"))
+    leaders = firsts.groupBy("label").agg(
+        F.min("first").alias("leader"), F.collect_list("shard").alias("shards")
+    )
+    per_shard = leaders.select("label", "leader", F.explode("shards").alias("shard"))
+    return ranked.join(per_shard, ["label", "shard"])
 
 
 def _connect(sets: DataFrame, settings: JoinSettings, space: Workspace) -> DataFrame:
