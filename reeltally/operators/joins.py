@@ -7,6 +7,7 @@ other side is an aggregate on the join key, which is what most lookups here are.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,12 +88,19 @@ class HotKeys:
         return marked.select(*rows.columns, shard.alias(self._shard))
 
 
+class KeyCensus:
+    """The `HotKeys` of a table that is joined many times. Each is found once, when first needed."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.hot_keys = cache(partial(HotKeys.of, rows))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | KeyCensus | None = None,
     row_weight: int = 1,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has one row per key.
@@ -101,7 +109,8 @@ def join_lookup(
     shuffled, with each hot key's rows split into shards and its lookup row repeated for each.
 
     `how` is an inner or left-sided join. `key_source` is a cheaper frame than `rows` in which to
-    count keys, such as the input of an earlier join. `row_weight` is as in `HotKeys.of`.
+    count keys, such as the input of an earlier join, or a census that several joins share.
+    `row_weight` is as in `HotKeys.of`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be joined as {how!r}")
@@ -109,16 +118,22 @@ def join_lookup(
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = HotKeys.of(rows if key_source is None else key_source, keys, row_weight)
-    return hot.join(rows, lookup, how)
+    if not isinstance(key_source, KeyCensus):
+        key_source = KeyCensus(rows if key_source is None else key_source)
+    return key_source.hot_keys(tuple(keys), row_weight).join(rows, lookup, how)
 
 
 def join_users_and_movies(
-    rows: DataFrame, users: DataFrame, movies: DataFrame, how: str = "inner"
+    rows: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    how: str = "inner",
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """Join `rows` to one lookup by ``user_id`` and to another by ``movie_id``."""
-    with_movies = join_lookup(rows, movies, ["movie_id"], how)
-    return join_lookup(with_movies, users, ["user_id"], how, key_source=rows)
+    census = census or KeyCensus(rows)
+    with_movies = join_lookup(rows, movies, ["movie_id"], how, census)
+    return join_lookup(with_movies, users, ["user_id"], how, census)
 
 
 def narrow_lookup(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:

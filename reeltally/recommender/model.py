@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.vectors import dot
-from reeltally.operators.joins import join_users_and_movies, narrow_lookup
+from reeltally.operators.joins import KeyCensus, join_users_and_movies, narrow_lookup
 from reeltally.session import concurrently
 from reeltally.sources.filesystem import child, exists, numbered_folders, read_marker, write_marker
 from reeltally.sources.parquet_files import SUCCESS_MARKER, replace_parquet
@@ -63,12 +63,18 @@ class FactorModel:
         users = narrow_lookup(self.users, pairs, "user_id")
         return FactorModel(users, narrow_lookup(self.movies, pairs, "movie_id"), self.settings)
 
-    def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
-        """`pairs` with ``user_features``, ``movie_features`` and their product, ``prediction``."""
+    def with_vectors(
+        self, pairs: DataFrame, how: str = "inner", census: KeyCensus | None = None
+    ) -> DataFrame:
+        """`pairs` with ``user_features``, ``movie_features`` and their product, ``prediction``.
+
+        Models that score the same `pairs` can share one `census` of them.
+        """
         users = self.users.select("user_id", F.col("features").alias("user_features"))
         movies = self.movies.select("movie_id", F.col("features").alias("movie_features"))
         prediction = dot("user_features", "movie_features", self.settings.rank).cast("float")
-        return join_users_and_movies(pairs, users, movies, how).withColumn("prediction", prediction)
+        joined = join_users_and_movies(pairs, users, movies, how, census)
+        return joined.withColumn("prediction", prediction)
 
 
 def predict_ratings(model: FactorModel, pairs: DataFrame) -> DataFrame:

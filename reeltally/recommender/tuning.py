@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.vectors import dot
+from reeltally.operators.joins import KeyCensus
 from reeltally.recommender.evaluation import rmse, root_mean_square
-from reeltally.recommender.model import DEFAULT_SETTINGS, AlsSettings, FactorModel, predict_ratings
+from reeltally.recommender.model import DEFAULT_SETTINGS, AlsSettings, FactorModel
 from reeltally.recommender.training import training_set
 from reeltally.session import concurrently
 from reeltally.sources.scratch import Workspace, materialize
@@ -23,9 +24,10 @@ def choose_settings(
     with training_set(train, n_fits=len(grid)) as training:
         fits = [partial(training.fit, settings) for settings in grid]
         models = concurrently(train.sparkSession, *fits)
+    census = KeyCensus(validation)
     trials = materialize(
         _stack(
-            rmse(predict_ratings(model, validation)).select(
+            rmse(model.with_vectors(validation, census=census)).select(
                 F.lit(number).alias("setting_no"),
                 F.lit(model.settings.rank).alias("factor_rank"),
                 F.lit(model.settings.reg).cast("double").alias("reg"),
@@ -51,16 +53,17 @@ def training_curve(
     They are snapshots of a single fit.
     """
     rows = train.withColumn("trains", F.lit(True)).union(test.withColumn("trains", F.lit(False)))
+    census = KeyCensus(rows)
     with training_set(train) as training, Workspace() as space:
         models = training.snapshots(settings, iteration_counts, space)
-        return materialize(_stack(_curve_point(model, rows) for model in models))
+        return materialize(_stack(_curve_point(model, rows, census) for model in models))
 
 
-def _curve_point(model: FactorModel, rows: DataFrame) -> DataFrame:
+def _curve_point(model: FactorModel, rows: DataFrame, census: KeyCensus) -> DataFrame:
     rank, trains, prediction = model.settings.rank, F.col("trains"), F.col("prediction")
     sizes = sum(dot(side, side, rank) for side in ("user_features", "movie_features"))
     loss = (F.col("rating").cast("double") - prediction) ** 2 + model.settings.reg * sizes
-    return model.with_vectors(rows).agg(
+    return model.with_vectors(rows, census=census).agg(
         F.lit(model.settings.iterations).alias("n_iterations"),
         F.count_if(trains).alias("n_train"),
         F.count_if(~trains).alias("n_scored"),

@@ -1,10 +1,12 @@
 """Lookups give the rows of a plain join, while no task gets all the rows of a hot key."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators.components import component_roots
-from reeltally.operators.joins import HotKeys, join_lookup, narrow_lookup
+from reeltally.operators.joins import HotKeys, KeyCensus, join_lookup, narrow_lookup
 from reeltally.session import session_settings
 from reeltally.settings import MAX_ROWS_PER_KEY
 from tests.support import bag, executed_plan, frame
@@ -63,3 +65,12 @@ def test_components_follow_long_chains_and_large_stars(spark, as_if_large):
     roots = dict(component_roots(frame(spark, "a bigint, b bigint", edges * 2)).collect())
     star = dict.fromkeys([2**63 - 1, *range(-88, 0)], -89)
     assert roots == dict.fromkeys(range(2, 101), 1) | star
+
+
+def test_joins_that_share_a_census_count_the_keys_once(rows, lookup, as_if_large):
+    with patch.object(HotKeys, "of", wraps=HotKeys.of) as counting:
+        census = KeyCensus(rows)
+        for how in ("inner", "left"):
+            joined = join_lookup(rows, lookup, ["key"], how, census)
+            assert bag(joined) == bag(rows.join(lookup, "key", how))
+    assert counting.call_count == 1
