@@ -64,14 +64,19 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTI
     """One row of `docs`, with all its columns, for each of the `similarity_classes`.
 
     The row with the lowest id stays; one without an id stays only if its class has no other. Rows
-    with the same id and text count as one. Documents without words all stay.
+    with the same id and text count as one, and only those are sorted with their texts. Documents
+    without words all stay.
     """
     keyed, key = with_row_key(docs)
     with session_settings(docs.sparkSession, _FREE_SHUFFLES), Workspace() as space:
         classes = _with_leaders(docs, settings, space)
         leaders = classes.where((F.col("size") == 0) | (F.col("standing") == F.col("leader")))
-        staying = materialize(leaders.select(row_key(F.col("digest")).alias(key)))
-    return keyed.join(staying, key, "left_semi").dropDuplicates([key]).drop(key)
+        staying = materialize(leaders.groupBy(row_key(F.col("digest")).alias(key)).count())
+    kept = keyed.join(staying.where(F.col("count") == 1).select(key), key, "left_semi")
+    repeated = staying.where(F.col("count") > 1).select(key)
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _with_leaders(docs: DataFrame, settings: JoinSettings, space: Workspace) -> DataFrame:
