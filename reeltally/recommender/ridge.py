@@ -14,11 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from reeltally.recommender.kernels import TILE, matrix, tiles
+from reeltally.recommender.kernels import matrix, tiles
 
 # Tasks receive this module with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Ratings that are multiplied out in one step, which bounds its memory.
+_STACK_RATINGS = 8_192
+
 
 class _Sums(NamedTuple):
     ids: np.ndarray
@@ -26,34 +29,61 @@ class _Sums(NamedTuple):
     terms: np.ndarray
 
 
+class _RatingLists:
+    """Each id's ratings in a block. After the last comes one of no stars for the zero vector."""
+
+    def __init__(self, block: pa.Table, fixed: pa.Table) -> None:
+        self.counts = np.asarray(pc.list_value_length(block["rating"]), np.int64)
+        self._starts = self.counts.cumsum() - self.counts
+        self._ids, self._is_split = np.asarray(block["id"]), np.asarray(block["is_split"])
+        self._stars = np.append(pc.list_flatten(block["rating"]), 0.0)
+        self._places = np.append(pc.index_in(pc.list_flatten(block["other_id"]), fixed["id"]), -1)
+        self._fixed = np.pad(matrix(fixed["features"]), ((0, 1), (0, 0)))
+
+    def solve(self, rows: np.ndarray, reg: float) -> pa.RecordBatch:
+        """The vectors of the ids in these `rows` of the block.
+
+        As (X'X + cI)^-1 X'y equals X'(XX' + cI)^-1 y, short lists need only a system of their size.
+        """
+        ids, is_split, counts = self._ids[rows], self._is_split[rows], self.counts[rows]
+        longest, rank = counts.max(), self._fixed.shape[1]
+        if longest < rank and not is_split.any():
+            x, y = self._padded(rows, np.arange(longest))
+            systems = x @ x.mT + reg * counts[:, None, None] * np.eye(longest)
+            no_sums = _lists(np.zeros_like(counts), np.empty(0))
+            return _solved(ids, counts, x.mT @ np.linalg.solve(systems, y), no_sums)
+        squares = moments = 0.0
+        for first in range(0, longest, _STACK_RATINGS):
+            x, y = self._padded(rows, np.arange(first, min(first + _STACK_RATINGS, longest)))
+            squares, moments = squares + x.mT @ x, moments + x.mT @ y
+        terms = np.column_stack([squares[:, *np.triu_indices(rank)], moments[..., 0], counts])
+        return _solve(_Sums(ids, is_split, terms), reg)
+
+    def _padded(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The fixed vectors and the stars at these places of each list, or zeros past its end."""
+        slots = np.where(columns < self.counts[rows, None], self._starts[rows, None] + columns, -1)
+        return self._fixed.take(self._places[slots], axis=0), self._stars[slots, None]
+
+
 def solve_ratings(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.RecordBatch]:
     """A vector for each id of ratings sorted by id. An id that is split gets its ``sums`` too."""
     return (_solve(sums, reg) for sums in _add_runs(map(_rating_terms, tiles(batches))))
 
 
 def solve_block(block: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
-    """The vector of each id of a block, given the `fixed` ones, and the ``blocks`` that need it."""
-    stars, other_ids, other_blocks = (
-        pc.list_flatten(block[name]) for name in ("rating", "other_id", "other_block")
-    )
-    stars, places = np.asarray(stars), np.asarray(pc.index_in(other_ids, fixed["id"]))
-    ids, is_split = np.asarray(block["id"]), np.asarray(block["is_split"])
-    owners = np.repeat(np.arange(len(block)), pc.list_value_length(block["rating"]))
-    columns = matrix(fixed["features"]).T.copy()
-
-    def add_up(part: slice) -> _Sums:
-        starts = np.flatnonzero(np.diff(owners[part], prepend=-1))
-        terms, rows = _terms(columns.take(places[part], axis=1), stars[part]), owners[part][starts]
-        return _Sums(ids[rows], is_split[rows], np.add.reduceat(terms, starts, axis=1).T)
+    """The vector of each id of a block, given the `fixed` ones, and the ``blocks`` that need it.
 
-    parts = (slice(start, start + 2 * TILE) for start in range(0, len(stars), 2 * TILE))
-    vectors = (_solve(sums, reg) for sums in _add_runs(map(add_up, parts)))
-    solved = pa.Table.from_batches(vectors).combine_chunks()
+    Ids with about as many ratings are stacked, so that the work is done by matrix products.
+    """
+    lists = _RatingLists(block, fixed)
+    stacks = list(_stacks(lists.counts))
+    solved = pa.Table.from_batches(lists.solve(rows, reg) for rows in stacks).combine_chunks()
 
-    routes = np.sort(owners << 32 | np.asarray(other_blocks))
+    owners = np.repeat(np.arange(len(block)), lists.counts)
+    routes = np.sort(owners << 32 | np.asarray(pc.list_flatten(block["other_block"])))
     routes = routes[np.append(True, routes[1:] != routes[:-1])]
     blocks = _lists(np.bincount(routes >> 32), routes.astype(np.int32))
-    return solved.append_column("blocks", blocks)
+    return solved.append_column("blocks", blocks.take(np.concatenate(stacks)))
 
 
 def solve_shards(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.RecordBatch]:
@@ -65,19 +95,23 @@ def solve_shards(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.R
     return (_solve(sums, reg) for sums in _add_runs(shards))
 
 
-def _rating_terms(batch: pa.RecordBatch) -> _Sums:
-    terms = _terms(matrix(batch["features"]).T.copy(), np.asarray(batch["rating"]))
-    return _Sums(np.asarray(batch["id"]), np.asarray(batch["is_split"]), terms.T)
+def _stacks(counts: np.ndarray) -> Iterator[np.ndarray]:
+    """All rows, in groups of bounded size whose `counts` differ by less than half."""
+    classes = np.ceil(2 * np.log2(counts))
+    for size_class in np.unique(classes):
+        rows = np.flatnonzero(classes == size_class)
+        height = max(1, _STACK_RATINGS // counts[rows].max())
+        yield from np.split(rows, range(height, len(rows), height))
 
 
-def _terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """A column of terms for each column of `x` and its rating."""
+def _rating_terms(batch: pa.RecordBatch) -> _Sums:
+    x, y = matrix(batch["features"]).T.copy(), np.asarray(batch["rating"])
     terms, filled = np.empty((len(x) * (len(x) + 3) // 2 + 1, len(y))), 0
     for factor, others in [*((x[i], x[i:]) for i in range(len(x))), (y, x)]:
         np.multiply(factor, others, out=terms[filled : filled + len(others)])
         filled += len(others)
     terms[-1] = 1
-    return terms
+    return _Sums(np.asarray(batch["id"]), np.asarray(batch["is_split"]), terms.T)
 
 
 def _add_runs(parts: Iterator[_Sums]) -> Iterator[_Sums]:
@@ -105,13 +139,19 @@ def _solve(sums: _Sums, reg: float) -> pa.RecordBatch:
     place[row, column] = place[column, row] = np.arange(len(row))
     moments, counts = terms[:, len(row) : -1], terms[:, -1]
     systems = terms[:, place] + reg * counts[:, None, None] * np.eye(width)
-    vectors = np.linalg.solve(systems, moments[..., None]).astype(np.float32)
+    vectors = np.linalg.solve(systems, moments[..., None])
+    return _solved(ids, counts, vectors, _lists(is_split * terms.shape[1], terms[is_split]))
+
+
+def _solved(
+    ids: np.ndarray, counts: np.ndarray, vectors: np.ndarray, sums: pa.ListArray
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "id": ids,
             "n_ratings": counts.astype(np.int64),
-            "features": _lists(np.full(len(ids), width), vectors),
-            "sums": _lists(is_split * terms.shape[1], terms[is_split]),
+            "features": _lists(np.full(len(ids), vectors.shape[1]), vectors.astype(np.float32)),
+            "sums": sums,
         }
     )
 

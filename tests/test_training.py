@@ -96,6 +96,25 @@ def test_normal_equations_carry_over_between_batches(rank, batch_rows):
     np.testing.assert_allclose(solved["features"].to_pylist(), expected, atol=1e-5)
 
 
+@pytest.mark.parametrize("rank", [1, 2, 12, 40])
+def test_a_block_is_solved_exactly_for_lists_of_every_length(rank):
+    chance = np.random.default_rng(rank)
+    counts = chance.permutation([*range(1, 50), *[3] * 3_000, 20_000])
+    ids, fixed = np.arange(len(counts)), chance.normal(size=(300, rank))
+    plain = pd.DataFrame({"user_id": np.repeat(ids, counts)})
+    plain["movie_id"] = chance.integers(len(fixed), size=len(plain))
+    plain["rating"] = chance.uniform(0.5, 5, len(plain))
+    lists = plain.assign(other_block=plain.movie_id % 7).groupby("user_id").agg(list)
+    block = lists.rename(columns={"movie_id": "other_id"}).assign(id=ids, is_split=counts == 5)
+    movies = pa.table({"id": range(len(fixed)), "features": fixed.tolist()})
+    solved = ridge.solve_block(pa.table(block), movies, reg=0.1).sort_by("id").to_pydict()
+    expected = brute_force.solve(plain, "user_id", pd.DataFrame(fixed))
+    np.testing.assert_allclose(solved["features"], expected, atol=1e-5)
+    assert solved["n_ratings"] == counts.tolist()
+    assert solved["blocks"] == [sorted(set(blocks)) for blocks in block.other_block]
+    assert list(map(bool, solved["sums"])) == block.is_split.tolist()
+
+
 def test_predictions_are_unclipped_and_skip_strangers(spark, model):
     pairs = frame(spark, CLEANED, [(24, 5, 4), (24, 5, 4), (24, 6, 4), (1, 5, 4), (None, 5, 4)])
     assert bag(predict_ratings(model, pairs)) == bag([(24, 5, 4.0, 6.0)] * 2)
