@@ -13,18 +13,15 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.documents import DOCUMENT_WEIGHT, row_key, with_row_key
 from reeltally.llm.kernels.shingles import JoinSettings
-from reeltally.llm.shingle_table import store_shingle_table
+from reeltally.llm.shingle_table import shingled
 from reeltally.llm.similarity_search import likeliest_pairs, remaining_pairs, store_blocks
 from reeltally.operators.components import component_roots
 from reeltally.operators.joins import HotKeys, join_lookup
-from reeltally.session import SHUFFLE_PARTITIONS, session_settings
+from reeltally.session import SHUFFLE_PARTITIONS
 from reeltally.sources.scratch import Workspace, materialize
 
 DEFAULT_SETTINGS = JoinSettings()
 
-# Every step ends in a stored table, after which nothing needs its shuffle files.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, and ``component_id``, the lowest id it can reach.
@@ -33,11 +30,27 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTING
     work. Each row is judged by its own text, even if it shares its id. One without an id takes
     part in links, but never names a component.
     """
-    with session_settings(docs.sparkSession, _FREE_SHUFFLES), Workspace() as space:
-        classes = _with_leaders(docs, settings, space)
-        lowest = F.when(F.col("size") > 0, F.col("leader.doc_id")).otherwise(F.col("doc_id"))
-        named = classes.select("doc_id", "size", lowest)
-        return materialize(named.toDF("doc_id", "n_shingles", "component_id"))
+    with Workspace() as space, shingled(docs, settings, space) as (members, sets):
+        return _named_classes(_with_leaders(members, _connected(sets, settings, space), space))
+
+
+def similarity_join(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The `similarity_classes`, with each row's ``n_links`` to other rows, its copies included.
+
+    ``first_id``, the lowest id with the same text, names the row in `similar_pairs`. Like that
+    function, this verifies every link between different texts. Copies are counted, never paired.
+    """
+    with Workspace() as space, shingled(docs, settings, space) as (members, sets):
+        links = _store_all_links(sets, settings, space).select("node", "partner")
+        texts = _store_texts(members, sets, space)
+        copies = texts.select(F.col("node").alias("partner"), "n_copies")
+        reached = join_lookup(links.union(links.select("partner", "node")), copies, ["partner"])
+        others = reached.groupBy("node").agg(F.sum("n_copies").alias("n_others"))
+        n_alike = F.when(F.col("size") > 0, F.col("n_copies") - 1).otherwise(0)
+        n_links = n_alike + F.coalesce("n_others", F.lit(0))
+        counted = texts.join(others, "node", "left").withColumn("n_links", n_links)
+        labels = space.store(_labelled(counted, component_roots(links)))
+        return _named_classes(_with_leaders(members, labels, space), "n_links", "first_id")
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -46,13 +59,9 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS) ->
     The columns are ``doc_id``, the higher ``other_id``, ``n_common`` and ``n_union``. A family of
     near copies has quadratically many links, so prefer `similarity_classes` where that will do.
     """
-    with session_settings(docs.sparkSession, _FREE_SHUFFLES), Workspace() as space:
-        members, sets = store_shingle_table(docs, settings, space)
-        blocks = store_blocks(sets, settings, space).withColumn("label", F.col("node"))
-        links = _verified(remaining_pairs(sets, blocks, settings, space), sets, settings, space)
-        firsts = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-        names = space.store(sets.join(firsts, "digest").select("node", "first_id"))
-        named = links = space.store(links)
+    with Workspace() as space, shingled(docs, settings, space) as (members, sets):
+        named = links = _store_all_links(sets, settings, space)
+        names = _store_texts(members, sets, space).select("node", "first_id")
         for end in ("node", "partner"):
             named = join_lookup(named, names.toDF(end, f"{end}_id"), [end], key_source=links)
         ids = F.array_sort(F.array("node_id", "partner_id"))
@@ -68,8 +77,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTI
     without words all stay.
     """
     keyed, key = with_row_key(docs)
-    with session_settings(docs.sparkSession, _FREE_SHUFFLES), Workspace() as space:
-        classes = _with_leaders(docs, settings, space)
+    with Workspace() as space, shingled(docs, settings, space) as (members, sets):
+        classes = _with_leaders(members, _connected(sets, settings, space), space)
         leaders = classes.where((F.col("size") == 0) | (F.col("standing") == F.col("leader")))
         staying = materialize(leaders.groupBy(row_key(F.col("digest")).alias(key)).count())
     kept = keyed.join(staying.where(F.col("count") == 1).select(key), key, "left_semi")
@@ -79,15 +88,19 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTI
     return kept.drop(key)
 
 
-def _with_leaders(docs: DataFrame, settings: JoinSettings, space: Workspace) -> DataFrame:
-    """Each row's ``size`` and ``standing``, and the lowest standing in its class as ``leader``.
+def _named_classes(classes: DataFrame, *more: str) -> DataFrame:
+    lowest = F.when(F.col("size") > 0, F.col("leader.doc_id")).otherwise(F.col("doc_id"))
+    named = classes.select("doc_id", "size", lowest, *more)
+    return materialize(named.toDF("doc_id", "n_shingles", "component_id", *more))
+
+
+def _with_leaders(members: DataFrame, labels: DataFrame, space: Workspace) -> DataFrame:
+    """Each row with its text's `labels`, its ``standing``, and its class's lowest as ``leader``.
 
     Every class is dealt to as many shards as there are partitions, so even one with a third of all
     rows loads the tasks evenly. Only one row per shard is brought together.
     """
-    members, sets = store_shingle_table(docs, settings, space)
-    labels = _labelled(sets.select("node", "digest", "size"), _connect(sets, settings, space))
-    n_shards = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    n_shards = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     shard = F.pmod(F.xxhash64(F.spark_partition_id(), "doc_id", "digest"), n_shards)
     labelled = join_lookup(members, labels.drop("node"), ["digest"])
     rows = space.store(labelled.withColumn("shard", shard))
@@ -101,14 +114,29 @@ def _with_leaders(docs: DataFrame, settings: JoinSettings, space: Workspace) ->
     return ranked.join(per_shard, ["label", "shard"])
 
 
-def _connect(sets: DataFrame, settings: JoinSettings, space: Workspace) -> DataFrame:
-    """The `component_roots` of all links: first the likeliest, then any that still join two."""
+def _connected(sets: DataFrame, settings: JoinSettings, space: Workspace) -> DataFrame:
+    """Each text's class as ``label``, by the likeliest links, then any that still join two."""
     blocks = store_blocks(sets, settings, space)
     first = _verified(likeliest_pairs(sets, blocks, settings), sets, settings, space)
     roots = component_roots(first.select("node", "partner"))
     labelled = space.supersede(blocks, _labelled(blocks.select("block", "node", "reach"), roots))
     rest = _verified(remaining_pairs(sets, labelled, settings, space), sets, settings, space)
-    return component_roots(roots.union(rest.select("node", "partner")))
+    roots = component_roots(roots.union(rest.select("node", "partner")))
+    return _labelled(sets.select("node", "digest", "size"), roots)
+
+
+def _store_all_links(sets: DataFrame, settings: JoinSettings, space: Workspace) -> DataFrame:
+    blocks = store_blocks(sets, settings, space).withColumn("label", F.col("node"))
+    candidates = remaining_pairs(sets, blocks, settings, space)
+    return space.store(_verified(candidates, sets, settings, space))
+
+
+def _store_texts(members: DataFrame, sets: DataFrame, space: Workspace) -> DataFrame:
+    """Each distinct text with its ``n_copies`` and the lowest id among them, ``first_id``."""
+    copies = members.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")
+    )
+    return space.store(sets.select("node", "digest", "size").join(copies, "digest"))
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ texts still reaches its bucket only once per page. Each bucket answers with the
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from reeltally.llm.documents import digest, valid_text
 from reeltally.llm.kernels.arrays import Ragged, group_places
 from reeltally.llm.kernels.shingles import JoinSettings, describe_sets, shingle_sets
+from reeltally.session import SHUFFLE_PARTITIONS, session_settings
 from reeltally.sources.scratch import Workspace
 
 _TALLIES = "page bigint, bucket bigint, shingles binary, tallies binary"
@@ -29,10 +32,16 @@ _SETS = (
     "prefix array<bigint>, counts binary, excess bigint"
 )
 
+_PAGES_PER_TASK = 32
 
-def store_shingle_table(
+# Every step ends in a stored table, after which nothing needs its shuffle files.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@contextmanager
+def shingled(
     docs: DataFrame, settings: JoinSettings, space: Workspace
-) -> tuple[DataFrame, DataFrame]:
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Each row's ``doc_id`` and text ``digest``, and a table with one row per digest.
 
     That table numbers the texts as ``node`` and has the ``size`` of their sets. A text that shares
@@ -42,12 +51,21 @@ def store_shingle_table(
     - ``prefix``: the first of them. Two linked texts have a shingle of their prefixes in common;
     - ``counts``: how many fall in each hash group, a byte each, and the ``excess`` over 255;
     - ``typicality``, which is highest for the text that a family of near copies varies.
+
+    Within the ``with`` block, shuffles get more partitions if the session has too few for the
+    corpus, so that a task's share doesn't grow with it.
     """
+    spark = docs.sparkSession
     texts = docs.select("doc_id", valid_text()).withColumn("digest", digest(F.col("text")))
     members = space.store(texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes")))
     (n_bytes,) = members.agg(F.sum(F.col("n_bytes").cast("bigint") + 64)).first()
     n_pages = max(1, math.ceil((n_bytes or 0) / settings.page_bytes))
+    n_tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(n_pages / _PAGES_PER_TASK))
+    with session_settings(spark, _FREE_SHUFFLES | {SHUFFLE_PARTITIONS: str(n_tasks)}):
+        yield members.drop("n_bytes"), space.store(_sets(texts, members, n_pages, settings))
+
 
+def _sets(texts: DataFrame, members: DataFrame, n_pages: int, settings: JoinSettings) -> DataFrame:
     draw = F.xxhash64("doc_id", "digest")
     pages = texts.select(F.pmod(draw, n_pages).alias("page"), "digest", "text").groupBy("page")
     chosen = members.groupBy("digest").agg(F.pmod(F.min(draw), n_pages).alias("page"))
@@ -56,8 +74,7 @@ def store_shingle_table(
     levels = tallies.groupBy("bucket").applyInArrow(_total_bucket, _LEVELS)
     replies = levels.unionByName(chosen, allowMissingColumns=True).groupBy("page")
     sets = pages.cogroup(replies).applyInArrow(partial(_describe_page, settings=settings), _SETS)
-    numbered = sets.withColumn("node", F.monotonically_increasing_id())
-    return members.drop("n_bytes"), space.store(numbered)
+    return sets.withColumn("node", F.monotonically_increasing_id())
 
 
 def _chosen_sets(page: pa.Table, digests: pa.ChunkedArray, n_words: int) -> Ragged:

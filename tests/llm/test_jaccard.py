@@ -5,13 +5,19 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reeltally.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
+from reeltally.llm.jaccard import (
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+    similarity_join,
+)
 from reeltally.llm.kernels.count_tree import N_GROUPS, CountTree, Points
 from reeltally.llm.kernels.shingles import JoinSettings
 from reeltally.llm.queries import near_duplicate_classes
-from reeltally.llm.shingle_table import store_shingle_table
+from reeltally.llm.shingle_table import shingled
 from reeltally.llm.similarity_search import likeliest_pairs, store_blocks
 from reeltally.operators.components import component_roots
+from reeltally.session import SHUFFLE_PARTITIONS
 from reeltally.sources.scratch import Workspace
 from tests.llm.support import ODD_ROWS, documents, given_rows, prose, words_of
 from tests.support import bag, session_settings
@@ -102,12 +108,33 @@ def test_classes_equal_brute_force(spark, families, layout, limits):
     assert bag(classes) == bag(brute_force_classes(rows))
 
 
+def test_link_counts_equal_brute_force(spark, families):
+    rows = [*ODD_ROWS, *families, *((5000 + n, families[n % 9][1]) for n in range(60))]
+    links = brute_force_links([text for _, text in rows])
+    n_links, ids_of = Counter(row for link in links for row in link[:2]), defaultdict(set)
+    for doc_id, text in rows:
+        ids_of[text or ""].add(doc_id)
+    expected = [
+        (*found, n_links[row], min(ids_of[rows[row][1] or ""] - {None}, default=None))
+        for row, found in enumerate(brute_force_classes(rows))
+    ]
+    with session_settings(spark, SMALL_TASKS):
+        assert bag(similarity_join(documents(spark, rows), TINY_CELLS)) == bag(expected)
+
+
+def test_shuffles_grow_with_the_corpus_while_it_is_joined(spark, families):
+    before, docs = spark.conf.get(SHUFFLE_PARTITIONS), documents(spark, families)
+    with Workspace() as space, shingled(docs, JoinSettings(page_bytes=700), space) as (_, sets):
+        assert int(spark.conf.get(SHUFFLE_PARTITIONS)) > int(before)
+        assert bag(sets.select("size")) == bag((len(shingles_of(text)),) for _, text in families)
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == before
+
+
 def test_a_large_family_is_connected_by_linearly_many_pairs(spark):
     rng, original = random.Random(0), prose(150, 1)
     copies = [edited(original, 2, rng, [f"new{n}"]) for n in range(2000)]
     docs = documents(spark, enumerate([*copies, original]))
-    with Workspace() as space:
-        _, sets = store_shingle_table(docs, JoinSettings(), space)
+    with Workspace() as space, shingled(docs, JoinSettings(), space) as (_, sets):
         blocks = store_blocks(sets, JoinSettings(), space)
         pairs = space.store(likeliest_pairs(sets, blocks, JoinSettings()))
         assert pairs.count() <= 2 * len(copies)
