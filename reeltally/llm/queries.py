@@ -1,5 +1,7 @@
 """Each corpus operator applied to a dataset folder, as a function of ``(spark, data_dir)``."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from reeltally.llm.jaccard import similarity_classes
 from reeltally.llm.languages import identify_languages, train_language_filter
 from reeltally.llm.quality import QualityModel, score_quality, train_quality_model
 from reeltally.llm.repetition import apply_repetition_rules
-from reeltally.llm.secret_scan import BASE_RULES, find_secrets
+from reeltally.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from reeltally.llm.sentence_pieces import encode_pieces
 from reeltally.llm.tables import fold_of, read_corpus_table
 from reeltally.llm.token_counts import count_tokens
@@ -75,10 +77,12 @@ def stored_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's secrets as ``kind:start:end``.
 
-    Those of the base rules are also counted, and hashed so that two scans are easy to compare.
+    Those of the base rules are whole matches, so an assignment starts at its name. They are also
+    counted, and hashed so that two scans are easy to compare.
     """
     kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(_documents(spark, data_dir)).select(
+    rules = [*(replace(rule, spans_context=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(_documents(spark, data_dir), rules).select(
         "doc_id",
         *(F.size(_secrets_of([kind])).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(_listed(_secrets_of(kinds)), 256).alias("base_sha256"),

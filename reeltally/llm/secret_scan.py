@@ -24,13 +24,15 @@ class SecretRule:
     """A `secret` that follows a `context`. Both are patterns for `kernels.automata`.
 
     A rule's matches are leftmost, longest and don't overlap. One whose secret has fewer than
-    `min_bytes` is dropped, though it still uses up its place.
+    `min_bytes` is dropped, though it still uses up its place. A match's span is its secret alone,
+    unless the rule `spans_context` too.
     """
 
     kind: str
     secret: str
     min_bytes: int = 1
     context: str = ""
+    spans_context: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal keys.
@@ -114,7 +116,7 @@ class _Scanner:
         return pa.array(new, pa.string())
 
     def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each secret's first byte, rule number and end."""
+        """Each span's first byte, rule number and end."""
         states = self._combined.run(data)
         places = np.flatnonzero((self._combined.accepts != 0).take(states))
         matched, octets = self._combined.accepts[states[places]], data.tobytes()
@@ -125,7 +127,7 @@ class _Scanner:
                     end = self._forwards[number].longest_match(octets, start, len(octets))
                     secret_start = self._contexts[number].longest_match(octets, start, end)
                     if end - secret_start >= rule.min_bytes:
-                        yield secret_start, number, end
+                        yield start if rule.spans_context else secret_start, number, end
 
 
 def _blanked(data: np.ndarray, spans: list[dict], placeholder: str) -> str:

@@ -15,6 +15,7 @@ from reeltally.llm.secret_scan import FORMAT_RULES, find_secrets, redact_secrets
 from tests.llm.support import ODD_ROWS, documents, given_rows
 from tests.support import bag
 
+BASE_KINDS = ("assign", "access", "hex")
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
 BACKTRACKING_RULES = [
     ("assign", ASSIGNMENT + r"(?P<it>[A-Za-z0-9+/_.=-]+)", 8),
@@ -41,9 +42,9 @@ PATTERNS = st.recursive(
 )
 
 
-def backtracking_scan(text):
+def backtracking_scan(text, whole_kinds=()):
     found = [
-        (match.start("it"), number, match.end("it"), kind)
+        (match.start(0 if kind in whole_kinds else "it"), number, match.end("it"), kind)
         for number, (kind, pattern, least) in enumerate(BACKTRACKING_RULES)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match["it"]) >= least
@@ -101,7 +102,7 @@ def test_redaction_changes_only_the_secrets(spark):
 
 def test_given_documents(spark, medium_dir):
     def summary(doc_id, text):
-        spans = backtracking_scan(text)
+        spans = backtracking_scan(text, BASE_KINDS)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (listed.count(kind) for kind in ("assign", "access", "hex"))
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -109,3 +110,17 @@ def test_given_documents(spark, medium_dir):
     expected = [summary(*row) for row in given_rows(medium_dir, "documents", "doc_id", "text")]
     assert any(row[-1] for row in expected)
     assert bag(secret_findings(spark, medium_dir)) == bag(expected)
+
+
+def test_findings_list_an_assignment_from_its_name_on(spark, tmp_path):
+    rng = random.Random(1)
+    texts = [f'é🙂 Token = "{"0f" * 16}" passwd=short', *(text for _, text in ODD_ROWS)]
+    texts += ["".join(rng.choices([*FRAGMENTS, "\0", "\t", "ſ"], k=n % 200)) for n in range(2000)]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(secret_findings(spark, str(tmp_path)).collect())
+    scans = [[s for s in backtracking_scan(t, BASE_KINDS) if s[0] in BASE_KINDS] for t in texts]
+    counts = [tuple(sum(s[0] == kind for s in spans) for kind in BASE_KINDS) for spans in scans]
+    assert [(row.n_assign, row.n_access, row.n_hex) for row in found] == counts
+    assert found[0].spans == "assign:3:44,hex:12:44"
+    listed = (",".join("{}:{}:{}".format(*span) for span in spans).encode() for spans in scans)
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(x).hexdigest() for x in listed]
