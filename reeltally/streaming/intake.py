@@ -4,8 +4,9 @@ Spark's file source can only limit whole files. So each lane's position is kept
 reads just its stretch of each lane from the topic as it is stored.
 """
 
+import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,12 +16,18 @@ from reeltally.sources.filesystem import child
 from reeltally.sources.merge_table import MergeTable
 from reeltally.sources.scratch import Workspace
 from reeltally.sources.topics import LANE_LIMIT, Topic
+from reeltally.sources.versions import Versions
 from reeltally.streaming.job import cached
 
 _LANE = "topic_partition"
+_POSITION = "struct<micros: bigint, message_id: bigint>"
 _LEDGER = (
     f"{_LANE} int, trigger_no int, n_taken bigint, first_message_id bigint, "
-    "last_message_id bigint, n_waiting bigint, position struct<micros: bigint, message_id: bigint>"
+    f"last_message_id bigint, n_waiting bigint, position {_POSITION}"
+)
+_STRETCHES = (
+    f"{_LANE} int, first {_POSITION}, last {_POSITION}, first_trigger int, last_trigger int, "
+    "n_waiting bigint, lane_limit bigint"
 )
 
 
@@ -29,13 +36,21 @@ class LaneIntake:
     """Hands a topic on in triggers of at most `lane_limit` messages from each lane.
 
     A lane is ordered by arrival and then by id, and may only grow at its end. Its unused allowance
-    never passes to another. The ledger below `folder` is the checkpoint too: a trigger counts once
-    it is recorded there, and until then it is delivered again under the same batch id.
+    never passes to another. The ledger below `folder` is the checkpoint too: a batch counts once it
+    is recorded there, and until then the same messages are delivered again under the same batch id.
+
+    A batch is one trigger, and costs several Spark jobs. With `max_batches`, triggers that don't
+    wait for the clock share at most that many, and each message comes with its ``trigger_no``.
     """
 
     spark: SparkSession
     folder: str
     lane_limit: int = LANE_LIMIT
+    max_batches: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_batches is not None and self.max_batches < 1:
+            raise ValueError(f"max_batches must be at least 1, not {self.max_batches}")
 
     def drain(
         self, topic: Topic, deliver: Callable[[DataFrame, int], None], trigger_seconds: float = 0
@@ -43,14 +58,15 @@ class LaneIntake:
         """Give all that is waiting now to `deliver`, a ``foreachBatch`` sink, and then stop."""
         if self.lane_limit < 1 or not topic.has_positions:
             raise ValueError(f"A limit of {self.lane_limit} per lane can't be kept on {topic}")
-        messages, first_batch = topic.read(self.spark), self._ledger.next_batch_id()
+        messages = topic.read(self.spark)
+        max_batches = None if trigger_seconds else self.max_batches
+        next_trigger = time.monotonic()
         with Workspace() as space:
-            plan = space.store(self._plan(messages))
-            n_triggers = plan.agg(F.max("step") + 1).first()[0] or 0
-            for step in range(n_triggers):
+            for batch_id in self._batches(messages, max_batches, space):
+                _sleep_until(next_trigger)
                 next_trigger = time.monotonic() + trigger_seconds
-                self._take(messages, plan.where(F.col("step") == step), first_batch + step, deliver)
-                time.sleep(max(0.0, next_trigger - time.monotonic()))
+                self._take(messages, batch_id, deliver)
+        _sleep_until(next_trigger)
 
     def read(self) -> DataFrame:
         """What each trigger took from each lane, and how many messages it left waiting there."""
@@ -60,50 +76,107 @@ class LaneIntake:
     def _ledger(self) -> MergeTable:
         return MergeTable(self.spark, child(self.folder, "lanes"), _LEDGER, merge=None)
 
-    def _plan(self, messages: DataFrame) -> DataFrame:
-        """Each lane's ``first`` and ``last`` position at every ``step``. Payloads aren't read.
+    @property
+    def _stretches(self) -> Versions:
+        return Versions(self.spark, child(self.folder, "stretches"), _STRETCHES, "batch_id")
+
+    def _batches(
+        self, messages: DataFrame, max_batches: int | None, space: Workspace
+    ) -> Iterator[int]:
+        """Store each batch's stretch of every lane and give its id. One cut short comes first."""
+        yield from self._stretches.run_from(self._ledger.next_batch_id())
+        plan = space.store(self._plan(messages))
+        first, last = plan.agg(F.min("trigger_no"), F.max("trigger_no")).first()
+        if first is None:
+            return
+        span = math.ceil((last - first + 1) / max_batches) if max_batches else 1
+        starts = range(first, last + 1, span)
+        for batch_id, start in enumerate(starts, self._ledger.next_batch_id()):
+            triggers = plan.where(F.col("trigger_no").between(start, start + span - 1))
+            stretches = triggers.groupBy(_LANE).agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.min("trigger_no").alias("first_trigger"),
+                F.max("trigger_no").alias("last_trigger"),
+                F.min("n_waiting").alias("n_waiting"),
+                F.lit(self.lane_limit).cast("bigint").alias("lane_limit"),
+            )
+            self._stretches.write(stretches, batch_id)
+            yield batch_id
 
-        Messages are numbered within their minute of arrival, so no task gets a whole lane.
-        """
-        reached = self._ledger.read().groupBy(_LANE).agg(F.max("position").alias("reached"))
+    def _plan(self, messages: DataFrame) -> DataFrame:
+        """Each lane's ``first`` and ``last`` position in every trigger. Payloads aren't read."""
+        ledger = self._ledger.read()
+        n_done = ledger.agg(F.max("trigger_no")).first()[0] or 0
+        reached = ledger.groupBy(_LANE).agg(F.max("position").alias("reached"))
         placed = messages.select(_LANE, _position()).join(reached, _LANE, "left")
         waiting = placed.where(F.col("reached").isNull() | (F.col("position") > F.col("reached")))
-        waiting = waiting.withColumn("minute", F.floor(F.col("position.micros") / 60_000_000))
-        lane = Window.partitionBy(_LANE)
-        minutes = waiting.groupBy(_LANE, "minute").count().withColumns(
-            {
-                "n_before": F.sum("count").over(lane.orderBy("minute")) - F.col("count"),
-                "n_in_lane": F.sum("count").over(lane),
-            }
-        )
-        in_minute = F.row_number().over(Window.partitionBy(_LANE, "minute").orderBy("position"))
-        numbered = waiting.withColumn("in_minute", in_minute).join(minutes, [_LANE, "minute"])
-        number = F.col("n_before") + F.col("in_minute")
-        return numbered.groupBy(F.floor((number - 1) / self.lane_limit).alias("step"), _LANE).agg(
+        numbered = _with_triggers(waiting, F.lit(n_done + 1), F.lit(self.lane_limit))
+        return numbered.groupBy("trigger_no", _LANE).agg(
             F.min("position").alias("first"),
             F.max("position").alias("last"),
-            F.min(F.col("n_in_lane") - number).alias("n_waiting"),
+            F.min("n_after").alias("n_waiting"),
         )
 
-    def _take(
-        self, messages: DataFrame, stretches: DataFrame, batch_id: int, deliver: Callable
-    ) -> None:
-        """Run one trigger. `stretches` has a row per lane, whose times are pushed into the scan."""
-        bounds = stretches.agg(F.min("first.micros"), F.max("last.micros")).first()
+    def _take(self, messages: DataFrame, batch_id: int, deliver: Callable) -> None:
+        """Run one batch. The times of its stretches are pushed into the scan."""
+        stretches = self._stretches.read([batch_id])
+        is_shared = F.bool_or(F.col("first_trigger") < F.col("last_trigger"))
+        summary = stretches.agg(F.min("first.micros"), F.max("last.micros"), is_shared)
+        *bounds, has_many_triggers = summary.first()
         in_span = F.col("arrived_at").between(*(F.timestamp_micros(F.lit(at)) for at in bounds))
         near = messages.where(in_span).select("*", _position()).join(F.broadcast(stretches), _LANE)
-        with cached(near.where(F.col("position").between(F.col("first"), F.col("last")))) as taken:
-            deliver(taken.select(*messages.columns), batch_id)
-            record = taken.groupBy(_LANE).agg(
-                F.lit(batch_id + 1).alias("trigger_no"),
-                F.count("*").alias("n_taken"),
-                F.min("position")["message_id"].alias("first_message_id"),
-                F.max("position")["message_id"].alias("last_message_id"),
-                F.min("n_waiting").alias("n_waiting"),
-                F.max("position").alias("position"),
-            )
-            self._ledger.write_batch(record, batch_id)
+        due = near.where(F.col("position").between(F.col("first"), F.col("last")))
+        due = due.drop("first", "last", "last_trigger", "batch_id")
+        if has_many_triggers:
+            due = _with_triggers(due, F.col("first_trigger"), F.col("lane_limit"))
+        else:
+            due = due.withColumn("trigger_no", F.col("first_trigger"))
+        labels = ["trigger_no"] if self.max_batches else []
+        with cached(due) as taken:
+            deliver(taken.select(*messages.columns, *labels), batch_id)
+            self._ledger.write_batch(_record(taken), batch_id)
+
+
+def _with_triggers(messages: DataFrame, first_trigger: Column, lane_limit: Column) -> DataFrame:
+    """`messages` with their ``trigger_no``, and how many follow in their lane, as ``n_after``.
+
+    They are numbered within their minute of arrival, so no task gets a whole lane.
+    """
+    timed = messages.withColumn("minute", F.floor(F.col("position.micros") / 60_000_000))
+    lane = Window.partitionBy(_LANE)
+    minutes = timed.groupBy(_LANE, "minute").count().withColumns(
+        {
+            "n_before": F.sum("count").over(lane.orderBy("minute")) - F.col("count"),
+            "n_in_lane": F.sum("count").over(lane),
+        }
+    )
+    in_order = Window.partitionBy("minute", _LANE).orderBy("position.micros", "position.message_id")
+    numbered = timed.withColumn("in_minute", F.row_number().over(in_order))
+    number = F.col("n_before") + F.col("in_minute")
+    return numbered.join(minutes, ["minute", _LANE]).select(
+        *messages.columns,
+        (first_trigger + F.floor((number - 1) / lane_limit)).cast("int").alias("trigger_no"),
+        (F.col("n_in_lane") - number).alias("n_after"),
+    )
+
+
+def _record(taken: DataFrame) -> DataFrame:
+    """The ledger's rows for the messages that a batch delivered."""
+    triggers = taken.groupBy(_LANE, "trigger_no").agg(
+        F.count("*").alias("n_taken"),
+        F.min("position")["message_id"].alias("first_message_id"),
+        F.max("position")["message_id"].alias("last_message_id"),
+        F.min("n_waiting").alias("n_waiting"),
+        F.max("position").alias("position"),
+    )
+    from_here_on = F.sum("n_taken").over(Window.partitionBy(_LANE).orderBy(F.desc("trigger_no")))
+    return triggers.withColumn("n_waiting", F.col("n_waiting") + from_here_on - F.col("n_taken"))
 
 
 def _position() -> Column:
     return F.struct(F.unix_micros("arrived_at").alias("micros"), "message_id").alias("position")
+
+
+def _sleep_until(moment: float) -> None:
+    time.sleep(max(0.0, moment - time.monotonic()))

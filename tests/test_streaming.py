@@ -312,6 +312,32 @@ def test_each_lane_keeps_its_limit_and_its_place_across_a_crash(spark, tmp_path)
         intake.drain(FolderTopic(topic.path, "text"), outlet.publish_batch)
 
 
+def test_many_triggers_share_a_batch_and_resume_while_the_topic_grows(spark, tmp_path):
+    messages = [(n, 5 if n in (3, 41) else 0, at(7 * (n // 2)), None) for n in range(42)]
+    topic, outlet = FolderTopic(f"{tmp_path}/topic"), FolderTopic(f"{tmp_path}/outlet")
+    topic.publish(frame(spark, "rating_messages", messages[:13]))
+
+    def deliver_and_crash(batch, batch_id):
+        outlet.publish_batch(batch, batch_id)
+        raise ConnectionError
+
+    intake = LaneIntake(spark, f"{tmp_path}/job", lane_limit=2, max_batches=2)
+    with pytest.raises(ConnectionError):
+        intake.drain(topic, deliver_and_crash)
+    topic.publish(frame(spark, "rating_messages", messages[13:]))
+    intake.drain(topic, outlet.publish_batch)
+
+    ids = [n for n, lane, *_ in messages if lane == 0]
+    # The first three triggers ran before the topic grew, and keep the backlog that they saw.
+    waiting = [10, 8, 6, *range(32, -1, -2)]
+    ledger = [(0, n + 1, 2, ids[2 * n], ids[2 * n + 1], left) for n, left in enumerate(waiting)]
+    assert sorted(intake.read().collect()) == [*ledger, (5, 1, 1, 3, 3, 0), (5, 4, 1, 41, 41, 0)]
+    batches = [str(folder) for folder in Path(outlet.path).glob("batch-*")]
+    labels = [(3, 1), (41, 4), *((message, n // 2 + 1) for n, message in enumerate(ids))]
+    assert len(batches) == 3
+    assert bag(spark.read.parquet(*batches).select("message_id", "trigger_no")) == bag(labels)
+
+
 def test_a_looser_bound_on_lateness_loses_fewer_events(spark):
     # The first trigger sets the clock to 120. The others' windows end at 120, 108, 60 and 12.
     arrivals_and_times = [(120, 120), (132, 119), (132, 100), (132, 59), (132, 0)]
