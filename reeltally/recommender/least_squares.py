@@ -22,9 +22,8 @@ _SOLVED = f"id bigint, {VECTOR_COLUMNS}, sums array<double>"
 
 def first_vectors(blocks: Blocks, settings: AlsSettings) -> DataFrame:
     """For each block, the other side's start: unit vectors that depend only on id and seed."""
-    needed = blocks.rows.select("block", F.explode("other_id")).toDF("block", "id").distinct()
     draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), "id") for i in range(settings.rank)]
-    drawn = needed.withColumn("features", F.array(*draws).cast("array<double>"))
+    drawn = blocks.needs().withColumn("features", F.array(*draws).cast("array<double>"))
     return drawn.withColumn("features", direction("features").cast("array<float>"))
 
 
@@ -35,10 +34,8 @@ def solve_blocks(blocks: Blocks, fixed: DataFrame, reg: float, space: Workspace)
     shuffled. The best vector minimises the squared errors plus ``reg * n_ratings`` times its
     squared length.
     """
-    shipped = fixed.repartitionById(blocks.n_blocks, "block").groupBy("block")
-    meetings = blocks.rows.groupBy("block").cogroup(shipped)
     solve = partial(ridge.solve_block, reg=reg)
-    solved = meetings.applyInArrow(solve, f"{_SOLVED}, blocks array<int>")
+    solved = blocks.meet(fixed).applyInArrow(solve, f"{_SOLVED}, blocks array<int>")
     if not blocks.has_split_ids:
         return solved
     all_blocks = F.sequence(F.lit(0), F.lit(blocks.n_blocks - 1))

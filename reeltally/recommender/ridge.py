@@ -6,7 +6,7 @@ x x', row by row, then x y, then 1.
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,40 +29,74 @@ class _Sums(NamedTuple):
     terms: np.ndarray
 
 
-class _RatingLists:
-    """Each id's ratings in a block. After the last comes one of no stars for the zero vector."""
+class RatingLists:
+    """Lists of `counts` ratings, back to back: their `stars`, and their `places` in `fixed`.
 
-    def __init__(self, block: pa.Table, fixed: pa.Table) -> None:
-        self.counts = np.asarray(pc.list_value_length(block["rating"]), np.int64)
+    `fixed` comes from `vector_table`. After the last rating comes one of no stars for its zero row.
+    """
+
+    def __init__(
+        self, counts: np.ndarray, stars: np.ndarray, places: np.ndarray, fixed: np.ndarray
+    ) -> None:
+        self.counts, self.rank = np.asarray(counts, np.int64), fixed.shape[1]
         self._starts = self.counts.cumsum() - self.counts
-        self._ids, self._is_split = np.asarray(block["id"]), np.asarray(block["is_split"])
-        self._stars = np.append(pc.list_flatten(block["rating"]), 0.0)
-        self._places = np.append(pc.index_in(pc.list_flatten(block["other_id"]), fixed["id"]), -1)
-        self._fixed = np.pad(matrix(fixed["features"]), ((0, 1), (0, 0)))
+        self._stars, self._places, self._fixed = np.append(stars, 0.0), np.append(places, -1), fixed
 
-    def solve(self, rows: np.ndarray, reg: float) -> pa.RecordBatch:
-        """The vectors of the ids in these `rows` of the block.
+    def vectors(self, reg: float) -> np.ndarray:
+        """The best vector for each list.
 
         As (X'X + cI)^-1 X'y equals X'(XX' + cI)^-1 y, short lists need only a system of their size.
         """
-        ids, is_split, counts = self._ids[rows], self._is_split[rows], self.counts[rows]
-        longest, rank = counts.max(), self._fixed.shape[1]
-        if longest < rank and not is_split.any():
-            x, y = self._padded(rows, np.arange(longest))
-            systems = x @ x.mT + reg * counts[:, None, None] * np.eye(longest)
-            no_sums = _lists(np.zeros_like(counts), np.empty(0))
-            return _solved(ids, counts, x.mT @ np.linalg.solve(systems, y), no_sums)
-        squares = moments = 0.0
+        vectors = np.empty((len(self.counts), self.rank, 1), np.float32)
+        for rows in _stacks(self.counts):
+            longest, penalty = self.counts[rows].max(), reg * self.counts[rows, None, None]
+            if longest < self.rank:
+                x, y = self._padded(rows, np.arange(longest))
+                vectors[rows] = x.mT @ np.linalg.solve(x @ x.mT + penalty * np.eye(longest), y)
+            else:
+                squares, moments = self._products(rows)
+                vectors[rows] = np.linalg.solve(squares + penalty * np.eye(self.rank), moments)
+        return vectors[..., 0]
+
+    def sums(self, chosen: np.ndarray) -> np.ndarray:
+        """The ``sums`` of the lists with these numbers."""
+        terms, upper = np.empty((len(chosen), term_count(self.rank))), np.triu_indices(self.rank)
+        terms[:, -1] = self.counts[chosen]
+        for rows in _stacks(self.counts[chosen]):
+            squares, moments = self._products(chosen[rows])
+            terms[rows, :-1] = np.column_stack([squares[:, *upper], moments[..., 0]])
+        return terms
+
+    def _products(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        longest, squares, moments = self.counts[rows].max(), 0.0, 0.0
         for first in range(0, longest, _STACK_RATINGS):
             x, y = self._padded(rows, np.arange(first, min(first + _STACK_RATINGS, longest)))
             squares, moments = squares + x.mT @ x, moments + x.mT @ y
-        terms = np.column_stack([squares[:, *np.triu_indices(rank)], moments[..., 0], counts])
-        return _solve(_Sums(ids, is_split, terms), reg)
+        return squares, moments
 
     def _padded(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The fixed vectors and the stars at these places of each list, or zeros past its end."""
         slots = np.where(columns < self.counts[rows, None], self._starts[rows, None] + columns, -1)
-        return self._fixed.take(self._places[slots], axis=0), self._stars[slots, None]
+        x = self._fixed.take(self._places[slots], axis=0)
+        return x.astype(np.float64, copy=False), self._stars[slots, None]
+
+
+def term_count(rank: int) -> int:
+    """The length of an id's ``sums``."""
+    return rank * (rank + 3) // 2 + 1
+
+
+def vector_table(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """The vectors of all `parts`, and then the zero vector."""
+    return np.concatenate([*parts, np.zeros((1, parts[0].shape[1]), parts[0].dtype)])
+
+
+def block_ratings(block: pa.Table, fixed: pa.Table) -> tuple[np.ndarray, ...]:
+    """A block and the `fixed` vectors that it needs, as the arguments of `RatingLists`."""
+    places = pc.index_in(pc.list_flatten(block["other_id"]), fixed["id"])
+    lists = pc.list_value_length(block["rating"]), pc.list_flatten(block["rating"]), places
+    vectors = np.asarray(pc.list_flatten(fixed["features"])).reshape(len(fixed), -1)
+    return *map(np.asarray, lists), vector_table([vectors])
 
 
 def solve_ratings(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.RecordBatch]:
@@ -75,15 +109,15 @@ def solve_block(block: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
 
     Ids with about as many ratings are stacked, so that the work is done by matrix products.
     """
-    lists = _RatingLists(block, fixed)
-    stacks = list(_stacks(lists.counts))
-    solved = pa.Table.from_batches(lists.solve(rows, reg) for rows in stacks).combine_chunks()
+    lists, is_split = RatingLists(*block_ratings(block, fixed)), np.asarray(block["is_split"])
+    sums = _lists(is_split * term_count(lists.rank), lists.sums(np.flatnonzero(is_split)))
+    solved = vector_rows(np.asarray(block["id"]), lists.counts, lists.vectors(reg))
 
     owners = np.repeat(np.arange(len(block)), lists.counts)
     routes = np.sort(owners << 32 | np.asarray(pc.list_flatten(block["other_block"])))
     routes = routes[np.append(True, routes[1:] != routes[:-1])]
     blocks = _lists(np.bincount(routes >> 32), routes.astype(np.int32))
-    return solved.append_column("blocks", blocks.take(np.concatenate(stacks)))
+    return pa.table(solved.append_column("sums", sums).append_column("blocks", blocks))
 
 
 def solve_shards(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.RecordBatch]:
@@ -95,6 +129,23 @@ def solve_shards(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.R
     return (_solve(sums, reg) for sums in _add_runs(shards))
 
 
+def solve_sums(terms: np.ndarray, reg: float) -> np.ndarray:
+    """The best vector for each row of ``sums``."""
+    width = math.isqrt(2 * terms.shape[1]) - 1
+    row, column = np.triu_indices(width)
+    place = np.empty((width, width), int)
+    place[row, column] = place[column, row] = np.arange(len(row))
+    moments, counts = terms[:, len(row) : -1], terms[:, -1]
+    systems = terms[:, place] + reg * counts[:, None, None] * np.eye(width)
+    return np.linalg.solve(systems, moments[..., None])[..., 0].astype(np.float32)
+
+
+def vector_rows(ids: np.ndarray, counts: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """A row of ``id``, ``n_ratings`` and ``features`` for each vector."""
+    features = _lists(np.full(len(ids), vectors.shape[1]), vectors)
+    return pa.record_batch({"id": ids, "n_ratings": counts.astype(np.int64), "features": features})
+
+
 def _stacks(counts: np.ndarray) -> Iterator[np.ndarray]:
     """All rows, in groups of bounded size whose `counts` differ by less than half."""
     classes = np.ceil(2 * np.log2(counts))
@@ -106,7 +157,7 @@ def _stacks(counts: np.ndarray) -> Iterator[np.ndarray]:
 
 def _rating_terms(batch: pa.RecordBatch) -> _Sums:
     x, y = matrix(batch["features"]).T.copy(), np.asarray(batch["rating"])
-    terms, filled = np.empty((len(x) * (len(x) + 3) // 2 + 1, len(y))), 0
+    terms, filled = np.empty((term_count(len(x)), len(y))), 0
     for factor, others in [*((x[i], x[i:]) for i in range(len(x))), (y, x)]:
         np.multiply(factor, others, out=terms[filled : filled + len(others)])
         filled += len(others)
@@ -133,27 +184,8 @@ def _add_runs(parts: Iterator[_Sums]) -> Iterator[_Sums]:
 
 def _solve(sums: _Sums, reg: float) -> pa.RecordBatch:
     ids, is_split, terms = sums
-    width = math.isqrt(2 * terms.shape[1]) - 1
-    row, column = np.triu_indices(width)
-    place = np.empty((width, width), int)
-    place[row, column] = place[column, row] = np.arange(len(row))
-    moments, counts = terms[:, len(row) : -1], terms[:, -1]
-    systems = terms[:, place] + reg * counts[:, None, None] * np.eye(width)
-    vectors = np.linalg.solve(systems, moments[..., None])
-    return _solved(ids, counts, vectors, _lists(is_split * terms.shape[1], terms[is_split]))
-
-
-def _solved(
-    ids: np.ndarray, counts: np.ndarray, vectors: np.ndarray, sums: pa.ListArray
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "id": ids,
-            "n_ratings": counts.astype(np.int64),
-            "features": _lists(np.full(len(ids), vectors.shape[1]), vectors.astype(np.float32)),
-            "sums": sums,
-        }
-    )
+    solved = vector_rows(ids, terms[:, -1], solve_sums(terms, reg))
+    return solved.append_column("sums", _lists(is_split * terms.shape[1], terms[is_split]))
 
 
 def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:

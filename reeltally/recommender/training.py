@@ -1,69 +1,109 @@
 """Fitting the recommender by alternating least squares.
 
 One solver serves every size. It starts from vectors that depend only on id and seed, so the model
-doesn't change with the cluster, the partitions or the splitting of hot ids.
+changes only by rounding with the cluster, the partitions or the splitting of hot ids.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from reeltally.recommender.layout import Blocks, block_count, in_blocks
+from reeltally.recommender.layout import ID_COLUMNS, Blocks, block_count, in_blocks, part_hot_users
 from reeltally.recommender.least_squares import first_vectors, solve_blocks, to_blocks
 from reeltally.recommender.model import DEFAULT_SETTINGS, AlsSettings, FactorModel, save_model
+from reeltally.recommender.panels import Census, Panels, in_panels
 from reeltally.sources.scratch import Workspace, scratch_folder
 
 # Iterations between stored vectors, which bounds the work that a lost executor can cost.
 _STORE_EVERY = 3
 
+# Every further panel adds its own sums to each shuffle, so there are fewer of them than cores.
+_CORES_PER_PANEL = 2
+
+# Fits side by side share the cores, but only so far that each is still spread over the cluster.
+_MAX_SHARING_FITS = 2
+
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Cleaned ratings made ready for fitting. Several fits can share one."""
+class _HotUsers:
+    """The ratings of users who have too many for one task, and the movies each block `needs`."""
 
     by_user: Blocks
     by_movie: Blocks
+    needs: DataFrame
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Cleaned ratings made ready for fitting. Several fits can share one."""
+
+    panels: Panels
+    hot: _HotUsers | None
     n_rows: int
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS, path: str | None = None) -> FactorModel:
         """Fit a model, save it at `path` or in scratch space, and return the reloaded copy."""
         with Workspace() as space:
-            (model,) = self.snapshots(settings, [settings.iterations], space)
+            (model,) = self._models(settings, [settings.iterations], space)
             return save_model(model, path or scratch_folder(model.users.sparkSession, "model"))
 
     def snapshots(
         self, settings: AlsSettings, iteration_counts: Sequence[int], space: Workspace
     ) -> list[FactorModel]:
         """One fit's models after each count of iterations, ascending, stored in `space`."""
-        models, users = [], first_vectors(self.by_movie, settings)
-        stops = sorted({*iteration_counts, *range(0, max(iteration_counts), _STORE_EVERY)})
+        return [
+            replace(model, users=space.store(model.users), movies=space.store(model.movies))
+            for model in self._models(settings, iteration_counts, space)
+        ]
+
+    def _models(
+        self, settings: AlsSettings, iteration_counts: Sequence[int], space: Workspace
+    ) -> list[FactorModel]:
+        """The `snapshots`, whose users are solved when read, from the movies stored in `space`."""
+        panels, hot, reg, models = self.panels, self.hot, settings.reg, []
+        sums = panels.first_sums(settings)
+        shipped = first_vectors(hot.by_movie, settings) if hot else None
         with Workspace() as between:
-            for done, stop in zip(stops, stops[1:]):
-                is_wanted, earlier = stop in iteration_counts, between.tables()
-                with Workspace() as steps:
-                    for iteration in range(done + 1, stop + 1):
-                        movies = solve_blocks(self.by_movie, users, settings.reg, steps)
-                        if is_wanted and iteration == stop:
-                            movies = space.store(movies)
-                        solved = solve_blocks(self.by_user, to_blocks(movies), settings.reg, steps)
-                        if iteration == stop:
-                            solved = (space if is_wanted else between).store(solved)
-                        users = to_blocks(solved)
-                between.free(*earlier)
+            for iteration in range(1, max(iteration_counts) + 1):
+                is_wanted, earlier = iteration in iteration_counts, between.tables()
+                keeper = space if is_wanted else between
+                if hot:
+                    sums = sums.union(panels.block_sums(hot.by_movie, shipped, settings))
+                solved = panels.solve_movies(sums, reg)
+                if is_wanted or hot or iteration % _STORE_EVERY == 0:
+                    solved = keeper.store(solved)
+                    between.free(*earlier)
+                if hot:
+                    fixed = hot.needs.join(panels.movie_vectors(solved).drop("n_ratings"), "id")
+                    hot_users = solve_blocks(hot.by_user, fixed, reg, keeper)
+                    shipped = to_blocks(hot_users)
                 if is_wanted:
-                    sides = _named(solved, "user_id"), _named(movies, "movie_id")
-                    models.append(FactorModel(*sides, replace(settings, iterations=stop)))
+                    users = _named(panels.user_vectors(solved, reg), "user_id")
+                    if hot:
+                        users = users.union(_named(hot_users, "user_id"))
+                    sides = users, _named(panels.movie_vectors(solved), "movie_id")
+                    models.append(FactorModel(*sides, replace(settings, iterations=iteration)))
+                sums = panels.next_sums(solved, settings)
         return models
 
 
 @contextmanager
 def training_set(ratings: DataFrame, n_fits: int = 1) -> Iterator[TrainingSet]:
     """Lay cleaned ratings out for `n_fits` fits side by side, for the time of a ``with`` block."""
-    n_rows = ratings.count()
-    with in_blocks(ratings, block_count(ratings.sparkSession, n_rows, n_fits)) as sides:
-        yield TrainingSet(*sides, n_rows)
+    spark, ratings = ratings.sparkSession, ratings.select(*ID_COLUMNS, "rating")
+    census, (usual, heavy), hot = Census.of(ratings), part_hot_users(ratings), None
+    cores_each = min(n_fits, _MAX_SHARING_FITS) * _CORES_PER_PANEL
+    n_panels = block_count(spark, census.n_ratings, cores_each, census.panel_rows(spark))
+    with ExitStack() as held:
+        panels = held.enter_context(in_panels(usual, n_panels, census.piece_count(n_panels)))
+        if heavy is not None:
+            space = held.enter_context(Workspace())
+            heavy = space.store(heavy)
+            sides = held.enter_context(in_blocks(heavy, block_count(spark, heavy.count(), n_fits)))
+            hot = _HotUsers(*sides, space.store(sides[0].needs()))
+        yield TrainingSet(panels, hot, census.n_ratings)
 
 
 def train_als(

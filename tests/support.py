@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -139,5 +140,29 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that `job` leaves on a local session's disk."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    earlier, total = files(), 0
+    job()
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
+def casual_ratings(spark: SparkSession, n_users: int) -> DataFrame:
+    """Two ratings by each of many users, of only 200 movies."""
+    return spark.range(2 * n_users).selectExpr(
+        "id div 2 AS user_id",
+        "pmod(xxhash64(id), 200) AS movie_id",
+        "float(1 + pmod(hash(id), 5)) AS rating",
+    )
+
+
 def _first_difference(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> tuple:
     return next(pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1])
