@@ -35,23 +35,35 @@ def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def best_matches(
-    queries: Iterator[pa.RecordBatch], items: pa.Table, k: int, score_dtype: str
+    queries: Iterator[pa.RecordBatch],
+    items: pa.Table,
+    k: int,
+    score_dtype: str,
+    rest_length: float | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Each query's `k` highest dot products with `items`. Ties go to the lower ``item_id``.
 
     A query skips the items in its ``barred`` list and those that score below its ``floor``.
+
+    If there are more items elsewhere, none longer than `rest_length`, the rows of a query whose
+    list one of them could enter are marked ``is_open``. A further row of rank 0 has its floor.
     """
     if items.num_rows == 0:
         return
     vectors = matrix(items["features"])
     longest_first = np.argsort(-np.linalg.norm(vectors, axis=1))
     ids, vectors = np.asarray(items["item_id"])[longest_first], vectors[longest_first]
+    by_id = np.argsort(ids)
     for batch in tiles(queries):
         leaders = _Leaders(np.asarray(batch["floor"], np.float64), k, score_dtype)
-        _scan(batch, ids, vectors, leaders)
-        rows, ranks, found, scores = leaders.settle()
-        query_ids = np.asarray(batch["query_id"])[rows]
-        yield pa.record_batch([query_ids, ranks, found, scores], match_schema(score_dtype))
+        asked = matrix(batch["features"])
+        _scan(asked, _barred_places(batch["barred"], ids, by_id), ids, vectors, leaders)
+        matches, schema = leaders.settle(), match_schema(score_dtype)
+        if rest_length is not None:
+            matches = _with_floors(matches, _reach(asked) * rest_length, k)
+            schema = schema.append(pa.field("is_open", pa.bool_()))
+        rows, *columns = matches
+        yield pa.record_batch([np.asarray(batch["query_id"])[rows], *columns], schema)
 
 
 def match_schema(score_dtype: str) -> pa.Schema:
@@ -102,17 +114,38 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
-def _scan(queries: pa.RecordBatch, ids: np.ndarray, items: np.ndarray, leaders: "_Leaders") -> None:
-    """Walk `items` from longest to shortest, retiring each query once none can reach its bar."""
-    vectors = matrix(queries["features"])
-    reach = np.linalg.norm(vectors, axis=1) * (1 + _SLACK)
-    barred_rows, barred_at = _barred_places(queries["barred"], ids)
-    stride = leaders.n_lanes * max(1, _ITEMS_PER_STEP // leaders.n_lanes)
-    for start in range(0, len(items), stride):
+def _reach(vectors: np.ndarray) -> np.ndarray:
+    """A score that each query can't exceed with an item of length 1."""
+    return np.linalg.norm(vectors, axis=1) * (1 + _SLACK)
+
+
+def _with_floors(matches: tuple, ceilings: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Mark the `matches` of queries whose ceiling reaches their k-th score, and add that score."""
+    rows, ranks, _, scores = matches
+    floors = np.full(len(ceilings), -np.inf, scores.dtype)
+    floors[rows[ranks == k]] = scores[ranks == k]
+    is_open = ceilings >= _just_below(floors)
+    unsettled = np.flatnonzero(is_open)
+    zeros = np.zeros_like(unsettled)
+    rows, *columns = map(np.append, matches, (unsettled, zeros, zeros, floors[unsettled]))
+    return rows, *columns, is_open[rows]
+
+
+def _scan(
+    vectors: np.ndarray, barred: tuple, ids: np.ndarray, items: np.ndarray, leaders: "_Leaders"
+) -> None:
+    """Walk `items` from longest to shortest, retiring each query once none can reach its bar.
+
+    The fewer queries are left, the longer the steps become.
+    """
+    reach, (barred_rows, barred_at), start, stride = _reach(vectors), barred, 0, 0
+    while (start := start + stride) < len(items):
         is_open = reach * np.linalg.norm(items[start]) >= leaders.bar
         open_rows = np.flatnonzero(is_open)
         if open_rows.size == 0:
             break
+        n_items = min(max(start, _ITEMS_PER_STEP), _ITEMS_PER_STEP * TILE // len(open_rows))
+        stride = leaders.n_lanes * max(1, n_items // leaders.n_lanes)
         tile = _padded_scores(items[start : start + stride], vectors[open_rows], leaders.n_lanes)
         here = np.arange(*np.searchsorted(barred_at, [start, start + stride]))
         here = here[is_open[barred_rows[here]]]
@@ -176,8 +209,12 @@ def _just_below(scores: np.ndarray) -> np.ndarray:
     return scores - _SLACK * np.abs(scores)
 
 
-def _barred_places(barred: pa.ListArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the place in `ids` of every barred item, ordered by place."""
-    places = np.asarray(pc.index_in(pc.list_flatten(barred), pa.array(ids)).fill_null(-1))
+def _barred_places(
+    barred: pa.ListArray, ids: np.ndarray, by_id: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every barred item's row and place in `ids`, ordered by place. `by_id` sorts `ids`."""
+    listed = np.asarray(pc.list_flatten(barred))
+    places = by_id[np.searchsorted(ids, listed, sorter=by_id) % len(ids)]
+    places[ids[places] != listed] = -1
     order = np.argsort(places)
     return np.asarray(pc.list_parent_indices(barred))[order], places[order]

@@ -2,7 +2,8 @@
 
 1. The head, a bounded block of the longest item vectors, is broadcast. Every query scans it from
    the longest down and stops once no shorter vector can beat its k-th score (Teflioudi et al.,
-   "LEMP", SIGMOD 2015). A catalog that fits into the head is finished here, with no shuffle.
+   "LEMP", SIGMOD 2015). A catalog that fits into the head is finished here, with no shuffle,
+   and so is every query that stopped.
 2. All other items are grouped into cones by direction. A query travels only to the cones that
    could still beat its k-th score (Ram and Gray, KDD 2012). Both sides of a cone are cut into
    blocks, so that no task holds more than one block of each, however crowded the cone is.
@@ -12,7 +13,7 @@ cone takes that place, and gives it a k-th score that rises as the catalog gets
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -83,17 +84,26 @@ def top_matches(
 
     longest = items.orderBy(F.desc("length"), "item_id").limit(search.block_size + 1).toArrow()
     if longest.num_rows <= search.block_size:
-        return _search_head(search, queries, items, longest)
+        return _search_head(search, queries, longest)
 
     head = longest.slice(0, search.block_size)
     last_length, last_id = head["length"][-1].as_py(), head["item_id"][-1].as_py()
     in_head = (F.col("length") > last_length) | (
         (F.col("length") == last_length) & (F.col("item_id") <= last_id)
     )
-    leaders = materialize(_search_head(search, queries, items.where(in_head), head))
+    found = materialize(_search_head(search, queries, head, last_length))
+    settled = found.where(~F.col("is_open")).drop("is_open")
+    leaders = materialize(found.where("is_open").drop("is_open"))
+    if leaders.isEmpty():
+        return settled
+
+    floors = leaders.where(F.col("rank_no") == 0).select("query_id", F.col("score").alias("floor"))
     placed, cones = _group_into_cones(items.where(~in_head), search.block_size / _CONES_PER_BLOCK)
-    rivals = _search_cones(search, _route(_with_floors(queries, leaders, k), cones), placed)
-    return _best(leaders.union(rivals), k)
+    visits = _route(queries.join(floors, "query_id"), cones)
+    if barred is not None:
+        search = replace(search, barred=barred.join(floors, "query_id", "left_semi"))
+    rivals = _search_cones(search, visits, placed)
+    return settled.union(_best(leaders.where(F.col("rank_no") > 0).union(rivals), k))
 
 
 def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
@@ -124,13 +134,17 @@ def _with_floors(queries: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
 
 
 def _search_head(
-    search: _Search, queries: DataFrame, head_items: DataFrame, head: pa.Table
+    search: _Search, queries: DataFrame, head: pa.Table, rest_length: float | None = None
 ) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(head)
-    k, score_dtype = search.k, search.score_dtype
+    """The `kernels.best_matches` of all `queries` in the `head`."""
+    spark, k, score_dtype = queries.sparkSession, search.k, search.score_dtype
+    shared = spark.sparkContext.broadcast(head)
+    head_ids = F.broadcast(spark.createDataFrame(head.select(["item_id"])))
+    located = None if search.barred is None else search.barred.join(head_ids, "item_id")
     queries = queries.withColumn("floor", F.lit(None).cast("double"))
-    return _with_barred(search, queries, head_items, []).mapInArrow(
-        lambda batches: kernels.best_matches(batches, shared.value, k, score_dtype), search.schema
+    return _with_barred(search, queries, located, []).mapInArrow(
+        lambda batches: kernels.best_matches(batches, shared.value, k, score_dtype, rest_length),
+        search.schema if rest_length is None else f"{search.schema}, is_open boolean",
     )
 
 
@@ -148,7 +162,9 @@ def _search_cones(search: _Search, visits: DataFrame, placed: DataFrame) -> Data
         .withColumn("item_shard", _every_shard("item"))
     )
     meeting = [*_BLOCK, "query_shard"]
-    guests = _with_barred(search, guests, blocks, _BLOCK)
+    homes = blocks.select("item_id", *_BLOCK)
+    located = None if search.barred is None else join_lookup(search.barred, homes, ["item_id"])
+    guests = _with_barred(search, guests, located, _BLOCK)
     guests = guests.select(*meeting, "query_id", "features", "floor", "barred")
     hosts = blocks.withColumn("query_shard", _every_shard("query"))
     hosts = hosts.select(*meeting, "item_id", "features")
@@ -207,13 +223,12 @@ def _route(queries: DataFrame, cones: pa.Table) -> DataFrame:
 
 
 def _with_barred(
-    search: _Search, queries: DataFrame, items: DataFrame, block: list[str]
+    search: _Search, queries: DataFrame, located: DataFrame | None, block: list[str]
 ) -> DataFrame:
     """List each query's ``barred`` items per block, so that no list is longer than a block."""
     always = F.array("query_id") if search.skip_self else F.array().cast("array<bigint>")
-    if search.barred is None:
+    if located is None:
         return queries.withColumn("barred", always)
-    located = join_lookup(search.barred, items.select("item_id", *block), ["item_id"])
     lists = located.groupBy("query_id", *block).agg(F.collect_set("item_id").alias("barred"))
     listed = queries.join(lists, ["query_id", *block], "left")
     return listed.withColumn("barred", F.coalesce(F.concat("barred", always), always))

@@ -74,8 +74,9 @@ def recommend_unseen(
     listed = replace(model, movies=model.movies.join(movies, "movie_id", "left_semi"))
     lists, titles = recommend_all(listed, k, seen=ratings), movies.select("movie_id", "title")
     if not fits_broadcast(titles):
-        # The join will then read the lists twice, the first time to find the hot movies.
+        # Few movies are on any list, and their titles alone may well fit.
         lists = materialize(lists)
+        titles = materialize(titles.join(lists.select("movie_id").distinct(), "movie_id"))
     titled = join_lookup(lists, titles, ["movie_id"])
     return titled.select("user_id", "rank_no", "movie_id", "title", "score")
 

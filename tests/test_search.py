@@ -82,6 +82,16 @@ def test_distributed_search_equals_brute_force(spark, either_scale, k):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_only_queries_that_the_head_leaves_open_go_on_to_the_cones(spark):
+    items = {n: [50.0 - n, 0.0] for n in range(4)} | {n: [0.0, float(n)] for n in range(4, 9)}
+    queries = {n: [5.0 + n, 1.0] for n in range(30)} | {99: [0.0, 1.0]}
+    watched = patch.object(search, "_route", wraps=search._route)
+    with session_settings(spark, {SEARCH_BLOCK_SIZE: "4"}), watched as route:
+        found = top_matches(*(frame(spark, VECTORS, side.items()) for side in (queries, items)), 2)
+    assert sorted(map(tuple, found.collect())) == every_pair(queries, items, 2)
+    assert [row.query_id for row in route.call_args.args[0].collect()] == [99]
+
+
 def test_neighbours_are_found_across_blocks_so_small_that_some_are_empty(spark):
     vectors = whole_vectors(np.random.default_rng(0), range(20), 1)
     table = frame(spark, VECTORS, vectors.items())
