@@ -1,13 +1,16 @@
 """Plain predictors that put the recommender's figures into perspective."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import join_users_and_movies
 from reeltally.operators.totals import movie_totals, roll_up
 from reeltally.recommender.evaluation import root_mean_square
-from reeltally.recommender.layout import block_count, laid_out
-from reeltally.sources.scratch import materialize
+from reeltally.recommender.layout import ID_COLUMNS, block_count, laid_out
+from reeltally.settings import max_rows_per_key
+from reeltally.sources.scratch import Workspace, materialize
 
 COVERAGES = ("scored", "new_user", "new_movie", "both_new")
 
@@ -60,22 +63,30 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> D
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
     n_ratings, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(0.0))).first()
-    residual = (F.col("rating").cast("double") - mean).alias("residual")
-    rows = ratings.select("user_id", "movie_id", residual)
+    residual, rows = F.col("rating").cast("double") - mean, ratings.select(*ID_COLUMNS, "rating")
+    n_blocks = block_count(rows.sparkSession, n_ratings, 1, max_rows_per_key(rows.sparkSession))
 
-    def biases(known: DataFrame, id_column: str) -> DataFrame:
-        return known.groupBy(id_column).agg(
+    def biases(known: DataFrame, *keys: str) -> DataFrame:
+        return known.groupBy(*keys).agg(
             F.count("*").alias("n_ratings"),
-            (mean + F.avg("residual")).alias("avg_rating"),
-            (F.sum(F.col("residual") - F.col("bias")) / (F.count("*") + damping)).alias("bias"),
+            (mean + F.avg(residual)).alias("avg_rating"),
+            (F.sum(residual - F.col("bias")) / (F.count("*") + damping)).alias("bias"),
         )
 
-    movies = biases(rows.withColumn("bias", F.lit(0.0)), "movie_id")
-    with laid_out(rows, block_count(rows.sparkSession, n_ratings)) as (by_user, by_movie):
+    def user_biases(movies: DataFrame) -> list[DataFrame]:
+        """Those of whole users, which never leave their block, and those of any split ones."""
+        known, is_split = by_movie.join(movies.select("movie_id", "bias")), F.col("is_split")
+        split = [biases(known.where(is_split), "user_id")] if by_user.has_split_ids else []
+        return [biases(known.where(~is_split), "block", "user_id"), *split]
+
+    with laid_out(rows, n_blocks) as (by_user, by_movie), Workspace() as space:
+        movies = space.store(biases(by_user.rows.withColumn("bias", F.lit(0.0)), "movie_id"))
         for _ in range(sweeps - 1):
-            users = biases(by_movie.join(movies.select("movie_id", "bias")), "user_id")
-            movies = materialize(biases(by_user.join(users.select("user_id", "bias")), "movie_id"))
-        users = materialize(biases(by_movie.join(movies.select("movie_id", "bias")), "user_id"))
+            parts = (part.drop("n_ratings", "avg_rating") for part in user_biases(movies))
+            known = reduce(DataFrame.unionByName, map(by_user.join, parts))
+            movies = space.supersede(movies, biases(known, "movie_id"))
+        parts = (part.drop("block") for part in user_biases(space.keep(movies)))
+        users = materialize(reduce(DataFrame.unionByName, parts))
 
     users, movies = (
         fitted.select(

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -25,16 +25,22 @@ _RATING_WEIGHT = 4
 
 @dataclass(frozen=True)
 class Layout:
-    """The ratings, partitioned by one id with its `hot` values split."""
+    """The ratings by ``block``, and how to `place` a `key`'s value in the blocks that need it."""
 
-    hot: HotKeys
+    key: str
+    place: Callable[[DataFrame], DataFrame]
     n_blocks: int
     rows: DataFrame
+    has_split_ids: bool = False
 
     def join(self, values: DataFrame) -> DataFrame:
-        """The ratings with `values`, which has one row per id. Only the values are shuffled."""
-        placed = self.hot.repeat(values).repartition(self.n_blocks, *self.hot.columns)
-        return self.rows.join(placed.hint("shuffle_hash"), self.hot.columns)
+        """The ratings with `values`, which has one row per id. Only the values are shuffled.
+
+        Values that were worked out within their ``block`` stay there too.
+        """
+        if "block" not in values.columns:
+            values = self.place(values).repartitionById(self.n_blocks, "block")
+        return self.rows.join(values.hint("shuffle_hash"), ["block", self.key])
 
 
 @dataclass(frozen=True)
@@ -85,24 +91,35 @@ def part_hot_users(ratings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 @contextmanager
 def laid_out(ratings: DataFrame, n_blocks: int) -> Iterator[list[Layout]]:
-    """The layouts by user and by movie, cached while they are in use.
+    """The layouts for joins by user and by movie, which share one cache of blocks of users.
 
-    Both carry the shards of both ids. A part that is lost with its executor is simply rebuilt.
+    A hot user ``is_split`` over several. A block that is lost with its executor is simply rebuilt.
     """
-    spark = ratings.sparkSession
-    users, movies = concurrently(spark, *(partial(HotKeys.of, ratings, [c]) for c in ID_COLUMNS))
-    sharded = movies.split(users.split(ratings))
-    layouts = [
-        Layout(hot, n_blocks, sharded.repartition(n_blocks, *hot.columns).persist())
-        for hot in (users, movies)
-    ]
+    hot = HotKeys.of(ratings, ["user_id"])
+    block = F.pmod(F.hash(*hot.columns), n_blocks).alias("block")
+    rows = hot.split(ratings).select(*ratings.columns, block, hot.is_split())
+    rows = rows.repartitionById(n_blocks, "block")
+    rated = rows.select("block", "movie_id").distinct().repartition("movie_id")
+    routes = rated.groupBy("movie_id").agg(F.collect_list("block").alias("blocks"))
+
+    def place_users(values: DataFrame) -> DataFrame:
+        return hot.repeat(values).select(*values.columns, block)
+
+    def place_movies(values: DataFrame) -> DataFrame:
+        routed = values.join(routes, "movie_id")
+        return routed.select(*values.columns, F.explode("blocks").alias("block"))
+
     try:
         # The planner sees a cached table's partitioning only once the cache is filled.
-        concurrently(spark, *(layout.rows.count for layout in layouts))
-        yield layouts
+        for cache in (rows, routes):
+            cache.persist().count()
+        yield [
+            Layout("user_id", place_users, n_blocks, rows, hot.shard_counts is not None),
+            Layout("movie_id", place_movies, n_blocks, rows),
+        ]
     finally:
-        for layout in layouts:
-            layout.rows.unpersist()
+        for cache in (routes, rows):
+            cache.unpersist()
 
 
 @contextmanager
