@@ -103,7 +103,8 @@ def laid_out(ratings: DataFrame, n_blocks: int) -> Iterator[list[Layout]]:
     routes = rated.groupBy("movie_id").agg(F.collect_list("block").alias("blocks"))
 
     def place_users(values: DataFrame) -> DataFrame:
-        return hot.repeat(values).select(*values.columns, block)
+        # Several shards of a user may share a block, which needs the value only once.
+        return hot.repeat(values).select(*values.columns, block).distinct()
 
     def place_movies(values: DataFrame) -> DataFrame:
         routed = values.join(routes, "movie_id")
