@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 
 from reeltally.plans.inputs import valid_history
 from reeltally.recommender import panels, training
@@ -35,3 +36,25 @@ def test_many_panels_and_pieces_give_the_plain_methods_model(spark, awkward_dir,
     fitted = vectors_of(training.train_als(ratings, settings))
     np.testing.assert_allclose(fitted.users, users, atol=1e-4)
     np.testing.assert_allclose(fitted.movies, movies, atol=1e-4)
+
+
+def test_wide_panels_shuffle_less_for_the_same_model(spark, monkeypatch):
+    ratings = spark.range(480_000).selectExpr(
+        "id div 40 AS user_id",
+        "pmod(xxhash64(id), 5000) AS movie_id",
+        "float(1 + pmod(hash(id), 5)) AS rating",
+    )
+
+    def fit() -> tuple[int, brute_force.Vectors]:
+        with training.training_set(ratings) as laid_out:
+            packets = laid_out.panels.first_sums(AlsSettings()).collect()
+            n_bytes = sum(len(array) for packet in packets for array in packet.arrays)
+            return n_bytes, vectors_of(laid_out.fit(AlsSettings(iterations=2)))
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    narrow_bytes, narrow = fit()
+    monkeypatch.setattr(training, "PIECE_RATINGS", 1_000)
+    wide_bytes, wide = fit()
+    assert wide_bytes < 0.7 * narrow_bytes
+    np.testing.assert_allclose(wide.users, narrow.users, atol=1e-5)
+    np.testing.assert_allclose(wide.movies, narrow.movies, atol=1e-5)

@@ -34,3 +34,22 @@ def test_a_hot_movie_with_ten_times_the_ratings_needs_no_more_memory(monkeypatch
     (few_bytes, few), (many_bytes, many) = map(peak_bytes_and_counts, (4, 40))
     assert (few, many) == ([80_000], [800_000])
     assert many_bytes < 1.2 * few_bytes
+
+
+def test_threads_change_no_byte_of_a_panels_sums():
+    chance, n_pieces, rows = np.random.default_rng(0), 9, []
+    for home in range(n_pieces):
+        users, movies, stars = chance.integers(1, [[200], [300], [6]], (3, 3_000))
+        ratings = {"user_id": users + 200 * home, "movie_id": movies, "rating": stars * 1.0}
+        batch = pa.record_batch(ratings | {"home": np.full_like(users, home)})
+        rows += next(pieces.cut_ratings([batch], n_pieces)).to_pylist()
+
+    def sums(leads: list[dict], **options) -> pa.Table:
+        led = [lead | {"step": pieces.MOVIE_VECTORS} for lead in leads] + rows
+        panel = pa.Table.from_pylist(led, pieces.RATINGS).sort_by([("step", "ascending")])
+        return pa.Table.from_batches(pieces.panel_sums(panel.to_batches(), 0.1, "f4", **options))
+
+    first = sums([{"panel": 0}], seeds=range(12))
+    assert first == sums([{"panel": 0}], seeds=range(12), n_threads=4)
+    vectors = pieces.solve_movies(first, 0.1).to_pylist()[1:]
+    assert sums(vectors) == sums(vectors, n_threads=4)
