@@ -15,6 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TILE = 1_024
 _ITEMS_PER_STEP = 512
 
+# Pairs of vector and cone that are compared at a time. Each takes several doubles meanwhile.
+_CONE_PAIRS = 65_536
+
 _LANES_PER_MATCH = 3
 _CLUSTERING_STEPS = 6
 
@@ -27,11 +30,12 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
-def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches of at most `TILE`."""
+def tiles(batches: Iterator[pa.RecordBatch], n_cones: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of at most `TILE`, or fewer if they meet many cones."""
+    height = max(1, min(TILE, _CONE_PAIRS // n_cones))
     for batch in batches:
-        for start in range(0, batch.num_rows, TILE):
-            yield batch.slice(start, TILE)
+        for start in range(0, batch.num_rows, height):
+            yield batch.slice(start, height)
 
 
 def best_matches(
@@ -91,6 +95,15 @@ def nearest_axes(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.
     return cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1))
 
 
+def reachable_cones(queries: pa.RecordBatch, cones: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of `queries` and `cones` where an item could reach the query's ``floor``."""
+    is_reachable = []
+    for tile in tiles([queries], len(cones)):
+        floors = np.fmax(np.asarray(tile["floor"]), -np.inf)
+        is_reachable.append(cone_ceilings(matrix(tile["features"]), cones) >= floors[:, None])
+    return np.nonzero(np.concatenate(is_reachable))
+
+
 def cone_ceilings(vectors: np.ndarray, cones: pa.Table) -> np.ndarray:
     """For each vector and cone, a dot product that no item in the cone can exceed.
 

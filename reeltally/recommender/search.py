@@ -210,9 +210,7 @@ def _route(queries: DataFrame, cones: pa.Table) -> DataFrame:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in kernels.tiles(batches):
-            floors = np.fmax(np.asarray(batch["floor"]), -np.inf)
-            ceilings = kernels.cone_ceilings(kernels.matrix(batch["features"]), cones)
-            rows, reachable = np.nonzero(ceilings >= floors[:, None])
+            rows, reachable = kernels.reachable_cones(batch, cones)
             offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.asarray(cones["cone"])[reachable])
             yield batch.append_column("cones", lists)

@@ -1,5 +1,6 @@
 """The pruned top-k search finds what scoring every pair finds, ties included."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reeltally.recommender import search
+from reeltally.recommender import kernels, search
 from reeltally.recommender.kernels import best_matches, cone_ceilings, fit_axes, nearest_axes
 from reeltally.recommender.model import DEFAULT_SETTINGS, FactorModel
 from reeltally.recommender.search import nearest_neighbours, top_matches
@@ -162,3 +163,19 @@ def test_shortlist_grows_until_it_covers_the_users_outside_its_panel(spark):
     exact_lists = np.argsort(users @ movies.T)[:, -10:]
     assert np.isin(exact_lists, listed).mean() > 0.98
     assert len(listed) < len(np.unique(exact_lists))
+
+
+def test_routing_among_many_cones_holds_less_than_one_double_for_each_pair():
+    chance, n_cones = np.random.default_rng(0), search.MAX_CONES
+    axes, vectors = chance.normal(size=(n_cones, 12)), chance.normal(size=(kernels.TILE, 12))
+    axes, ones = axes / np.linalg.norm(axes, axis=1, keepdims=True), np.ones(n_cones)
+    cones = pa.table({"axis": list(axes), "spread": ones / 9, "shortest": ones, "longest": ones})
+    queries = pa.record_batch({"features": list(vectors), "floor": np.full(len(vectors), 3.0)})
+    tracemalloc.start()
+    try:
+        found = kernels.reachable_cones(queries, cones)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(found, np.nonzero(cone_ceilings(vectors, cones) >= 3))
+    assert found[0].size and peak < 4 * len(vectors) * n_cones
