@@ -89,12 +89,23 @@ def user_vectors(
     batches: Iterator[pa.RecordBatch], reg: float, n_threads: int = 1
 ) -> Iterator[pa.RecordBatch]:
     """The vector of each user of some panels."""
-    for (_, step), rows in groupby(_rows(batches), itemgetter("panel", "step")):
-        if step == MOVIE_VECTORS:
-            solve = _user_solver(rows, reg)
-        else:
-            for ids, lists, vectors in _in_threads(solve, rows, n_threads):
-                yield vector_rows(ids, lists.counts, vectors)
+
+    def report(users: np.ndarray, lists: RatingLists, vectors: np.ndarray) -> pa.RecordBatch:
+        return vector_rows(users, lists.counts, vectors)
+
+    return _user_reports(batches, reg, n_threads, report)
+
+
+def user_misfits(
+    batches: Iterator[pa.RecordBatch], reg: float, n_threads: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """For each piece of some panels' users, its number of ratings and their misfit."""
+
+    def report(_: np.ndarray, lists: RatingLists, vectors: np.ndarray) -> pa.RecordBatch:
+        totals = [[total] for total in (lists.counts.sum(), *lists.misfit(vectors))]
+        return pa.record_batch(totals, ["n_train", "squared_errors", "squared_lengths"])
+
+    return _user_reports(batches, reg, n_threads, report)
 
 
 def panel_sums(
@@ -178,6 +189,17 @@ def _in_threads(work: Callable, jobs: Iterable, n_threads: int) -> Iterator:
             yield running.popleft().result()
 
 
+def _user_reports(
+    batches: Iterator[pa.RecordBatch], reg: float, n_threads: int, report: Callable
+) -> Iterator[pa.RecordBatch]:
+    """Solve each piece of some panels' users, and `report` on its ids, ratings and vectors."""
+    for (_, step), rows in groupby(_rows(batches), itemgetter("panel", "step")):
+        if step == MOVIE_VECTORS:
+            solve = _user_solver(rows, reg)
+        else:
+            yield from _in_threads(lambda row, solve=solve: report(*solve(row)), rows, n_threads)
+
+
 def _user_solver(packets: Iterable[dict], reg: float) -> Callable[[dict], tuple] | None:
     """What solves a piece of users against the movie vectors in `packets`, if there are any."""
     if not (sent := [_arrays(packet) for packet in packets if packet["arrays"]]):

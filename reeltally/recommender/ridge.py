@@ -67,6 +67,18 @@ class RatingLists:
             terms[rows, :-1] = np.column_stack([squares[:, *upper], moments[..., 0]])
         return terms
 
+    def misfit(self, vectors: np.ndarray) -> tuple[float, float]:
+        """Given each list's vector, the ratings' squared errors and squared lengths, added up."""
+        errors, lengths, n_ratings = 0.0, 0.0, self.counts.sum()
+        for first in range(0, n_ratings, _STACK_RATINGS):
+            slots = np.arange(first, min(first + _STACK_RATINGS, n_ratings))
+            own = vectors[np.searchsorted(self._starts, slots, "right") - 1].astype(np.float64)
+            other = self._fixed.take(self._places[slots], axis=0).astype(np.float64)
+            predictions = np.einsum("ij,ij->i", own, other).astype(np.float32)
+            errors += np.square(self._stars[slots].astype(np.float64) - predictions).sum()
+            lengths += np.square(own).sum() + np.square(other).sum()
+        return errors, lengths
+
     def _products(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         longest, squares, moments = self.counts[rows].max(), 0.0, 0.0
         for first in range(0, longest, _STACK_RATINGS):

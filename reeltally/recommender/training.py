@@ -36,11 +36,20 @@ _MIN_WIDE_PANELS = 3
 class _HotUsers:
     """The ratings of users who have too many for one task, and the movies each block `needs`."""
 
+    ratings: DataFrame
     by_user: Blocks
     by_movie: Blocks
     needs: DataFrame
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A fit's `model` at one time, and its `Panels.misfits`, which leave out the hot users."""
+
+    model: FactorModel
+    misfits: DataFrame
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Cleaned ratings made ready for fitting. Several fits can share one."""
@@ -52,23 +61,17 @@ class TrainingSet:
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS, path: str | None = None) -> FactorModel:
         """Fit a model, save it at `path` or in scratch space, and return the reloaded copy."""
         with Workspace() as space:
-            (model,) = self._models(settings, [settings.iterations], space)
+            model = self.snapshots(settings, [settings.iterations], space)[0].model
             return save_model(model, path or scratch_folder(model.users.sparkSession, "model"))
 
     def snapshots(
         self, settings: AlsSettings, iteration_counts: Sequence[int], space: Workspace
-    ) -> list[FactorModel]:
-        """One fit's models after each count of iterations, ascending, stored in `space`."""
-        return [
-            replace(model, users=space.store(model.users), movies=space.store(model.movies))
-            for model in self._models(settings, iteration_counts, space)
-        ]
-
-    def _models(
-        self, settings: AlsSettings, iteration_counts: Sequence[int], space: Workspace
-    ) -> list[FactorModel]:
-        """The `snapshots`, whose users are solved when read, from the movies stored in `space`."""
-        panels, hot, reg, models = self.panels, self.hot, settings.reg, []
+    ) -> list[Snapshot]:
+        """One fit's state after each count of iterations, ascending.
+
+        The users are solved when read, from the movies stored in `space`.
+        """
+        panels, hot, reg, taken = self.panels, self.hot, settings.reg, []
         sums = panels.first_sums(settings)
         shipped = first_vectors(hot.by_movie, settings) if hot else None
         with Workspace() as between:
@@ -90,9 +93,10 @@ class TrainingSet:
                     if hot:
                         users = users.union(_named(hot_users, "user_id"))
                     sides = users, _named(panels.movie_vectors(solved), "movie_id")
-                    models.append(FactorModel(*sides, replace(settings, iterations=iteration)))
+                    model = FactorModel(*sides, replace(settings, iterations=iteration))
+                    taken.append(Snapshot(model, panels.misfits(solved, reg)))
                 sums = panels.next_sums(solved, settings)
-        return models
+        return taken
 
 
 @contextmanager
@@ -108,7 +112,7 @@ def training_set(ratings: DataFrame, n_fits: int = 1) -> Iterator[TrainingSet]:
             space = held.enter_context(Workspace())
             heavy = space.store(heavy)
             sides = held.enter_context(in_blocks(heavy, block_count(spark, heavy.count(), n_fits)))
-            hot = _HotUsers(*sides, space.store(sides[0].needs()))
+            hot = _HotUsers(heavy, *sides, space.store(sides[0].needs()))
         yield TrainingSet(panels, hot, census.n_ratings)
 
 

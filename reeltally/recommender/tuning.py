@@ -1,6 +1,7 @@
 """Comparing fits of one training set under different settings."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from reeltally.functions.vectors import dot
 from reeltally.operators.joins import KeyCensus
 from reeltally.recommender.evaluation import rmse, root_mean_square
+from reeltally.recommender.layout import ID_COLUMNS
 from reeltally.recommender.model import DEFAULT_SETTINGS, AlsSettings, FactorModel
-from reeltally.recommender.training import training_set
+from reeltally.recommender.training import Snapshot, training_set
 from reeltally.session import concurrently
 from reeltally.sources.scratch import Workspace, materialize
 
@@ -50,27 +52,42 @@ def training_curve(
 ) -> DataFrame:
     """Training error, held-out error and the fit's ``objective`` after each count of iterations.
 
-    They are snapshots of a single fit.
+    They are snapshots of a single fit. Its panels score their own ratings, so only the held-out
+    ones and those of hot users are joined to vectors.
     """
-    rows = train.withColumn("trains", F.lit(True)).union(test.withColumn("trains", F.lit(False)))
-    census = KeyCensus(rows)
+    rows = test.select(*ID_COLUMNS, "rating").withColumn("trains", F.lit(False))
     with training_set(train) as training, Workspace() as space:
-        models = training.snapshots(settings, iteration_counts, space)
-        return materialize(_stack(_curve_point(model, rows, census) for model in models))
+        if training.hot:
+            rows = rows.unionByName(training.hot.ratings.withColumn("trains", F.lit(True)))
+        census, snapshots = KeyCensus(rows), training.snapshots(settings, iteration_counts, space)
+        return materialize(_stack(_curve_point(taken, rows, census, space) for taken in snapshots))
 
 
-def _curve_point(model: FactorModel, rows: DataFrame, census: KeyCensus) -> DataFrame:
+def _curve_point(
+    snapshot: Snapshot, rows: DataFrame, census: KeyCensus, space: Workspace
+) -> DataFrame:
+    """One row, worked out now and pass by pass, so that each panel is in memory only once."""
+    model = replace(snapshot.model, movies=space.store(snapshot.model.movies))
     rank, trains, prediction = model.settings.rank, F.col("trains"), F.col("prediction")
     sizes = sum(dot(side, side, rank) for side in ("user_features", "movie_features"))
-    loss = (F.col("rating").cast("double") - prediction) ** 2 + model.settings.reg * sizes
-    return model.with_vectors(rows, census=census).agg(
-        F.lit(model.settings.iterations).alias("n_iterations"),
+    error = F.col("rating").cast("double") - prediction
+    joined = model.with_vectors(rows, census=census).agg(
         F.count_if(trains).alias("n_train"),
+        F.sum(F.when(trains, error * error)).alias("squared_errors"),
+        F.sum(F.when(trains, sizes)).alias("squared_lengths"),
         F.count_if(~trains).alias("n_scored"),
-        root_mean_square(F.when(trains, prediction)).alias("train_rmse"),
         root_mean_square(F.when(~trains, prediction)).alias("test_rmse"),
-        F.avg(F.when(trains, loss)).alias("objective"),
     )
+    n_train, errors, lengths = map(F.sum, ("n_train", "squared_errors", "squared_lengths"))
+    point = joined.unionByName(space.store(snapshot.misfits), allowMissingColumns=True).agg(
+        F.lit(model.settings.iterations).alias("n_iterations"),
+        n_train.alias("n_train"),
+        F.sum("n_scored").alias("n_scored"),
+        F.sqrt(F.try_divide(errors, n_train)).alias("train_rmse"),
+        F.max("test_rmse").alias("test_rmse"),
+        F.try_divide(errors + model.settings.reg * lengths, n_train).alias("objective"),
+    )
+    return space.store(point)
 
 
 def _stack(rows: Iterable[DataFrame]) -> DataFrame:

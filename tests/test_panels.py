@@ -1,14 +1,18 @@
 """A fit by panels gives the plain method's model, and moves no vector of an ordinary user."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark import SparkContext
 
 from reeltally.plans.inputs import valid_history
 from reeltally.recommender import panels, training
 from reeltally.recommender.layout import in_blocks
 from reeltally.recommender.least_squares import first_vectors
-from reeltally.recommender.model import AlsSettings
+from reeltally.recommender.model import AlsSettings, FactorModel
+from reeltally.recommender.tuning import training_curve
 from tests import brute_force
 from tests.support import casual_ratings, shuffled_bytes
 from tests.test_training import vectors_of
@@ -58,3 +62,14 @@ def test_wide_panels_shuffle_less_for_the_same_model(spark, monkeypatch):
     assert wide_bytes < 0.7 * narrow_bytes
     np.testing.assert_allclose(wide.users, narrow.users, atol=1e-5)
     np.testing.assert_allclose(wide.movies, narrow.movies, atol=1e-5)
+
+
+def test_a_training_curve_joins_only_the_held_out_rows_to_vectors(spark):
+    ratings, settings = casual_ratings(spark, 5_000), AlsSettings(rank=4, iterations=2)
+    join = FactorModel.with_vectors
+    with patch.object(FactorModel, "with_vectors", autospec=True, side_effect=join) as joins:
+        (last,) = training_curve(ratings, ratings.where("user_id < 9"), [2], settings).collect()
+    assert [call.args[1].count() for call in joins.call_args_list] == [18]
+    assert (last.n_train, last.n_scored) == (10_000, 18)
+    model = training.train_als(ratings, settings)
+    assert last.train_rmse == pytest.approx(vectors_of(model).rmse(ratings.toPandas()))
