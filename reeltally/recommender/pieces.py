@@ -3,6 +3,7 @@
 A row's ``arrays`` hold the values of many ids, as a Spark row for each would outweigh them.
 """
 
+import ctypes
 import struct
 import sys
 from collections import deque
@@ -74,6 +75,17 @@ def cut_ratings(batches: Iterator[pa.RecordBatch], n_pieces: int) -> Iterator[pa
     yield pa.RecordBatch.from_pylist(rows, RATINGS)
 
 
+def releasing(step: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run `step`, and give the memory that it freed back to the system.
+
+    Workers take turns at the panels, so each idle one would otherwise stay as large as a panel.
+    """
+    yield from step(batches)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def start_vectors(ids: np.ndarray, seeds: Sequence[int]) -> np.ndarray:
     """Unit vectors along the XXH64 hashes of `ids` under `seeds`, as `first_vectors` gives them."""
     one, two, three, four, five = map(np.uint64, _XXH64_PRIMES)

@@ -1,6 +1,8 @@
 """A panel's task holds its vectors, and only one piece of its ratings at a time."""
 
+import mmap
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -53,3 +55,18 @@ def test_threads_change_no_byte_of_a_panels_sums():
     assert first == sums([{"panel": 0}], seeds=range(12), n_threads=4)
     vectors = pieces.solve_movies(first, 0.1).to_pylist()[1:]
     assert sums(vectors) == sums(vectors, n_threads=4)
+
+
+def test_a_worker_shrinks_again_after_a_panel():
+    survivors = []
+
+    def resident_bytes() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    def step(_):
+        vectors = [np.ones(8_000) for _ in range(2_000)]
+        survivors.extend(vectors[::-20])
+        yield resident_bytes()
+
+    (at_work,) = pieces.releasing(step, [])
+    assert resident_bytes() < at_work - 80e6
