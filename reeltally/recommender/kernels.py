@@ -70,6 +70,31 @@ def best_matches(
         yield pa.record_batch([np.asarray(batch["query_id"])[rows], *columns], schema)
 
 
+def cone_matches(queries: pa.Table, items: pa.Table, k: int, score_dtype: str) -> pa.Table:
+    """The `best_matches` of each query among the `items` whose ``cone`` is one of its ``cones``."""
+    schema, found, n_found = match_schema(score_dtype), [], 0
+    if queries.num_rows == 0:
+        return schema.empty_table()
+    queries, items = queries.combine_chunks(), items.combine_chunks()
+    asked, members = queries.drop_columns("cones"), dict(groups(np.asarray(items["cone"])))
+    visitors = np.asarray(pc.list_parent_indices(queries["cones"]))
+    for cone, at in groups(np.asarray(pc.list_flatten(queries["cones"]))):
+        if cone in members:
+            guests, hosts = asked.take(visitors[at]).to_batches(), items.take(members[cone])
+            matches = list(best_matches(guests, hosts, k, score_dtype))
+            found, n_found = found + matches, n_found + sum(map(len, matches))
+        if n_found > k * len(queries):
+            found, n_found = _best_of(pa.Table.from_batches(found, schema), k).to_batches(), 0
+    return _best_of(pa.Table.from_batches(found, schema), k)
+
+
+def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key and the places where it stands."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
 def match_schema(score_dtype: str) -> pa.Schema:
     """The columns of `best_matches`."""
     types = {"query_id": "int64", "rank_no": "int32", "item_id": "int64", "score": score_dtype}
@@ -122,6 +147,14 @@ def cone_ceilings(vectors: np.ndarray, cones: pa.Table) -> np.ndarray:
     return np.linalg.norm(vectors, axis=1, keepdims=True) * per_length
 
 
+def _best_of(matches: pa.Table, k: int) -> pa.Table:
+    order = [("query_id", "ascending"), ("score", "descending"), ("item_id", "ascending")]
+    matches = matches.sort_by(order)
+    asked = np.asarray(matches["query_id"])
+    ranks = np.arange(1, len(asked) + 1) - np.searchsorted(asked, asked)
+    return matches.set_column(1, "rank_no", pa.array(ranks, pa.int32())).filter(ranks <= k)
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(lengths > 0, lengths, 1)

@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from reeltally.recommender.kernels import TILE
+from reeltally.recommender.kernels import TILE, groups
 from reeltally.recommender.ridge import (
     RatingLists,
     block_ratings,
@@ -69,7 +69,7 @@ def cut_ratings(batches: Iterator[pa.RecordBatch], n_pieces: int) -> Iterator[pa
     ids, owners, counts = np.unique(users[order], return_inverse=True, return_counts=True)
     by_user = np.argsort(owners, kind="stable")
     rows = [_row(panel, own, ids, counts, movies[by_user], stars[by_user]) | {"step": BY_USER}]
-    for piece, at in _groups(pieces):
+    for piece, at in groups(pieces):
         row = _row(panel, piece, movies[at], stars[at], owners[at].astype(np.int32))
         rows.append(row | {"step": BY_MOVIE, "user_piece": own})
     yield pa.RecordBatch.from_pylist(rows, RATINGS)
@@ -148,7 +148,7 @@ def block_sums(block: pa.Table, fixed: pa.Table, n_pieces: int, dtype: str) -> p
     """The `panel_sums` of a block of movies, given the `fixed` vectors of its users."""
     counts, stars, places, vectors = block_ratings(block, fixed)
     movies, rows = np.repeat(np.asarray(block["id"]), counts), []
-    for piece, at in _groups(_piece_of(movies, n_pieces)):
+    for piece, at in groups(_piece_of(movies, n_pieces)):
         ratings = movies[at], stars[at], vector_table([vectors[places[at]]])
         rows.append(_row(NO_PANEL, piece, *_condensed(*ratings, dtype)))
     return pa.Table.from_pylist(rows, PACKETS)
@@ -177,7 +177,7 @@ def solve_movies(packets: pa.Table, reg: float) -> pa.Table:
     solved = np.concatenate([solve_sums(tile, reg) for tile in tiles])
 
     rows = [_row(NO_PANEL, piece, ids, terms[:, -1], solved)]
-    for panel, at in _groups(senders):
+    for panel, at in groups(senders):
         if panel != NO_PANEL:
             needed = np.flatnonzero(np.bincount(owners[at]))
             rows.append(_row(panel, piece, ids[needed], solved[needed]))
@@ -270,13 +270,6 @@ def _piece_of(movies: np.ndarray, n_pieces: int) -> np.ndarray:
     return (pd.util.hash_array(movies) % n_pieces).astype(np.int32)
 
 
-def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key and the places where it stands."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
-
-
 def _rotated(words: np.ndarray, bits: int) -> np.ndarray:
     return words << bits | words >> (64 - bits)
 

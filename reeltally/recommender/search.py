@@ -5,8 +5,9 @@
    "LEMP", SIGMOD 2015). A catalog that fits into the head is finished here, with no shuffle,
    and so is every query that stopped.
 2. All other items are grouped into cones by direction. A query travels only to the cones that
-   could still beat its k-th score (Ram and Gray, KDD 2012). Both sides of a cone are cut into
-   blocks, so that no task holds more than one block of each, however crowded the cone is.
+   could still beat its k-th score (Ram and Gray, KDD 2012). Neighbouring cones form a region, to
+   which it is sent once for all of them. Both sides of a region are cut into blocks, so that no
+   task holds more than one block of each, however crowded the region is.
 
 Among unit vectors none is longer than another, so `nearest_neighbours` has no head. A vector's own
 cone takes that place, and gives it a k-th score that rises as the catalog gets denser.
@@ -24,6 +25,7 @@ from reeltally.functions.vectors import length
 from reeltally.operators.joins import join_lookup
 from reeltally.operators.ranking import top_k_per
 from reeltally.recommender import kernels
+from reeltally.session import SHUFFLE_PARTITIONS
 from reeltally.settings import search_block_size
 from reeltally.sources.scratch import materialize
 
@@ -32,13 +34,17 @@ MAX_CONES = 4_096
 
 _CONES_PER_BLOCK = 32
 
+# Regions differ in size. At half a block on average, most need no second one.
+_REGIONS_PER_BLOCK = 2
+
 # Axes are fitted on this many items each. They only place rows, and never change a result.
 _SAMPLE_PER_CONE = 16
 
 # A vector's own cone should offer this many candidates for each neighbour that it needs.
 _HOME_ITEMS_PER_MATCH = 8
 
-_BLOCK = ["cone", "item_shard"]
+_BLOCK = ["region", "item_shard"]
+_TRIPS = "trips array<struct<region: bigint, cones: array<smallint>>>"
 
 
 @dataclass(frozen=True)
@@ -98,7 +104,7 @@ def top_matches(
         return settled
 
     floors = leaders.where(F.col("rank_no") == 0).select("query_id", F.col("score").alias("floor"))
-    placed, cones = _group_into_cones(items.where(~in_head), search.block_size / _CONES_PER_BLOCK)
+    placed, cones = _group_into_cones(search, items.where(~in_head))
     visits = _route(queries.join(floors, "query_id"), cones)
     if barred is not None:
         search = replace(search, barred=barred.join(floors, "query_id", "left_semi"))
@@ -113,13 +119,15 @@ def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     if items.count() <= search.block_size:
         return top_matches(vectors, vectors, k, skip_self=True)
 
-    cone_size = max(search.block_size / _CONES_PER_BLOCK, _HOME_ITEMS_PER_MATCH * k)
-    placed, cones = _group_into_cones(items, cone_size)
-    queries = placed.select("item_id", "features", "cone").toDF("query_id", "features", "home")
-    at_home = queries.withColumns({"cone": F.col("home"), "floor": F.lit(None).cast("double")})
+    placed, cones = _group_into_cones(search, items, _HOME_ITEMS_PER_MATCH * k)
+    queries = placed.select("item_id", "features", "cone", "region")
+    queries = queries.toDF("query_id", "features", "home", "region")
+    at_home = queries.withColumns(
+        {"cone": F.col("home"), "cones": F.array("home"), "floor": F.lit(None).cast("double")}
+    )
     leaders = materialize(_best(_search_cones(search, at_home, placed), k))
-    visits = _route(_with_floors(queries, leaders, k), cones)
-    rivals = _search_cones(search, visits.where(F.col("cone") != F.col("home")), placed)
+    visits = _route(_with_floors(queries.drop("region"), leaders, k), cones)
+    rivals = _search_cones(search, visits, placed)
     return _best(leaders.union(rivals), k)
 
 
@@ -149,15 +157,19 @@ def _search_head(
 
 
 def _search_cones(search: _Search, visits: DataFrame, placed: DataFrame) -> DataFrame:
-    """The best matches of each visiting query in each block of the ``cone`` that it visits."""
+    """The best matches of each query in the cones that it visits, block by block.
+
+    Each of its `visits` to a ``region`` lists the ``cones`` of them all, so only the first is sent.
+    """
+    trips = visits.where(F.col("cone") == F.col("cones")[0])
     grid = materialize(
-        _blocks_per_cone(placed, search, "n_item_shards").join(
-            _blocks_per_cone(visits, search, "n_query_shards"), "cone"
+        _blocks_per_region(placed, search, "n_item_shards").join(
+            _blocks_per_region(trips, search, "n_query_shards"), "region"
         )
     )
-    blocks = placed.join(F.broadcast(grid), "cone").withColumn("item_shard", _own_shard("item"))
+    blocks = placed.join(F.broadcast(grid), "region").withColumn("item_shard", _own_shard("item"))
     guests = (
-        visits.join(F.broadcast(grid), "cone")
+        trips.join(F.broadcast(grid), "region")
         .withColumn("query_shard", _own_shard("query"))
         .withColumn("item_shard", _every_shard("item"))
     )
@@ -165,59 +177,77 @@ def _search_cones(search: _Search, visits: DataFrame, placed: DataFrame) -> Data
     homes = blocks.select("item_id", *_BLOCK)
     located = None if search.barred is None else join_lookup(search.barred, homes, ["item_id"])
     guests = _with_barred(search, guests, located, _BLOCK)
-    guests = guests.select(*meeting, "query_id", "features", "floor", "barred")
+    guests = guests.select(*meeting, "query_id", "features", "floor", "barred", "cones")
     hosts = blocks.withColumn("query_shard", _every_shard("query"))
-    hosts = hosts.select(*meeting, "item_id", "features")
+    hosts = hosts.select(*meeting, "item_id", "features", "cone")
     k, score_dtype = search.k, search.score_dtype
 
     def search_block(block_queries: pa.Table, block_items: pa.Table) -> pa.Table:
-        matches = kernels.best_matches(block_queries.to_batches(), block_items, k, score_dtype)
-        return pa.Table.from_batches(matches, kernels.match_schema(score_dtype))
+        return kernels.cone_matches(block_queries, block_items, k, score_dtype)
 
+    # A meeting is much work for its bytes, so adaptive execution mustn't merge them by size.
+    (n_meetings,) = grid.agg(F.sum(F.col("n_item_shards") * F.col("n_query_shards"))).first()
+    n_tasks = min(2 * (n_meetings or 1), int(grid.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    guests, hosts = (side.repartition(n_tasks, *meeting) for side in (guests, hosts))
     meetings = guests.groupBy(*meeting).cogroup(hosts.groupBy(*meeting))
     return meetings.applyInArrow(search_block, search.schema)
 
 
-def _group_into_cones(items: DataFrame, cone_size: float) -> tuple[DataFrame, pa.Table]:
-    """Put each item into the ``cone`` of the nearest axis, and summarise every cone.
+def _group_into_cones(
+    search: _Search, items: DataFrame, min_cone_size: int = 0
+) -> tuple[DataFrame, pa.Table]:
+    """Put each item into the ``cone`` of the nearest axis, and summarise the cones by ``region``.
 
     The axes are fitted to items picked by hash, so dense regions get narrow cones.
     """
-    n_cones = min(MAX_CONES, 1 + int(items.count() / cone_size))
+    n_items, cone_size = items.count(), max(search.block_size / _CONES_PER_BLOCK, min_cone_size)
+    n_cones = min(MAX_CONES, 1 + int(n_items / cone_size))
     picked = items.orderBy(F.xxhash64("item_id")).limit(n_cones * _SAMPLE_PER_CONE)
     axes = kernels.fit_axes(kernels.matrix(picked.toArrow()["features"]), n_cones)
+    centres = kernels.fit_axes(axes, 1 + _REGIONS_PER_BLOCK * n_items // search.block_size)
+    regions, _ = kernels.nearest_axes(axes, centres)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in kernels.tiles(batches):
             nearest, angles = kernels.nearest_axes(kernels.matrix(batch["features"]), axes)
-            with_cone = batch.append_column("cone", pa.array(nearest))
-            yield with_cone.append_column("angle", pa.array(angles))
+            with_cone = batch.append_column("cone", pa.array(nearest, pa.int16()))
+            with_region = with_cone.append_column("region", pa.array(regions[nearest]))
+            yield with_region.append_column("angle", pa.array(angles))
 
-    placed = materialize(
-        items.mapInArrow(place, f"{items.schema.toDDL()}, cone bigint, angle double")
-    )
-    cones = placed.groupBy("cone").agg(
+    schema = f"{items.schema.toDDL()}, cone smallint, region bigint, angle double"
+    placed = materialize(items.mapInArrow(place, schema))
+    cones = placed.groupBy("region", "cone").agg(
         F.max("angle").alias("spread"),
         F.min("length").alias("shortest"),
         F.max("length").alias("longest"),
     )
-    summaries = cones.limit(MAX_CONES).toArrow()
+    summaries = cones.limit(MAX_CONES).toArrow().sort_by("region")
     return placed, summaries.append_column("axis", pa.array(list(axes)).take(summaries["cone"]))
 
 
 def _route(queries: DataFrame, cones: pa.Table) -> DataFrame:
-    """Each query once for every ``cone`` in which an item could reach its ``floor``."""
+    """Each query once for every ``cone`` in which an item could reach its ``floor``.
+
+    A row has the cone's ``region``, and all the query's ``cones`` there. A ``home`` is left out.
+    """
+    numbers, regions = np.asarray(cones["cone"]), np.asarray(cones["region"])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in kernels.tiles(batches):
-            rows, reachable = kernels.reachable_cones(batch, cones)
-            offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, np.asarray(cones["cone"])[reachable])
-            yield batch.append_column("cones", lists)
-
-    routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cones array<bigint>")
-    unsettled = materialize(routed.where(F.size("cones") > 0))
-    return unsettled.withColumn("cone", F.explode("cones")).drop("cones")
+            rows, reached = kernels.reachable_cones(batch, cones)
+            if "home" in batch.column_names:
+                is_away = numbers[reached] != np.asarray(batch["home"])[rows]
+                rows, reached = rows[is_away], reached[is_away]
+            starts = np.flatnonzero(np.diff(rows * MAX_CONES + regions[reached], prepend=-1))
+            lists = pa.ListArray.from_arrays(np.append(starts, len(rows)), numbers[reached])
+            trips = pa.record_batch({"region": regions[reached[starts]], "cones": lists})
+            offsets = np.searchsorted(rows[starts], np.arange(batch.num_rows + 1))
+            by_query = pa.ListArray.from_arrays(offsets, trips.to_struct_array())
+            yield batch.append_column("trips", by_query)
+
+    routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, {_TRIPS}")
+    trips = materialize(routed.where(F.size("trips") > 0)).select("*", F.inline("trips"))
+    return trips.drop("trips").withColumn("cone", F.explode("cones"))
 
 
 def _with_barred(
@@ -232,8 +262,8 @@ def _with_barred(
     return listed.withColumn("barred", F.coalesce(F.concat("barred", always), always))
 
 
-def _blocks_per_cone(rows: DataFrame, search: _Search, name: str) -> DataFrame:
-    return rows.groupBy("cone").agg(F.ceil(F.count("*") / search.block_size).alias(name))
+def _blocks_per_region(rows: DataFrame, search: _Search, name: str) -> DataFrame:
+    return rows.groupBy("region").agg(F.ceil(F.count("*") / search.block_size).alias(name))
 
 
 def _own_shard(side: str) -> Column:

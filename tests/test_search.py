@@ -16,7 +16,7 @@ from reeltally.recommender.search import nearest_neighbours, top_matches
 from reeltally.recommender.serving import shortlist
 from reeltally.session import session_settings
 from reeltally.settings import SEARCH_BLOCK_SIZE
-from tests.support import executed_plan, frame
+from tests.support import executed_plan, frame, shuffled_bytes
 
 VECTORS = "id bigint, features array<float>"
 
@@ -179,3 +179,14 @@ def test_routing_among_many_cones_holds_less_than_one_double_for_each_pair():
         tracemalloc.stop()
     np.testing.assert_array_equal(found, np.nonzero(cone_ceilings(vectors, cones) >= 3))
     assert found[0].size and peak < 4 * len(vectors) * n_cones
+
+
+def test_a_vector_is_not_shuffled_once_for_each_cone_that_it_visits(spark):
+    units = np.random.default_rng(0).normal(size=(2_100, 48))
+    units = (units / np.linalg.norm(units, axis=1, keepdims=True)).astype(np.float32)
+    table = frame(spark, VECTORS, enumerate(units.tolist()))
+    options = {SEARCH_BLOCK_SIZE: "2048", "spark.sql.shuffle.partitions": "64"}
+    watched = patch.object(search, "_search_cones", wraps=search._search_cones)
+    with session_settings(spark, options), watched as searches:
+        moved = shuffled_bytes(spark, lambda: nearest_neighbours(table, k=3).collect())
+    assert 0 < moved < searches.call_args.args[1].count() * units[0].nbytes / 2
