@@ -50,7 +50,8 @@ def best_matches(
     A query skips the items in its ``barred`` list and those that score below its ``floor``.
 
     If there are more items elsewhere, none longer than `rest_length`, the rows of a query whose
-    list one of them could enter are marked ``is_open``. A further row of rank 0 has its floor.
+    list one of them could enter are marked ``is_open``. A further row of rank 0 has its floor
+    and its ``features``.
     """
     if items.num_rows == 0:
         return
@@ -65,7 +66,9 @@ def best_matches(
         matches, schema = leaders.settle(), match_schema(score_dtype)
         if rest_length is not None:
             matches = _with_floors(matches, _reach(asked) * rest_length, k)
-            schema = schema.append(pa.field("is_open", pa.bool_()))
+            carried = batch["features"].take(pa.array(matches[0], mask=matches[1] > 0))
+            matches = *matches, carried
+            schema = pa.schema([*schema, ("is_open", pa.bool_()), ("features", carried.type)])
         rows, *columns = matches
         yield pa.record_batch([np.asarray(batch["query_id"])[rows], *columns], schema)
 

@@ -98,16 +98,17 @@ def top_matches(
         (F.col("length") == last_length) & (F.col("item_id") <= last_id)
     )
     found = materialize(_search_head(search, queries, head, last_length))
-    settled = found.where(~F.col("is_open")).drop("is_open")
+    settled = found.where(~F.col("is_open")).drop("is_open", "features")
     leaders = materialize(found.where("is_open").drop("is_open"))
     if leaders.isEmpty():
         return settled
 
-    floors = leaders.where(F.col("rank_no") == 0).select("query_id", F.col("score").alias("floor"))
+    unsettled = leaders.where("rank_no = 0").selectExpr("query_id", "features", "score AS floor")
+    leaders = leaders.drop("features")
     placed, cones = _group_into_cones(search, items.where(~in_head))
-    visits = _route(queries.join(floors, "query_id"), cones)
+    visits = _route(unsettled, cones)
     if barred is not None:
-        search = replace(search, barred=barred.join(floors, "query_id", "left_semi"))
+        search = replace(search, barred=barred.join(unsettled, "query_id", "left_semi"))
     rivals = _search_cones(search, visits, placed)
     return settled.union(_best(leaders.where(F.col("rank_no") > 0).union(rivals), k))
 
@@ -150,9 +151,10 @@ def _search_head(
     head_ids = F.broadcast(spark.createDataFrame(head.select(["item_id"])))
     located = None if search.barred is None else search.barred.join(head_ids, "item_id")
     queries = queries.withColumn("floor", F.lit(None).cast("double"))
+    marks = f"is_open boolean, features {queries.schema['features'].dataType.simpleString()}"
     return _with_barred(search, queries, located, []).mapInArrow(
         lambda batches: kernels.best_matches(batches, shared.value, k, score_dtype, rest_length),
-        search.schema if rest_length is None else f"{search.schema}, is_open boolean",
+        search.schema if rest_length is None else f"{search.schema}, {marks}",
     )
 
 

@@ -93,6 +93,17 @@ def test_only_queries_that_the_head_leaves_open_go_on_to_the_cones(spark):
     assert [row.query_id for row in route.call_args.args[0].collect()] == [99]
 
 
+def test_open_queries_get_their_vectors_without_a_join_to_all_queries(spark):
+    items = {n: [50.0 - n, 0.0] for n in range(4)} | {n: [0.0, float(n)] for n in range(4, 9)}
+    queries = {1: [5.0, 1.0], 99: [0.0, 1.0]}
+    watched = patch.object(search, "_route", wraps=search._route)
+    with session_settings(spark, {SEARCH_BLOCK_SIZE: "4"}), watched as route:
+        top_matches(*(frame(spark, VECTORS, side.items()) for side in (queries, items)), 2)
+    routed = route.call_args.args[0]
+    assert routed.collect() == [(99, [0.0, 1.0], 0.0)]
+    assert "Join" not in executed_plan(routed)
+
+
 def test_neighbours_are_found_across_blocks_so_small_that_some_are_empty(spark):
     vectors = whole_vectors(np.random.default_rng(0), range(20), 1)
     table = frame(spark, VECTORS, vectors.items())
