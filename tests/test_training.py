@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.jobs import recommending
 from reeltally.plans.inputs import valid_history
 from reeltally.recommender import ridge, training
-from reeltally.recommender.evaluation import rmse
+from reeltally.recommender.evaluation import errors_by_activity, rmse
 from reeltally.recommender.model import (
     VECTOR_COLUMNS,
     AlsSettings,
@@ -120,6 +120,13 @@ def test_predictions_are_unclipped_and_skip_strangers(spark, model):
     assert bag(predict_ratings(model, pairs)) == bag([(24, 5, 4.0, 6.0)] * 2)
 
 
+def test_errors_by_activity_look_each_user_up_once(spark, model):
+    ratings = frame(spark, CLEANED, [(24, 5, 4), (2**40, -1, 4), (1, 5, 4)])
+    errors = errors_by_activity(model, ratings, ratings)
+    assert bag(errors) == bag([(1, 1, 1, 0.0, 2.0), (2, 3, 1, 0.0, 2.0)])
+    assert errors._jdf.queryExecution().sparkPlan().toString().count("Join [user_id") == 1
+
+
 def test_one_user_gets_all_movies_if_there_are_few_and_a_stranger_none(model):
     assert bag(recommend_one(model, 24)) == bag([(24, 1, 5, 6.0), (24, 2, -1, 4.0)])
     assert recommend_one(model, 25).isEmpty()
