@@ -40,10 +40,15 @@ NO_PANEL = -1
 PACKETS = pa.schema({"panel": pa.int32(), "piece": pa.int32(), "arrays": pa.list_(pa.binary())})
 RATINGS = pa.schema([("step", pa.int32()), ("user_piece", pa.int32()), *PACKETS])
 
+_DEALT_COLUMNS = ["user_id", "movie_id", "rating", "home"]
+
 # The ratings that a piece should hold. Hot movies make theirs longer, and it is then read in runs.
 PIECE_RATINGS = 250_000
 _RUN_RATINGS = 3 * PIECE_RATINGS // 2
 
+# Ratings that are gathered before they are packed, so that each home gets many in one packet.
+_DEAL_RATINGS = 4 * PIECE_RATINGS
+
 # A packed array starts with its type, its number of values, and its width, or 0 if it is flat.
 _HEADER = "<3sqi"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -57,6 +62,26 @@ _XXH64_PRIMES = (
 )
 
 
+def pack_ratings(batches: Iterator[pa.RecordBatch], n_pieces: int) -> Iterator[pa.RecordBatch]:
+    """The ratings as packets for each ``home``, which weigh far less than rows."""
+    for run in _bounded(filter(len, batches), len, _DEAL_RATINGS):
+        table = pa.Table.from_batches(run)
+        users, movies, stars, homes = (np.asarray(table[name]) for name in _DEALT_COLUMNS)
+        rows = []
+        for home, at in groups(homes):
+            order = at[np.argsort(users[at])]
+            rows.append(_row(*divmod(home, n_pieces), users[order], movies[order], stars[order]))
+        yield pa.RecordBatch.from_pylist(rows, PACKETS)
+
+
+def cut_packets(batches: Iterator[pa.RecordBatch], n_pieces: int) -> Iterator[pa.RecordBatch]:
+    """The `cut_ratings` of what `pack_ratings` sent to one ``home``."""
+    if rows := list(_rows(batches)):
+        columns = [_unpacked(*parts) for parts in zip(*(row["arrays"] for row in rows))]
+        homes = np.full(len(columns[0]), rows[0]["panel"] * n_pieces + rows[0]["piece"], np.int32)
+        yield from cut_ratings([pa.record_batch([*columns, homes], _DEALT_COLUMNS)], n_pieces)
+
+
 def cut_ratings(batches: Iterator[pa.RecordBatch], n_pieces: int) -> Iterator[pa.RecordBatch]:
     """The ratings of one ``home``, a piece of a panel's users: by user, and by piece of movies."""
     if not (batches := [batch for batch in batches if batch.num_rows]):
@@ -232,13 +257,19 @@ def _user_solver(packets: Iterable[dict], reg: float) -> Callable[[dict], tuple]
 def _runs(rows: Iterable[dict]) -> Iterator[list[dict]]:
     """The rows of each piece of movies, in runs with a bounded number of ratings."""
     for _, parts in groupby(rows, itemgetter("piece")):
-        run, length = [], 0
-        for part in parts:
-            if length >= _RUN_RATINGS:
-                yield run
-                run, length = [], 0
-            run.append(part)
-            length += _size(part["arrays"][0])
+        yield from _bounded(parts, lambda part: _size(part["arrays"][0]), _RUN_RATINGS)
+
+
+def _bounded(parts: Iterable, size: Callable[..., int], enough: int) -> Iterator[list]:
+    """All `parts`, in runs that end once their sizes add up to `enough`."""
+    run, length = [], 0
+    for part in parts:
+        run.append(part)
+        length += size(part)
+        if length >= enough:
+            yield run
+            run, length = [], 0
+    if run:
         yield run
 
 

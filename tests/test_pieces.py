@@ -70,3 +70,17 @@ def test_a_worker_shrinks_again_after_a_panel():
 
     (at_work,) = pieces.releasing(step, [])
     assert resident_bytes() < at_work - 80e6
+
+
+def test_ratings_travel_in_a_few_bytes_each_and_arrive_unchanged(monkeypatch):
+    monkeypatch.setattr(pieces, "_DEAL_RATINGS", 20_000)
+    users, movies = np.divmod(np.random.default_rng(0).permutation(600_000)[:60_000], 200)
+    stars = np.float32(1 + (users + movies) % 5)
+    ratings = pa.table({"user_id": users, "movie_id": movies, "rating": stars, "home": users % 6})
+    packets = pa.Table.from_batches(pieces.pack_ratings(ratings.to_batches(7_000), 3))
+    assert packets.nbytes < 4 * len(ratings)
+    homes = np.asarray(packets["panel"]) * 3 + np.asarray(packets["piece"])
+    for home in range(6):
+        arrived = pieces.cut_packets(packets.filter(homes == home).to_batches(), 3)
+        sent = pieces.cut_ratings(ratings.filter(users % 6 == home).to_batches(), 3)
+        assert list(arrived) == list(sent)
