@@ -10,7 +10,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -277,8 +277,10 @@ def _run_sums(users: dict[int, np.ndarray], dtype: str, run: list[dict]) -> pa.R
     """The packet that stands for a `run`, given the vectors of each piece of `users`."""
     columns = list(zip(*(part["arrays"] for part in run)))
     movies, stars, owners = (_unpacked(*column) for column in columns)
-    parts = zip(run, np.split(owners, np.cumsum([_size(packed) for packed in columns[0]])))
-    vectors = vector_table([users[part["user_piece"]].take(at, axis=0) for part, at in parts])
+    vectors = np.zeros((len(owners) + 1, users[run[0]["user_piece"]].shape[1]), np.float32)
+    for part, (start, end) in zip(run, pairwise(accumulate(map(_size, columns[0]), initial=0))):
+        vectors[start:end] = users[part["user_piece"]].take(owners[start:end], axis=0)
+    del owners
     row = _row(run[0]["panel"], run[0]["piece"], *_condensed(movies, stars, vectors, dtype))
     return pa.RecordBatch.from_pylist([row], PACKETS)
 

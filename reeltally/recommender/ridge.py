@@ -40,7 +40,8 @@ class RatingLists:
     ) -> None:
         self.counts, self.rank = np.asarray(counts, np.int64), fixed.shape[1]
         self._starts = self.counts.cumsum() - self.counts
-        self._stars, self._places, self._fixed = np.append(stars, 0.0), np.append(places, -1), fixed
+        self._stars, self._fixed = np.append(stars, stars.dtype.type(0)), fixed
+        self._places = np.concatenate([places, [-1]], dtype=np.int32)
 
     def vectors(self, reg: float) -> np.ndarray:
         """The best vector for each list.
@@ -90,7 +91,7 @@ class RatingLists:
         """The fixed vectors and the stars at these places of each list, or zeros past its end."""
         slots = np.where(columns < self.counts[rows, None], self._starts[rows, None] + columns, -1)
         x = self._fixed.take(self._places[slots], axis=0)
-        return x.astype(np.float64, copy=False), self._stars[slots, None]
+        return x.astype(np.float64, copy=False), self._stars[slots, None].astype(np.float64)
 
 
 def term_count(rank: int) -> int:

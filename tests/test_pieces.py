@@ -2,6 +2,7 @@
 
 import mmap
 import tracemalloc
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,16 @@ import pyarrow as pa
 from reeltally.recommender import pieces
 
 
+def peak_bytes(batches: Iterator[pa.RecordBatch]) -> int:
+    """The most memory that producing all `batches` takes."""
+    tracemalloc.start()
+    try:
+        list(batches)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def peak_bytes_and_counts(n_pieces: int) -> tuple[int, list[int]]:
     """Sum up a panel whose pieces each have 20,000 ratings, all of the same movie."""
     rows = [{"panel": 0, "step": pieces.MOVIE_VECTORS}]
@@ -84,3 +95,15 @@ def test_ratings_travel_in_a_few_bytes_each_and_arrive_unchanged(monkeypatch):
         arrived = pieces.cut_packets(packets.filter(homes == home).to_batches(), 3)
         sent = pieces.cut_ratings(ratings.filter(users % 6 == home).to_batches(), 3)
         assert list(arrived) == list(sent)
+
+
+def test_summing_up_holds_a_raters_vector_once_for_each_rating():
+    n_pieces, n_each, rank = 10, 20_000, 32
+    rows = [{"panel": 0, "step": pieces.MOVIE_VECTORS}]
+    for home in range(n_pieces):
+        users, same = np.arange(n_each) % 50 + 50 * home, np.ones(n_each, np.int64)
+        ratings = {"home": same * home, "user_id": users, "movie_id": same, "rating": same * 4.0}
+        rows += next(pieces.cut_ratings([pa.record_batch(ratings)], n_pieces)).to_pylist()
+    panel = pa.Table.from_pylist(rows, pieces.RATINGS).sort_by("step")
+    sums = pieces.panel_sums(panel.to_batches(1), 0.1, "float32", seeds=range(rank))
+    assert peak_bytes(sums) < 1.8 * n_pieces * n_each * rank * 4
