@@ -53,6 +53,12 @@ _DEAL_RATINGS = 4 * PIECE_RATINGS
 _HEADER = "<3sqi"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
+# The C allocator's settings for the freed blocks, and the free end of a heap, that it may keep.
+_M_MMAP_THRESHOLD, _M_TRIM_THRESHOLD = -3, -1
+
+# The blocks that it may keep during a step, and those that it would come to keep by itself.
+_SMALL_BLOCK_BYTES, _USUAL_BLOCK_BYTES = 4 << 20, 32 << 20
+
 _XXH64_PRIMES = (
     0x9E3779B185EBCA87,
     0xC2B2AE3D27D4EB4F,
@@ -104,11 +110,15 @@ def releasing(step: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     """Run `step`, and give the memory that it freed back to the system.
 
     Workers take turns at the panels, so each idle one would otherwise stay as large as a panel.
+    Trimming misses the free ends of threads' heaps, so those are kept short meanwhile.
     """
-    yield from step(batches)
+    _keep_freed_blocks(_SMALL_BLOCK_BYTES)
+    try:
+        yield from step(batches)
+    finally:
+        _keep_freed_blocks(_USUAL_BLOCK_BYTES)
     pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
+    _call_allocator("malloc_trim", 0)
 
 
 def start_vectors(ids: np.ndarray, seeds: Sequence[int]) -> np.ndarray:
@@ -214,6 +224,16 @@ def movie_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (vector_rows(*_arrays(row)) for row in _rows(batches))
 
 
+def _keep_freed_blocks(max_bytes: int) -> None:
+    _call_allocator("mallopt", _M_MMAP_THRESHOLD, max_bytes)
+    _call_allocator("mallopt", _M_TRIM_THRESHOLD, 2 * max_bytes)
+
+
+def _call_allocator(name: str, *arguments: int) -> None:
+    if sys.platform == "linux" and (function := getattr(ctypes.CDLL(None), name, None)):
+        function(*arguments)
+
+
 def _in_threads(work: Callable, jobs: Iterable, n_threads: int) -> Iterator:
     """Like ``map``, on several cores. It reads only as far ahead as keeps them busy."""
     with ThreadPoolExecutor(n_threads) as pool:
@@ -239,10 +259,16 @@ def _user_reports(
 
 def _user_solver(packets: Iterable[dict], reg: float) -> Callable[[dict], tuple] | None:
     """What solves a piece of users against the movie vectors in `packets`, if there are any."""
-    if not (sent := [_arrays(packet) for packet in packets if packet["arrays"]]):
+    ids, table = [], bytearray()
+    # The table grows in place, as joining the packets at the end would hold the catalog twice.
+    for movies, vectors in (_arrays(packet) for packet in packets if packet["arrays"]):
+        ids.append(movies)
+        table += vectors.data
+    if not ids:
         return None
-    ids, vectors = zip(*sent)
-    index, fixed = pd.Index(np.concatenate(ids)), vector_table(vectors)
+    table += bytes(vectors[0].nbytes)
+    index = pd.Index(np.concatenate(ids))
+    fixed = np.frombuffer(table, vectors.dtype).reshape(-1, vectors.shape[1])
     # The first lookup fills the index's hash table, which threads may share only afterwards.
     index.get_indexer(index[:1].repeat(2))
 

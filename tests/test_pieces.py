@@ -1,6 +1,7 @@
 """A panel's task holds its vectors, and only one piece of its ratings at a time."""
 
 import mmap
+import threading
 import tracemalloc
 from collections.abc import Iterator
 from pathlib import Path
@@ -107,3 +108,30 @@ def test_summing_up_holds_a_raters_vector_once_for_each_rating():
     panel = pa.Table.from_pylist(rows, pieces.RATINGS).sort_by("step")
     sums = pieces.panel_sums(panel.to_batches(1), 0.1, "float32", seeds=range(rank))
     assert peak_bytes(sums) < 1.8 * n_pieces * n_each * rank * 4
+
+
+def test_a_panel_holds_the_movie_vectors_once():
+    vectors = np.random.default_rng(0).normal(size=(40_000, 64)).astype(np.float32)
+    rows = [
+        pieces._row(0, piece, ids, vectors[ids]) | {"step": pieces.MOVIE_VECTORS}
+        for piece, ids in enumerate(np.split(np.arange(len(vectors)), 40))
+    ]
+    rating = pa.record_batch({"home": [0], "user_id": [7], "movie_id": [39_999], "rating": [4.0]})
+    rows += next(pieces.cut_ratings([rating], 1)).to_pylist()[:1]
+    panel = pa.Table.from_pylist(rows, pieces.RATINGS).to_batches(1)
+    (solved,), rated = pieces.user_vectors(panel, 0.1), vectors[-1]
+    np.testing.assert_allclose(solved["features"].values, 4 * rated / (rated @ rated + 0.1), 1e-5)
+    assert peak_bytes(pieces.user_vectors(panel, 0.1)) < 1.5 * vectors.nbytes
+
+
+def test_a_worker_also_gives_back_what_its_threads_freed():
+    all_busy, status = threading.Barrier(4, timeout=60), Path("/proc/self/statm")
+
+    def work(_) -> float:
+        scratch = np.ones(3_500_000)
+        all_busy.wait()
+        return scratch[-1]
+
+    pages_before = int(status.read_text().split()[1])
+    assert sum(pieces.releasing(lambda jobs: pieces._in_threads(work, jobs, 4), range(12))) == 12
+    assert (int(status.read_text().split()[1]) - pages_before) * mmap.PAGESIZE < 25e6
