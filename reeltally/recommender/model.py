@@ -59,7 +59,7 @@ class FactorModel:
         return users.union(movies)
 
     def narrowed_to(self, pairs: DataFrame) -> "FactorModel":
-        """A model that scores a few `pairs` just as this one does, without shuffling all of it."""
+        """A model that scores these `pairs` just as this one does, without shuffling all of it."""
         users = narrow_lookup(self.users, pairs, "user_id")
         return FactorModel(users, narrow_lookup(self.movies, pairs, "movie_id"), self.settings)
 

@@ -59,6 +59,16 @@ def test_a_large_lookup_is_narrowed_without_shuffling_it(spark):
     assert narrow_lookup(large, large, "id") is large
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_lookup_is_also_narrowed_to_more_keys_than_can_be_broadcast(spark, key_type):
+    large = spark.range(-100_000, 100_000)
+    many = spark.range(-5_000, 5_000).selectExpr(f"{key_type}(nullif(7 * id, 0)) AS id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        narrowed = narrow_lookup(large, many, "id")
+        assert bag(many.join(narrowed, "id")) == bag(many.dropna())
+        assert narrowed.count() < 30_000
+
+
 def test_components_follow_long_chains_and_large_stars(spark, as_if_large):
     chain = [n * 37 % 101 for n in range(1, 101)]
     edges = [*zip(chain, chain[1:]), *((2**63 - 1, -n) for n in range(1, 90)), (500, 500)]
