@@ -10,7 +10,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, compress, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -49,8 +49,9 @@ _RUN_RATINGS = 3 * PIECE_RATINGS // 2
 # Ratings that are gathered before they are packed, so that each home gets many in one packet.
 _DEAL_RATINGS = 4 * PIECE_RATINGS
 
-# A packed array starts with its type, its number of values, and its width, or 0 if it is flat.
-_HEADER = "<3sqi"
+# A packed array starts with its type, its number of values, its width (0 if it is flat), and
+# whether it holds the gaps between the values.
+_HEADER = "<3sqi?"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
 # The C allocator's settings for the freed blocks, and the free end of a heap, that it may keep.
@@ -346,9 +347,16 @@ def _arrays(row: dict) -> list[np.ndarray]:
 
 
 def _packed(array: np.ndarray) -> bytes:
-    """Compressed without loss. The values' n-th bytes go together, as the high ones vary little."""
+    """Compressed without loss. The values' n-th bytes go together, as the high ones vary little.
+
+    Ascending ids go as their gaps, which stay short however long the ids are.
+    """
+    (width,) = array.shape[1:] or [0]
+    as_gaps = array.dtype.kind == "i" and not width and (array[1:] >= array[:-1]).all()
+    if as_gaps:
+        array = np.concatenate([array[:1], array[1:] - array[:-1]])
     planes = array.ravel().view(np.uint8).reshape(-1, array.itemsize).T.ravel()
-    header = struct.pack(_HEADER, array.dtype.str.encode(), array.size, *array.shape[1:] or [0])
+    header = struct.pack(_HEADER, array.dtype.str.encode(), array.size, width, as_gaps)
     return header + pa.compress(planes, "zstd", asbytes=True)
 
 
@@ -358,12 +366,16 @@ def _size(packed: bytes) -> int:
 
 def _unpacked(*parts: bytes) -> np.ndarray:
     """Arrays of one type and width that were `_packed`, back to back."""
-    (dtype, _, width), sizes = struct.unpack_from(_HEADER, parts[0]), list(map(_size, parts))
+    headers = (struct.unpack_from(_HEADER, part) for part in parts)
+    (dtype, *_), sizes, (width, *_), are_gaps = zip(*headers)
     array = np.empty(sum(sizes), dtype.decode())
     frames, depth = b"".join(part[_HEADER_BYTES:] for part in parts), array.itemsize
     raw = pa.decompress(frames, array.nbytes, "zstd", asbytes=True)
-    spans = zip(sizes, accumulate(sizes, initial=0))
+    spans = list(zip(sizes, accumulate(sizes, initial=0)))
     planes = [np.ndarray((depth, size), np.uint8, raw, start * depth) for size, start in spans]
     for place, plane in enumerate(np.concatenate(planes, axis=1)):
         array.view(np.uint8)[place::depth] = plane
+    for size, start in compress(spans, are_gaps):
+        gaps = array[start : start + size]
+        gaps.cumsum(dtype=gaps.dtype, out=gaps)
     return array.reshape(-1, width) if width else array

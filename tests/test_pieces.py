@@ -135,3 +135,11 @@ def test_a_worker_also_gives_back_what_its_threads_freed():
     pages_before = int(status.read_text().split()[1])
     assert sum(pieces.releasing(lambda jobs: pieces._in_threads(work, jobs, 4), range(12))) == 12
     assert (int(status.read_text().split()[1]) - pages_before) * mmap.PAGESIZE < 25e6
+
+
+def test_ascending_ids_take_about_a_byte_each_and_arrive_unchanged():
+    ids = 2**60 + np.random.default_rng(0).integers(1, 100, 5_000).cumsum()
+    assert len(pieces._packed(ids)) < len(ids)
+    parts = [ids, ids[::-1], ids[:0], ids[:1], np.array([-(2**63), 2**63 - 1, 2**63 - 1])]
+    arrived = pieces._unpacked(*map(pieces._packed, parts))
+    np.testing.assert_array_equal(arrived, np.concatenate(parts))
