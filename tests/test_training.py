@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltally.jobs import recommending
 from reeltally.plans.inputs import valid_history
-from reeltally.recommender import ridge, training
+from reeltally.recommender import ridge, search, training
 from reeltally.recommender.evaluation import errors_by_activity, rmse
 from reeltally.recommender.model import (
     VECTOR_COLUMNS,
@@ -31,7 +32,7 @@ from reeltally.session import session_settings
 from reeltally.settings import MAX_ROWS_PER_KEY
 from tests import brute_force
 from tests.brute_force import Vectors
-from tests.support import bag, frame, write_lines
+from tests.support import bag, casual_ratings, frame, write_lines
 
 CLEANED = "user_id bigint, movie_id bigint, rating float"
 EXTREME_IDS = [-(2**63), -(2**31), -1, 0, 24, 2**31 - 1, 2**31, 2**63 - 1]
@@ -175,6 +176,22 @@ def test_fold_in_stores_new_users_and_leaves_the_model_alone(spark, model, tmp_p
     assert before == {file: file.stat().st_mtime_ns for file in (tmp_path / "model").rglob("*")}
 
 
+def test_judging_lists_gathers_only_the_ratings_of_users_who_liked_something(spark, tmp_path):
+    stars = F.when(F.col("user_id") < 300, 5).otherwise(2).cast("float")
+    ratings = casual_ratings(spark, 20_000).withColumn("rating", stars)
+    users = spark.range(20_000).selectExpr("id AS user_id", "2L AS n_ratings", "array(1F) features")
+    movies = spark.range(200).selectExpr("id movie_id", "id n_ratings", "array(1F * id) features")
+    save_model(FactorModel(users, movies, AlsSettings(rank=1)), f"{tmp_path}/model")
+    watched = patch.object(search, "_with_barred", wraps=search._with_barred)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}), watched as spy:
+        report = recommending.evaluate_lists(ratings, f"{tmp_path}/model", f"{tmp_path}/lists")
+    assert [call.args[2].where("query_id >= 300").count() for call in spy.call_args_list] == [0, 0]
+    liked = split_ratings(ratings)[1].where("rating = 5").distinct()
+    n_hits = liked.join(spark.read.parquet(f"{tmp_path}/lists"), ["user_id", "movie_id"]).count()
+    (row,) = report.collect()
+    assert row.n_liked == liked.count() and row.model_hits == row.popular_hits == n_hits > 0
+
+
 def test_training_without_rows_is_flagged(spark, tmp_path, caplog):
     cleaned = write_lines(tmp_path / "cleaned" / "empty.csv", [])
     with caplog.at_level(logging.WARNING):
