@@ -100,7 +100,9 @@ def cut_ratings(batches: Iterator[pa.RecordBatch], n_pieces: int) -> Iterator[pa
     movies, stars, pieces = movies[order], stars[order], pieces[order]
     ids, owners, counts = np.unique(users[order], return_inverse=True, return_counts=True)
     by_user = np.argsort(owners, kind="stable")
-    rows = [_row(panel, own, ids, counts, movies[by_user], stars[by_user]) | {"step": BY_USER}]
+    rated, places = np.unique(movies, return_inverse=True)
+    lists = ids, counts, rated, places.astype(np.int32)[by_user], stars[by_user]
+    rows = [_row(panel, own, *lists) | {"step": BY_USER}]
     for piece, at in groups(pieces):
         row = _row(panel, piece, movies[at], stars[at], owners[at].astype(np.int32))
         rows.append(row | {"step": BY_MOVIE, "user_piece": own})
@@ -274,8 +276,8 @@ def _user_solver(packets: Iterable[dict], reg: float) -> Callable[[dict], tuple]
     index.get_indexer(index[:1].repeat(2))
 
     def solve(row: dict) -> tuple[np.ndarray, RatingLists, np.ndarray]:
-        users, counts, movies, stars = _arrays(row)
-        lists = RatingLists(counts, stars, index.get_indexer(movies), fixed)
+        users, counts, rated, places, stars = _arrays(row)
+        lists = RatingLists(counts, stars, index.get_indexer(rated).astype(np.int32)[places], fixed)
         return users, lists, lists.vectors(reg)
 
     return solve

@@ -143,3 +143,12 @@ def test_ascending_ids_take_about_a_byte_each_and_arrive_unchanged():
     parts = [ids, ids[::-1], ids[:0], ids[:1], np.array([-(2**63), 2**63 - 1, 2**63 - 1])]
     arrived = pieces._unpacked(*map(pieces._packed, parts))
     np.testing.assert_array_equal(arrived, np.concatenate(parts))
+
+
+def test_a_piece_of_users_spells_each_movie_id_out_once():
+    chance, n_ratings = np.random.default_rng(0), 60_000
+    movies = chance.choice(chance.integers(-(2**63), 2**63 - 1, 3_000), n_ratings)
+    ratings = {"user_id": np.arange(n_ratings) // 8, "movie_id": movies, "rating": movies % 5 + 1.0}
+    (cut,) = pieces.cut_ratings([pa.record_batch(ratings | {"home": 0 * movies})], 1)
+    assert cut["step"][0].as_py() == pieces.BY_USER
+    assert cut.slice(0, 1).nbytes < 4 * n_ratings
