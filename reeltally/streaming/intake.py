Count an intake's backlog once and reuse the counts

Symptom: stream_lane_ledger read each message 6.5 times and numbered it twice, once to plan the batches and again to deliver them.
Evidence: On 1.5 million messages it scanned the topic 10 times, twice for the plan and twice per batch, and shuffled 28 MB of positions only to find where four batches start and end.
Fix: LaneIntake keeps one count per lane and minute for the run. The plan orders only the minutes at a batch's edges, and each batch numbers its messages from the same counts, without carrying the helper columns. Results and checkpoints are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 705 -> 694 s, shuffle 1.10 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 5.05 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 310 -> 105 MB; at 6 GB of input CPU 1689 -> 1390 s, shuffle 6.60 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 40.29 -> 30.93 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 806 -> 143 MB; with hot keys, at 1 GB of input CPU 599 -> 637 s, shuffle 1.10 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 5.05 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 310 -> 105 MB.

@@ -8,6 +8,8 @@ import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,22 @@ _STRETCHES = (
     "n_waiting bigint, lane_limit bigint"
 )
 
+# Spans of time in one scan's filter. Every row read is tested against each, so more are merged.
+_MAX_SPANS = 32
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """A batch's stretch of every lane, and the counts of the backlog that it was cut from.
+
+    Of the messages that `minutes` counts, ``n_skipped`` lie before a lane's stretch. The counts
+    don't outlast a run, so a batch that is repeated after a crash has none.
+    """
+
+    batch_id: int
+    stretches: DataFrame
+    minutes: DataFrame | None = None
+
 
 @dataclass(frozen=True)
 class LaneIntake:
@@ -62,10 +80,10 @@ class LaneIntake:
         max_batches = None if trigger_seconds else self.max_batches
         next_trigger = time.monotonic()
         with Workspace() as space:
-            for batch_id in self._batches(messages, max_batches, space):
+            for batch in self._batches(messages, max_batches, space):
                 _sleep_until(next_trigger)
                 next_trigger = time.monotonic() + trigger_seconds
-                self._take(messages, batch_id, deliver)
+                self._take(messages, batch, deliver)
         _sleep_until(next_trigger)
 
     def read(self) -> DataFrame:
@@ -82,82 +100,126 @@ class LaneIntake:
 
     def _batches(
         self, messages: DataFrame, max_batches: int | None, space: Workspace
-    ) -> Iterator[int]:
-        """Store each batch's stretch of every lane and give its id. One cut short comes first."""
-        yield from self._stretches.run_from(self._ledger.next_batch_id())
-        plan = space.store(self._plan(messages))
-        first, last = plan.agg(F.min("trigger_no"), F.max("trigger_no")).first()
-        if first is None:
+    ) -> Iterator[_Batch]:
+        """Store each batch's stretch of every lane and give it. One cut short comes first."""
+        for batch_id in self._stretches.run_from(self._ledger.next_batch_id()):
+            stretches = self._stretches.read([batch_id])
+            yield _Batch(batch_id, stretches.withColumn("n_skipped", F.lit(0)))
+        waiting = self._waiting(messages)
+        minutes = space.store(_count_by_minute(waiting)).dropna(subset=[_LANE, "minute"])
+        plan = self._plan(waiting, minutes, max_batches, space)
+        for batch_id, stretches in enumerate(plan, self._ledger.next_batch_id()):
+            self._stretches.write(stretches.drop("n_skipped"), batch_id)
+            yield _Batch(batch_id, stretches, minutes)
+
+    def _waiting(self, messages: DataFrame) -> DataFrame:
+        """The messages past each lane's position in the ledger. Payloads aren't read."""
+        reached = self._ledger.read().groupBy(_LANE).agg(F.max("position").alias("reached"))
+        placed = messages.select(_LANE, "arrived_at", "message_id").join(reached, _LANE, "left")
+        return placed.where(F.col("reached").isNull() | (_position() > F.col("reached")))
+
+    def _plan(
+        self, waiting: DataFrame, minutes: DataFrame, max_batches: int | None, space: Workspace
+    ) -> Iterator[DataFrame]:
+        """Each lane's ``first`` and ``last`` position, for one batch after the other.
+
+        The counts tell in which minutes a stretch starts or ends, so only those are put in order.
+        """
+        extent = F.min("n_before"), F.max("n_in_lane"), F.max("minute") - F.min("minute") + 1
+        n_before, n_in_lane, n_minutes = minutes.agg(*extent).first()
+        if n_in_lane is None:
             return
+        n_done = self._ledger.read().agg(F.max("trigger_no")).first()[0] or 0
+        first, last = (n_done + 1 + n // self.lane_limit for n in (n_before, n_in_lane - 1))
         span = math.ceil((last - first + 1) / max_batches) if max_batches else 1
-        starts = range(first, last + 1, span)
-        for batch_id, start in enumerate(starts, self._ledger.next_batch_id()):
-            triggers = plan.where(F.col("trigger_no").between(start, start + span - 1))
-            stretches = triggers.groupBy(_LANE).agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.min("trigger_no").alias("first_trigger"),
-                F.max("trigger_no").alias("last_trigger"),
-                F.min("n_waiting").alias("n_waiting"),
-                F.lit(self.lane_limit).cast("bigint").alias("lane_limit"),
-            )
-            self._stretches.write(stretches, batch_id)
-            yield batch_id
-
-    def _plan(self, messages: DataFrame) -> DataFrame:
-        """Each lane's ``first`` and ``last`` position in every trigger. Payloads aren't read."""
-        ledger = self._ledger.read()
-        n_done = ledger.agg(F.max("trigger_no")).first()[0] or 0
-        reached = ledger.groupBy(_LANE).agg(F.max("position").alias("reached"))
-        placed = messages.select(_LANE, _position()).join(reached, _LANE, "left")
-        waiting = placed.where(F.col("reached").isNull() | (F.col("position") > F.col("reached")))
-        numbered = _with_triggers(waiting, F.lit(n_done + 1), F.lit(self.lane_limit))
-        return numbered.groupBy("trigger_no", _LANE).agg(
-            F.min("position").alias("first"),
-            F.max("position").alias("last"),
-            F.min("n_after").alias("n_waiting"),
+        first_trigger, lane_limit = F.lit(n_done + 1), F.lit(self.lane_limit).cast("bigint")
+
+        def batch_start(number: Column) -> Column:
+            trigger_no = _trigger_no(number, first_trigger, lane_limit)
+            return trigger_no - F.pmod(trigger_no - first, span)
+
+        previous, following = F.col("n_before"), F.col("n_before") + F.col("n_arrived") + 1
+        edges = minutes.where(F.col("is_outer") | (batch_start(previous) != batch_start(following)))
+        near = waiting.where(_arrived_near(edges, n_minutes))
+        numbered = _with_triggers(near, edges, first_trigger, lane_limit, n_skipped=F.lit(0))
+        # What has arrived since the count is left for the next run.
+        counted = numbered.where(F.col("number") <= F.col("n_in_lane"))
+        stretches = counted.groupBy(batch_start(F.col("number")).alias("start"), _LANE).agg(
+            F.min(_position()).alias("first"),
+            F.max(_position()).alias("last"),
+            F.min("trigger_no").alias("first_trigger"),
+            F.max("trigger_no").alias("last_trigger"),
+            F.min(F.col("n_in_lane") - F.col("number")).alias("n_waiting"),
+            lane_limit.alias("lane_limit"),
+            F.min(F.col("n_before") + F.col("rank_in_minute") - 1).alias("n_skipped"),
         )
+        plan = space.store(stretches)
+        for start in range(first, last + 1, span):
+            yield plan.where(F.col("start") == start).drop("start")
 
-    def _take(self, messages: DataFrame, batch_id: int, deliver: Callable) -> None:
+    def _take(self, messages: DataFrame, batch: _Batch, deliver: Callable) -> None:
         """Run one batch. The times of its stretches are pushed into the scan."""
-        stretches = self._stretches.read([batch_id])
+        stretches = batch.stretches
         is_shared = F.bool_or(F.col("first_trigger") < F.col("last_trigger"))
-        summary = stretches.agg(F.min("first.micros"), F.max("last.micros"), is_shared)
+        summary = stretches.coalesce(1).agg(F.min("first.micros"), F.max("last.micros"), is_shared)
         *bounds, has_many_triggers = summary.first()
-        in_span = F.col("arrived_at").between(*(F.timestamp_micros(F.lit(at)) for at in bounds))
-        near = messages.where(in_span).select("*", _position()).join(F.broadcast(stretches), _LANE)
-        due = near.where(F.col("position").between(F.col("first"), F.col("last")))
-        due = due.drop("first", "last", "last_trigger", "batch_id")
+        near = messages.where(_arrived_between(*bounds)).join(F.broadcast(stretches), _LANE)
+        due = near.where(_position().between(F.col("first"), F.col("last")))
         if has_many_triggers:
-            due = _with_triggers(due, F.col("first_trigger"), F.col("lane_limit"))
+            minutes = _count_by_minute(due) if batch.minutes is None else batch.minutes
+            minutes = minutes.where(F.col("minute").between(*(_minute(F.lit(at)) for at in bounds)))
+            due = _with_triggers(
+                due, minutes, F.col("first_trigger"), F.col("lane_limit"), F.col("n_skipped")
+            )
         else:
             due = due.withColumn("trigger_no", F.col("first_trigger"))
         labels = ["trigger_no"] if self.max_batches else []
-        with cached(due) as taken:
-            deliver(taken.select(*messages.columns, *labels), batch_id)
-            self._ledger.write_batch(_record(taken), batch_id)
+        with cached(due.select(*messages.columns, "trigger_no", "n_waiting")) as taken:
+            deliver(taken.select(*messages.columns, *labels), batch.batch_id)
+            self._ledger.write_batch(_record(taken.select("*", _position())), batch.batch_id)
 
 
-def _with_triggers(messages: DataFrame, first_trigger: Column, lane_limit: Column) -> DataFrame:
-    """`messages` with their ``trigger_no``, and how many follow in their lane, as ``n_after``.
+def _count_by_minute(messages: DataFrame) -> DataFrame:
+    """For each lane and minute: ``n_arrived`` in it, ``n_before`` it, and ``n_in_lane`` in all.
 
-    They are numbered within their minute of arrival, so no task gets a whole lane.
+    Its arrivals run from ``first_micros`` to ``last_micros``. It ``is_outer`` if it is the lane's
+    first or last.
     """
-    timed = messages.withColumn("minute", F.floor(F.col("position.micros") / 60_000_000))
-    lane = Window.partitionBy(_LANE)
-    minutes = timed.groupBy(_LANE, "minute").count().withColumns(
+    micros, lane = F.unix_micros("arrived_at"), Window.partitionBy(_LANE)
+    minutes = messages.groupBy(_LANE, _minute(micros).alias("minute")).agg(
+        F.count("*").alias("n_arrived"),
+        F.min(micros).alias("first_micros"),
+        F.max(micros).alias("last_micros"),
+    )
+    return minutes.withColumns(
         {
-            "n_before": F.sum("count").over(lane.orderBy("minute")) - F.col("count"),
-            "n_in_lane": F.sum("count").over(lane),
+            "n_before": F.sum("n_arrived").over(lane.orderBy("minute")) - F.col("n_arrived"),
+            "n_in_lane": F.sum("n_arrived").over(lane),
+            "is_outer": F.col("minute").isin([end("minute").over(lane) for end in (F.min, F.max)]),
         }
     )
-    in_order = Window.partitionBy("minute", _LANE).orderBy("position.micros", "position.message_id")
-    numbered = timed.withColumn("in_minute", F.row_number().over(in_order))
-    number = F.col("n_before") + F.col("in_minute")
-    return numbered.join(minutes, ["minute", _LANE]).select(
-        *messages.columns,
-        (first_trigger + F.floor((number - 1) / lane_limit)).cast("int").alias("trigger_no"),
-        (F.col("n_in_lane") - number).alias("n_after"),
+
+
+def _with_triggers(
+    messages: DataFrame,
+    minutes: DataFrame,
+    first_trigger: Column,
+    lane_limit: Column,
+    n_skipped: Column,
+) -> DataFrame:
+    """`messages` joined to their `minutes`, with their ``number`` in the lane and ``trigger_no``.
+
+    They are numbered within their minute of arrival, so no task gets a whole lane. The first
+    `n_skipped` that `minutes` counts in a lane are not among `messages`, and take no number.
+    """
+    timed = messages.withColumn("minute", _minute(F.unix_micros("arrived_at")))
+    in_order = Window.partitionBy("minute", _LANE).orderBy("arrived_at", "message_id")
+    numbered = timed.withColumns(
+        {"in_minute": F.row_number().over(in_order), "rank_in_minute": F.rank().over(in_order)}
+    )
+    number = F.greatest(F.col("n_before") - n_skipped, F.lit(0)) + F.col("in_minute")
+    return numbered.join(minutes, ["minute", _LANE]).withColumns(
+        {"number": number, "trigger_no": _trigger_no(number, first_trigger, lane_limit)}
     )
 
 
@@ -174,6 +236,26 @@ def _record(taken: DataFrame) -> DataFrame:
     return triggers.withColumn("n_waiting", F.col("n_waiting") + from_here_on - F.col("n_taken"))
 
 
+def _trigger_no(number: Column, first_trigger: Column, lane_limit: Column) -> Column:
+    return (first_trigger + F.floor((number - 1) / lane_limit)).cast("int")
+
+
+def _arrived_near(minutes: DataFrame, n_minutes: int) -> Column:
+    """A filter that a scan can use. It keeps at least `minutes`, which lie within `n_minutes`."""
+    part = F.floor(F.col("minute") / math.ceil(n_minutes / (_MAX_SPANS - 1)))
+    spans = minutes.groupBy(part).agg(F.min("first_micros"), F.max("last_micros")).collect()
+    return reduce(or_, (_arrived_between(first, last) for _, first, last in sorted(spans)))
+
+
+def _arrived_between(first_micros: int, last_micros: int) -> Column:
+    bounds = (F.timestamp_micros(F.lit(at)) for at in (first_micros, last_micros))
+    return F.col("arrived_at").between(*bounds)
+
+
+def _minute(micros: Column) -> Column:
+    return F.floor(micros / 60_000_000)
+
+
 def _position() -> Column:
     return F.struct(F.unix_micros("arrived_at").alias("micros"), "message_id").alias("position")
 
