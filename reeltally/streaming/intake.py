@@ -71,16 +71,24 @@ class LaneIntake:
             raise ValueError(f"max_batches must be at least 1, not {self.max_batches}")
 
     def drain(
-        self, topic: Topic, deliver: Callable[[DataFrame, int], None], trigger_seconds: float = 0
+        self,
+        topic: Topic,
+        deliver: Callable[[DataFrame, int], None],
+        trigger_seconds: float = 0,
+        counts: DataFrame | None = None,
     ) -> None:
-        """Give all that is waiting now to `deliver`, a ``foreachBatch`` sink, and then stop."""
+        """Give all that is waiting now to `deliver`, a ``foreachBatch`` sink, and then stop.
+
+        A caller that has stored the whole topic's `count_by_minute` saves a scan by giving it as
+        `counts`. A first run then takes just the messages counted; one that resumes counts anew.
+        """
         if self.lane_limit < 1 or not topic.has_positions:
             raise ValueError(f"A limit of {self.lane_limit} per lane can't be kept on {topic}")
         messages = topic.read(self.spark)
         max_batches = None if trigger_seconds else self.max_batches
         next_trigger = time.monotonic()
         with Workspace() as space:
-            for batch in self._batches(messages, max_batches, space):
+            for batch in self._batches(messages, counts, max_batches, space):
                 _sleep_until(next_trigger)
                 next_trigger = time.monotonic() + trigger_seconds
                 self._take(messages, batch, deliver)
@@ -99,16 +107,22 @@ class LaneIntake:
         return Versions(self.spark, child(self.folder, "stretches"), _STRETCHES, "batch_id")
 
     def _batches(
-        self, messages: DataFrame, max_batches: int | None, space: Workspace
+        self,
+        messages: DataFrame,
+        counts: DataFrame | None,
+        max_batches: int | None,
+        space: Workspace,
     ) -> Iterator[_Batch]:
         """Store each batch's stretch of every lane and give it. One cut short comes first."""
         for batch_id in self._stretches.run_from(self._ledger.next_batch_id()):
             stretches = self._stretches.read([batch_id])
             yield _Batch(batch_id, stretches.withColumn("n_skipped", F.lit(0)))
-        waiting = self._waiting(messages)
-        minutes = space.store(_count_by_minute(waiting)).dropna(subset=[_LANE, "minute"])
+        waiting, next_batch_id = self._waiting(messages), self._ledger.next_batch_id()
+        if counts is None or next_batch_id > 0:
+            counts = space.store(count_by_minute(waiting))
+        minutes = counts.dropna(subset=[_LANE, "minute"])
         plan = self._plan(waiting, minutes, max_batches, space)
-        for batch_id, stretches in enumerate(plan, self._ledger.next_batch_id()):
+        for batch_id, stretches in enumerate(plan, next_batch_id):
             self._stretches.write(stretches.drop("n_skipped"), batch_id)
             yield _Batch(batch_id, stretches, minutes)
 
@@ -166,7 +180,7 @@ class LaneIntake:
         near = messages.where(_arrived_between(*bounds)).join(F.broadcast(stretches), _LANE)
         due = near.where(_position().between(F.col("first"), F.col("last")))
         if has_many_triggers:
-            minutes = _count_by_minute(due) if batch.minutes is None else batch.minutes
+            minutes = count_by_minute(due) if batch.minutes is None else batch.minutes
             minutes = minutes.where(F.col("minute").between(*(_minute(F.lit(at)) for at in bounds)))
             due = _with_triggers(
                 due, minutes, F.col("first_trigger"), F.col("lane_limit"), F.col("n_skipped")
@@ -179,7 +193,7 @@ class LaneIntake:
             self._ledger.write_batch(_record(taken.select("*", _position())), batch.batch_id)
 
 
-def _count_by_minute(messages: DataFrame) -> DataFrame:
+def count_by_minute(messages: DataFrame) -> DataFrame:
     """For each lane and minute: ``n_arrived`` in it, ``n_before`` it, and ``n_in_lane`` in all.
 
     Its arrivals run from ``first_micros`` to ``last_micros``. It ``is_outer`` if it is the lane's

@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.plans.live import stream_throttled_intake
+from reeltally.sources.scratch import materialize
 from reeltally.sources.topics import FolderTopic
-from reeltally.streaming.intake import LaneIntake
-from tests.support import arrow_table, at, bag, shuffled_bytes
+from reeltally.streaming.intake import LaneIntake, count_by_minute
+from tests.support import arrow_table, at, bag, frame, payload, shuffled_bytes
 
 
 def stored_topic(folder: Path, messages: list[tuple]) -> FolderTopic:
@@ -82,3 +84,33 @@ def test_an_empty_topic_takes_no_trigger(spark, tmp_path):
     intake = LaneIntake(spark, f"{tmp_path}/job", max_batches=2)
     intake.drain(stored_topic(tmp_path, []), lambda *_: pytest.fail("Nothing is waiting"))
     assert intake.read().isEmpty()
+
+
+def test_one_count_serves_both_the_limit_and_the_plan(spark, tmp_path, rows_read):
+    messages = [(n, int(n < 10), at(7 * n), payload(1, 2, 3.0, n)) for n in range(60)]
+    stored_topic(tmp_path, messages)
+    totals = stream_throttled_intake(spark, str(tmp_path))
+    assert bag(totals) == bag([(0, 50, 50, 10, 59), (1, 10, 10, 0, 9)])
+    n_planning_scans, n_triggers = 2, 3
+    assert rows_read.value == (n_planning_scans + n_triggers) * len(messages)
+
+
+def test_lane_totals_count_repeats_and_null_payloads(spark, tmp_path):
+    complete = payload(1, 2, 3.0, 4)
+    placed = [(None, 0, at(0), complete), *[(2, 0, at(70), complete)] * 2, (2, 0, at(130), None)]
+    unplaced = [(5, None, at(0), complete), (6, 0, None, complete), (7, 1, None, complete)]
+    stored_topic(tmp_path, placed + unplaced)
+    assert bag(stream_throttled_intake(spark, str(tmp_path))) == bag([(0, 4, 3, 2, 2)])
+
+
+def test_outdated_counts_neither_lose_nor_repeat_a_message(spark, tmp_path):
+    messages = [(n, 0, at(0), None) for n in range(5)]
+    topic, outlet = FolderTopic(f"{tmp_path}/topic"), FolderTopic(f"{tmp_path}/outlet")
+    topic.publish(frame(spark, "rating_messages", messages[:3]))
+    counts = materialize(count_by_minute(topic.read(spark)))
+    topic.publish(frame(spark, "rating_messages", messages[3:]))
+    intake = LaneIntake(spark, f"{tmp_path}/job")
+    for _ in range(2):
+        intake.drain(topic, outlet.publish_batch, counts=counts)
+    assert bag(outlet.read(spark)) == bag(topic.read(spark))
+    assert sorted(intake.read().collect()) == [(0, 1, 3, 0, 2, 0), (0, 2, 2, 3, 4, 0)]
