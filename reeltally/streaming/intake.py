@@ -123,7 +123,7 @@ class LaneIntake:
         minutes = counts.dropna(subset=[_LANE, "minute"])
         plan = self._plan(waiting, minutes, max_batches, space)
         for batch_id, stretches in enumerate(plan, next_batch_id):
-            self._stretches.write(stretches.drop("n_skipped"), batch_id)
+            self._stretches.write(stretches.drop("n_skipped").coalesce(1), batch_id)
             yield _Batch(batch_id, stretches, minutes)
 
     def _waiting(self, messages: DataFrame) -> DataFrame:
@@ -169,17 +169,18 @@ class LaneIntake:
         )
         plan = space.store(stretches)
         for start in range(first, last + 1, span):
-            yield plan.where(F.col("start") == start).drop("start")
+            # One row per lane, fetched so that each use of it doesn't scan the plan again.
+            lanes = plan.where(F.col("start") == start).drop("start").toArrow()
+            yield self.spark.createDataFrame(lanes)
 
     def _take(self, messages: DataFrame, batch: _Batch, deliver: Callable) -> None:
         """Run one batch. The times of its stretches are pushed into the scan."""
-        stretches = batch.stretches
-        is_shared = F.bool_or(F.col("first_trigger") < F.col("last_trigger"))
-        summary = stretches.coalesce(1).agg(F.min("first.micros"), F.max("last.micros"), is_shared)
-        *bounds, has_many_triggers = summary.first()
-        near = messages.where(_arrived_between(*bounds)).join(F.broadcast(stretches), _LANE)
+        lanes = batch.stretches.collect()
+        times = [position.micros for lane in lanes for position in (lane.first, lane.last)]
+        bounds = min(times, default=0), max(times, default=0)
+        near = messages.where(_arrived_between(*bounds)).join(F.broadcast(batch.stretches), _LANE)
         due = near.where(_position().between(F.col("first"), F.col("last")))
-        if has_many_triggers:
+        if any(lane.first_trigger < lane.last_trigger for lane in lanes):
             minutes = count_by_minute(due) if batch.minutes is None else batch.minutes
             minutes = minutes.where(F.col("minute").between(*(_minute(F.lit(at)) for at in bounds)))
             due = _with_triggers(

@@ -1,5 +1,6 @@
 """What a limited intake reads and shuffles, and how it cuts odd lanes. All messages are made up."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from reeltally.plans.live import stream_throttled_intake
 from reeltally.sources.scratch import materialize
 from reeltally.sources.topics import FolderTopic
 from reeltally.streaming.intake import LaneIntake, count_by_minute
-from tests.support import arrow_table, at, bag, frame, payload, shuffled_bytes
+from tests.support import arrow_table, at, bag, executed_plan, frame, payload, shuffled_bytes
 
 
 def stored_topic(folder: Path, messages: list[tuple]) -> FolderTopic:
@@ -114,3 +115,19 @@ def test_outdated_counts_neither_lose_nor_repeat_a_message(spark, tmp_path):
         intake.drain(topic, outlet.publish_batch, counts=counts)
     assert bag(outlet.read(spark)) == bag(topic.read(spark))
     assert sorted(intake.read().collect()) == [(0, 1, 3, 0, 2, 0), (0, 2, 2, 3, 4, 0)]
+
+
+def test_a_trigger_scans_no_table_but_the_topic(spark, tmp_path):
+    plans = []
+    intake = LaneIntake(spark, f"{tmp_path}/job")
+    topic = stored_topic(tmp_path, [(1, 0, at(0), None)])
+    intake.drain(topic, lambda batch, _: plans.append(executed_plan(batch)))
+    (plan,) = plans
+    assert set(re.findall(r"ReadSchema: struct<(\w+)", plan)) == {"message_id"}
+
+
+def test_a_trigger_with_nothing_to_deliver_does_not_end_the_intake(spark, tmp_path):
+    messages = [(1, 0, at(0), None), (2, 1, None, None), (3, 1, None, None), (4, 1, at(0), None)]
+    intake = LaneIntake(spark, f"{tmp_path}/job", lane_limit=1)
+    intake.drain(stored_topic(tmp_path, messages), discard)
+    assert sorted(intake.read().collect()) == [(0, 1, 1, 1, 1, 0), (1, 3, 1, 4, 4, 0)]
